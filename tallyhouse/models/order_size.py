@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
-from tallyhouse.operators.gram import MAX_DENSE_SIZE, dense_gram_matrix
+from tallyhouse.operators.gram import MAX_DENSE_SIZE, dense_gram_matrix, symmetric_inverse
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.plans.sales import purchases
@@ -95,7 +95,7 @@ def _solve_directly(reps: DataFrame, equations: DataFrame, size: int) -> DataFra
     )
     known = equations.toArrow().sort_by("item")
     matrix = np.diag(known["weight"].to_numpy()) - dense_gram_matrix(rows, size)
-    effects = np.linalg.solve(matrix, known["target"].to_numpy())
+    effects = symmetric_inverse(matrix) @ known["target"].to_numpy()
     return reps.sparkSession.createDataFrame(known.select(["item"]).append_column("effect", [effects]))
 
 

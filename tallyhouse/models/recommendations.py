@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
-from tallyhouse.operators.gram import MAX_DENSE_SIZE, dense_gram_matrix
+from tallyhouse.operators.gram import MAX_DENSE_SIZE, dense_gram_matrix, symmetric_inverse
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.plans.sales import purchases
@@ -72,7 +72,7 @@ def _fit(customers: DataFrame, size: int) -> np.ndarray:
     """Return how much owning the product of each row speaks for the product of each column."""
     rows = customers.select(F.filter("owned", lambda item: item < size).alias("columns"))
     rows = rows.withColumn("weights", F.array_repeat(F.lit(1.0), F.size("columns")))
-    inverse = np.linalg.inv(dense_gram_matrix(rows, size) + _PENALTY * np.eye(size))
+    inverse = symmetric_inverse(dense_gram_matrix(rows, size) + _PENALTY * np.eye(size))
     return -inverse / inverse.diagonal()
 
 

@@ -52,3 +52,13 @@ def dense_gram_matrix(rows: DataFrame, size: int) -> np.ndarray:
     matrix = np.zeros((size, size))
     matrix[i, j] = matrix[j, i] = total
     return matrix
+
+
+def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
+    """Invert a positive definite matrix through its eigenvectors.
+
+    With some OpenBLAS builds, `np.linalg.inv` and `solve` hang in a process that has forked, as
+    every PySpark program does to start its JVM.
+    """
+    values, vectors = np.linalg.eigh(matrix)
+    return vectors / values @ vectors.T
