@@ -5,5 +5,9 @@ class DataQualityError(ValueError):
     """The data broke a rule that the job enforces. Nothing was published."""
 
 
+class MissingTableError(LookupError):
+    """The store has no table of that name."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the same store first. Nothing was published; run again."""

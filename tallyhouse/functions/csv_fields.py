@@ -9,30 +9,34 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MISSING_MARKS
 
-# Text in quotes with inner quotes doubled, or text without quotes and commas. The quantifiers
-# never give back, so matching takes linear time and no stack however long the line is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_LINE = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
+# The quantifiers never give back, so matching takes linear time and no stack on a long line.
+_QUOTED = r'(?<=")(?:[^"]++|"")*+(?=")'
+_BARE = r'(?<!")[^",]*+(?!")'
+
+# A field and its comma, directly after the previous one. The group is the text without quotes.
+_NEXT_FIELD = rf'\G"?+({_QUOTED}|{_BARE})"?+,'
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line into its fields, quotes still on; null if the quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(line.rlike(_LINE), fields)
+    """Split a line into fields whose inner quotes are still doubled; null if quoting is broken.
+
+    Matching stops at a broken field, so the line is sound if a field added at its end is reached.
+    """
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",\n,")), F.lit(_NEXT_FIELD))
 
+    def without_end_mark(found: Column) -> Column:
+        is_sound = F.try_element_at(found, F.lit(-1)) == "\n"
+        return F.when(is_sound, F.slice(found, 1, F.size(found) - 1))
 
-def unquote(field: Column) -> Column:
-    """Take the outer quotes off a field and undouble the inner ones."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    # Passing the fields to a lambda has them computed once, not at each mention.
+    return F.transform(F.array(fields), without_end_mark)[0]
 
 
 def field_text(field: Column) -> Column:
-    """Give a field's text, untrimmed; null if it is marked as missing, quoted or not."""
-    marks = [*MISSING_MARKS, *(f'"{mark}"' for mark in MISSING_MARKS)]
-    return F.when(~field.isin(marks), unquote(field))
+    """Give the text of a field from `split_fields`, untrimmed; null if it is marked as missing."""
+    return F.when(~field.isin(*MISSING_MARKS), F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def typed_value(text: Column, data_type: str) -> Column:

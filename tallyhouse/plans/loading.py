@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.sales import accepted, clean_sales, rejected, screen
-from tallyhouse.plans.shards import CLEAN_SALES, by_year
+from tallyhouse.plans.shards import CLEAN_SALES
 from tallyhouse.schemas import FEED_ORDER
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, materialize
@@ -48,7 +48,7 @@ def append_screened(draft: Draft, feed: DataFrame) -> None:
     screened = screen(feed)
     run_together(
         draft.spark,
-        lambda: draft.append(CLEAN_SALES, by_year(accepted(screened)), partition_by="year"),
+        lambda: draft.append(CLEAN_SALES, accepted(screened), partition_by="year"),
         lambda: draft.append(REJECTED_ROWS, rejected(screened).hint("rebalance")),
     )
 
@@ -77,7 +77,7 @@ def load_until_fault(store: Store, feed: DataFrame) -> DataFrame:
         is_failed = name == fault.file_name if fault else F.lit(False)
         fault_line = F.lit(fault.line_no if fault else None).cast("bigint")
 
-        sales = by_year(accepted(screened.where(is_loaded)))
+        sales = accepted(screened.where(is_loaded))
         log = feed.select("file_name").distinct().select(
             "file_name",
             F.when(is_loaded, "loaded")
@@ -98,7 +98,7 @@ def load_until_fault(store: Store, feed: DataFrame) -> DataFrame:
 def rewrite_touched_years(store: Store, feed: DataFrame) -> None:
     """Take in new files by writing anew each year in which they have sales, and no other.
 
-    This costs more than appending, but leaves no small files behind.
+    This costs more than appending, but a year's files don't multiply with each delivery.
     """
     with store.draft() as draft:
         if (new_rows := claim_new_files(draft, feed)) is None:
@@ -108,7 +108,7 @@ def rewrite_touched_years(store: Store, feed: DataFrame) -> None:
             sales = materialize(sales)
             years = [row.year for row in sales.select("year").distinct().collect()]
             sales = draft.read(CLEAN_SALES).where(F.col("year").isin(years)).unionByName(sales)
-        draft.replace_partitions(CLEAN_SALES, by_year(sales), "year", years)
+        draft.replace_partitions(CLEAN_SALES, sales, "year", years)
 
 
 def file_totals(tables: Snapshot, files: DataFrame, **counted: str) -> DataFrame:

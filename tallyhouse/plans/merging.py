@@ -31,7 +31,10 @@ def merge_into(
             return
         stored = draft.read(table).where(F.col(partition_by).isin(touched))
         rows = stored.unionByName(changes, allowMissingColumns=True)
-    merged = combine(rows).hint("rebalance", partition_by)
+    merged = combine(rows)
+    if partition_by == "bucket":
+        # Buckets can be many, and every task would write a file to each.
+        merged = merged.hint("rebalance", "bucket")
     draft.replace_partitions(table, merged, partition_by, touched)
 
 

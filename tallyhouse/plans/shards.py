@@ -1,4 +1,9 @@
-"""Keeping a table of sales as one shard per year."""
+"""Keeping a table of sales as one shard per year.
+
+Sales are written from the tasks that hold them, since gathering each year first would shuffle
+them all once more. A year with only a few mistyped dates thus gets many small files, which
+`compact` merges at little cost.
+"""
 
 from itertools import accumulate
 from math import ceil
@@ -19,21 +24,16 @@ CLEAN_SALES = "clean_sales"
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+_MONEY_COLUMNS = ("amount", "total_cost")
 _FILE_METADATA = "struct<file_path: string, file_size: bigint>"
 
 
-def by_year(rows: DataFrame) -> DataFrame:
-    """Lay rows out for writing: many tasks share a large year, and a stray year makes one file."""
-    return rows.hint("rebalance", "year")
-
-
 def split_by_year(store: Store, sales: DataFrame, table: str = CLEAN_SALES) -> DataFrame:
     """Make the table one shard for each year found in `txn_date`, in place of what it held.
 
     The sales may be read from the table itself, to split one that was stored whole.
     """
-    dated = sales.withColumn("year", F.year("txn_date"))
-    return store.replace(table, by_year(dated), partition_by="year")
+    return store.replace(table, sales.withColumn("year", F.year("txn_date")), partition_by="year")
 
 
 def shard_totals(sales: DataFrame) -> DataFrame:
@@ -64,10 +64,7 @@ def preview(sales: DataFrame, rows: int = 10) -> DataFrame:
 
 
 def compact(
-    store: Store,
-    table: str = CLEAN_SALES,
-    amount: str = "amount",
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    store: Store, table: str = CLEAN_SALES, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Rewrite the years that have more files than their size calls for.
 
@@ -76,13 +73,16 @@ def compact(
     """
     with store.draft() as draft:
         sales = draft.read(table)
-        before = after = checkpoint(_inventory(sales, amount))
+        before = after = checkpoint(_inventory(sales))
         years = before.collect()
-        wanted = {year.year: ceil(year.n_bytes / target_file_bytes) for year in years}
-        wanted = {year.year: wanted[year.year] for year in years if wanted[year.year] < year.n_files}
+        wanted = {
+            year.year: n_files
+            for year in years
+            if (n_files := ceil(year.n_bytes / target_file_bytes)) < year.n_files
+        }
         if wanted:
             rewritten = draft.replace_partitions(table, _into_files(sales, wanted), "year", wanted)
-            after = checkpoint(_inventory(rewritten, amount))
+            after = checkpoint(_inventory(rewritten))
             if {year.content for year in years} != {year.content for year in after.collect()}:
                 raise DataQualityError(f"Compaction would change the rows of {table}")
     return before.select("year", F.col("n_files").alias("files_before")).join(
@@ -90,8 +90,9 @@ def compact(
     )
 
 
-def _inventory(stored: DataFrame, amount: str) -> DataFrame:
+def _inventory(stored: DataFrame) -> DataFrame:
     """Describe each year of a stored table: its files, and its `content` apart from them."""
+    amount = next((name for name in _MONEY_COLUMNS if name in stored.columns), F.lit(0))
     file = F.col("_metadata") if stored.inputFiles() else F.lit(None).cast(_FILE_METADATA)
     files = stored.groupBy("year", file["file_path"], file["file_size"].alias("n_bytes")).agg(
         F.count("*").alias("n_rows"),

@@ -25,6 +25,10 @@ def get_session(
             .config("spark.sql.shuffle.partitions", local_cores)
             # Lets a file of a few megabytes be scanned by several cores.
             .config("spark.sql.files.openCostInBytes", "256k")
+            # Short jobs spend much of their time on plans and generated code; these trim that.
+            .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+            .config("spark.sql.artifact.isolation.enabled", "false")
+            .config("spark.sql.codegen.cache.maxEntries", 1000)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
 

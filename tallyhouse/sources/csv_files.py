@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import DataQualityError
-from tallyhouse.functions.csv_fields import field_text, split_fields, typed_value, unquote
+from tallyhouse.functions.csv_fields import field_text, split_fields, typed_value
 from tallyhouse.functions.money import MISSING_MARKS
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.schemas import (
@@ -51,7 +51,7 @@ def describe_headers(headers: DataFrame) -> DataFrame:
     declared = F.lit([column.header for column in TRANSACTION_COLUMNS])
     n_declared = F.size(F.filter("names", lambda name: F.array_contains(declared, name)))
     return (
-        headers.withColumn("names", F.coalesce(F.transform(fields, unquote), F.array()))
+        headers.withColumn("names", F.coalesce(fields, F.array()))
         .withColumn("places", F.transform(declared, lambda name: F.array_position("names", name)))
         .withColumn("readable", ~F.array_contains("places", 0) & (n_declared == F.size(declared)))
     )
@@ -68,27 +68,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     data = lines.where((F.col("line_no") > 1) & (F.col("raw_line") != ""))
     laid_out = lookup(data, layouts, ["file_name"], "inner", spread=["line_no"])
-    # Exploding a single value keeps Spark from copying the split into every later filter.
-    split = laid_out.withColumn("fields", F.explode(F.array(split_fields(F.col("raw_line")))))
+    fields = split_fields(F.col("raw_line"))
+    texts = F.transform("places", lambda place: field_text(F.get("fields", place.cast("int") - 1)))
+    is_whole = F.array_size("fields").eqNullSafe(F.col("width"))
+    # No filter is pushed through a generator, so callers' filters don't split the line again.
+    split = laid_out.withColumn("fields", fields).select(
+        "*", F.inline(F.array(F.struct(texts.alias("texts"), is_whole.alias("is_whole"))))
+    )
 
-    texts, values = {}, {}
+    values, not_numbers = {}, []
     for index, column in enumerate(TRANSACTION_COLUMNS):
-        place = F.col("places")[index].cast("int")
-        texts[f"{column.name}_as_sent"] = field_text(F.get("fields", place - 1))
-        values[column.name] = typed_value(F.col(f"{column.name}_as_sent"), column.type)
-    not_numbers = [
-        F.col(f"{column.name}_as_sent").isNotNull() & F.col(column.name).isNull()
-        for column in TRANSACTION_COLUMNS
-        if column.type != "string"
-    ]
+        text = F.get("texts", index)
+        values[column.name] = typed_value(text, column.type)
+        if column.type != "string":
+            not_numbers.append(text.isNotNull() & F.col(column.name).isNull())
     defect = (
         F.when(~F.col("readable"), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(F.col("width")), "bad_shape")
+        .when(~F.col("is_whole"), "bad_shape")
         .when(reduce(or_, not_numbers), "bad_number")
     )
     return (
-        split.withColumns(texts)
-        .withColumns(values)
+        split.withColumns(values)
         .select(*FEED_ORDER, *TRANSACTION_VALUES, defect.alias("defect"), "raw_line")
         .withColumn("raw_line", F.when(F.col("defect").isNotNull(), F.col("raw_line")))
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import ConcurrentWriteError
+from tallyhouse.errors import ConcurrentWriteError, MissingTableError
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import new_folder
 
@@ -61,7 +61,7 @@ class Snapshot:
 
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
-            raise KeyError(f"No table {table!r} in {self._root.path}; it has {self.tables}")
+            raise MissingTableError(f"{self._root.path} has no {table!r}, only {self.tables}")
         return self._tables[table]
 
 
