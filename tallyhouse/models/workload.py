@@ -29,7 +29,7 @@ def rebalanced_accounts(
     """Give each customer their `current_rep` and a `proposed_rep` of the same territory.
 
     Reps within `tolerance` of the fair share are left alone. Accounts of reps who are unknown or
-    have no territory stay where they are, as do accounts without revenue.
+    have no territory stay where they are, as do accounts without revenue or above the share.
     """
     territories = reps.select("rep_id", F.col("region").alias("territory"))
     accounts = (
@@ -94,7 +94,7 @@ def _moves(accounts: DataFrame, staff: DataFrame, tolerance: float) -> DataFrame
     def offers() -> DataFrame:
         givers = gaps.where(F.col("room") < 0).select("rep_id", "fair_share", (-F.col("room")).alias("spare"))
         fitting = lookup(accounts, givers, ["rep_id"], "inner", spread=["cust"]).where(
-            (F.col("revenue") > 0) & (F.col("revenue") <= F.col("spare"))
+            (F.col("revenue") > 0) & (F.col("revenue") <= F.least("spare", share))
         )
         largest_first = [F.desc("revenue"), "cust"]
         spared = running_totals(fitting, largest_first, ["revenue"], ["rep_id"])

@@ -72,27 +72,23 @@ def load_until_fault(store: Store, feed: DataFrame) -> DataFrame:
     with store.draft() as draft:
         screened = screen(unseen_rows(draft, feed))
         fault = rejected(screened).select(*FEED_ORDER).orderBy(*FEED_ORDER).first()
-        name = F.col("file_name")
-        is_loaded = name < fault.file_name if fault else F.lit(True)
-        is_failed = name == fault.file_name if fault else F.lit(False)
+        is_sound = F.col("file_name") < fault.file_name if fault else F.lit(True)
+        is_failed = F.col("file_name") == fault.file_name if fault else F.lit(False)
         fault_line = F.lit(fault.line_no if fault else None).cast("bigint")
+        run_together(
+            store.spark,
+            lambda: claim_new_files(draft, feed.where(is_sound)),
+            lambda: draft.append(CLEAN_SALES, accepted(screened.where(is_sound)), "year"),
+        )
 
-        sales = accepted(screened.where(is_loaded))
-        log = feed.select("file_name").distinct().select(
+        files = feed.select("file_name").distinct()
+        status = F.when(F.col("run_no").isNotNull(), "loaded").when(is_failed, "failed")
+        log = files.join(draft.read(LOADED_FILES), "file_name", "left").select(
             "file_name",
-            F.when(is_loaded, "loaded")
-            .when(is_failed, "failed")
-            .otherwise("not_reached")
-            .alias("status"),
+            status.otherwise("not_reached").alias("status"),
             F.when(is_failed, fault_line).alias("fault_line"),
         )
-        run_together(
-            store.spark,
-            lambda: claim_new_files(draft, feed.where(is_loaded)),
-            lambda: draft.append(CLEAN_SALES, sales, partition_by="year"),
-            lambda: draft.replace("load_log", log),
-        )
-    return draft.read("load_log")
+        return draft.replace("load_log", log)
 
 
 def rewrite_touched_years(store: Store, feed: DataFrame) -> None:

@@ -42,14 +42,14 @@ SCHEMAS = {
 }
 
 ODD_NAMES = [
-    *("", " ", "NA", "null", "alpha", "Alpha ", "Café", "Café", "O'Neill", "a,b"),
+    *("", " ", "NA", "null", "alpha", "Alpha ", "Café", "Cafe\u0301", "O'Neill", "a,b"),
     *('"', '""', 'say "hi"', "back\\", "#hash", "two\nlines", "cr\rlf\r\n", "nul\0", "\ttab"),
-    *("﻿mark", "￮", "\U0001f48a", "long " * 300),
+    *("\ufeffmark", "\uffee", "\U0001f48a", "long " * 300),
 ]
 ODD_DATES = [
     *("2/29/2020", "2/29/2021", "02/03/2021", "13/1/2021", "0/1/2021", "1/0/2021", "4/31/2022"),
     *("2021-02-03", "5/3/23", "1/1/2021 ", " 1/1/2021", "1/1/2021\n", "1/1/02021", "", "NA"),
-    *("١/1/2021", "1/1/1000", "1/1/0999", "10/10/1582", "2/29/1500", "12/31/9999"),
+    *("\u0661/1/2021", "1/1/1000", "1/1/0999", "10/10/1582", "2/29/1500", "12/31/9999"),
     *("12/31/2019", "1/1/2020", "12/31/2023", "1/1/2024"),
 ]
 ODD_PRICES = [
@@ -130,7 +130,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
         [*HEADER_NAMES, "qty"],
         HEADER_NAMES[1:-1],
         ['"txnID', *HEADER_NAMES[1:]],
-        ["﻿txnID", *HEADER_NAMES[1:]],
+        ["\ufefftxnID", *HEADER_NAMES[1:]],
         rng.sample(HEADER_NAMES, len(HEADER_NAMES)),
     ]
     files = {
