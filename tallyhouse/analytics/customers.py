@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years, quarters_between
 from tallyhouse.functions.money import exact_sum
-from tallyhouse.operators.ranking import count_peers, number_rows, running_totals, value_changes
+from tallyhouse.operators.ranking import count_peers, number_rows, running_totals, with_previous
 from tallyhouse.plans.sales import purchases
 from tallyhouse.schemas import EXACT_MONEY, FEED_ORDER, REPORTING_YEARS
 from tallyhouse.sources.scratch import checkpoint
@@ -96,7 +96,8 @@ def handovers(sales: DataFrame) -> DataFrame:
     This follows single sales, not days, so a large customer's are shared out over many tasks.
     """
     order = ["txn_date", *FEED_ORDER]
-    changes = value_changes(sales.select("cust", *order, "rep_id"), "rep_id", order, ["cust"])
+    paired = with_previous(sales.select("cust", *order, "rep_id"), ["rep_id", "txn_date"], order, ["cust"])
+    changes = checkpoint(paired.where(F.col("rep_id") != F.col("previous.rep_id")))
     return number_rows(changes, order, "handover_no", ["cust"]).select(
         "cust",
         "handover_no",

@@ -33,12 +33,26 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFram
 
 
 def _cut_into_ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
-    """Add `_range`, which ascends with the order, and `_group`, in which null equals null."""
-    return rows.repartitionByRange(*within, *order).withColumns(
-        {"_range": F.spark_partition_id(), "_group": F.struct(*within) if within else F.lit(0)}
+    """Add `_range`, which ascends with the order, and `_group`, in which null equals null.
+
+    The bounds of the ranges come from a sample, so the checkpoint makes all readers see the same.
+    """
+    return checkpoint(
+        rows.repartitionByRange(*within, *order).withColumns(
+            {"_range": F.spark_partition_id(), "_group": F.struct(*within) if within else F.lit(0)}
+        )
     )
 
 
+def _count_ranges(ranged: DataFrame) -> int:
+    return max(1, ranged.rdd.getNumPartitions())
+
+
+def _one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Prepare for a window. Left to hashing, some tasks would get several ranges and some none."""
+    return ranged.repartitionById(_count_ranges(ranged), "_range")
+
+
 def running_totals(
     rows: DataFrame, order: Order, measures: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
@@ -46,39 +60,40 @@ def running_totals(
 
     The order must leave no ties within a group, and measures must not be null.
     """
+    ranged = _cut_into_ranges(rows, order, within)
     in_range = Window.partitionBy("_range", "_group").orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranged = checkpoint(
-        _cut_into_ranges(rows, order, within).select(
-            "*",
-            *(F.sum(m).over(so_far).alias(f"running_{m}") for m in measures),
-            *(F.sum(m).over(whole).alias(f"all_{m}") for m in measures),
+    totals = {}
+    for m in measures:
+        totals |= {f"running_{m}": F.sum(m).over(so_far), f"all_{m}": F.sum(m).over(whole)}
+    summed = _one_task_per_range(ranged).withColumns(totals)
+    if _count_ranges(ranged) > 1:
+        carried = F.broadcast(_totals_of_other_ranges(ranged, measures))
+        summed = summed.join(carried, ["_range", "_group"], "left").withColumns(
+            {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in totals}
         )
-    )
+    return summed.select(*rows.columns, *totals)
+
 
+def _totals_of_other_ranges(ranged: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Give each group that reaches beyond a range the `_carry` to add to its totals there.
+
+    Only a range's first and last group can, so this has at most two rows per shuffle partition.
+    """
     across = Window.partitionBy("_group").orderBy("_range")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     every = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    elsewhere = {}
-    for m in measures:
-        elsewhere[f"running_{m}"] = F.sum(m).over(earlier)
-        elsewhere[f"all_{m}"] = F.sum(m).over(every) - F.col(m)
-    # Only its first and last group can reach beyond a range: two rows per range to broadcast.
-    carried = (
+    carry = F.struct(
+        *(F.sum(m).over(earlier).alias(f"running_{m}") for m in measures),
+        *((F.sum(m).over(every) - F.col(m)).alias(f"all_{m}") for m in measures),
+    )
+    return (
         ranged.groupBy("_range", "_group")
         .agg(*(F.sum(m).alias(m) for m in measures))
-        .select(
-            "_range",
-            "_group",
-            F.count("*").over(every).alias("_ranges"),
-            F.struct(*(total.alias(name) for name, total in elsewhere.items())).alias("_carry"),
-        )
+        .withColumns({"_carry": carry, "_ranges": F.count("*").over(every)})
         .where(F.col("_ranges") > 1)
-    )
-    return ranged.join(F.broadcast(carried), ["_range", "_group"], "left").select(
-        *rows.columns,
-        *((F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name) for name in elsewhere),
+        .select("_range", "_group", "_carry")
     )
 
 
@@ -107,36 +122,25 @@ def count_peers(
     return lookup(tied, standings, ["_tie"], "inner", spread=spread).drop("_tie")
 
 
-def value_changes(rows: DataFrame, value: str, order: Order, within: Sequence[str]) -> DataFrame:
-    """Keep the rows whose value differs from that of the group's row before, given as `previous`.
+def with_previous(
+    rows: DataFrame, columns: Sequence[str], order: Order, within: Sequence[str]
+) -> DataFrame:
+    """Add the given columns of the group's row before, as the struct `previous`; null on the first.
 
-    The order must leave no ties within a group.
+    The order must leave no ties within a group, and must be ascending.
     """
-    row = F.struct(*(column for column in rows.columns if column not in within))
-    changed = F.col("previous").isNotNull() & ~F.col(value).eqNullSafe(F.col(f"previous.{value}"))
-    in_range = Window.partitionBy("_range", "_group").orderBy(*order)
-    candidates = checkpoint(
-        _cut_into_ranges(rows, order, within)
-        .withColumn("_row", row)
-        .withColumns(
-            {
-                "previous": F.lag("_row").over(in_range),
-                "_is_last": F.lead("_range").over(in_range).isNull(),
-            }
-        )
-        .where(changed | F.col("previous").isNull() | F.col("_is_last"))
-        .drop("_row")
-    )
-
+    ranged, values = _cut_into_ranges(rows, order, within), F.struct(*columns)
     # Only its first group can have begun before a range: one row per range to broadcast.
-    across = Window.partitionBy("_group").orderBy("_range")
     carried = (
-        candidates.where("_is_last")
-        .select("_range", "_group", F.lag(row).over(across).alias("_carry"))
+        ranged.groupBy("_range", "_group")
+        .agg(F.max_by(values, F.struct(*order)).alias("_carry"))
+        .withColumn("_carry", F.lag("_carry").over(Window.partitionBy("_group").orderBy("_range")))
         .where(F.col("_carry").isNotNull())
     )
+    in_range = Window.partitionBy(*within, "_range").orderBy(*order)
     return (
-        candidates.join(F.broadcast(carried), ["_range", "_group"], "left")
+        _one_task_per_range(ranged)
+        .withColumn("previous", F.lag(values).over(in_range))
+        .join(F.broadcast(carried), ["_range", "_group"], "left")
         .select(*rows.columns, F.coalesce("previous", "_carry").alias("previous"))
-        .where(changed)
     )

@@ -18,7 +18,7 @@ from tallyhouse.operators.gram import gram_matrix
 from tallyhouse.operators.lookup import fits_broadcast, lookup
 from tallyhouse.operators.medians import weighted_medians
 from tallyhouse.operators.overlap import overlapping_sets
-from tallyhouse.operators.ranking import count_peers, number_rows, running_totals, value_changes
+from tallyhouse.operators.ranking import count_peers, number_rows, running_totals, with_previous
 from tallyhouse.operators.spellings import one_edit_links
 from tests.brute_force import components, within_one_edit
 from tests.support import settings, texts
@@ -92,11 +92,18 @@ def test_peers_equal_ranks(grouped):
     assert texts(count_peers(grouped, "value", ["group"], spread=["id"])) == texts(expected)
 
 
-def test_changes_are_found_across_task_boundaries(spark, grouped):
+def test_the_previous_row_is_found_across_task_boundaries(spark, grouped):
     previous = F.lag(F.struct("id", "value")).over(Window.partitionBy("group").orderBy("id"))
-    expected = grouped.withColumn("previous", previous).where("value != previous.value")
     with settings(spark, {"spark.sql.shuffle.partitions": "25"}):
-        assert texts(value_changes(grouped, "value", ["id"], ["group"])) == texts(expected)
+        found = with_previous(grouped, ["id", "value"], ["id"], ["group"])
+    assert texts(found) == texts(grouped.withColumn("previous", previous))
+
+
+def test_numbering_one_group_keeps_all_tasks_evenly_busy(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        numbered = number_rows(spark.range(32_000), [F.desc("id")], "number")
+        sizes = numbered.groupBy(F.spark_partition_id()).agg(F.count("number")).collect()
+    assert max(size[1] for size in sizes) < 1.5 * 32_000 / 16
 
 
 def test_as_of_takes_the_latest_event_even_if_its_value_is_null(spark):
