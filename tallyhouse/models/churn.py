@@ -7,8 +7,8 @@ active customers fared from half a year and from a year earlier, which is all kn
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +77,7 @@ def _fit(examples: DataFrame) -> Column:
         array_to_vector(F.array(_features())).alias("features"),
         F.col("churned").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(training)
+    # With so few features, Newton's method needs far fewer passes than `LogisticRegression`.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(training)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

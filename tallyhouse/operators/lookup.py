@@ -95,7 +95,7 @@ def _salted_join(
     spread: Sequence[str],
     common: DataFrame,
 ) -> DataFrame:
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in on):
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in on):
         raise TypeError(f"{list(on)} must have the same types on both sides to hash alike")
     slices = F.coalesce("_slices", F.lit(1))
 

@@ -23,7 +23,8 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, k: int, name:
     For k below 1,000 Spark plans a partial `WindowGroupLimit`: each task sends at most `k` rows
     per key into the shuffle, however many it holds.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    # Leading with a hash lets the sorts compare numbers where they would compare long names.
+    position = F.row_number().over(Window.partitionBy(F.xxhash64(key[0]), *key).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= k)
 
 

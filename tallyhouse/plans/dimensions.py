@@ -22,28 +22,30 @@ def with_file_order(feed: DataFrame, file_names: Sequence[str]) -> DataFrame:
     return feed.withColumn("file_rank", F.when(place > 0, place).otherwise(len(file_names) + 1))
 
 
-def _position(feed: DataFrame) -> Column:
-    return F.struct(*(name for name in ("file_rank", *FEED_ORDER) if name in feed.columns))
-
-
-def _numbered_by_first_appearance(feed: DataFrame, id_name: str, **values: Column) -> DataFrame:
-    seen = feed.select(_position(feed).alias("seen"), *(v.alias(n) for n, v in values.items()))
-    firsts = seen.groupBy(*values).agg(F.min("seen").alias("seen")).dropna()
-    return number_rows(firsts, ["seen"], id_name).drop("seen")
+def _first_sightings(feed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the first row of each key, with its place in the feed as the sortable `seen`."""
+    order = [name for name in ("file_rank", *FEED_ORDER) if name in feed.columns]
+    return first_per_key(feed, key, order).withColumn("seen", F.struct(*order))
 
 
 def products(feed: DataFrame) -> DataFrame:
     """Number each name and price by first appearance. A missing price is 0; a bad one is none."""
     text = F.col("unitcost")
     unit_cost = F.when(price_is_missing(text), F.lit(0).cast(PRICE)).otherwise(parse_price(text))
-    return _numbered_by_first_appearance(
-        feed, "product_id", product_name=F.col("prod"), unit_cost=unit_cost
+    firsts = (
+        _first_sightings(feed, ["prod", "unitcost"])
+        .groupBy(F.col("prod").alias("product_name"), unit_cost.alias("unit_cost"))
+        .agg(F.min(F.when(unit_cost.isNotNull(), F.col("seen"))).alias("seen"))
+        .dropna()
     )
+    return number_rows(firsts, ["seen"], "product_id").drop("seen")
 
 
 def countries(feed: DataFrame) -> DataFrame:
     """Number each country by first appearance, whether or not it is any customer's home."""
-    return _numbered_by_first_appearance(feed, "country_id", country_name=F.col("country"))
+    firsts = _first_sightings(feed.where(F.col("country").isNotNull()), ["country"])
+    named = firsts.select(F.col("country").alias("country_name"), "seen")
+    return number_rows(named, ["seen"], "country_id").drop("seen")
 
 
 def with_regions(rows: DataFrame, regions: DataFrame | None) -> DataFrame:
@@ -61,10 +63,9 @@ def home_countries(feed: DataFrame) -> DataFrame:
 
     All of a customer's revenue is booked to this *home country*, whatever later rows say.
     """
-    sightings = feed.where(F.col("cust").isNotNull() & F.col("country").isNotNull()).select(
-        "cust", F.col("country").alias("country_name"), _position(feed).alias("seen")
-    )
-    return first_per_key(sightings, ["cust"], ["seen"])
+    located = feed.where(F.col("cust").isNotNull() & F.col("country").isNotNull())
+    firsts = _first_sightings(located, ["cust"])
+    return firsts.select("cust", F.col("country").alias("country_name"), "seen")
 
 
 def with_home_country(sales: DataFrame, homes: DataFrame, feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ totals brought to cents, once, for readers. A period without sales has no row.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years, quarter_of_date
@@ -15,7 +15,7 @@ from tallyhouse.functions.names import full_name
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.dimensions import home_countries, with_home_country
 from tallyhouse.plans.sales import clean_sales
-from tallyhouse.schemas import REPORTING_YEARS, SALE_KEY
+from tallyhouse.schemas import EXACT_MONEY, REPORTING_YEARS, SALE_KEY
 from tallyhouse.sources.store import Snapshot
 
 NAMED_PRODUCT_KEY = ("product_name", "unit_cost", "country_name", "year", "month")
@@ -66,9 +66,10 @@ def sales_table(
     )
 
 
-def _monthly_totals(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+def _monthly_totals(sales: DataFrame, by: Sequence[str], revenue: Column) -> DataFrame:
     return sales.groupBy(*by, "year", F.month("txn_date").alias("month")).agg(
-        exact_sum("total_cost").alias("total_revenue"), F.sum("quantity").alias("total_units_sold")
+        revenue.cast(EXACT_MONEY).alias("total_revenue"),
+        F.sum("quantity").alias("total_units_sold"),
     )
 
 
@@ -79,7 +80,9 @@ def in_cents(totals: DataFrame) -> DataFrame:
 
 def product_totals(located_sales: DataFrame) -> DataFrame:
     """Sum sales that have their home country per product name, price, country and month."""
-    return _monthly_totals(with_warehouse_names(located_sales), NAMED_PRODUCT_KEY[:3])
+    # A group has one price, so whole units are summed and no decimal arithmetic is done per sale.
+    revenue = F.sum("quantity") * F.col("unit_cost")
+    return _monthly_totals(with_warehouse_names(located_sales), NAMED_PRODUCT_KEY[:3], revenue)
 
 
 def located_sales(feed: DataFrame, years: Years = REPORTING_YEARS) -> DataFrame:
@@ -130,7 +133,7 @@ def product_facts(
         "inner",
         spread=["file_name", "sale_id"],
     )
-    facts = in_cents(_monthly_totals(located, ["product_id", "country_id"]))
+    facts = in_cents(_monthly_totals(located, ["product_id", "country_id"], F.sum("total_cost")))
     return _product_fact_columns(facts.join(products, "product_id"))
 
 

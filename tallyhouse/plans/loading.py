@@ -9,24 +9,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.plans.merging import merge_by_year
 from tallyhouse.plans.sales import accepted, clean_sales, rejected, screen
 from tallyhouse.plans.shards import CLEAN_SALES
 from tallyhouse.schemas import FEED_ORDER
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import checkpoint, materialize
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import Draft, Snapshot, Store
 
 LOADED_FILES = "loaded_files"
 REJECTED_ROWS = "rejected_rows"
 
 
-def unseen_rows(tables: Snapshot, rows: DataFrame, ledger: str = LOADED_FILES) -> DataFrame:
-    """Leave out the rows of files that the ledger already lists."""
+def _sort_out(tables: Snapshot, rows: DataFrame, ledger: str) -> tuple[DataFrame, DataFrame]:
+    """Return the names of the files that the ledger doesn't list, and the rows of those files."""
+    files = rows.select("file_name").distinct()
     if ledger not in tables.tables:
-        return rows
-    # Usually few of the delivered files are known, so the rows needn't be shuffled to drop them.
-    known = rows.select("file_name").distinct().join(tables.read(ledger), "file_name", "left_semi")
-    return lookup(rows, known, ["file_name"], "left_anti", spread=["line_no"])
+        return files, rows
+    files = checkpoint(files.join(tables.read(ledger), "file_name", "left"))
+    is_new = F.col("run_no").isNull()
+    new, known = (files.where(wanted).select("file_name") for wanted in (is_new, ~is_new))
+    n_new, n_known = files.agg(F.count_if(is_new), F.count_if(~is_new)).first()
+    # The shorter list is the likelier to be broadcast, which spares the rows a shuffle.
+    if n_new < n_known:
+        rows = lookup(rows, new, ["file_name"], "left_semi", spread=["line_no"])
+    elif n_known:
+        rows = lookup(rows, known, ["file_name"], "left_anti", spread=["line_no"])
+    return new, rows
 
 
 def claim_new_files(draft: Draft, rows: DataFrame, ledger: str = LOADED_FILES) -> DataFrame | None:
@@ -35,8 +44,7 @@ def claim_new_files(draft: Draft, rows: DataFrame, ledger: str = LOADED_FILES) -
     The first claim always returns rows, if only an empty table, so that the caller's tables
     come to exist. A file's `run_no` is the version that the draft will publish.
     """
-    new_rows = unseen_rows(draft, rows, ledger)
-    new_files = checkpoint(new_rows.select("file_name").distinct())
+    new_files, new_rows = _sort_out(draft, rows, ledger)
     if ledger in draft.tables and new_files.isEmpty():
         return None
     draft.append(ledger, new_files.withColumn("run_no", F.lit(draft.version)))
@@ -70,7 +78,8 @@ def load_until_fault(store: Store, feed: DataFrame) -> DataFrame:
     `load_log`: each file's status (loaded, failed or not_reached) and the failed `fault_line`.
     """
     with store.draft() as draft:
-        screened = screen(unseen_rows(draft, feed))
+        _, new_rows = _sort_out(draft, feed, LOADED_FILES)
+        screened = screen(new_rows)
         fault = rejected(screened).select(*FEED_ORDER).orderBy(*FEED_ORDER).first()
         is_sound = F.col("file_name") < fault.file_name if fault else F.lit(True)
         is_failed = F.col("file_name") == fault.file_name if fault else F.lit(False)
@@ -97,14 +106,8 @@ def rewrite_touched_years(store: Store, feed: DataFrame) -> None:
     This costs more than appending, but a year's files don't multiply with each delivery.
     """
     with store.draft() as draft:
-        if (new_rows := claim_new_files(draft, feed)) is None:
-            return
-        sales, years = clean_sales(new_rows), []
-        if CLEAN_SALES in draft.tables:
-            sales = materialize(sales)
-            years = [row.year for row in sales.select("year").distinct().collect()]
-            sales = draft.read(CLEAN_SALES).where(F.col("year").isin(years)).unionByName(sales)
-        draft.replace_partitions(CLEAN_SALES, sales, "year", years)
+        if (new_rows := claim_new_files(draft, feed)) is not None:
+            merge_by_year(draft, CLEAN_SALES, clean_sales(new_rows), combine=lambda sales: sales)
 
 
 def file_totals(tables: Snapshot, files: DataFrame, **counted: str) -> DataFrame:

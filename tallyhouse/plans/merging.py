@@ -1,49 +1,64 @@
-"""Folding changes into a stored table, rewriting only the shards that they fall into."""
+"""Folding changes into a stored table without rewriting all of it.
 
-from collections.abc import Callable, Sequence
+Both ways stack the changes on the stored rows that they may affect, and store what `combine`
+makes of the stack. Columns that only the stored rows have are null on the changes.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from tallyhouse.sources.scratch import checkpoint
-from tallyhouse.sources.store import Draft
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 8
+from tallyhouse.functions.dates import in_years
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.plans.shards import years_of
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.store import Draft, Snapshot
 
+Combine = Callable[[DataFrame], DataFrame]
 
-def merge_into(
-    draft: Draft,
-    table: str,
-    changes: DataFrame,
-    partition_by: str,
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Stack the changes on the stored rows of their shards and store what `combine` makes of it.
 
-    Columns that only the stored rows have are null on the changes. `combine` must leave each
-    row in its shard. Other shards are neither read nor written.
-    """
-    rows, touched = changes, []
+def merge_by_year(draft: Draft, table: str, changes: DataFrame, combine: Combine) -> None:
+    """Rewrite the years in which there are changes. Other years are neither read nor written."""
+    touched = []
     if table in draft.tables:
-        changes = checkpoint(changes)
-        touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
-        if not touched:
-            return
-        stored = draft.read(table).where(F.col(partition_by).isin(touched))
-        rows = stored.unionByName(changes, allowMissingColumns=True)
-    merged = combine(rows)
-    if partition_by == "bucket":
-        # Buckets can be many, and every task would write a file to each.
-        merged = merged.hint("rebalance", "bucket")
-    draft.replace_partitions(table, merged, partition_by, touched)
-
-
-def with_bucket(
-    draft: Draft, table: str, rows: DataFrame, key: Sequence[str], buckets: int
-) -> DataFrame:
-    """Add the `bucket` by which a table without a natural period is split.
-
-    The number of buckets is fixed by the table's first write, or keys would change shards.
+        changes = materialize(changes)
+        touched = years_of(changes)
+        stored = draft.read(table).where(in_years(touched))
+        changes = stored.unionByName(changes, allowMissingColumns=True)
+    draft.replace_partitions(table, combine(changes), "year", touched)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that grows with the data and whose changes are scattered all over it.
+
+    Rewriting shards would mean rewriting everything for each batch. Instead the new rows of the
+    changed keys are appended, and supersede the older ones. After `max_appends` batches the
+    superseded rows are cleared out.
     """
-    buckets = draft.notes.setdefault(f"buckets of {table}", buckets)
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+
+    name: str
+    key: tuple[str, ...]
+    max_appends: int = 16
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        """Return the current rows of every key."""
+        return self._current(tables.read(self.name)).drop("written_in")
+
+    def merge(self, draft: Draft, changes: DataFrame, combine: Combine) -> None:
+        """Give the keys of the changes new rows. Only those keys are shuffled and written."""
+        if self.name in draft.tables:
+            changes = materialize(changes)
+            keys = changes.select(*self.key).distinct()
+            stored = self._current(lookup(draft.read(self.name), keys, self.key, "left_semi"))
+            changes = stored.drop("written_in").unionByName(changes, allowMissingColumns=True)
+        merged = combine(changes).withColumn("written_in", F.lit(draft.version))
+        versions = draft.append(self.name, merged)
+        if len(draft.folders(self.name)) > self.max_appends:
+            draft.replace(self.name, self._current(versions))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("written_in")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

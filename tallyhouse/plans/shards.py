@@ -28,6 +28,11 @@ _MONEY_COLUMNS = ("amount", "total_cost")
 _FILE_METADATA = "struct<file_path: string, file_size: bigint>"
 
 
+def years_of(rows: DataFrame) -> list[int]:
+    """Fetch the distinct values of `year`, to name the shards that the rows belong to."""
+    return sorted(row.year for row in rows.select("year").dropna().distinct().collect())
+
+
 def split_by_year(store: Store, sales: DataFrame, table: str = CLEAN_SALES) -> DataFrame:
     """Make the table one shard for each year found in `txn_date`, in place of what it held.
 

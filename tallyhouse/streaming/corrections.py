@@ -4,46 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.corrections import quarantine_unusable, usable_corrections
-from tallyhouse.plans.merging import DEFAULT_BUCKETS, merge_into, with_bucket
+from tallyhouse.plans.corrections import quarantine_unusable, store_once, usable_corrections
+from tallyhouse.plans.merging import KeyedTable
 from tallyhouse.schemas import SALE_KEY
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.sink import write_to_store
 
-DECIDING_CORRECTIONS = "deciding_corrections"
+DECIDING_CORRECTIONS = KeyedTable("deciding_corrections", SALE_KEY)
+RECEIVED_CORRECTIONS = "received_corrections"
 
 # What is kept of a correction, starting with what makes one decide over another.
 _KEPT = ("issued_at", "correction_id", "kind", "txn_date", "qty", "amount")
 
 
 def track_corrections(
-    corrections: DataFrame, store: Store, buckets: int = DEFAULT_BUCKETS, every: str | None = None
+    corrections: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each sale's deciding correction, and set unusable ones aside.
+    """Keep each sale's deciding correction in `DECIDING_CORRECTIONS`, and set unusable ones aside.
 
-    Spark's state remembers the ids seen, so a copy is dropped whenever it comes. A void stays in
-    the table, so an older put that arrives after it doesn't bring the sale back.
+    A copy is dropped whenever it comes. A void stays in the table, so an older put that arrives
+    after it doesn't bring the sale back.
     """
 
-    def merge(draft: Draft, batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        usable = usable_corrections(batch).select(*SALE_KEY, *_KEPT, F.lit(1).alias("n_corrections"))
-        usable = with_bucket(draft, DECIDING_CORRECTIONS, usable, SALE_KEY, buckets)
+    def take(draft: Draft, batch: DataFrame) -> None:
         run_together(
-            draft.spark,
-            lambda: merge_into(draft, DECIDING_CORRECTIONS, usable, "bucket", _decide),
-            lambda: quarantine_unusable(draft, batch),
+            draft.spark, lambda: _merge(draft, batch), lambda: quarantine_unusable(draft, batch)
         )
 
-    distinct = corrections.dropDuplicates(["correction_id"])
-    return write_to_store(distinct, store, DECIDING_CORRECTIONS, merge, every)
+    return write_to_store(corrections, store, DECIDING_CORRECTIONS.name, take, every)
+
+
+def _merge(draft: Draft, batch: DataFrame) -> None:
+    usable = usable_corrections(batch).select(*SALE_KEY, *_KEPT)
+    fresh = store_once(draft, RECEIVED_CORRECTIONS, usable)
+    DECIDING_CORRECTIONS.merge(draft, fresh.withColumn("n_corrections", F.lit(1)), _decide)
 
 
 def _decide(corrections: DataFrame) -> DataFrame:
     return (
-        corrections.groupBy(*SALE_KEY, "bucket")
+        corrections.groupBy(*SALE_KEY)
         .agg(F.max(F.struct(*_KEPT)).alias("last"), F.sum("n_corrections").alias("n_corrections"))
-        .select(*SALE_KEY, "last.*", "n_corrections", "bucket")
+        .select(*SALE_KEY, "last.*", "n_corrections")
     )

@@ -8,52 +8,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.plans.merging import DEFAULT_BUCKETS, merge_into, with_bucket
+from tallyhouse.plans.incremental import highest_customer_id
+from tallyhouse.plans.merging import KeyedTable
 from tallyhouse.plans.sales import clean_sales, purchases
-from tallyhouse.schemas import FEED_ORDER
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.sink import write_to_store
 
-CUSTOMER_REGISTER = "customer_register"
-BUYING_SPELLS = "buying_spells"
+CUSTOMER_REGISTER = KeyedTable("customer_register", ("customer_name",))
+BUYING_SPELLS = KeyedTable("buying_spells", ("cust",))
 
 
-def register_customers(
-    feed: DataFrame, store: Store, buckets: int = DEFAULT_BUCKETS, every: str | None = None
-) -> StreamingQuery:
-    """Keep `customer_register` current, giving each new customer the next free id for good.
+def register_customers(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep `CUSTOMER_REGISTER` current, giving each new customer the next free id for good.
 
     The country is that of the customer's first row in feed order, even if that row comes last.
     """
+    sightings = feed.dropna(subset=["cust", "country"]).select(
+        F.col("cust").alias("customer_name"),
+        F.lit(None).cast("bigint").alias("customer_id"),
+        F.col("country").alias("country_name"),
+        F.col("file_name").alias("first_file"),
+        F.col("line_no").alias("first_line"),
+        F.lit(1).alias("n_rows"),
+    )
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        rows = batch.dropna(subset=["cust", "country"]).select(
-            F.col("cust").alias("customer_name"),
-            F.lit(None).cast("bigint").alias("customer_id"),
-            F.col("country").alias("country_name"),
-            F.col("file_name").alias("first_file"),
-            F.col("line_no").alias("first_line"),
-            F.lit(1).alias("n_rows"),
-        )
-        seen = _per_customer(with_bucket(draft, CUSTOMER_REGISTER, rows, ["customer_name"], buckets))
-        highest_id = 0
-        if CUSTOMER_REGISTER in draft.tables:
-            highest_id = draft.read(CUSTOMER_REGISTER).agg(F.max("customer_id")).first()[0] or 0
-        merge_into(draft, CUSTOMER_REGISTER, seen, "bucket", partial(_with_ids, after=highest_id))
+        with_ids = partial(_with_ids, after=highest_customer_id(draft, CUSTOMER_REGISTER.name))
+        CUSTOMER_REGISTER.merge(draft, _per_customer(batch), with_ids)
 
-    return write_to_store(feed.select("cust", "country", *FEED_ORDER), store, CUSTOMER_REGISTER, merge, every)
+    return write_to_store(sightings, store, CUSTOMER_REGISTER.name, merge, every)
 
 
 def _per_customer(rows: DataFrame) -> DataFrame:
     return (
-        rows.groupBy("customer_name", "bucket")
+        rows.groupBy("customer_name")
         .agg(
             F.max("customer_id").alias("customer_id"),
             F.min(F.struct("first_file", "first_line", "country_name")).alias("first"),
             F.sum("n_rows").alias("n_rows"),
         )
-        .select("customer_name", "customer_id", "first.*", "n_rows", "bucket")
+        .select("customer_name", "customer_id", "first.*", "n_rows")
     )
 
 
@@ -67,13 +62,9 @@ def _with_ids(rows: DataFrame, after: int) -> DataFrame:
 
 
 def track_buying_spells(
-    feed: DataFrame,
-    store: Store,
-    max_gap_days: int = 30,
-    buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
+    feed: DataFrame, store: Store, max_gap_days: int = 30, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `buying_spells` current: runs of a customer's purchases with no longer gap between.
+    """Keep `BUYING_SPELLS` current: runs of a customer's purchases with no longer gap between.
 
     Files must come whole. A sale may join two old spells however late it is, which Spark's
     session windows, closed by a watermark, would not allow.
@@ -86,10 +77,9 @@ def track_buying_spells(
             .agg(F.count("*").alias("n_sales"), exact_sum("amount").alias("revenue"))
             .withColumn("last_date", F.col("first_date"))
         )
-        days = with_bucket(draft, BUYING_SPELLS, days, ["cust"], buckets)
-        merge_into(draft, BUYING_SPELLS, days, "bucket", partial(_join_spells, gap=max_gap_days))
+        BUYING_SPELLS.merge(draft, days, partial(_join_spells, gap=max_gap_days))
 
-    return write_to_store(feed, store, BUYING_SPELLS, merge, every)
+    return write_to_store(feed, store, BUYING_SPELLS.name, merge, every)
 
 
 def _join_spells(spells: DataFrame, gap: int) -> DataFrame:
@@ -98,7 +88,7 @@ def _join_spells(spells: DataFrame, gap: int) -> DataFrame:
     return (
         spells.withColumn("follows_lapse", F.datediff("first_date", reached) > gap)
         .withColumn("spell_no", F.count_if("follows_lapse").over(in_time))
-        .groupBy("cust", "bucket", "spell_no")
+        .groupBy("cust", "spell_no")
         .agg(
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),

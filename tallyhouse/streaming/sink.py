@@ -37,14 +37,10 @@ def write_to_store(
             if batch_no > draft.notes.get(note, -1):
                 apply(draft, batch)
                 draft.notes[note] = batch_no
-            else:
-                # Spark commits the state of a stateful query only as the batch is read.
-                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(take)
-        .outputMode("update")
         .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .start()

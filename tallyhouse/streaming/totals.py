@@ -16,13 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.plans.facts import REP_FACT_KEY, Years, rep_totals, with_rep_measures
 from tallyhouse.plans.incremental import RUNNING_PRODUCT_FACTS, merge_product_facts
-from tallyhouse.plans.merging import merge_into
+from tallyhouse.plans.merging import KeyedTable, merge_by_year
 from tallyhouse.plans.sales import clean_sales
 from tallyhouse.schemas import REPORTING_YEARS
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.sink import write_to_store
 
-RUNNING_REP_FACTS = "running_rep_facts"
+RUNNING_REP_FACTS = KeyedTable("running_rep_facts", REP_FACT_KEY)
 SLIDING_REVENUE = "sliding_revenue"
 
 
@@ -41,7 +41,7 @@ def track_rep_facts(
     years: Years = REPORTING_YEARS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `running_rep_facts` current. A mean can't be added to, so count and sum are kept too."""
+    """Keep `RUNNING_REP_FACTS` current. Means don't add up, so count and sum are kept too."""
 
     def add_up(totals: DataFrame) -> DataFrame:
         summed = totals.groupBy(*REP_FACT_KEY).agg(
@@ -50,9 +50,9 @@ def track_rep_facts(
         return with_rep_measures(summed, reps)
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        merge_into(draft, RUNNING_REP_FACTS, rep_totals(clean_sales(batch), years), "year", add_up)
+        RUNNING_REP_FACTS.merge(draft, rep_totals(clean_sales(batch), years), add_up)
 
-    return write_to_store(feed, store, RUNNING_REP_FACTS, merge, every)
+    return write_to_store(feed, store, RUNNING_REP_FACTS.name, merge, every)
 
 
 def track_sliding_revenue(
@@ -68,7 +68,7 @@ def track_sliding_revenue(
         )
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        merge_into(draft, SLIDING_REVENUE, _per_period(clean_sales(batch), weeks), "year", add_up)
+        merge_by_year(draft, SLIDING_REVENUE, _per_period(clean_sales(batch), weeks), add_up)
 
     return write_to_store(feed, store, SLIDING_REVENUE, merge, every)
 

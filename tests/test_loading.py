@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataQualityError
 from tallyhouse.plans import incremental, loading, shards
+from tallyhouse.plans.merging import KeyedTable
 from tallyhouse.plans.sales import read_sales
 from tallyhouse.plans.shards import CLEAN_SALES
 from tests.support import feed_of, sales_of, texts
@@ -89,6 +90,17 @@ def test_refreshed_facts_go_to_cents_once_and_keep_the_home_country(spark, store
     ]
 
 
+def test_a_keyed_table_writes_only_changed_keys_and_clears_out_old_rows(spark, store):
+    counts, stored_rows = KeyedTable("counts", ("id",), max_appends=3), []
+    for changed in (100, 2, 1, 1):
+        with store.draft() as draft:
+            changes = spark.range(changed).withColumn("n", F.lit(1))
+            counts.merge(draft, changes, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+        stored_rows.append(store.read("counts").count())
+    assert stored_rows == [100, 102, 103, 100]
+    assert texts(counts.read(store.snapshot()).where("id < 3")) == ["0 4", "1 2", "2 1"]
+
+
 @pytest.fixture
 def fragmented(spark, store, small_dir):
     store.replace(CLEAN_SALES, read_sales(spark, small_dir).repartition(6), "year")

@@ -54,7 +54,7 @@ def test_the_mean_sale_covers_all_batches(spark, store, deliver):
 
     deliver(start, feed_of(spark, {}, {}, {"rep_id": 404}))
     deliver(start, feed_of(spark, {"file_name": "b.csv", "qty": 2}))
-    facts = store.read(totals.RUNNING_REP_FACTS)
+    facts = totals.RUNNING_REP_FACTS.read(store.snapshot())
     assert texts(facts, "rep_name", "n_sales", "avg_amount_per_sale") == [" Okafor 3 13.33"]
 
 
@@ -81,7 +81,7 @@ def test_customer_ids_stay_when_an_earlier_row_arrives(spark, store, deliver):
     deliver(customers.register_customers, feed_of(spark, {"cust": "z", "file_name": "b.csv"}))
     earlier = feed_of(spark, {"cust": "y"}, {"cust": "z", "country": "Sudland"}, {"country": None})
     deliver(customers.register_customers, earlier)
-    register = store.read(customers.CUSTOMER_REGISTER)
+    register = customers.CUSTOMER_REGISTER.read(store.snapshot())
     assert texts(register, "customer_id", "customer_name", "country_name", "n_rows") == [
         *("1 z Sudland 2", "2 y Norland 1")
     ]
@@ -91,7 +91,8 @@ def test_a_late_sale_joins_two_spells(spark, store, deliver):
     def spells(file_name: str, *days: str) -> list[str]:
         rows = ({"file_name": file_name, "date_text": day} for day in days)
         deliver(customers.track_buying_spells, feed_of(spark, *rows))
-        return texts(store.read(customers.BUYING_SPELLS), "first_date", "last_date", "n_sales")
+        stored = customers.BUYING_SPELLS.read(store.snapshot())
+        return texts(stored, "first_date", "last_date", "n_sales")
 
     assert len(spells("a.csv", "1/1/2021", "3/2/2021", "4/2/2021")) == 3
     joined = ["2021-01-01 2021-03-02 3", "2021-04-02 2021-04-02 1"]
@@ -107,6 +108,6 @@ def test_copies_and_older_corrections_in_later_batches(spark, store, deliver):
     first = [correction(2, "void"), correction(3, "note")]
     for batch in (first, [*first, correction(1, "put")]):
         deliver(corrections.track_corrections, table_of(spark, "txn_corrections", *batch))
-    deciding = store.read(corrections.DECIDING_CORRECTIONS)
+    deciding = corrections.DECIDING_CORRECTIONS.read(store.snapshot())
     assert texts(deciding, "correction_id", "kind", "qty", "n_corrections") == ["2 void None 2"]
     assert texts(store.read("unusable_corrections"), "correction_id") == ["3"]
