@@ -96,7 +96,8 @@ def handovers(sales: DataFrame) -> DataFrame:
     This follows single sales, not days, so a large customer's are shared out over many tasks.
     """
     order = ["txn_date", *FEED_ORDER]
-    paired = with_previous(sales.select("cust", *order, "rep_id"), ["rep_id", "txn_date"], order, ["cust"])
+    visits = sales.select("cust", *order, "rep_id")
+    paired = with_previous(visits, ["rep_id", "txn_date"], order, ["cust"])
     changes = checkpoint(paired.where(F.col("rep_id") != F.col("previous.rep_id")))
     return number_rows(changes, order, "handover_no", ["cust"]).select(
         "cust",

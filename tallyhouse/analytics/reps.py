@@ -79,7 +79,9 @@ def leaderboard(sales: DataFrame, reps: DataFrame, years: range = REPORTING_YEAR
     )
 
 
-def revenue_by_tenure(sales: DataFrame, reps: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
+def revenue_by_tenure(
+    sales: DataFrame, reps: DataFrame, years: range = REPORTING_YEARS
+) -> DataFrame:
     """Total sales per territory and whole years since hiring: -1 before it, null if unknown."""
     tenure = F.floor(F.datediff("txn_date", "hire_date") / 365)
     tenure = F.when(tenure < 0, -1).otherwise(tenure).cast("int")

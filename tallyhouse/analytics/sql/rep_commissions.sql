@@ -3,8 +3,9 @@ SELECT rep_id, year, quarter, sum(amount) AS revenue,
        count(*) FILTER (rate IS NULL) AS n_unrated
 FROM (
     SELECT *,
-           CASE WHEN rep_cm BETWEEN 0 AND 100 THEN CAST(CAST(rep_cm AS VARCHAR) AS DECIMAL(7, 4)) END
-               AS rate
+           CASE WHEN rep_cm BETWEEN 0 AND 100
+                THEN CAST(CAST(rep_cm AS VARCHAR) AS DECIMAL(7, 4))
+           END AS rate
     FROM sales_with_terms
     WHERE year BETWEEN 2020 AND 2023
 )

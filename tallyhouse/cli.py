@@ -15,6 +15,7 @@ from tallyhouse.schemas import REPORTING_YEARS
 from tallyhouse.session import get_session
 from tallyhouse.sources.csv_files import read_regions
 from tallyhouse.sources.database import DEFAULT_BATCH_SIZE, Database
+from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.ingest import ingest_csv_files
 
@@ -64,6 +65,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
             print(f"{table}: {', '.join(tables.read(table).columns)}")
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn CSV files into a folder of feed tables, on which queries can run."""
+    Feeds(spark, args.data).land(args.transactions, args.roster, args.regions)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named check, analysis or model on a folder of feed tables."""
     result = named_queries()[args.name](spark, args.data)
@@ -73,6 +79,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _with_csv_inputs(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    add = command.add_argument
+    add("--transactions", nargs="+", required=True, help="CSV files, folders or glob patterns")
+    add("--roster", required=True, help="the CSV file of sales reps")
+    add("--regions", help="a CSV file with the columns country and region_name")
+    return command
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
@@ -86,10 +100,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("store", help="the warehouse's folder")
         return added
 
-    add = command(_build).add_argument
-    add("--transactions", nargs="+", required=True, help="CSV files, folders or glob patterns")
-    add("--roster", required=True, help="the CSV file of sales reps")
-    add("--regions", help="a CSV file with the columns country and region_name")
+    add = _with_csv_inputs(command(_build)).add_argument
     default_years = [REPORTING_YEARS[0], REPORTING_YEARS[-1]]
     add("--years", nargs=2, type=int, default=default_years, help="first and last reported year")
     add("--all-years", action="store_true", help="report on every year that has sales")
@@ -109,6 +120,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_show).add_argument("table", nargs="?")
 
+    add = _with_csv_inputs(command(_land, with_store=False)).add_argument
+    add("data", help="a new folder for the feed tables")
+
     add = command(_query, with_store=False).add_argument
     add("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     add("--data", required=True, help="the folder of feed tables")

@@ -19,7 +19,10 @@ from tallyhouse.schemas import SALE_KEY
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, materialize
 
+SIGNALS = ("rep", "country", "product", "quantity", "price", "roster")
+
 _HABITS = {"rep": "rep_id", "country": "country", "product": "prod"}
+_MIX = ("cust", *_HABITS.values())
 
 # A spread below about 5% is taken as that, or a product's only discount would look boundless.
 _LEAST_SPREAD = 0.05
@@ -29,56 +32,70 @@ _OFF_ROSTER_SURPRISE = log(100)
 
 def anomaly_scores(sales: DataFrame, reps: DataFrame) -> DataFrame:
     """Give every sale its six signals, their sum as `score`, and the strongest as `main_reason`."""
-    described = [*SALE_KEY, "txn_date", "cust", "prod", "rep_id", "country", "qty", "price"]
+    described = [*SALE_KEY, "txn_date", *_MIX, "qty", "price"]
     sales = materialize(sales.select(*described, "year"))
-    sizes = {
-        "quantity": F.log1p(F.abs(F.col("qty").cast("double"))),
-        "price": F.asinh(F.col("price").cast("double") * 10_000),
-    }
-    norms = sales.groupBy("prod", "year").agg(
-        *(
-            F.struct(F.avg(size).alias("mean"), F.stddev_pop(size).alias("spread")).alias(f"usual_{name}")
-            for name, size in sizes.items()
-        )
+    sized, mixes = run_together(
+        sales.sparkSession, lambda: _with_size_surprises(sales), lambda: _scored_mixes(sales, reps)
     )
-    habits = run_together(
-        sales.sparkSession, *(partial(_rare_for_customer, sales, *habit) for habit in _HABITS.items())
+    off_roster = F.col("on_roster").isNull() | (F.col("txn_date") < F.col("hire_date"))
+    scored = lookup(sized, mixes, _MIX, spread=SALE_KEY, usage=sales).withColumn(
+        "roster_surprise", F.when(off_roster, _OFF_ROSTER_SURPRISE).otherwise(0.0)
     )
-    hires = reps.select("rep_id", "hire_date", F.lit(True).alias("on_roster"))
 
-    scored = lookup(sales, norms, ["prod", "year"], spread=SALE_KEY)
-    scored = lookup(scored, hires, ["rep_id"], spread=SALE_KEY, usage=sales)
-    for rare, column in zip(habits, _HABITS.values()):
-        scored = lookup(scored, rare, ["cust", column], spread=SALE_KEY, usage=sales)
+    surprises = [F.col(f"{signal}_surprise") for signal in SIGNALS]
+    strongest = F.array_position(F.array(surprises), F.greatest(*surprises)).cast("int")
+    return scored.select(
+        *described,
+        *surprises,
+        sum(surprises).alias("score"),
+        F.element_at(F.lit(list(SIGNALS)), strongest).alias("main_reason"),
+    )
 
-    off_roster = F.col("on_roster").isNull() | (F.col("txn_date") < F.col("hire_date"))
-    signals = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in _HABITS}
-    signals |= {name: _far_out(size, F.col(f"usual_{name}")) for name, size in sizes.items()}
-    signals["roster"] = F.when(off_roster, _OFF_ROSTER_SURPRISE).otherwise(0.0)
-    scored = scored.select(*described, *(s.alias(f"{name}_surprise") for name, s in signals.items()))
-
-    surprises = F.array(*(f"{name}_surprise" for name in signals))
-    strongest = F.array_position(surprises, F.array_max(surprises)).cast("int")
-    return scored.withColumns(
-        {
-            "score": sum(F.col(f"{name}_surprise") for name in signals),
-            "main_reason": F.element_at(F.lit(list(signals)), strongest),
-        }
+
+def _scored_mixes(sales: DataFrame, reps: DataFrame) -> DataFrame:
+    """Score each mix of customer, rep, country and product once, so the sales need one join."""
+    counts = checkpoint(sales.groupBy(*_MIX).agg(F.count("*").alias("n")))
+    habits = run_together(
+        sales.sparkSession, *(partial(_rare_for_customer, counts, signal) for signal in _HABITS)
     )
+    hires = reps.select("rep_id", "hire_date", F.lit(True).alias("on_roster"))
+    mixes = lookup(counts.drop("n"), hires, ["rep_id"], spread=_MIX)
+    for rare, column in zip(habits, _HABITS.values()):
+        mixes = lookup(mixes, rare, ["cust", column], spread=_MIX, usage=counts)
+    return mixes.fillna({f"{signal}_surprise": 0.0 for signal in _HABITS})
 
 
-def _rare_for_customer(sales: DataFrame, name: str, column: str) -> DataFrame:
+def _rare_for_customer(mixes: DataFrame, signal: str) -> DataFrame:
     """List the values that a customer has less often than the value on their typical sale."""
-    counts = checkpoint(sales.groupBy("cust", column).agg(F.count("*").alias("n")))
+    column = _HABITS[signal]
+    counts = checkpoint(mixes.groupBy("cust", column).agg(F.sum("n").alias("n")))
     typical = counts.groupBy("cust").agg((F.sum(F.pow("n", 2)) / F.sum("n")).alias("typical"))
     return (
         lookup(counts, typical, ["cust"], "inner", spread=[column])
         .where(F.col("n") < F.col("typical"))
-        .select("cust", column, F.log(F.col("typical") / F.col("n")).alias(f"{name}_surprise"))
+        .select("cust", column, F.log(F.col("typical") / F.col("n")).alias(f"{signal}_surprise"))
+    )
+
+
+def _with_size_surprises(sales: DataFrame) -> DataFrame:
+    """Score quantity and price on scales that are logarithmic but can take 0 and below."""
+    sizes = {
+        "quantity": F.log1p(F.abs(F.col("qty").cast("double"))),
+        "price": F.asinh(F.col("price").cast("double") * 10_000),
+    }
+    norms = sales.groupBy("prod", "year").agg(
+        *(F.avg(size).alias(f"{signal}_mean") for signal, size in sizes.items()),
+        *(F.stddev_pop(size).alias(f"{signal}_spread") for signal, size in sizes.items()),
     )
+    surprises = {
+        f"{signal}_surprise": _far_out(size - F.col(f"{signal}_mean"), F.col(f"{signal}_spread"))
+        for signal, size in sizes.items()
+    }
+    compared = lookup(sales, norms, ["prod", "year"], spread=SALE_KEY)
+    return compared.withColumns(surprises).select(*sales.columns, *surprises)
 
 
-def _far_out(size: Column, usual: Column) -> Column:
-    """Give the drop in log density from the centre of a t distribution with 4 degrees of freedom."""
-    distance = (size - usual["mean"]) / F.greatest(usual["spread"], F.lit(_LEAST_SPREAD))
+def _far_out(offset: Column, spread: Column) -> Column:
+    """Give the fall in log density from the peak of a t distribution with 4 degrees of freedom."""
+    distance = offset / F.greatest(spread, F.lit(_LEAST_SPREAD))
     return 2.5 * F.log1p(distance * distance / 4)

@@ -26,7 +26,9 @@ def name_clusters(feed: DataFrame) -> DataFrame:
     forms = names.select("text").distinct().withColumn("id", F.monotonically_increasing_id())
     forms = checkpoint(forms)
     roots = connected_components(one_edit_links(forms)).withColumnRenamed("node", "id")
-    clustered = forms.join(roots, "id", "left").select("text", F.coalesce("root", "id").alias("root"))
+    clustered = forms.join(roots, "id", "left").select(
+        "text", F.coalesce("root", "id").alias("root")
+    )
 
     members = checkpoint(lookup(names, clustered, ["text"], "inner", spread=["cust"]).drop("text"))
     clusters = members.groupBy("root").agg(

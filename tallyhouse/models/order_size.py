@@ -96,7 +96,8 @@ def _solve_directly(reps: DataFrame, equations: DataFrame, size: int) -> DataFra
     known = equations.toArrow().sort_by("item")
     matrix = np.diag(known["weight"].to_numpy()) - dense_gram_matrix(rows, size)
     effects = symmetric_inverse(matrix) @ known["target"].to_numpy()
-    return reps.sparkSession.createDataFrame(known.select(["item"]).append_column("effect", [effects]))
+    solution = known.select(["item"]).append_column("effect", [effects])
+    return reps.sparkSession.createDataFrame(solution)
 
 
 def _solve_iteratively(cells: DataFrame, equations: DataFrame, penalty: float) -> DataFrame:

@@ -7,7 +7,7 @@ the rep in whose stretch it begins. Every move thus goes from a rep at or above
 one below it, and all steps are running totals, so no territory has to fit in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
@@ -44,9 +44,9 @@ def rebalanced_accounts(
     accounts = checkpoint(accounts.withColumn("current_rep", F.col("rep_id")))
     staff = _with_fair_share(territories.dropna(), accounts)
     for _ in range(passes):
-        moves = _moves(accounts, staff, tolerance)
-        moved = accounts.join(moves, "cust", "left")
-        accounts = checkpoint(moved.withColumn("rep_id", F.coalesce("taker", "rep_id")).drop("taker"))
+        offered = accounts.join(_moves(accounts, staff, tolerance), "cust", "left")
+        moved = offered.withColumn("rep_id", F.coalesce("taker", "rep_id"))
+        accounts = checkpoint(moved.drop("taker"))
     return accounts.select(
         "cust",
         "territory",
@@ -65,8 +65,11 @@ def _with_fair_share(staff: DataFrame, accounts: DataFrame) -> DataFrame:
     both = staff.select("territory", F.lit(1).alias("reps")).unionByName(
         accounts.select("territory", "revenue"), allowMissingColumns=True
     )
-    totals = both.groupBy("territory").agg(F.sum("reps").alias("reps"), exact_sum("revenue").alias("total"))
-    totals = checkpoint(totals)
+    totals = checkpoint(
+        both.groupBy("territory").agg(
+            F.sum("reps").alias("reps"), exact_sum("revenue").alias("total")
+        )
+    )
     oversized = (
         lookup(accounts, totals, ["territory"], "inner", spread=["cust"])
         .where(F.col("revenue") * F.col("reps") > F.col("total"))
@@ -83,44 +86,53 @@ def _with_fair_share(staff: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _moves(accounts: DataFrame, staff: DataFrame, tolerance: float) -> DataFrame:
     """Run one pass; return the accounts that move, each with its `taker`."""
-    share = F.col("fair_share")
     loads = accounts.groupBy("rep_id").agg(F.sum("revenue").alias("load"))
-    gaps = checkpoint(
+    uneven = checkpoint(
         staff.join(loads, "rep_id", "left")
-        .withColumn("room", share - F.coalesce("load", F.lit(0)))
-        .where(F.abs("room") > tolerance * share)
+        .withColumn("room", F.col("fair_share") - F.coalesce("load", F.lit(0)))
+        .where(F.abs("room") > tolerance * F.col("fair_share"))
+    )
+    offers, stretches = run_together(
+        accounts.sparkSession,
+        lambda: _offers(accounts, givers=uneven.where(F.col("room") < 0)),
+        lambda: _stretches(takers=uneven.where(F.col("room") > 0)),
     )
-
-    def offers() -> DataFrame:
-        givers = gaps.where(F.col("room") < 0).select("rep_id", "fair_share", (-F.col("room")).alias("spare"))
-        fitting = lookup(accounts, givers, ["rep_id"], "inner", spread=["cust"]).where(
-            (F.col("revenue") > 0) & (F.col("revenue") <= F.least("spare", share))
-        )
-        largest_first = [F.desc("revenue"), "cust"]
-        spared = running_totals(fitting, largest_first, ["revenue"], ["rep_id"])
-        spared = spared.where(F.col("running_revenue") <= F.col("spare")).select(fitting.columns)
-        begins = F.col("running_revenue") - F.col("revenue")
-        return running_totals(spared, largest_first, ["revenue"], ["territory"]).select(
-            "cust", "territory", begins.alias("begins"), F.floor(begins / share).alias("section")
-        )
-
-    def stretches() -> DataFrame:
-        takers = gaps.where(F.col("room") > 0)
-        start, end = F.col("running_room") - F.col("room"), F.col("running_room")
-        # A stretch is at least the tolerance long, so few lie in any one section.
-        sections = F.sequence(F.floor(start / share).cast("long"), F.floor(end / share).cast("long"))
-        return running_totals(takers, [F.desc("room"), "rep_id"], ["room"], ["territory"]).select(
-            "territory",
-            F.col("rep_id").alias("taker"),
-            start.alias("start"),
-            end.alias("end"),
-            F.explode(sections).alias("section"),
-        )
-
-    offered, room = run_together(accounts.sparkSession, offers, stretches)
-    offered = offered.withColumn("section", F.col("section").cast("long"))
     return (
-        lookup(offered, room, ["territory", "section"], "inner", spread=["cust"])
+        lookup(offers, stretches, ["territory", "section"], "inner", spread=["cust"])
         .where((F.col("start") <= F.col("begins")) & (F.col("begins") < F.col("end")))
         .select("cust", "taker")
     )
+
+
+def _section(position: Column) -> Column:
+    """Cut the line into fair shares to join on. No stretch is short, so each holds only a few."""
+    return F.floor(position / F.col("fair_share")).cast("bigint")
+
+
+def _offers(accounts: DataFrame, givers: DataFrame) -> DataFrame:
+    """Lay the accounts that reps can spare end to end, and say where each `begins`."""
+    revenue, spare = F.col("revenue"), -F.col("room")
+    largest_first = [revenue.desc(), "cust"]
+    held = lookup(accounts, givers.drop("territory"), ["rep_id"], "inner", spread=["cust"])
+    fitting = held.where((revenue > 0) & (revenue <= F.least(spare, "fair_share")))
+    spared = (
+        running_totals(fitting, largest_first, ["revenue"], ["rep_id"])
+        .where(F.col("running_revenue") <= spare)
+        .select("cust", "territory", "revenue", "fair_share")
+    )
+    begins = F.col("running_revenue") - revenue
+    return running_totals(spared, largest_first, ["revenue"], ["territory"]).select(
+        "cust", "territory", begins.alias("begins"), _section(begins).alias("section")
+    )
+
+
+def _stretches(takers: DataFrame) -> DataFrame:
+    """Lay the room that reps have end to end, with a row for each section that it reaches into."""
+    start, end = F.col("running_room") - F.col("room"), F.col("running_room")
+    return running_totals(takers, [F.desc("room"), "rep_id"], ["room"], ["territory"]).select(
+        "territory",
+        F.col("rep_id").alias("taker"),
+        start.alias("start"),
+        end.alias("end"),
+        F.explode(F.sequence(_section(start), _section(end))).alias("section"),
+    )

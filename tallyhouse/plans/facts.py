@@ -108,8 +108,8 @@ def _product_fact_columns(facts: DataFrame) -> DataFrame:
 
 def with_ids(named_facts: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """Turn named product facts into the star schema's, which refer to the dimensions by id."""
-    keyed = named_facts.join(products, ["product_name", "unit_cost"]).join(countries, "country_name")
-    return _product_fact_columns(keyed)
+    keyed = named_facts.join(products, ["product_name", "unit_cost"])
+    return _product_fact_columns(keyed.join(countries, "country_name"))
 
 
 def labelled_product_facts(tables: Snapshot) -> DataFrame:

@@ -108,8 +108,17 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
         {"fact": F.lit("rep"), "name": F.col("rep_name"), "period_no": quarter_no}
     )
     return _stack(by_product, by_rep).select(
-        *("fact", "name", "unit_cost", "country_name", "rep_id", "year", "period_no", "region"),
-        *("total_revenue", "total_units_sold", "avg_amount_per_sale"),
+        "fact",
+        "name",
+        "unit_cost",
+        "country_name",
+        "rep_id",
+        "year",
+        "period_no",
+        "region",
+        "total_revenue",
+        "total_units_sold",
+        "avg_amount_per_sale",
     )
 
 
@@ -150,12 +159,19 @@ def publish_sales_report(
         reports.write_reports(draft)
     common_names = {"rank_no": "row_no", "quarter": "label", "country_name": "label"}
     sections = [
-        draft.read(f"report_{name}").withColumnsRenamed(common_names).withColumn("report", F.lit(name))
+        draft.read(f"report_{name}")
+        .withColumnsRenamed(common_names)
+        .withColumn("report", F.lit(name))
         for name in ("top_products", "quarterly_revenue", "country_revenue")
     ]
     years = draft.read("report_year_range")
     return reduce(_stack, sections).select(
-        *("report", "row_no", "product_name", "label", "total_revenue", "total_units"),
+        "report",
+        "row_no",
+        "product_name",
+        "label",
+        "total_revenue",
+        "total_units",
         *(years.select(bound).scalar().alias(bound) for bound in years.columns),
     )
 

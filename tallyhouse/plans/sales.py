@@ -18,6 +18,9 @@ from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schemas import FEED_ORDER, SALE_KEY, TRANSACTION_VALUES
 from tallyhouse.sources.feeds import Feeds
 
+# What can be wrong with a row on its own, in the order in which it is looked for.
+ROW_FAULTS = ("bad_date", "missing_value", "bad_price")
+
 
 def with_date_and_price(rows: DataFrame) -> DataFrame:
     """Add `txn_date` and `price`, each null where the text isn't valid."""
@@ -84,9 +87,9 @@ def screen(feed: DataFrame) -> DataFrame:
 
     The reason is the first that applies: bad_date, missing_value, bad_price, duplicate_key.
     """
-    judged = with_date_and_price(feed).withColumn("fault", row_fault())
+    checked = with_date_and_price(feed).withColumn("fault", row_fault())
     repeated_keys = (
-        judged.withColumn("sound_line", F.when(F.col("fault").isNull(), F.col("line_no")))
+        checked.withColumn("sound_line", F.when(F.col("fault").isNull(), F.col("line_no")))
         .groupBy(*SALE_KEY)
         .agg(F.min("sound_line").alias("first_line"), F.count("sound_line").alias("n_sound"))
         .where(F.col("n_sound") > 1)
@@ -94,7 +97,7 @@ def screen(feed: DataFrame) -> DataFrame:
     )
     repeats = F.when(F.col("line_no") > F.col("first_line"), "duplicate_key")
     return (
-        lookup(judged, repeated_keys, SALE_KEY, spread=["line_no"])
+        lookup(checked, repeated_keys, SALE_KEY, spread=["line_no"])
         .withColumn("reason", F.coalesce("fault", repeats))
         .drop("fault", "first_line")
     )

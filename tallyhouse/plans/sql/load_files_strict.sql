@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            NOT is_sound OR line_no > min(line_no) OVER (PARTITION BY file_name, txn_id) AS is_faulty
     FROM feed
@@ -9,7 +9,7 @@ staged AS (
                 WHEN file_name > min(file_name) FILTER (is_faulty) OVER () THEN 'not_reached'
                 ELSE 'loaded'
            END AS status
-    FROM judged
+    FROM checked
 )
 SELECT file_name, status,
        count(*) FILTER (status = 'loaded') AS stored_rows,

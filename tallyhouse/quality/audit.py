@@ -10,6 +10,8 @@ from tallyhouse.functions.money import exact_sum, line_total, price_is_missing
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import first_per_key, top_per_key
+from tallyhouse.plans import dimensions
+from tallyhouse.plans.roster import rep_days_with_terms
 from tallyhouse.plans.sales import with_date_and_price
 from tallyhouse.schemas import FEED_ORDER, REPORTING_YEARS, SALE_KEY, TRANSACTION_COLUMNS
 from tallyhouse.sources.store import Snapshot
@@ -72,7 +74,7 @@ def reconcile(
 
 
 def table_sizes(tables: Snapshot) -> DataFrame:
-    """Count the rows of each main table of a build, and total the revenue of those that have any."""
+    """Count the rows of each main table of a build, and total the revenue where there is any."""
     sizes = [
         tables.read(table).select(
             F.lit(table).alias("table_name"),
@@ -98,6 +100,29 @@ def country_conflicts(sales: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
+def off_roster_sales(sales: DataFrame, roster: DataFrame, updates: DataFrame) -> DataFrame:
+    """Total each rep's sales that are dated before_hiring, after_leaving or when not_on_roster."""
+    hires = dimensions.reps(roster).select("rep_id", "hire_date")
+    is_early = F.col("valid_from").isNull() & (F.col("txn_date") < F.col("hire_date"))
+    problem = (
+        F.when(F.col("on_roster").isNull(), "not_on_roster")
+        .when(~F.col("on_roster"), "after_leaving")
+        .when(is_early, "before_hiring")
+    )
+    return (
+        rep_days_with_terms(sales, roster, updates)
+        .join(hires, "rep_id", "left")
+        .where(problem.isNotNull())
+        .groupBy("rep_id", problem.alias("problem"))
+        .agg(
+            F.sum("n_sales").alias("n_sales"),
+            exact_sum("amount").alias("revenue"),
+            F.min("txn_date").alias("first_date"),
+            F.max("txn_date").alias("last_date"),
+        )
+    )
+
+
 def missing_price_estimates(feed: DataFrame, sales: DataFrame) -> DataFrame:
     """Price each row that lacks a price at what its product last sold for, above 0, by its day."""
     lacking = feed.where(price_is_missing(F.col("unitcost"))).dropna(subset=["prod", "qty"])

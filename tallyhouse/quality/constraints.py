@@ -48,18 +48,18 @@ def fingerprint(rows: DataFrame) -> Row:
 
 def date_check(feed: DataFrame) -> DataFrame:
     """Count each file's invalid sale dates and show the first."""
-    is_bad = parse_sale_date(F.col("date_text")).isNull()
+    is_bad = F.col("is_bad")
     kinds = (
-        feed.withColumn("is_bad", is_bad)
-        .groupBy("file_name", "is_bad", F.when(F.col("is_bad"), F.col("date_text")).alias("text"))
-        .agg(F.count("*").alias("n"), F.min(F.when(F.col("is_bad"), F.col("line_no"))).alias("line"))
+        feed.withColumn("is_bad", parse_sale_date(F.col("date_text")).isNull())
+        .groupBy("file_name", "is_bad", F.when(is_bad, F.col("date_text")).alias("text"))
+        .agg(F.count("*").alias("n"), F.min(F.when(is_bad, F.col("line_no"))).alias("line"))
     )
     return kinds.groupBy("file_name").agg(
         F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.col("is_bad"), F.col("n")).otherwise(0)).alias("bad_dates"),
+        F.sum(F.when(is_bad, F.col("n")).otherwise(0)).alias("bad_dates"),
         F.min("line").alias("first_bad_line"),
         F.min_by("text", "line").alias("first_bad_text"),
-        F.bool_and(~F.col("is_bad")).alias("passed"),
+        F.bool_and(~is_bad).alias("passed"),
     )
 
 
@@ -94,7 +94,9 @@ def broken_relations(relations: Mapping[str, tuple[DataFrame, str, DataFrame]])
     """Report the orphans of several relations, each given as (rows, key, parents), in one table."""
     found = [
         orphans(rows, key, parents).select(
-            F.lit(name).alias("relation"), F.col(key).cast("string").alias("missing_value"), "n_rows"
+            F.lit(name).alias("relation"),
+            F.col(key).cast("string").alias("missing_value"),
+            "n_rows",
         )
         for name, (rows, key, parents) in relations.items()
     ]

@@ -1,14 +1,26 @@
 """Checks on whole files: which came, in what shape, how late, and whether twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.overlap import overlapping_sets
+from tallyhouse.plans.sales import ROW_FAULTS, row_fault, with_date_and_price
 from tallyhouse.schemas import TRANSACTION_COLUMNS, TRANSACTION_VALUES
 from tallyhouse.sources.csv_files import describe_headers
 
 
+def receipts(register: DataFrame) -> DataFrame:
+    """Give each listed file its `sender` and the day it was `received_on`."""
+    received_on = F.col("received_at").cast("date").alias("received_on")
+    return register.select("file_name", "sender", received_on)
+
+
+def _sender_and_month() -> list[Column]:
+    day = F.col("received_on")
+    return [F.col("sender"), F.year(day).alias("year"), F.month(day).alias("month")]
+
+
 def register_check(register: DataFrame, feed: DataFrame) -> DataFrame:
     """Mark each expected or delivered file as ok, unlisted, empty or never_arrived."""
     delivered = feed.groupBy("file_name").agg(F.count("*").alias("n_rows"))
@@ -69,17 +81,13 @@ def late_arrivals(sales: DataFrame, register: DataFrame, grace_days: int = 30) -
 
     Sales of files without a recorded receipt are left out.
     """
-    receipts = register.dropna(subset=["received_at"]).select(
-        "file_name", "sender", F.col("received_at").cast("date").alias("received_on")
-    )
     days = sales.groupBy("file_name", "txn_date").agg(
         F.count("*").alias("n"), F.sum("amount").alias("amount")
     )
     delay = F.datediff("received_on", "txn_date")
     return (
-        days.join(receipts, "file_name")
-        .withColumns({"year": F.year("received_on"), "month": F.month("received_on")})
-        .groupBy("sender", "year", "month")
+        days.join(receipts(register).dropna(subset=["received_on"]), "file_name")
+        .groupBy(*_sender_and_month())
         .agg(
             F.sum("n").alias("n_sales"),
             F.sum(F.when(delay > grace_days, F.col("n")).otherwise(0)).alias("n_late"),
@@ -88,3 +96,26 @@ def late_arrivals(sales: DataFrame, register: DataFrame, grace_days: int = 30) -
             F.max(delay).alias("max_delay_days"),
         )
     )
+
+
+def sender_scorecard(feed: DataFrame, register: DataFrame) -> DataFrame:
+    """Count the rows that a load would reject, by reason, per sender and month of receipt.
+
+    Repeats are counted, not picked out, so only keys are shuffled. Unlisted files have no sender.
+    """
+    fault = F.col("fault")
+    sound_id = F.when(fault.isNull(), F.col("txn_id"))
+    rejects = {f"n_{name}": F.count_if(fault == name) for name in ROW_FAULTS}
+    rejects["n_duplicate_key"] = F.count(sound_id) - F.count_distinct(sound_id)
+    files = (
+        with_date_and_price(feed)
+        .withColumn("fault", row_fault())
+        .groupBy("file_name")
+        .agg(F.count("*").alias("n_rows"), *(n.alias(name) for name, n in rejects.items()))
+    )
+    return (
+        files.join(receipts(register), "file_name", "left")
+        .groupBy(*_sender_and_month())
+        .agg(F.count("*").alias("n_files"), *(F.sum(n).alias(n) for n in ("n_rows", *rejects)))
+        .withColumn("rejected_share", sum(map(F.col, rejects)) / F.col("n_rows"))
+    )

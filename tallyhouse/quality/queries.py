@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import in_years
 from tallyhouse.plans import dimensions, facts, loading
 from tallyhouse.plans.sales import clean_sales
-from tallyhouse.quality import audit, constraints, deliveries
+from tallyhouse.quality import audit, constraints, deliveries, repairs
 from tallyhouse.schemas import FEED_ORDER, REPORTING_YEARS, SALE_KEY
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_lines import renumber_lines
@@ -53,7 +53,9 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read(loading.REJECTED_ROWS).select(*FEED_ORDER, "txn_id", "reason")
 
 
-def csv_malformed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_malformed_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Set aside every agency line that can't be read as a transaction."""
     parsed = csv_files.parse_lines(renumber_lines(Feeds(spark, data_dir).csv_lines()))
     return Store(spark, out_dir).replace("malformed_lines", csv_files.malformed_lines(parsed))
@@ -81,6 +83,30 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_arrivals(clean_sales(feeds.transactions()), feeds.file_register())
 
 
+def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which depots send bad rows, of what kind, and whether they are getting better."""
+    feeds = Feeds(spark, data_dir)
+    return deliveries.sender_scorecard(feeds.transactions(), feeds.file_register())
+
+
+def suggest_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest what miswritten dates and prices were meant to be."""
+    return repairs.suggested_repairs(Feeds(spark, data_dir).transactions())
+
+
+def mistyped_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sales that a mistyped year has put in the wrong shard."""
+    feeds = Feeds(spark, data_dir)
+    return repairs.mistyped_years(feeds.transactions(), feeds.file_register())
+
+
+def sales_off_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sales credited to reps who weren't employed on the day."""
+    feeds = Feeds(spark, data_dir)
+    sales = clean_sales(feeds.transactions())
+    return audit.off_roster_sales(sales, feeds.roster(), feeds.roster_updates())
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile rows and revenue per year across the feed, the sales and both fact tables."""
     feeds = Feeds(spark, data_dir)

@@ -1,8 +1 @@
-SELECT file_name, line_no, txn_id,
-       CASE WHEN is_sound THEN 'duplicate_key'
-            WHEN txn_date IS NULL THEN 'bad_date'
-            WHEN txn_id IS NULL OR cust IS NULL OR prod IS NULL OR qty IS NULL OR country IS NULL
-              OR rep_id IS NULL OR coalesce(unitcost, '') IN ('', 'NA') THEN 'missing_value'
-            ELSE 'bad_price'
-       END AS reason
-FROM feed ANTI JOIN sales USING (file_name, line_no)
+SELECT * FROM rejected_rows

@@ -1,8 +1,12 @@
 """The raw feeds, once they have been landed as Parquet tables in one folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import REGION_COLUMNS, ROSTER_COLUMNS, TRANSACTION_COLUMNS, CsvColumn
+from tallyhouse.sources.csv_files import parse_lines, read_regions, read_roster, records
+from tallyhouse.sources.csv_lines import read_lines
 
 
 def _declare(columns: tuple[CsvColumn, ...]) -> str:
@@ -16,8 +20,21 @@ class Feeds:
         self._spark = spark
         self._folder = folder
 
+    def _path(self, table: str) -> str:
+        return f"{self._folder}/{table}.parquet"
+
     def _read(self, table: str, *schema: str) -> DataFrame:
-        return self._spark.read.schema(", ".join(schema)).parquet(f"{self._folder}/{table}.parquet")
+        return self._spark.read.schema(", ".join(schema)).parquet(self._path(table))
+
+    def land(
+        self, transaction_paths: Sequence[str], roster_path: str, regions_path: str | None = None
+    ) -> None:
+        """Make feed tables from CSV files. It is an error if the folder already has them."""
+        read_lines(self._spark, transaction_paths).write.parquet(self._path("txn_csv_lines"))
+        records(parse_lines(self.csv_lines())).write.parquet(self._path("txn_feed"))
+        read_roster(self._spark, roster_path).write.parquet(self._path("rep_feed"))
+        if regions_path:
+            read_regions(self._spark, regions_path).write.parquet(self._path("country_regions"))
 
     def transactions(self) -> DataFrame:
         """The lines of all depot files, split into columns but not yet checked."""

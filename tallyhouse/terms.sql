@@ -34,6 +34,17 @@ sales AS (
     WHERE is_sound
     QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name, txn_id)
 ),
+rejected_rows AS (
+    SELECT file_name, line_no, txn_id,
+           CASE WHEN is_sound THEN 'duplicate_key'
+                WHEN txn_date IS NULL THEN 'bad_date'
+                WHEN txn_id IS NULL OR cust IS NULL OR prod IS NULL OR qty IS NULL
+                  OR country IS NULL OR rep_id IS NULL
+                  OR coalesce(unitcost, '') IN ('', 'NA') THEN 'missing_value'
+                ELSE 'bad_price'
+           END AS reason
+    FROM feed ANTI JOIN sales USING (file_name, line_no)
+),
 homes AS (
     SELECT cust, country AS country_name, file_name AS first_file, line_no AS first_line
     FROM txn_feed
@@ -102,7 +113,8 @@ year_range AS (
     SELECT min(year) AS start_year, max(year) AS end_year FROM product_facts
 ),
 top_products AS (
-    SELECT CAST(row_number() OVER (ORDER BY sum(total_revenue) DESC, product_name) AS INT) AS rank_no,
+    SELECT CAST(row_number() OVER (ORDER BY sum(total_revenue) DESC, product_name) AS INT)
+               AS rank_no,
            product_name,
            sum(total_revenue) AS total_revenue,
            CAST(sum(total_units_sold) AS BIGINT) AS total_units
@@ -162,7 +174,7 @@ daily_rep_updates AS (
     QUALIFY row_number() OVER (PARTITION BY rep_id, effective_on ORDER BY update_id DESC) = 1
 ),
 sales_with_terms AS (
-    SELECT s.*,
+    SELECT s.*, u.kind AS update_kind,
            CASE WHEN u.kind IS NULL THEN r.rep_tr WHEN u.kind = 'put' THEN u.rep_tr END AS rep_tr,
            CASE WHEN u.kind IS NULL THEN r.rep_cm WHEN u.kind = 'put' THEN u.rep_cm END AS rep_cm
     FROM sales s

@@ -31,39 +31,42 @@ _REP = {
     "rep_hire_date": TEXT,
 }
 _CORRECTION = {"correction_id": LONG, "issued_at": pa.timestamp("us"), "kind": TEXT}
+_UPDATE = {"update_id": LONG, "effective_on": pa.date32(), "kind": TEXT}
 SCHEMAS = {
     "txn_feed": pa.schema({**_SALE, "file_name": TEXT, "line_no": LONG}),
     "txn_csv_lines": pa.schema({"file_name": TEXT, "line_no": LONG, "raw_line": TEXT}),
     "txn_files": pa.schema({"file_name": TEXT, "sender": TEXT, "received_at": pa.timestamp("us")}),
     "txn_corrections": pa.schema({**_CORRECTION, "file_name": TEXT, **_SALE}),
     "rep_feed": pa.schema(_REP),
-    "rep_updates": pa.schema({"update_id": LONG, "effective_on": pa.date32(), "kind": TEXT, **_REP}),
+    "rep_updates": pa.schema({**_UPDATE, **_REP}),
     "country_regions": pa.schema({"country": TEXT, "region_name": TEXT}),
 }
 
 ODD_NAMES = [
-    *("", " ", "NA", "null", "alpha", "Alpha ", "Café", "Cafe\u0301", "O'Neill", "a,b"),
+    "", " ", "NA", "null", "alpha", "Alpha ", "Café", "Cafe\u0301", "O'Neill", "a,b",
     *('"', '""', 'say "hi"', "back\\", "#hash", "two\nlines", "cr\rlf\r\n", "nul\0", "\ttab"),
-    *("\ufeffmark", "\uffee", "\U0001f48a", "long " * 300),
+    "\ufeffmark", "\uffee", "\U0001f48a", "long " * 300,
 ]
 ODD_DATES = [
-    *("2/29/2020", "2/29/2021", "02/03/2021", "13/1/2021", "0/1/2021", "1/0/2021", "4/31/2022"),
-    *("2021-02-03", "5/3/23", "1/1/2021 ", " 1/1/2021", "1/1/2021\n", "1/1/02021", "", "NA"),
-    *("\u0661/1/2021", "1/1/1000", "1/1/0999", "10/10/1582", "2/29/1500", "12/31/9999"),
-    *("12/31/2019", "1/1/2020", "12/31/2023", "1/1/2024"),
+    "2/29/2020", "2/29/2021", "02/03/2021", "13/1/2021", "0/1/2021", "1/0/2021", "4/31/2022",
+    "2021-02-03", "5/3/23", "1/1/2021 ", " 1/1/2021", "1/1/2021\n", "1/1/02021", "", "NA",
+    "\u0661/1/2021", "1/1/1000", "1/1/0999", "10/10/1582", "2/29/1500", "12/31/9999",
+    "12/31/2019", "1/1/2020", "12/31/2023", "1/1/2024",
 ]
 ODD_PRICES = [
-    *("", "NA", "na", "0", "-0", "-1.5", "+1", "1.", ".5", "1e2", "1,25", " 1", "1\n", "NaN"),
-    *("0.0049", "0.0050", "1.00001", "0000000001.5", "9999999999.9999", "10000000000"),
+    "", "NA", "na", "0", "-0", "-1.5", "+1", "1.", ".5", "1e2", "1,25", " 1", "1\n", "NaN",
+    "0.0049", "0.0050", "1.00001", "0000000001.5", "9999999999.9999", "10000000000",
 ]
 ODD_NUMBERS = ["+7", "-0", "007", "1.0", " 1", "1e2", "ten", "2147483648", "9223372036854775808"]
 HIRE_DATES = [
-    *("Apr 09 2012", "MARCH 31 2021", "apr 1 2021", "Feb 29 2020", "Feb 29 2021", "Sept 1 2020"),
-    *("May 5 0999", "May  5 2020", "Jan 5 2020\n", "dec 31 2030", "", None),
+    "Apr 09 2012", "MARCH 31 2021", "apr 1 2021", "Feb 29 2020", "Feb 29 2021", "Sept 1 2020",
+    "May 5 0999", "May  5 2020", "Jan 5 2020\n", "dec 31 2030", "", None,
 ]
+RATES = [0.1, 0.1, 1.23456, 0.0, 100.0, 100.1, -1.0, float("nan"), 1e300, None]
+REGIONS = {"Norland": "Rim", "": "Rim", "Sudland": None, "Farland": "Sea"}
 FILE_NAMES = [
-    *("", "Txn 100%+[1].csv", "_hidden.csv.gz", "txn-2021.csv", "txn-2022", "txn-20220101.csv"),
-    *("txn-2023.csv", "txn-2024:é=%41.csv"),
+    "", "Txn 100%+[1].csv", "_hidden.csv.gz", "txn-2021.csv", "txn-2022", "txn-20220101.csv",
+    "txn-2023.csv", "txn-2024:é=%41.csv",
 ]
 HEADER_NAMES = ["txnID", "date", "cust", "prod", "qty", "unitcost", "country", "repID"]
 
@@ -94,8 +97,8 @@ def _transactions(rng: random.Random) -> list[dict]:
     files[others[2]] += files[others[2]][:20]
     files[flawless][0] |= {"qty": 2**31 - 1, "unitcost": "9999999999.9999", "country": "Richland"}
     for number, name in enumerate(ODD_NAMES):
-        alone = {"txn_id": 2000 + number, "cust": name + "!", "prod": name, "rep_id": 50 + number // 2}
-        files[others[3]].append({**_sale(rng, oddness=0), **alone})
+        alone = {"txn_id": 2000 + number, "cust": name + "!", "rep_id": 50 + number // 2}
+        files[others[3]].append({**_sale(rng, oddness=0), **alone, "prod": name})
     files["whole copy"] = files[flawless][::-1]
     files["half copy"] = files[flawless][:5] + [_sale(rng, oddness=0) for _ in range(5)]
     files["less than half"] = files[flawless][5:9] + [_sale(rng, oddness=0) for _ in range(5)]
@@ -153,7 +156,7 @@ def _rep(rng: random.Random, rep_id: int | None) -> dict:
         "rep_ln": rng.choice(["O'Neill", "O'Neill ", None]),
         "rep_tr": rng.choice(["North", "North", "north", None]),
         "rep_ph": rng.choice([*ODD_NAMES, None]),
-        "rep_cm": rng.choice([0.1, 0.1, 1.23456, 0.0, 100.0, 100.1, -1.0, float("nan"), 1e300, None]),
+        "rep_cm": rng.choice(RATES),
         "rep_hire_date": rng.choice(HIRE_DATES),
     }
 
@@ -204,8 +207,7 @@ def write_awkward_feeds(folder: Path, seed: int = 0) -> str:
         "rep_feed": [_rep(rng, rep_id) for rep_id in [-5, *range(1, 12), 99]],
         "rep_updates": _updates(rng),
         "country_regions": [
-            {"country": country, "region_name": region}
-            for country, region in {"Norland": "Rim", "": "Rim", "Sudland": None, "X": "Sea"}.items()
+            {"country": country, "region_name": region} for country, region in REGIONS.items()
         ],
     }
     for name, rows in tables.items():

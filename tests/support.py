@@ -100,7 +100,8 @@ def assert_matches_definition(spark: SparkSession, query, data_dir: str) -> None
     doubles = [field.name for field in found.schema if field.type == pa.float64()]
     exact = [name for name in found.schema.names if name not in doubles]
     assert Counter(_tuples(found.select(exact))) == Counter(_tuples(expected.select(exact)))
-    found, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (found, expected))
+    order = [(name, "ascending") for name in exact]
+    found, expected = found.sort_by(order), expected.sort_by(order)
     for name in doubles:
         close = pytest.approx(expected[name].to_pylist(), rel=1e-9, abs=1e-12, nan_ok=True)
         assert found[name].to_pylist() == close

@@ -61,14 +61,14 @@ def built(spark, inputs, tmp_path_factory) -> Store:
 
 def test_dimensions(built):
     assert texts(built.read("products")) == [
-        *("1 Alpha 1.2500", "2 Beta 0.0400", "3 Gamma 39.0000"),
-        *("4 Delta 10.0100", "5 Epsilon 1.4300", "6 Omega 2.0000"),
+        "1 Alpha 1.2500", "2 Beta 0.0400", "3 Gamma 39.0000",
+        "4 Delta 10.0100", "5 Epsilon 1.4300", "6 Omega 2.0000",
     ]
     assert texts(built.read("country_dimension")) == [
-        *("1 USA None", "2 Brazil None", "3 Germany Europe", "4 Canada None")
+        "1 USA None", "2 Brazil None", "3 Germany Europe", "4 Canada None",
     ]
     assert texts(built.read("customers").drop("country_name")) == [
-        *("1 Acme, Inc. 2", "2 Nord AG 3", "3 Zeta Clinic 1", "4 Bay Health 1")
+        "1 Acme, Inc. 2", "2 Nord AG 3", "3 Zeta Clinic 1", "4 Bay Health 1",
     ]
     assert texts(built.read("reps"), "hire_date_text") == ["01-05-2019", "10-15-2021", "None"]
 
@@ -76,7 +76,7 @@ def test_dimensions(built):
 def test_sales(built):
     by_year = built.read("sales").groupBy("year").agg(F.count("*"), F.sum("total_cost"))
     assert texts(by_year) == [
-        *("2020 3 258.0000", "2021 1 390.0000", "2022 2 570.0000", "2023 6 205.0200")
+        "2020 3 258.0000", "2021 1 390.0000", "2022 2 570.0000", "2023 6 205.0200",
     ]
     assert len(built.snapshot().folders("sales")) == 4
     assert texts(built.read("unknown_reps")) == ["9 1"]
@@ -110,16 +110,16 @@ def test_facts(built):
 def test_reports(built):
     assert texts(built.read("report_year_range")) == ["2020 2023"]
     assert texts(built.read("report_top_products")) == [
-        *("1 Alpha 700.00 560", "2 Gamma 585.00 15", "3 Omega 100.00 50"),
-        *("4 Beta 18.00 450", "5 Delta 10.01 1"),
+        "1 Alpha 700.00 560", "2 Gamma 585.00 15", "3 Omega 100.00 50",
+        "4 Beta 18.00 450", "5 Delta 10.01 1",
     ]
     assert texts(built.read("report_quarterly_revenue").drop("year")) == [
-        *("1 Alpha Q3 50.00", "2 Alpha Q4 25.00", "3 Beta Q2 10.00"),
-        *("4 Delta Q2 10.01", "5 Epsilon Q3 10.01", "6 Omega Q4 100.00"),
+        "1 Alpha Q3 50.00", "2 Alpha Q4 25.00", "3 Beta Q2 10.00",
+        "4 Delta Q2 10.01", "5 Epsilon Q3 10.01", "6 Omega Q4 100.00",
     ]
     assert texts(built.read("report_country_revenue")) == [
-        *("1 Alpha USA 275.00", "2 Alpha Germany 50.00", "3 Beta Germany 10.00"),
-        *("4 Beta Brazil 8.00", "5 Delta Brazil 10.01", "6 Epsilon USA 10.01", "7 Omega USA 100.00"),
+        "1 Alpha USA 275.00", "2 Alpha Germany 50.00", "3 Beta Germany 10.00",
+        "4 Beta Brazil 8.00", "5 Delta Brazil 10.01", "6 Epsilon USA 10.01", "7 Omega USA 100.00",
     ]
 
 
@@ -127,7 +127,7 @@ def test_reports_for_chosen_years(built):
     facts = built.read("product_facts").join(built.read("country_dimension"), "country_id")
     assert texts(reports.quarterly_revenue(facts, 2021)) == ["1 Gamma 2021 Q2 390.00"]
     assert texts(reports.country_revenue(facts, [2021, 2022])) == [
-        *("1 Alpha Germany 375.00", "2 Gamma USA 390.00", "3 Gamma Brazil 195.00")
+        "1 Alpha Germany 375.00", "2 Gamma USA 390.00", "3 Gamma Brazil 195.00",
     ]
     assert texts(reports.country_revenue(facts.where("year = 2021"))) == ["1 Gamma USA 390.00"]
 
@@ -149,30 +149,37 @@ def test_command_line_build_in_listed_order_with_bad_data(spark, inputs, store,
 
     assert main([*command, "--keep-order", "--all-years"]) == 0
     assert "Zeta Clinic Canada" in texts(store.read("customers"), "customer_name", "country_name")
-    assert texts(store.read("rejected_rows"), "line_no", "reason") == ["2 bad_date", "3 missing_value"]
+    rejects = store.read("rejected_rows")
+    assert texts(rejects, "line_no", "reason") == ["2 bad_date", "3 missing_value"]
     assert texts(store.read("malformed_lines"), "line_position") == ["4"]
     alpha = store.read("products").where("product_name = 'Alpha'")
     assert texts(alpha, "unit_cost") == ["0.0000", "1.2500", "1.3000"]
     assert texts(store.read("report_top_products"))[0] == "1 Alpha 701.30 561"
 
 
-def test_command_line_show_and_query(built, small_dir, capsys):
+def test_command_line_show(built, capsys):
     assert main(["show", built.path]) == 0
+    assert "rep_facts: rep_id" in capsys.readouterr().out
     assert main(["--rows", "1", "show", built.path, "report_top_products"]) == 0
-    assert main(["query", "year_range", "--data", small_dir]) == 0
-    printed = capsys.readouterr().out
-    assert all(text in printed for text in ("rep_facts: rep_id", "700.00", "2023"))
+    assert "700.00" in capsys.readouterr().out
     assert main(["show", built.path, "no_such_table"]) == 1
 
 
+def test_a_query_on_landed_files_agrees_with_the_build(spark, built, inputs, tmp_path):
+    data, out = str(tmp_path / "feeds"), str(tmp_path / "out")
+    assert main(["land", data, "--transactions", *inputs[0], "--roster", inputs[1]]) == 0
+    assert main(["query", "top_products", "--data", data, "--out", out]) == 0
+    assert texts(spark.read.parquet(out)) == texts(built.read("report_top_products"))
+
+
 def test_command_line_export(spark, built, tmp_path):
     properties = write_lines(tmp_path / "connection.json", json.dumps({"queryTimeout": "60"}))
     with given_or_embedded(spark, None) as database:
         assert main(["export", built.path, "--url", database.url, "--properties", properties]) == 0
         latest = read_latest_year(spark, database)
         assert texts(latest, "product_name", "country_name", "quarter", "total_revenue") == [
-            *("Alpha Germany Q3 50.00", "Alpha USA Q4 25.00", "Beta Germany Q2 10.00"),
-            *("Delta Brazil Q2 10.01", "Epsilon USA Q3 10.01", "Omega USA Q4 100.00"),
+            "Alpha Germany Q3 50.00", "Alpha USA Q4 25.00", "Beta Germany Q2 10.00",
+            "Delta Brazil Q2 10.01", "Epsilon USA Q3 10.01", "Omega USA Q4 100.00",
         ]
 
 

@@ -6,7 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.errors import DataQualityError
-from tallyhouse.sources.csv_files import malformed_lines, parse_lines, read_roster, read_transactions
+from tallyhouse.sources.csv_files import (
+    malformed_lines,
+    parse_lines,
+    read_roster,
+    read_transactions,
+)
 from tallyhouse.sources.csv_lines import read_lines
 from tests.support import HEADER, settings, texts, write_lines
 
@@ -24,8 +29,8 @@ def test_parts_compression_and_windows_line_endings(spark, tmp_path):
     write_lines(tmp_path / "file_name=big.csv" / "part-1", "one", "two")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("one\r\n\r\nthree".encode("utf-8-sig")))
     assert texts(read_lines(spark, str(tmp_path))) == [
-        *("big.csv 1 one", "big.csv 2 two", "big.csv 3 three"),
-        *("packed.csv.gz 1 one", "packed.csv.gz 2 ", "packed.csv.gz 3 three"),
+        "big.csv 1 one", "big.csv 2 two", "big.csv 3 three",
+        "packed.csv.gz 1 one", "packed.csv.gz 2 ", "packed.csv.gz 3 three",
     ]
 
 
@@ -49,11 +54,12 @@ def test_columns_are_matched_by_name(spark, tmp_path):
 
 def test_each_malformed_line_gets_its_first_defect(spark, tmp_path):
     good = "1,1/2/2020,c,p,3,1.5,x,9"
-    write_lines(tmp_path / "a.csv", HEADER, good, "", good + ",", 'x,"cut', HEADER, "1,never,,,,$1,,")
+    bad_values = "1,never,,,,$1,,"
+    write_lines(tmp_path / "a.csv", HEADER, good, "", good + ",", 'x,"cut', HEADER, bad_values)
     write_lines(tmp_path / "b.csv", HEADER.replace("qty", "Qty"), good)
     found = malformed_lines(parse_lines(read_lines(spark, str(tmp_path))))
     assert texts(found.drop("raw_line")) == [
-        *("a.csv 4 bad_shape", "a.csv 5 bad_shape", "a.csv 6 bad_number", "b.csv 2 bad_header")
+        "a.csv 4 bad_shape", "a.csv 5 bad_shape", "a.csv 6 bad_number", "b.csv 2 bad_header",
     ]
 
 
@@ -62,7 +68,8 @@ ROSTER_HEADER = "repLN,repID,repFN,repTR,repPh,repCm,repHireDate,memo"
 
 def test_roster_columns_are_matched_by_name(spark, tmp_path):
     path = write_lines(tmp_path / "r.csv", ROSTER_HEADER, '"Okafor ",1,Ada,NA,"ask\ndesk",0.1,"",x')
-    assert read_roster(spark, path).collect() == [(1, "Ada", "Okafor ", None, "ask\ndesk", 0.1, None)]
+    [rep] = read_roster(spark, path).collect()
+    assert rep == (1, "Ada", "Okafor ", None, "ask\ndesk", 0.1, None)
 
 
 def test_a_bad_roster_fails(spark, tmp_path):

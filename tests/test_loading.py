@@ -25,7 +25,7 @@ def test_a_stopped_load_resumes_with_each_file_once(spark, store):
     files = tables.read(loading.LOADED_FILES)
     assert tables.version == 2
     assert texts(loading.file_totals(tables, files, n_rejected=loading.REJECTED_ROWS)) == [
-        *("a.csv 1 1 0 10.0000", "b.csv 2 1 0 10.0000", "c.csv 2 0 1 0.0000")
+        "a.csv 1 1 0 10.0000", "b.csv 2 1 0 10.0000", "c.csv 2 0 1 0.0000",
     ]
 
 
@@ -57,7 +57,7 @@ def test_only_touched_years_are_rewritten(spark, store):
     kept = before & set(store.snapshot().folders(CLEAN_SALES))
     assert [Path(folder).name for folder in kept] == ["year=2020"]
     assert texts(loading.growth_by_year(store.snapshot(), since_version=1)) == [
-        *("2020 1 0 10.0000", "2021 2 1 20.0000", "2031 1 1 10.0000")
+        "2020 1 0 10.0000", "2021 2 1 20.0000", "2031 1 1 10.0000",
     ]
 
 
@@ -69,8 +69,9 @@ def test_a_table_stored_whole_is_split_in_its_place(spark, store):
 
 
 def test_new_customers_get_the_next_ids(spark, store):
-    incremental.extend_customers(store, feed_of(spark, {"cust": "x"}, {"cust": "y", "country": "B"}))
-    later = feed_of(spark, {"cust": "x", "country": "A"}, {"cust": "v"}, {"cust": "w", "country": "A"})
+    earlier = feed_of(spark, {"cust": "x"}, {"cust": "y", "country": "B"})
+    later = feed_of(spark, {"cust": "v"}, *({"cust": name, "country": "A"} for name in "xw"))
+    incremental.extend_customers(store, earlier)
     for _ in range(2):
         customers = incremental.extend_customers(store, later)
     assert texts(customers) == ["1 y B 1", "2 x Norland 1", "3 w A 2", "4 v Norland 2"]

@@ -47,8 +47,9 @@ def test_name_clusters(spark, data_dir):
     counts = dict(ask(data_dir, "SELECT cust, count(*) FROM feed WHERE cust NOTNULL GROUP BY cust"))
     plain = {name: unicodedata.normalize("NFC", name).lower().replace(" ", "") for name in counts}
     pairs = itertools.combinations_with_replacement(counts, 2)
+    links = [(a, b) for a, b in pairs if within_one_edit(plain[a], plain[b])]
     clusters = defaultdict(list)
-    for name, root in components((a, b) for a, b in pairs if within_one_edit(plain[a], plain[b])).items():
+    for name, root in components(links).items():
         clusters[root].append(name)
     expected = [
         (name, counts[name], min(names, key=lambda n: (-counts[n], n)), len(names))
@@ -79,7 +80,8 @@ def test_rep_effects_equal_the_ridge_solution(spark, data_dir, direct_limit):
 
 def test_forecast_beats_the_year_ago_baseline(spark, data_dir):
     monthly = ask(
-        data_dir, "SELECT prod, year, month, sum(qty) FROM reported_sales WHERE qty > 0 GROUP BY ALL"
+        data_dir,
+        "SELECT prod, year, month, sum(qty) FROM reported_sales WHERE qty > 0 GROUP BY ALL",
     )
     units = Counter({row[:3]: row[3] for row in monthly})
     known = sorted({prod for prod, year, _ in units if year < 2023})
@@ -163,7 +165,8 @@ def test_everyone_is_offered_five_new_products(spark, awkward_dir, as_if_large,
     before, later = bought(awkward_dir, "year < 2023"), bought(awkward_dir, "year = 2023")
     on_sale = set().union(*before.values())
     sales, offers = read_sales(spark, awkward_dir), defaultdict(list)
-    for row in sorted(recommendations.suggestions(sales, modelled_products=modelled_products).collect()):
+    found = recommendations.suggestions(sales, modelled_products=modelled_products)
+    for row in sorted(found.collect()):
         offers[row.cust].append(row.prod)
         assert (row.rank_no, row.hit) == (len(offers[row.cust]), row.prod in later[row.cust])
     assert offers.keys() == before.keys()
@@ -209,8 +212,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
 
 def test_every_sale_gets_one_finite_score(spark, data_dir):
     found = queries.sale_anomaly_scores(spark, data_dir).select("file_name", "txn_id", "score")
-    rows = found.collect()
-    assert sorted(row[:2] for row in rows) == sorted(ask(data_dir, "SELECT file_name, txn_id FROM sales"))
+    rows, keys = found.collect(), ask(data_dir, "SELECT file_name, txn_id FROM sales")
+    assert sorted(row[:2] for row in rows) == sorted(keys)
     assert all(0 <= row.score < float("inf") for row in rows)
 
 

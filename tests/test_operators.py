@@ -44,7 +44,8 @@ def test_lookup_equals_a_join(spark, how):
     key = F.when(F.col("id") % 2 == 0, 4).when(F.col("id") % 5 > 0, F.col("id") % 97)
     rows = spark.range(5000).withColumn("key", key)
     table = spark.range(50).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    assert texts(lookup(rows, table, ["key"], how, spread=["id"])) == texts(rows.join(table, "key", how))
+    found = lookup(rows, table, ["key"], how, spread=["id"])
+    assert texts(found) == texts(rows.join(table, "key", how))
 
 
 @pytest.mark.parametrize("common_key", [7, None])
@@ -111,7 +112,7 @@ def test_as_of_takes_the_latest_event_even_if_its_value_is_null(spark):
     events = [("a", None, "always"), ("a", 5, "same day"), ("a", 7, None), ("b", 2, "later")]
     found = join_as_of(days, frame(spark, events, "key", "since", "value"), ["key"], "day", "since")
     assert texts(found) == [
-        *("a 1 None always", "a 5 5 same day", "a 8 7 None", "b 1 None None", "c 1 None None")
+        "a 1 None always", "a 5 5 same day", "a 8 7 None", "b 1 None None", "c 1 None None",
     ]
 
 
@@ -131,7 +132,8 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     edges = [*itertools.pairwise(chain), *((5000, spoke) for spoke in spokes)]
     edges += [(6000, 6000), (2**63 - 1, -(2**63)), (chain[1], chain[0])]
     expected = {node: root for node, root in components(edges).items() if node != root}
-    assert sorted(connected_components(frame(spark, edges, "a", "b")).collect()) == sorted(expected.items())
+    found = connected_components(frame(spark, edges, "a", "b"))
+    assert sorted(found.collect()) == sorted(expected.items())
 
 
 def test_one_edit_links_connect_what_all_pairs_do(spark):
@@ -157,8 +159,9 @@ def test_many_similar_texts_give_few_links(spark):
 def test_gram_matrix_over_several_tiles(spark):
     matrix = np.random.default_rng(5).choice([0.0, 0.0, 1.0, 2.5], size=(40, 11))
     rows = [(row.nonzero()[0].tolist(), row[row != 0].tolist()) for row in matrix] + [([], [])]
+    cells = gram_matrix(frame(spark, rows, "columns", "weights"), tile_width=4)
     found = np.zeros((11, 11))
-    for i, j, total in gram_matrix(frame(spark, rows, "columns", "weights"), tile_width=4).collect():
+    for i, j, total in cells.collect():
         found[i, j] = total
     assert np.array_equal(found, np.triu(matrix.T @ matrix))
 

@@ -12,7 +12,8 @@ from tests.support import texts
 
 
 def yearly(spark, label: str, *years: int):
-    return spark.range(1).select(F.explode(F.lit(list(years))).alias("year"), F.lit(label).alias("x"))
+    rows = spark.range(1).select(F.explode(F.lit(list(years))).alias("year"))
+    return rows.withColumn("x", F.lit(label))
 
 
 def test_tables_change_together_and_old_snapshots_stay_readable(spark, store):
@@ -74,7 +75,7 @@ def cluster_session(**conf):
     """Stand in for a session on a cluster; the addresses are made up."""
     folders = []
     context = SimpleNamespace(
-        master="spark://example:7077", getCheckpointDir=lambda: None, setCheckpointDir=folders.append
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=folders.append
     )
     return SimpleNamespace(conf=conf, sparkContext=context), folders
 

@@ -33,7 +33,8 @@ def test_csv_files_are_loaded_once_whatever_folder_they_come_in(spark, store, tm
     write_lines(tmp_path / "in" / "a.csv", HEADER, sale)
     write_lines(tmp_path / "in" / "again" / "b.csv", HEADER, sale)
     main(watch)
-    assert texts(store.read("clean_sales"), "file_name", "amount") == ["a.csv 4.5000", "b.csv 4.5000"]
+    sales = store.read("clean_sales")
+    assert texts(sales, "file_name", "amount") == ["a.csv 4.5000", "b.csv 4.5000"]
     assert texts(store.read("rejected_rows"), "line_no", "reason") == ["3 duplicate_key"]
     assert texts(store.read("malformed_lines"), "line_position", "reason") == ["4 bad_shape"]
 
@@ -59,7 +60,7 @@ def test_the_mean_sale_covers_all_batches(spark, store, deliver):
 
 
 @pytest.mark.parametrize("is_published", [False, True])
-def test_a_batch_counts_once_if_the_stream_dies_in_it(spark, store, deliver, monkeypatch, is_published):
+def test_an_interrupted_batch_counts_once(spark, store, deliver, monkeypatch, is_published):
     publish = Draft.publish
 
     def die(draft):
@@ -73,7 +74,7 @@ def test_a_batch_counts_once_if_the_stream_dies_in_it(spark, store, deliver, mon
     monday = {"file_name": "b.csv", "date_text": "1/18/2021"}
     deliver(totals.track_sliding_revenue, feed_of(spark, monday))
     assert texts(store.read(totals.SLIDING_REVENUE), "period_start", "n_sales") == [
-        *("2020-12-21 1", "2020-12-28 2", "2021-01-04 2", "2021-01-11 2", "2021-01-18 1")
+        "2020-12-21 1", "2020-12-28 2", "2021-01-04 2", "2021-01-11 2", "2021-01-18 1",
     ]
 
 
@@ -83,7 +84,7 @@ def test_customer_ids_stay_when_an_earlier_row_arrives(spark, store, deliver):
     deliver(customers.register_customers, earlier)
     register = customers.CUSTOMER_REGISTER.read(store.snapshot())
     assert texts(register, "customer_id", "customer_name", "country_name", "n_rows") == [
-        *("1 z Sudland 2", "2 y Norland 1")
+        "1 z Sudland 2", "2 y Norland 1",
     ]
 
 
