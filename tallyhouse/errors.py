@@ -6,7 +6,7 @@ class DataQualityError(ValueError):
 
 
 class MissingTableError(LookupError):
-    """The store has no table of that name."""
+    """The store has no table of the name, or of the kind, that was asked for."""
 
 
 class ConcurrentWriteError(RuntimeError):

@@ -25,12 +25,17 @@ def monthly_demand(sales: DataFrame, years: range = REPORTING_YEARS) -> DataFram
     history = years[:-1]
     is_known = F.col("year") < years[-1]
     months = Window.partitionBy("prod").orderBy("year", "month")
+    known_units = F.when(is_known, F.col("units"))
+    # One mistyped quantity must not set the level of a whole year.
+    ceiling = 2 * F.percentile(known_units, 0.9).over(Window.partitionBy("prod"))
     series = (
         monthly_series(purchases(sales), F.sum("qty"), "units", years)
         .withColumn("baseline_units", F.lag("units", 12).over(months))
-        .withColumn("level", _product_mean(F.when(is_known, F.col("units"))))
-        .where(F.col("level") > 0)
-        .withColumn("relative", F.when(is_known, F.try_divide("units", "level") - 1))
+        .withColumn("was_sold", _product_mean(known_units) > 0)
+        .where("was_sold")
+        .withColumn("tamed", F.when(is_known, F.least("units", ceiling)))
+        .withColumn("level", _product_mean(F.col("tamed")))
+        .withColumn("relative", F.try_divide("tamed", "level") - 1)
     )
     return (
         _forecast(_decompose(series, history), history)

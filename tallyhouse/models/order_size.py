@@ -50,26 +50,7 @@ def rep_effects(
     left to solve, however many reps there are. Up to `direct_limit` products that takes a single
     pass over the data; beyond it, one pass per step of an iterative solver.
     """
-    totals = checkpoint(
-        purchases(sales)
-        .where(in_years(years))
-        .groupBy("rep_id", "prod")
-        .agg(F.count("*").alias("n"), F.sum(F.log("qty")).alias("y"))
-    )
-    products = number_rows(totals.select("prod").distinct(), ["prod"], "number")
-    mean, n_products = totals.agg(F.sum("y") / F.sum("n"), F.count_distinct("prod")).first()
-    cell = F.struct((F.col("number") - 1).alias("item"), "n", "y")
-    reps = checkpoint(
-        lookup(totals, products, ["prod"], "inner", spread=["rep_id"])
-        .withColumn("y", F.col("y") - F.col("n") * F.lit(mean))
-        .groupBy("rep_id")
-        .agg(
-            F.sum("n").alias("n_sales"),
-            (F.sum("n") + penalty).alias("rep_weight"),
-            F.sum("y").alias("rep_y"),
-            F.collect_list(cell).alias("cells"),
-        )
-    )
+    reps, n_products = _summarize_reps(purchases(sales).where(in_years(years)), penalty)
     cells = reps.select("*", F.inline("cells")).drop("cells")
     equations = cells.groupBy("item").agg(
         (F.sum("n") + penalty).alias("weight"),
@@ -88,6 +69,32 @@ def rep_effects(
     )
 
 
+def _summarize_reps(sales: DataFrame, penalty: float) -> tuple[DataFrame, int]:
+    """Return a row per rep, and the number of products.
+
+    A rep has one of `cells` for each product sold: its number as `item`, the count `n` of its
+    sales, and the sum `y` of their centred log quantities.
+    """
+    totals = checkpoint(
+        sales.groupBy("rep_id", "prod").agg(F.count("*").alias("n"), F.sum(F.log("qty")).alias("y"))
+    )
+    products = number_rows(totals.select("prod").distinct(), ["prod"], "number")
+    mean, n_products = totals.agg(F.sum("y") / F.sum("n"), F.count_distinct("prod")).first()
+    cell = F.struct((F.col("number") - 1).alias("item"), "n", "y")
+    reps = (
+        lookup(totals, products, ["prod"], "inner", spread=["rep_id"])
+        .withColumn("y", F.col("y") - F.col("n") * F.lit(mean))
+        .groupBy("rep_id")
+        .agg(
+            F.sum("n").alias("n_sales"),
+            (F.sum("n") + penalty).alias("rep_weight"),
+            F.sum("y").alias("rep_y"),
+            F.collect_list(cell).alias("cells"),
+        )
+    )
+    return checkpoint(reps), n_products
+
+
 def _solve_directly(reps: DataFrame, equations: DataFrame, size: int) -> DataFrame:
     rows = reps.select(
         F.col("cells.item").alias("columns"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import with_keys_of
 from tallyhouse.plans.shards import years_of
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Draft, Snapshot
@@ -45,14 +45,16 @@ class KeyedTable:
 
     def read(self, tables: Snapshot) -> DataFrame:
         """Return the current rows of every key."""
-        return self._current(tables.read(self.name)).drop("written_in")
+        rows = tables.read(self.name)
+        if len(tables.folders(self.name)) > 1:
+            rows = self._current(rows)
+        return rows.drop("written_in")
 
     def merge(self, draft: Draft, changes: DataFrame, combine: Combine) -> None:
         """Give the keys of the changes new rows. Only those keys are shuffled and written."""
         if self.name in draft.tables:
             changes = materialize(changes)
-            keys = changes.select(*self.key).distinct()
-            stored = self._current(lookup(draft.read(self.name), keys, self.key, "left_semi"))
+            stored = self._current(with_keys_of(draft.read(self.name), changes, self.key))
             changes = stored.drop("written_in").unionByName(changes, allowMissingColumns=True)
         merged = combine(changes).withColumn("written_in", F.lit(draft.version))
         versions = draft.append(self.name, merged)

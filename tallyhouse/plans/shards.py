@@ -8,16 +8,18 @@ them all once more. A year with only a few mistyped dates thus gets many small f
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import DataQualityError
+from tallyhouse.errors import DataQualityError, MissingTableError
+from tallyhouse.functions.dates import in_years
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.ranking import top_per_key
 from tallyhouse.quality.constraints import checksum
 from tallyhouse.schemas import FEED_ORDER
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Snapshot, Store
 
 # The table of clean sales, which still carry names rather than dimension ids.
 CLEAN_SALES = "clean_sales"
@@ -71,50 +73,49 @@ def preview(sales: DataFrame, rows: int = 10) -> DataFrame:
 def compact(
     store: Store, table: str = CLEAN_SALES, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the years that have more files than their size calls for.
+    """Rewrite the years that have more files than their size calls for, and leave the others be.
 
     Readers see the new files only once their row counts, revenue and checksums have been found
     equal to those of the old. Returns each year's `files_before` and `files_after`.
     """
     with store.draft() as draft:
-        sales = draft.read(table)
-        before = after = checkpoint(_inventory(sales))
-        years = before.collect()
+        if draft.partition_column(table) != "year":
+            raise MissingTableError(f"{table} is not stored as yearly shards")
+        before = checkpoint(_files_per_year(draft, table, "files_before"))
         wanted = {
-            year.year: n_files
-            for year in years
-            if (n_files := ceil(year.n_bytes / target_file_bytes)) < year.n_files
+            shard.year: n_files
+            for shard in before.collect()
+            if (n_files := ceil(shard.n_bytes / target_file_bytes)) < shard.files_before
         }
         if wanted:
-            rewritten = draft.replace_partitions(table, _into_files(sales, wanted), "year", wanted)
-            after = checkpoint(_inventory(rewritten))
-            if {year.content for year in years} != {year.content for year in after.collect()}:
-                raise DataQualityError(f"Compaction would change the rows of {table}")
-    return before.select("year", F.col("n_files").alias("files_before")).join(
-        after.select("year", F.col("n_files").alias("files_after")), "year"
-    )
+            old = draft.read(table).where(in_years(wanted))
+            new = draft.replace_partitions(table, _into_files(old, wanted), "year", wanted)
+            expected, found = run_together(
+                store.spark, lambda: _content(old), lambda: _content(new.where(in_years(wanted)))
+            )
+            if found != expected:
+                raise DataQualityError(f"Compaction would turn {expected} into {found}")
+    return before.join(_files_per_year(draft, table, "files_after"), "year").drop("n_bytes")
 
 
-def _inventory(stored: DataFrame) -> DataFrame:
-    """Describe each year of a stored table: its files, and its `content` apart from them."""
-    amount = next((name for name in _MONEY_COLUMNS if name in stored.columns), F.lit(0))
-    file = F.col("_metadata") if stored.inputFiles() else F.lit(None).cast(_FILE_METADATA)
-    files = stored.groupBy("year", file["file_path"], file["file_size"].alias("n_bytes")).agg(
-        F.count("*").alias("n_rows"),
-        exact_sum(amount).alias("revenue"),
-        checksum(stored.columns).alias("checksum"),
-    )
-    return files.groupBy("year").agg(
-        F.count("*").alias("n_files"),
-        F.sum("n_bytes").alias("n_bytes"),
-        F.struct("year", F.sum("n_rows"), F.sum("revenue"), F.sum("checksum")).alias("content"),
-    )
+def _files_per_year(tables: Snapshot, table: str, name: str) -> DataFrame:
+    """Count and size each year's files, without reading any of their columns."""
+    file = F.col("_metadata") if tables.folders(table) else F.lit(None).cast(_FILE_METADATA)
+    files = tables.read(table).select("year", file["file_path"], file["file_size"].alias("size"))
+    totals = [F.count("*").alias(name), F.sum("size").alias("n_bytes")]
+    return files.distinct().groupBy("year").agg(*totals)
+
+
+def _content(sales: DataFrame) -> list[Row]:
+    revenue = [F.sum(name) for name in _MONEY_COLUMNS if name in sales.columns]
+    years = sales.groupBy("year").agg(F.count("*"), *revenue, checksum(sales.columns))
+    return sorted(years.collect())
 
 
 def _into_files(sales: DataFrame, files_per_year: dict[int, int]) -> DataFrame:
-    """Keep the given years and deal each one's rows evenly to tasks of its own, one per file."""
+    """Deal each year's rows evenly to tasks of its own, one per file."""
     years, counts = list(files_per_year), list(files_per_year.values())
     index = F.array_position(F.lit(years), F.col("year")).cast("int")
     first_task = F.element_at(F.lit([0, *accumulate(counts)]), index)
     share = F.pmod(F.hash(*sales.columns), F.element_at(F.lit(counts), index))
-    return sales.where(F.col("year").isin(years)).repartitionById(sum(counts), first_task + share)
+    return sales.repartitionById(sum(counts), first_task + share)

@@ -25,6 +25,13 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise DataQualityError(f"{problem}, such as {[row.asDict() for row in examples]}")
 
 
+def require_all_rows(source: DataFrame, *parts: DataFrame) -> None:
+    """Raise DataQualityError unless the parts together have as many rows as their source."""
+    signed = [source.select(F.lit(-1).alias("n")), *(part.select(F.lit(1)) for part in parts)]
+    if difference := reduce(DataFrame.union, signed).agg(F.sum("n")).first()[0]:
+        raise DataQualityError(f"The stored rows differ from those read by {difference:+}")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return the keys that more than one row has, with `n_rows`."""
     return rows.groupBy(*key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)

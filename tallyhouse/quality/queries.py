@@ -58,7 +58,7 @@ def csv_malformed_lines(
 ) -> DataFrame:
     """Set aside every agency line that can't be read as a transaction."""
     parsed = csv_files.parse_lines(renumber_lines(Feeds(spark, data_dir).csv_lines()))
-    return Store(spark, out_dir).replace("malformed_lines", csv_files.malformed_lines(parsed))
+    return Store(spark, out_dir).replace(loading.MALFORMED_LINES, csv_files.malformed_lines(parsed))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

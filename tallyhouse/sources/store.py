@@ -50,6 +50,10 @@ class Snapshot:
         """Return the folders that hold a table's files, for readers outside this library."""
         return [f"{self._root.path}/{table}/{folder}" for folder in self._entry(table)["folders"]]
 
+    def partition_column(self, table: str) -> str | None:
+        """Name the column by which a table is split into shards, if it is."""
+        return self._entry(table)["partition_by"]
+
     def read(self, table: str) -> DataFrame:
         """Read a table as one scan. A filter on its partition column skips the other shards."""
         schema = StructType.fromJson(self._entry(table)["schema"])

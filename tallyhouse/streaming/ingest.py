@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.loading import append_screened, claim_new_files
+from tallyhouse.plans.loading import MALFORMED_LINES, append_screened, claim_new_files
 from tallyhouse.session import run_together
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_lines import number_lines, with_origin
@@ -11,8 +11,6 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.sink import write_to_store
 
-MALFORMED_LINES = "malformed_lines"
-
 
 def ingest_csv_files(store: Store, inbox: str, every: str | None = None) -> StreamingQuery:
     """Watch a folder, in which files must appear whole, and load each file name once.

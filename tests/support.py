@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.definitions import sql_definition, with_terms
@@ -103,5 +103,5 @@ def assert_matches_definition(spark: SparkSession, query, data_dir: str) -> None
     order = [(name, "ascending") for name in exact]
     found, expected = found.sort_by(order), expected.sort_by(order)
     for name in doubles:
-        close = pytest.approx(expected[name].to_pylist(), rel=1e-9, abs=1e-12, nan_ok=True)
-        assert found[name].to_pylist() == close
+        assert found[name].is_null().to_pylist() == expected[name].is_null().to_pylist()
+        assert_allclose(found[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-12)

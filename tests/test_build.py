@@ -14,6 +14,7 @@ from tallyhouse.errors import DataQualityError
 from tallyhouse.plans import build, reports
 from tallyhouse.plans.build import BuildOptions, build_warehouse
 from tallyhouse.plans.exports import read_latest_year
+from tallyhouse.plans.sales import accepted
 from tallyhouse.sources.csv_files import read_regions
 from tallyhouse.sources.database import given_or_embedded
 from tallyhouse.sources.store import Store
@@ -165,6 +166,11 @@ def test_command_line_show(built, capsys):
     assert main(["show", built.path, "no_such_table"]) == 1
 
 
+def test_command_line_compacts_only_yearly_tables(built):
+    assert main(["compact", built.path, "sales"]) == 0
+    assert main(["compact", built.path, "product_facts"]) == 1
+
+
 def test_a_query_on_landed_files_agrees_with_the_build(spark, built, inputs, tmp_path):
     data, out = str(tmp_path / "feeds"), str(tmp_path / "out")
     assert main(["land", data, "--transactions", *inputs[0], "--roster", inputs[1]]) == 0
@@ -215,6 +221,14 @@ def test_a_strict_build_refuses_a_repeated_key(spark, store):
         build.rebuild_from_feed(store, feed, roster, options=BuildOptions(strict=True))
 
 
+def test_a_build_that_loses_a_sale_is_not_published(spark, store, monkeypatch):
+    monkeypatch.setattr(build, "accepted", lambda screened: accepted(screened).where("txn_id > 1"))
+    feed, roster = feed_of(spark, {}, {}), table_of(spark, "rep_feed", {"rep_id": 1})
+    with pytest.raises(DataQualityError, match="by -1"):
+        build.rebuild_from_feed(store, feed, roster)
+    assert store.snapshot().tables == []
+
+
 @pytest.mark.parametrize("ids", [[1, 1], [None]])
 def test_each_rep_needs_an_id_of_their_own(spark, ids):
     with pytest.raises(DataQualityError):

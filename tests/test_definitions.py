@@ -1,19 +1,29 @@
 """Every query that SQL can state returns what its definition does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tallyhouse.catalog import named_queries
+from tallyhouse.catalog import Query, named_queries
 from tallyhouse.definitions import sql_definition
-from tests.support import assert_matches_definition
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_definition, settings
 
 DEFINED = [query for query in named_queries().values() if sql_definition(query)]
+SETTINGS = {"small_dir": {}, "awkward_dir": LARGE_DATA_SETTINGS, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_sample_data(spark, small_dir, query):
-    assert_matches_definition(spark, query, small_dir)
+@pytest.fixture(scope="module", params=list(SETTINGS))
+def comparisons(request, spark) -> Iterator[dict[Query, Future]]:
+    """Run the selected queries a few at a time, since on small data each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    queries = [test["query"] for test in selected if test["comparisons"] == request.param]
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {q: pool.submit(assert_matches_definition, spark, q, data_dir) for q in queries}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", DEFINED)
-def test_on_awkward_data_as_if_large(spark, awkward_dir, as_if_large, query):
-    assert_matches_definition(spark, query, awkward_dir)
+def test_matches_definition(comparisons, query):
+    comparisons[query].result()

@@ -105,6 +105,12 @@ def test_forecast_carries_a_trend_on_and_ignores_the_tested_year(spark):
     assert [row.forecast_units for row in found] == pytest.approx(range(460, 580, 10))
 
 
+def test_forecast_is_not_thrown_by_one_huge_quantity(spark):
+    steady = [{"date_text": f"{n % 12 + 1}/1/{2020 + n // 12}", "qty": 100} for n in range(36)]
+    found = forecast.monthly_demand(sales_of(spark, *steady, {"qty": 10**9})).collect()
+    assert [row.forecast_units for row in found] == pytest.approx([100] * 12, rel=0.05)
+
+
 def area_under_curve(scores: np.ndarray, outcomes: np.ndarray) -> float:
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
@@ -133,6 +139,13 @@ def test_churn_risk_without_a_past_to_learn_from(spark):
     assert (row.recency_days, row.churned) == (365, True) and 0 <= row.risk <= 1
 
 
+def test_churn_risk_from_customers_who_all_look_alike(spark):
+    first = [{"cust": name, "date_text": "6/1/2022"} for name in "ab"]
+    sales = sales_of(spark, *first, {"cust": "a", "date_text": "6/1/2023"})
+    [row] = churn.churn_risk(sales).collect()
+    assert 0 <= row.risk <= 1
+
+
 def test_segments_are_tight_and_settled(spark, data_dir):
     expected = ask(
         data_dir,
