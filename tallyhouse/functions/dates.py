@@ -4,11 +4,11 @@ Text is checked against a pattern and then cast from ISO order. Unlike `to_date`
 the same dates under every parser policy and locale, and it is about twice as fast.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.schemas import Years
+
 # month/day/year, padded or not, such as 5/3/2023.
 SALE_DATE_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/[1-9][0-9]{3}\z"
 
@@ -70,6 +70,6 @@ def quarters_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 4 + F.quarter(later) - F.quarter(earlier)
 
 
-def in_years(years: Iterable[int] | None) -> Column:
+def in_years(years: Years) -> Column:
     """Test the `year` column, which lets Spark skip other years' shards. None keeps all."""
     return F.lit(True) if years is None else F.col("year").isin(list(years))

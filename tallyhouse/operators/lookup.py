@@ -80,16 +80,15 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _slices_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Give the most common keys, as hashes, a number of slices in proportion to their rows.
+    """List the keys, as hashes, that are larger than one slice, and how many slices each fills.
 
-    The result has a fixed number of fixed-width rows, so it can always be broadcast. A key that
-    isn't listed is no larger than one slice.
+    There can't be more such keys than slices in all, so the list can always be broadcast.
     """
     slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = rows.select(_key_hash(on)).sample(_KEY_SAMPLE, seed=0).groupBy("_key").count()
-    common = checkpoint(counts.orderBy(F.desc("count"), "_key").limit(slices))
-    share = F.col("count") / common.agg(F.sum("count")).scalar()
-    return common.select("_key", F.ceil(share * slices).alias("_slices"))
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    sized = counts.select("_key", F.ceil(share * slices).alias("_slices"))
+    return checkpoint(sized.where(F.col("_slices") > 1))
 
 
 def _key_hash(on: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ run from 1 without gaps and depend only on the feed's order, so a rebuild gives
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_first_text, parse_hire_date
@@ -32,11 +32,12 @@ def products(feed: DataFrame) -> DataFrame:
     """Number each name and price by first appearance. A missing price is 0; a bad one is none."""
     text = F.col("unitcost")
     unit_cost = F.when(price_is_missing(text), F.lit(0).cast(PRICE)).otherwise(parse_price(text))
+    # A filter on the price itself would be pushed down, and parse every row of the feed.
     firsts = (
         _first_sightings(feed, ["prod", "unitcost"])
         .groupBy(F.col("prod").alias("product_name"), unit_cost.alias("unit_cost"))
         .agg(F.min(F.when(unit_cost.isNotNull(), F.col("seen"))).alias("seen"))
-        .dropna()
+        .dropna(subset=["product_name", "seen"])
     )
     return number_rows(firsts, ["seen"], "product_id").drop("seen")
 
@@ -74,8 +75,8 @@ def with_home_country(sales: DataFrame, homes: DataFrame, feed: DataFrame) -> Da
     return lookup(sales, homes, ["cust"], "inner", spread=SALE_KEY, usage=feed)
 
 
-def number_customers(homes: DataFrame, after: Column | int = 0) -> DataFrame:
-    """Number customers by home country, then first appearance, from the id `after` onwards."""
+def number_customers(homes: DataFrame, after: int = 0) -> DataFrame:
+    """Number customers by home country, then first appearance, continuing `after` an id."""
     return number_rows(homes, ["country_name", "seen"], "number").select(
         (F.col("number") + after).alias("customer_id"),
         F.col("cust").alias("customer_name"),

@@ -4,7 +4,7 @@
 totals brought to cents, once, for readers. A period without sales has no row.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,13 @@ from tallyhouse.functions.names import full_name
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.dimensions import home_countries, with_home_country
 from tallyhouse.plans.sales import clean_sales
-from tallyhouse.schemas import EXACT_MONEY, REPORTING_YEARS, SALE_KEY
+from tallyhouse.schemas import EXACT_MONEY, REPORTING_YEARS, SALE_KEY, Years
 from tallyhouse.sources.store import Snapshot
 
 NAMED_PRODUCT_KEY = ("product_name", "unit_cost", "country_name", "year", "month")
 PRODUCT_FACT_KEY = ("product_id", "country_id", "month", "year")
 REP_FACT_KEY = ("rep_id", "quarter", "year")
 
-Years = Iterable[int] | None
-
 
 def with_warehouse_names(sales: DataFrame) -> DataFrame:
     """Call the columns of clean sales what the warehouse's tables call them."""

@@ -83,7 +83,7 @@ def purchases(sales: DataFrame) -> DataFrame:
 
 
 def screen(feed: DataFrame) -> DataFrame:
-    """Give every feed row the `reason` why it is no sale, or null if it is one.
+    """Give every feed row the `reason` why it isn't a sale, or null if it is one.
 
     The reason is the first that applies: bad_date, missing_value, bad_price, duplicate_key.
     """

@@ -1,5 +1,6 @@
 """Names, types and keys that every job shares."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 PRICE = "decimal(14,4)"
@@ -10,6 +11,9 @@ CENTS = "decimal(38,2)"
 # The years that facts, reports and models cover unless the caller names others.
 REPORTING_YEARS = range(2020, 2024)
 
+# A choice of years, or None for all that have sales.
+Years = Collection[int] | None
+
 # A transaction id is unique only within its file, so the file is part of a sale's key.
 SALE_KEY = ("file_name", "txn_id")
 

@@ -110,7 +110,10 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_transactions(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read the records of many transaction files as one feed. Repeated records are kept."""
+    """Read the records of many transaction files as one feed. Repeated records are kept.
+
+    Other lines are passed over; to keep them, use `parse_lines` and `malformed_lines`.
+    """
     return records(parse_lines(read_lines(spark, paths)))
 
 

@@ -97,6 +97,10 @@ class Draft(Snapshot):
         kept = [folder for folder in folders if folder.rpartition("/")[2] not in replaced]
         return self._write(table, rows, partition_by, kept)
 
+    def drop(self, table: str) -> None:
+        """Leave a table, if there is one of that name, out of the next version."""
+        self._tables.pop(table, None)
+
     def publish(self) -> None:
         """Show readers all changes at once. Without changes, no version is made."""
         if self._state() == self._unchanged:

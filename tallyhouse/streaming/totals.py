@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import exact_sum
-from tallyhouse.plans.facts import REP_FACT_KEY, Years, rep_totals, with_rep_measures
+from tallyhouse.plans.facts import REP_FACT_KEY, rep_totals, with_rep_measures
 from tallyhouse.plans.incremental import RUNNING_PRODUCT_FACTS, merge_product_facts
 from tallyhouse.plans.merging import KeyedTable, merge_by_year
 from tallyhouse.plans.sales import clean_sales
-from tallyhouse.schemas import REPORTING_YEARS
+from tallyhouse.schemas import REPORTING_YEARS, Years
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.sink import write_to_store
 

@@ -1,10 +1,11 @@
-"""The full build on twelve made-up sales whose results were worked out by hand.
+"""The full build on twelve sales with known results. All names and phone numbers are made up.
 
-They include ids repeated across files, a customer seen in two countries, an unknown rep, a tie
-for fifth place and a mean of exactly half a cent.
+The sales include ids repeated across files, a customer seen in two countries, an unknown rep,
+a tie for fifth place and a mean of exactly half a cent.
 """
 
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,11 +190,11 @@ def test_command_line_export(spark, built, tmp_path):
         ]
 
 
-def test_a_rebuild_replaces_everything_or_nothing(spark, inputs, store):
+def test_a_rebuild_replaces_everything_or_nothing(spark, built, inputs, store):
     def content() -> dict:
         return {table: texts(store.read(table)) for table in store.snapshot().tables}
 
-    build_warehouse(spark, *inputs, store.path)
+    shutil.copytree(built.path, store.path)
     first = content()
     build_warehouse(spark, *inputs, store.path)
     assert content() == first
@@ -207,6 +208,7 @@ def test_a_rebuild_replaces_everything_or_nothing(spark, inputs, store):
     build.rebuild_from_feed(store, feed, roster)
     assert texts(store.read("sales"), "year", "product_id") == ["2021 1"]
     assert texts(store.read("report_top_products")) == ["1 Beta 10.00 1"]
+    assert "malformed_lines" not in store.snapshot().tables
 
 
 def test_files_with_only_a_header(spark, inputs, store, tmp_path):
