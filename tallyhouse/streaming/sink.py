@@ -17,7 +17,7 @@ def write_to_store(
     apply: Callable[[Draft, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that applies each batch to a draft of the store and publishes it.
+    """Start a query that applies each batch of a stateless stream to a draft, and publishes it.
 
     Spark may offer a batch again after a failure. Its number is published together with its
     effects, so a second offer is recognized and skipped. The query's checkpoint lies inside the

@@ -1,7 +1,7 @@
 """Fact tables and running totals over a stream of feed rows.
 
-The stream must bring each transaction file whole, within one batch, because a repeated line is
-recognized by looking at the rest of its file.
+The stream must bring each transaction file once, and whole within one batch, because a repeated
+line is recognized by looking at the rest of its file.
 
 Sales are reported months late, and a mistyped year would move a watermark past all real data. So
 there is none: the stored table is the state, and a sale updates its own period whenever it comes.
