@@ -4,6 +4,8 @@ Text is checked against a pattern and then cast from ISO order. Unlike `to_date`
 the same dates under every parser policy and locale, and it is about twice as fast.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,7 +44,9 @@ def parse_hire_date(text: Column) -> Column:
     }
     months = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
     name, day, year = (F.regexp_extract(text, HIRE_DATE_PATTERN, part) for part in (1, 2, 3))
-    return _date_from_parts(year, F.try_element_at(months, F.lower(name)), day)
+    # `F.lower` would have each executor spend seconds on loading Unicode tables.
+    name = F.translate(name, ascii_uppercase, ascii_lowercase)
+    return _date_from_parts(year, F.try_element_at(months, name), day)
 
 
 def iso_text(date: Column | str) -> Column:
