@@ -8,6 +8,7 @@ import json
 import shutil
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
@@ -54,11 +55,16 @@ def inputs(tmp_path_factory) -> tuple[list[str], str]:
 
 
 @pytest.fixture(scope="module")
-def built(spark, inputs, tmp_path_factory) -> Store:
-    folder = tmp_path_factory.mktemp("built")
-    regions = write_lines(folder / "regions.csv", "country,region_name", "Germany,Europe")
-    build_warehouse(spark, *inputs, str(folder / "store"), read_regions(spark, regions))
-    return Store(spark, str(folder / "store"))
+def regions(spark, tmp_path_factory) -> DataFrame:
+    path = tmp_path_factory.mktemp("regions") / "regions.csv"
+    return read_regions(spark, write_lines(path, "country,region_name", "Germany,Europe"))
+
+
+@pytest.fixture(scope="module")
+def built(spark, inputs, regions, tmp_path_factory) -> Store:
+    folder = str(tmp_path_factory.mktemp("built"))
+    build_warehouse(spark, *inputs, folder, regions)
+    return Store(spark, folder)
 
 
 def test_dimensions(built):
@@ -190,13 +196,13 @@ def test_command_line_export(spark, built, tmp_path):
         ]
 
 
-def test_a_rebuild_replaces_everything_or_nothing(spark, built, inputs, store):
+def test_a_rebuild_replaces_everything_or_nothing(spark, built, inputs, regions, store):
     def content() -> dict:
         return {table: texts(store.read(table)) for table in store.snapshot().tables}
 
     shutil.copytree(built.path, store.path)
     first = content()
-    build_warehouse(spark, *inputs, store.path)
+    build_warehouse(spark, *inputs, store.path, regions)
     assert content() == first
 
     feed, roster = feed_of(spark, {"prod": "Beta"}), table_of(spark, "rep_feed", {"rep_id": 1})
