@@ -10,7 +10,7 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.plans.sales import purchases
 from tallyhouse.schemas import REPORTING_YEARS
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, materialize
 
 # No effect is further than this from its optimum when the iterative solver stops.
 _TOLERANCE = 1e-4
@@ -114,7 +114,7 @@ def _solve_iteratively(cells: DataFrame, equations: DataFrame, penalty: float) -
     residual divided by the penalty bounds the error of every effect.
     """
     residual, direction, weight = F.col("residual"), F.col("direction"), F.col("weight")
-    state = checkpoint(
+    state = materialize(
         equations.withColumnRenamed("target", "residual").withColumns(
             {"effect": F.lit(0.0), "direction": F.lit(0.0)}
         )
@@ -133,7 +133,7 @@ def _solve_iteratively(cells: DataFrame, equations: DataFrame, penalty: float) -
             .groupBy("item")
             .agg(F.sum("absorbed").alias("absorbed"))
         )
-        state = checkpoint(state.join(absorbed, "item"))
+        state = materialize(state.join(absorbed, "item"))
         image = weight * direction - F.col("absorbed")
         step = norm / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(

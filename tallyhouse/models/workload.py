@@ -16,7 +16,7 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.schemas import FEED_ORDER, REPORTING_YEARS
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, materialize
 
 
 def rebalanced_accounts(
@@ -46,7 +46,7 @@ def rebalanced_accounts(
     for _ in range(passes):
         offered = accounts.join(_moves(accounts, staff, tolerance), "cust", "left")
         moved = offered.withColumn("rep_id", F.coalesce("taker", "rep_id"))
-        accounts = checkpoint(moved.drop("taker"))
+        accounts = materialize(moved.drop("taker"))
     return accounts.select(
         "cust",
         "territory",

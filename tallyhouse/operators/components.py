@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,9 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two bigint columns, in either order.
     """
-    links = checkpoint(_merge_within_tasks(_downhill(edges)))
+    links = materialize(_merge_within_tasks(_downhill(edges)))
     while not _are_stars(links):
-        links = checkpoint(_merge_within_tasks(_small_star(_large_star(links))))
+        links = materialize(_merge_within_tasks(_small_star(_large_star(links))))
     return links
 
 

@@ -88,7 +88,8 @@ def _slices_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     counts = rows.select(_key_hash(on)).sample(_KEY_SAMPLE, seed=0).groupBy("_key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     sized = counts.select("_key", F.ceil(share * slices).alias("_slices"))
-    return checkpoint(sized.where(F.col("_slices") > 1))
+    # The limit cuts nothing off. It tells the planner how small the list is.
+    return checkpoint(sized.where(F.col("_slices") > 1).limit(slices))
 
 
 def _key_hash(on: Sequence[str]) -> Column:

@@ -39,7 +39,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet. Suits large tables whose readers need only parts."""
+    """Compute the rows once into Parquet. Suits large tables whose readers need only parts.
+
+    A table that a loop carries from pass to pass needs this too. A checkpoint keeps the planner's
+    size estimate, which every join multiplies, until mere arithmetic on it stalls the job.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)

@@ -134,6 +134,8 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     expected = {node: root for node, root in components(edges).items() if node != root}
     found = connected_components(frame(spark, edges, "a", "b"))
     assert sorted(found.collect()) == sorted(expected.items())
+    # An estimate that grew with every pass would end by stalling the planner.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
 
 
 def test_one_edit_links_connect_what_all_pairs_do(spark):
