@@ -16,6 +16,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """Return the folder's full address, which means the same to other file system clients."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def list(self, name: str = "") -> list[str]:
         """Name the entries of a subfolder, in order, leaving out those that Spark hides."""
         if not self._files.exists(self._child(name)):
