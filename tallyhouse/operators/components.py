@@ -6,6 +6,7 @@ passes that is logarithmic, not linear, in the length of the longest chain. Afte
 task also merges the links that it holds, which saves most of the passes.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,16 +17,36 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import checkpoint, materialize
 
+LINKS_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give each `node` the smallest node of its component as `root`; roots get no row.
 
-    `edges` has two bigint columns, in either order.
+    `edges` has two bigint columns, in either order. Tasks are sized to merge about
+    `links_per_task` links each; one that gets more merges them that many at a time.
     """
-    links = materialize(_merge_within_tasks(_downhill(edges)))
-    while not _are_stars(links):
-        links = materialize(_merge_within_tasks(_small_star(_large_star(links))))
-    return links
+    links = materialize(_downhill(edges))
+    tasks = max(1, math.ceil(links.count() / links_per_task))
+    while True:
+        links = materialize(_merge_within_tasks(links.coalesce(tasks), links_per_task))
+        if _are_stars(links):
+            return links
+        links = _small_star(_large_star(links))
+
+
+def as_stars(pairs: np.ndarray) -> pa.RecordBatch:
+    """Connect what the rows of two int64 nodes connect, by links from `node` to smallest `root`."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(onward := root[root], root):
+            root = onward
+        ends = root[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    tied = nodes != nodes[root]
+    return pa.record_batch([nodes[tied], nodes[root[tied]]], names=["node", "root"])
 
 
 def _downhill(edges: DataFrame) -> DataFrame:
@@ -59,22 +80,18 @@ def _are_stars(links: DataFrame) -> bool:
     return counted.where((F.col("side") == 0) & (F.col("n") > 1)).isEmpty()
 
 
-def _merge_within_tasks(links: DataFrame) -> DataFrame:
-    """Replace the links of each task by stars that connect the same nodes."""
+def _merge_within_tasks(links: DataFrame, limit: int) -> DataFrame:
+    """Replace each task's links, `limit` at a time, by stars that connect the same nodes."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([column.to_numpy() for column in b.columns]) for b in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(onward := root[root], root):
-                root = onward
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        tied = nodes != nodes[root]
-        yield pa.record_batch([nodes[tied], nodes[root[tied]]], names=["node", "root"])
+        pairs, held = [], 0
+        for batch in batches:
+            pairs.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+            held += len(batch)
+            if held >= limit:
+                yield as_stars(np.concatenate(pairs))
+                pairs, held = [], 0
+        if pairs:
+            yield as_stars(np.concatenate(pairs))
 
     return links.mapInArrow(merge, "node bigint, root bigint")
