@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, computed
 
 _BYTES_PER_FIELD = 24
 
@@ -30,8 +30,8 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table`, which has one row, or a few, per key.
 
-    The table is computed and measured. If it is within the session's broadcast threshold, the
-    rows aren't shuffled at all. Otherwise the rows of common keys are salted over many tasks.
+    The table is computed, unless it is stored, and measured. If it is within the session's
+    broadcast threshold, the rows aren't shuffled at all. Otherwise common keys are salted.
     Spark's adaptive execution does neither reliably: it learns the size only after shuffling
     both sides, and it doesn't split a skewed join that has an aggregate beside or above it.
 
@@ -43,7 +43,7 @@ def lookup(
         usage: rows whose keys are about as frequent as those of `rows` but that are cheaper to
             read, such as the table from which `rows` are derived.
     """
-    table = checkpoint(table)
+    table = computed(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if not spread:

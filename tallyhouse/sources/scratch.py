@@ -7,6 +7,7 @@ these files, so the library leaves them in place; expire the folder by age.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +49,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def computed(rows: DataFrame) -> DataFrame:
+    """Return rows that are cheap to read twice: a checkpoint, unless they are stored already."""
+    return rows if _only_reads(rows._jdf.queryExecution().analyzed()) else checkpoint(rows)
+
+
+def _only_reads(plan) -> bool:
+    """Tell whether a logical plan just picks, renames and stacks the columns of stored tables."""
+    step = plan.nodeName()
+    if step == "Project":
+        columns = (_without_alias(column) for column in _items(plan.projectList()))
+        picks = all(column.nodeName() == "AttributeReference" for column in columns)
+        return picks and _only_reads(plan.child())
+    if step == "Union":
+        return all(map(_only_reads, _items(plan.children())))
+    return step in ("LogicalRelation", "LogicalRDD", "LocalRelation")
+
+
+def _without_alias(column):
+    return column.child() if column.nodeName() == "Alias" else column
+
+
+def _items(sequence) -> Iterator:
+    return (sequence.apply(index) for index in range(sequence.size()))
