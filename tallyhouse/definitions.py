@@ -6,13 +6,17 @@ many definitions use, such as `sales`, are in `terms.sql`.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 
 def with_terms(statement: str) -> str:
-    """Make a statement that uses the shared terms complete, over views of the feed tables."""
+    """Put the shared terms, which need views of the feed tables, before a statement that uses any."""
     terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
+    names = re.findall(r"^(\w+) AS \(", terms, re.MULTILINE)
+    if set(names).isdisjoint(re.findall(r"\w+", statement)):
+        return statement
     return f"{terms}\nSELECT * FROM (\n{statement}\n)"
 
 
