@@ -25,6 +25,9 @@ from tallyhouse.sources.scratch import materialize
 SEQUENCE_TOKENS = 2048
 LANE_PIECES = 4096
 
+# Being in conflict with half of a lane makes a piece as hard to place as filling a whole bin.
+_CONFLICT_WEIGHT = 2
+
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack rows with `doc_id`, `text` and `source` by their tokens and one end mark each.
@@ -67,7 +70,7 @@ def pack(items: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES) -> Dat
     result = pieces.select(*cut.columns, zero.alias("bin_id"), zero.alias("offset")).schema
 
     def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by([("n_tokens", "descending"), ("number", "ascending")])
+        lane = _hardest_first(lane, capacity)
         sources, clusters = _one_bit_each(lane["source"]), _one_bit_each(lane["cluster"])
         openers, offsets = best_fit(lane["n_tokens"].to_pylist(), sources, clusters, capacity)
         placed = lane.append_column("bin_id", lane["number"].take(openers))
@@ -98,7 +101,24 @@ def best_fit(
     return openers, offsets
 
 
+def _hardest_first(lane: pa.Table, capacity: int) -> pa.Table:
+    """Order pieces by length and by number of conflicts (Fernandes Muritiba et al., 2010).
+
+    By length alone, the short pieces of a large source come last, when every bin with room has that
+    source already, and each opens a bin of its own.
+    """
+    difficulty = lane["n_tokens"].to_numpy() / capacity
+    for name in ("source", "cluster"):
+        codes = _codes(lane[name])
+        rivals = np.where(codes < 0, 0, np.bincount(codes + 1)[codes + 1] - 1)
+        difficulty += _CONFLICT_WEIGHT * rivals / len(lane)
+    return lane.take(np.lexsort((lane["number"].to_numpy(), -difficulty)))
+
+
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    """Number the distinct values of a lane from 0, and give null -1."""
+    return values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+
+
 def _one_bit_each(values: pa.ChunkedArray) -> list[int]:
-    """Give each distinct value of a lane a bit of its own, and null none."""
-    codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
-    return [0 if code is None else 1 << code for code in codes]
+    return [0 if code < 0 else 1 << code for code in _codes(values).tolist()]
