@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import MAX_TEMPLATE_WORDS, align_in_band
-from tallyhouse.llm.arrays import bytes_of, lists, over_texts, owners, ranges, run_bounds, slices_of
+from tallyhouse.llm.arrays import bytes_of, lists, over_texts, owners, ranges, slices_of
 from tallyhouse.llm.license_templates import Template, common_templates
 from tallyhouse.llm.words import hash_runs, hash_spans, hash_word, lower_ascii, spans_of
 
@@ -41,7 +41,7 @@ def license_matches(
 
     A match has the `license`, the `coverage` (the share of the template's words that were found),
     and `span_start` and `span_end`, in code points from 0 with the end excluded. Of matches that
-    mostly overlap, the best alignment stays; ties go to the higher coverage and then the earlier
+    mostly overlap, the one with the highest score times coverage stays; on a tie, the earlier
     template. A null or empty text has none. Words are runs of ASCII letters and digits.
     """
     index = TemplateIndex(common_templates() if templates is None else templates, min_coverage)
@@ -104,7 +104,7 @@ class TemplateIndex:
             found.append(self._align(template, words, places, text))
         template, score, n_matched, first, last = np.hstack(found)
         coverage = n_matched / np.array([len(p.hashes) for p in self._patterns])[template]
-        kept = _without_overlaps(np.lexsort((first, template, -coverage, -score)), first, last)
+        kept = _without_overlaps(np.lexsort((first, template, -score * coverage)), first, last)
 
         data, bounds = bytes_of(texts)
         inner_bytes = np.flatnonzero(data & 0xC0 == 0x80)
