@@ -75,7 +75,9 @@ class Block(NamedTuple):
     counts: list[pa.Table]
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch], keys_of: KeysOf, limits: Limits) -> Iterator[Block]:
+def in_blocks(
+    batches: Iterator[pa.RecordBatch], keys_of: KeysOf, limits: Limits
+) -> Iterator[Block]:
     """Gather rows with a `text` until they reach the limit on bytes or on keys."""
     slices, counts, n_bytes, n_keys = [], [], 0, 0
     for batch in batches:
@@ -144,7 +146,8 @@ def map_with_answers(
     stored = (t.rows.mapInArrow(partial(deal, topic=n), _PACKETS) for n, t in enumerate(tables))
     at_shards = reduce(DataFrame.union, stored, sent.where(~is_text))
     at_shards = at_shards.repartitionById(tasks, F.col("shard") * len(tables) + F.col("topic"))
-    answered = at_shards.sortWithinPartitions("topic", "shard", "block").mapInArrow(answer, _PACKETS)
+    at_shards = at_shards.sortWithinPartitions("topic", "shard", "block")
+    answered = at_shards.mapInArrow(answer, _PACKETS)
     at_blocks = answered.union(sent.where(is_text)).repartition(tasks, "block")
     return at_blocks.sortWithinPartitions("block", F.desc("topic")).mapInArrow(apply, schema)
 

@@ -95,7 +95,7 @@ class BytePairCodec:
 
     def _encoder(self) -> PieceEncoder:
         split = self._word_splitter()
-        special_ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
+        special_ids = pa.array([[n] for n in self._special.values()], pa.list_(pa.int32()))
 
         def encode_pieces(pieces: list[str]) -> pa.ListArray:
             words_of_pieces = [split(piece) for piece in pieces]
@@ -103,12 +103,13 @@ class BytePairCodec:
             rows = [row_of.setdefault(w, len(row_of)) for words in words_of_pieces for w in words]
             encoded = self._encode_words(list(row_of)[len(self._special) :])
             ids = pa.concat_arrays([special_ids, encoded]).take(np.array(rows, np.int64))
-            return lists(ids.values, ids.offsets.to_numpy()[bounds_of([*map(len, words_of_pieces)])])
+            word_bounds = bounds_of([*map(len, words_of_pieces)])
+            return lists(ids.values, ids.offsets.to_numpy()[word_bounds])
 
         return PieceEncoder(encode_pieces, cuts=True)
 
     def _word_splitter(self) -> Callable[[str], list[str | int]]:
-        """Return a function from text to its words in the byte alphabet, and special tokens' ids."""
+        """Return what splits a text into words in the byte alphabet, and special tokens' ids."""
         library = Tokenizer.from_str(self._splitter)
         normalizer, pre_tokenizer = library.normalizer, library.pre_tokenizer
         longest_first = sorted(self._special, key=len, reverse=True)
@@ -116,7 +117,8 @@ class BytePairCodec:
 
         def split(piece: str) -> list[str | int]:
             if PLAIN_WORD.fullmatch(piece) and not special.search(piece):
-                return [spell_bytes(piece.lstrip().lower() if normalizer else piece, self._alphabet)]
+                word = piece.lstrip().lower() if normalizer else piece
+                return [spell_bytes(word, self._alphabet)]
             words = []
             for part in special.split(piece):
                 if part in self._special:
@@ -142,6 +144,7 @@ class BytePairCodec:
             ids = batch[rows].flatten().fill_null(-1).to_numpy()
             known = np.flatnonzero(is_token[ids.clip(-1, len(self._spellings))])
             bounds = np.searchsorted(known, bounds_of(lengths[rows]))
-            joined = pc.binary_join(lists(self._spellings.take(ids[known]), bounds), self._separator)
+            tokens = lists(self._spellings.take(ids[known]), bounds)
+            joined = pc.binary_join(tokens, self._separator)
             texts += [text.decode(errors="replace") for text in joined.to_pylist()]
         return pa.array(texts, pa.string())

@@ -47,7 +47,7 @@ def context_mask(depth: int) -> int:
 
 
 def node_mask(depth: int, bit: int) -> int:
-    """Return the bits of a gram that a node sees when it predicts that bit, counted from the top."""
+    """Return the bits of a gram that a node sees when it predicts that bit, 0 being the top."""
     return context_mask(depth) | (0xFF00 >> bit & 0xFF) << 8 * MAX_DEPTH
 
 

@@ -30,6 +30,7 @@ from tallyhouse.sources.scratch import materialize
 _SUBTREE_DEPTH = 2
 _BITS = range(8)
 _NODE_SUMS = ("zeros", "ones", "log_children")
+_NODES = "bit bigint, key bigint, zeros double, ones double, log_children double"
 _SCORES = """n_tokens bigint, n_known bigint, base_score double,
              score double, n_bytes bigint, bits_per_byte double"""
 
@@ -99,7 +100,7 @@ def score_texts(model: LanguageModel, docs: DataFrame, limits: Limits = Limits()
 
     def finish(rows: pa.Table, answers: list[pa.ListArray]) -> pa.Table:
         (log_p, byte_bounds), (counts, bounds) = (
-            (found.values.to_numpy(), found.offsets.to_numpy().astype(np.int64)) for found in answers
+            (each.values.to_numpy(), each.offsets.to_numpy().astype(np.int64)) for each in answers
         )
         score, n_bytes = run_sums(log_p, byte_bounds), np.diff(byte_bounds)
         return pa.table(
@@ -155,7 +156,8 @@ def _fit_crown(grams: DataFrame, depth: int, n_shards: int) -> list[list[Mixers]
         parts = []
         for bit in _BITS:
             _, keys, *sums = _subtrees(shard, depth, bit, _SUBTREE_DEPTH - 1)[-1]
-            parts.append(pa.table([np.full(len(keys), bit), keys, *sums], ["bit", "key", *_NODE_SUMS]))
+            columns = [np.full(len(keys), bit), keys, *sums]
+            parts.append(pa.table(columns, ["bit", "key", *_NODE_SUMS]))
         return pa.concat_tables(parts)
 
     subtree = F.col("key").bitwiseAND(context_tree.context_mask(_SUBTREE_DEPTH))
@@ -163,7 +165,7 @@ def _fit_crown(grams: DataFrame, depth: int, n_shards: int) -> list[list[Mixers]
     summed = (
         shards.repartitionById(n_shards, "shard")
         .groupBy("shard")
-        .applyInArrow(contributions, f"bit bigint, key bigint, {' double, '.join(_NODE_SUMS)} double")
+        .applyInArrow(contributions, _NODES)
         .groupBy("bit", "key")
         .agg(*(F.sum(name).alias(name) for name in _NODE_SUMS))
         .toArrow()

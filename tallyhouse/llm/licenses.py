@@ -149,7 +149,8 @@ class TemplateIndex:
         best = align_in_band(hashes, phrase, words.hashes, places, limits, band)
         covered = best.n_matched / len(hashes) >= self._min_coverage
         accepted = covered & (best.n_required == np.count_nonzero(phrase))
-        columns = [np.full(len(places), template), best.score, best.n_matched, best.first, best.last]
+        numbers = np.full(len(places), template)
+        columns = [numbers, best.score, best.n_matched, best.first, best.last]
         return np.array(columns)[:, accepted]
 
 
@@ -164,7 +165,7 @@ def _patterns_of(templates: Sequence[Template]) -> Iterator[_Pattern]:
         if not RUN_WORDS <= len(hashes) <= MAX_TEMPLATE_WORDS:
             raise ValueError(f"{template.license} needs {RUN_WORDS} to {MAX_TEMPLATE_WORDS} words")
         runs = hash_runs(hashes, RUN_WORDS)
-        # Short notices get narrower windows, or one changed word could spoil all their fingerprints.
+        # Short notices get narrower windows, or one changed word could spoil every fingerprint.
         offsets = winnow(runs, min(WINDOW, 1 + len(runs) // 8))
         band = min(MAX_BAND, 2 + len(hashes) // 4)
         yield _Pattern(hashes, part % 2 * part, runs[offsets], offsets, band)

@@ -54,7 +54,7 @@ class MergeTable:
         return lists(token_at[starts].astype(np.int32), np.searchsorted(starts, bounds))
 
     def propose(self, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cover each word with longest matches. Give the token that starts at each letter, or -1."""
+        """Cover each word with longest matches. Give the token starting at each letter, or -1."""
         word_end = np.repeat(bounds[1:], np.diff(bounds))
         longest, width = letters.copy(), np.ones(len(letters), np.int64)
         at, node = np.arange(len(letters)), letters

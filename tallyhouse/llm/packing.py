@@ -29,7 +29,9 @@ LANE_PIECES = 4096
 _CONFLICT_WEIGHT = 2
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """Pack rows with `doc_id`, `text` and `source` by their tokens and one end mark each.
 
     Equal texts are one cluster, and a null text counts as empty. See `pack` for the result; call it
@@ -48,7 +50,7 @@ def pack(items: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES) -> Dat
     """Place rows with `doc_id`, `n_tokens`, `source` and `cluster` in bins of `capacity` tokens.
 
     Only a document longer than a bin is cut: into full bins and a rest. The result has a row for
-    each piece: `doc_id`, `source`, `cluster`, its `first_token` in the document, its `n_tokens`, its
+    each piece: `doc_id`, `source`, `cluster`, its `first_token` in the document, `n_tokens`,
     `bin_id`, and its `offset` in the bin. Bin ids are unique but have gaps.
 
     A null source or cluster conflicts with nothing. A null or negative length counts as 0, and such
@@ -60,7 +62,8 @@ def pack(items: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES) -> Dat
     zero = F.lit(0).cast("bigint")
     length = F.greatest(F.col("n_tokens").cast("bigint"), zero)
     cuts = F.sequence(zero, F.greatest(length - 1, zero), F.lit(capacity).cast("bigint"))
-    cut = items.select("doc_id", "source", "cluster", F.explode(cuts).alias("first_token"), "n_tokens")
+    first_token = F.explode(cuts).alias("first_token")
+    cut = items.select("doc_id", "source", "cluster", first_token, "n_tokens")
     cut = cut.withColumn("n_tokens", F.least(length - F.col("first_token"), F.lit(capacity)))
     pieces = materialize(cut.withColumn("row", F.monotonically_increasing_id()))
 

@@ -81,5 +81,5 @@ def quality_score(model: ChainCrf, text: Column | str) -> Column:
 
 
 def drop_low_quality(model: ChainCrf, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Keep the rows, with all their columns and repeats, whose `text` scores at least `min_score`."""
+    """Keep the rows, with all their columns and repeats, whose `text` reaches `min_score`."""
     return docs.where(quality_score(model, "text") >= min_score)

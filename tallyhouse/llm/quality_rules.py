@@ -53,7 +53,7 @@ def drop_outliers(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -
 
 
 def _judge(docs: DataFrame, carried: Column, false_alarm_rate: float) -> DataFrame:
-    """Read the texts once, and store their statistics beside `carried`, so that no join is needed."""
+    """Read the texts once, and store their statistics beside `carried`, which saves a join."""
     origin = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
     stored = materialize(
         docs.select(
@@ -82,9 +82,10 @@ def _judge(docs: DataFrame, carried: Column, false_alarm_rate: float) -> DataFra
 def _norms(vectors: DataFrame) -> DataFrame:
     """Give each origin the estimate of the narrowest group around it that is large enough."""
     lang, source, every = F.col("origin.lang"), F.col("origin.source"), F.lit(None).cast("string")
+    narrowest_first = [(lang, source), (lang, every), (every, every)]
     scopes = (
         F.struct(F.lit(width).alias("width"), own_lang.alias("lang"), own_source.alias("source"))
-        for width, (own_lang, own_source) in enumerate([(lang, source), (lang, every), (every, every)])
+        for width, (own_lang, own_source) in enumerate(narrowest_first)
     )
     points = materialize(vectors.distinct()).withColumn("group", F.explode(F.array(*scopes)))
     estimates = robust_estimates(points.select("group", "x"), list(FEATURES.values()))

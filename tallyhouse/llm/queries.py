@@ -55,7 +55,8 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def addressable_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read back each document's place and checksum."""
-    folder, tokenizer = out_dir or new_folder(spark, "tokens"), tokenizer_file(corpus.BYTE_TOKENIZER)
+    folder = out_dir or new_folder(spark, "tokens")
+    tokenizer = tokenizer_file(corpus.BYTE_TOKENIZER)
     token_files.write_token_files(corpus.documents(spark, data_dir), folder, tokenizer, END_ID)
     return token_files.read_documents(spark, folder).select(
         "doc_id",
@@ -68,7 +69,8 @@ def addressable_tokens(spark: SparkSession, data_dir: str, out_dir: str | None =
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     codec = BytePairCodec(tokenizer_file(corpus.WORD_TOKENIZER))
-    coded = corpus.documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("bpe"))
+    docs = corpus.documents(spark, data_dir)
+    coded = docs.select("doc_id", codec.round_trip("text").alias("bpe"))
     return coded.select(
         "doc_id",
         F.size("bpe.ids").cast("bigint").alias("n_tokens"),

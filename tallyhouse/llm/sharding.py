@@ -32,7 +32,7 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else shards
     if not any(weights.values()) or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative, and one must be positive")
-    listed = (f"named_struct('shard', {s:d}, 'weight', {float(w)}D)" for s, w in weights.items() if w)
+    listed = (f"struct({s:d} AS shard, {float(w)}D AS weight)" for s, w in weights.items() if w)
     key_hash = _key_hash(key)
 
     def draw(entry: Column) -> Column:
@@ -72,7 +72,7 @@ def write_shards(records: DataFrame, key: str, shards: Shards, folder: str) -> N
 
     files = _stored_records(spark, folder).groupBy("shard", "file").agg(F.count("*").alias("n"))
     # Spark names a file after the task that wrote it, and then counts that task's files.
-    order = [F.regexp_extract("file", rule, 1).cast("int") for rule in (r"^part-(\d+)", r"\.c(\d+)")]
+    order = [F.regexp_extract("file", part, 1).cast("int") for part in (r"-(\d+)", r"\.c(\d+)")]
     manifest = running_totals(files, order, ["n"], within=["shard"]).select(
         "shard", "file", (F.col("running_n") - F.col("n")).alias("first_slot"), "n"
     )

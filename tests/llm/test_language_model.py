@@ -22,7 +22,8 @@ def test_counts_and_baseline(spark, corpus_dir):
         (n := row["doc_id"], n is not None and zlib.crc32(b"%d" % n) % 7 == 2, row["text"])
         for row in read_rows(corpus_dir)
     ]
-    counts = Counter(t for _, held_out, text in rows if not held_out for t in [*lower_words(text), ""])
+    training = [text for _, held_out, text in rows if not held_out]
+    counts = Counter(token for text in training for token in [*lower_words(text), ""])
     total, expected = counts.total(), []
     for doc_id, held_out, text in rows:
         own = [counts[token] for token in [*lower_words(text), ""]]

@@ -104,7 +104,8 @@ def best_local_score(template: list[int], words: list[int]) -> int:
     for word in template:
         row = [0]
         for at, other in enumerate(words):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            paired = above[at] + (2 if word == other else -1)
+            row.append(max(0, paired, above[at + 1] - 1, row[-1] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -114,6 +115,7 @@ def test_a_wide_band_scores_as_the_full_table_does():
     for _ in range(200):
         template, words = (rng.choices(range(4), k=rng.randint(1, 14)) for _ in range(2))
         limits, no_phrases = (np.array([0]), np.array([len(words)])), np.zeros(len(template), int)
-        found = align_in_band(np.array(template), no_phrases, np.array(words), limits[0], limits, 14)
+        arrays = np.array(template), no_phrases, np.array(words)
+        found = align_in_band(*arrays, places=np.array([0]), limits=limits, band=14)
         score, span = found.score[0], words[max(0, found.first[0]) : found.last[0] + 1]
         assert score == best_local_score(template, words) == best_local_score(template, span)

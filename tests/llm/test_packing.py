@@ -63,7 +63,7 @@ def test_lanes_pack_tightly_and_repeatably_beside_a_large_source_and_cluster(spa
     def mostly_unique(common):
         return common if rng.random() < 1 / 3 else rng.randrange(1, 10**6)
 
-    rows = [(n, rng.randint(1, 100), str(mostly_unique("a")), mostly_unique(0)) for n in range(3000)]
+    rows = [(n, rng.randint(1, 100), str(mostly_unique(0)), mostly_unique(0)) for n in range(3000)]
     items = items_of(spark, rows)
     pieces = pack(items, 100, lane_pieces=500).collect()
     assert len(sound_bins(pieces, 100)) < 1.05 * sum(row[1] for row in rows) / 100
@@ -74,5 +74,6 @@ def test_nulls_conflict_with_nothing_and_copies_with_each_other(spark):
     unmarked = [(1, 3, None, None), (2, None, None, None), (None, -5, None, None)]
     pieces = pack(items_of(spark, [*unmarked, *[(3, 2, None, 7)] * 2, (4, 20, "a", 8)]), 10)
     bins = sound_bins(pieces.collect(), 10)
-    assert sorted([p.n_tokens for p in own if p.n_tokens] for own in bins) == [[2], [3, 2], [10], [10]]
+    lengths = [[piece.n_tokens for piece in own if piece.n_tokens] for own in bins]
+    assert sorted(lengths) == [[2], [2, 3], [10], [10]]
     assert sum(map(len, bins)) == 7

@@ -1,5 +1,7 @@
 """The stages together, on a corpus with junk and copies planted in it."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -44,7 +46,7 @@ def test_the_clean_documents_are_packed(spark, planted):
 
 def test_odd_rows_without_any_labels(spark, odd_corpus):
     pieces = corpus_pipeline.run(spark, odd_corpus).where("first_token = 0").collect()
-    assert sorted(str(piece.doc_id) for piece in pieces) == [str(-(2**63)), "16", "17", "18", "None"]
+    assert Counter(piece.doc_id for piece in pieces) == Counter([-(2**63), 16, 17, 18, None])
 
 
 def test_no_documents_give_no_pieces(spark, empty_corpus):

@@ -1,4 +1,4 @@
-"""Text statistics against plain counting, and robust estimates against plain concentration steps."""
+"""Text statistics against plain counting, and robust estimates against plain concentration."""
 
 import random
 from collections import Counter
@@ -94,7 +94,8 @@ def test_documents_are_judged_by_the_habits_of_their_own_group(spark, as_if_larg
 
 def test_kept_rows_come_back_whole_and_as_often_as_they_came(spark):
     rows = numbered([prose(1), None, "too short", junk(3)])
-    docs = documents_of(spark, [*rows, rows[0], rows[0] | {"doc_id": None}, rows[3] | {"doc_id": 0}])
+    rows += [rows[0], rows[0] | {"doc_id": None}, rows[3] | {"doc_id": 0}]
+    docs = documents_of(spark, rows)
     kept = drop_outliers(docs)
     assert kept.dtypes == docs.dtypes
     assert Counter(kept.collect()) == Counter(row for row in docs.collect() if row.text == prose(1))

@@ -16,7 +16,8 @@ from tests.support import settings
 
 def groups_of(rows: list[dict]) -> list[list[tuple[int, dict]]]:
     prints = [brute_force.simhash(row["text"]) for row in rows]
-    lowest, groups = brute_force.lowest_linked(prints, brute_force.within_bits(3)), defaultdict(list)
+    lowest = brute_force.lowest_linked(prints, brute_force.within_bits(3))
+    groups = defaultdict(list)
     for fingerprint, row in zip(prints, rows):
         groups[lowest[fingerprint]].append((fingerprint, row))
     return list(groups.values())
