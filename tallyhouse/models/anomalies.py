@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.medians import weighted_medians
 from tallyhouse.schemas import SALE_KEY
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, materialize
@@ -27,6 +28,9 @@ _MIX = ("cust", *_HABITS.values())
 # A spread below about 5% is taken as that, or a product's only discount would look boundless.
 _LEAST_SPREAD = 0.05
 
+# A normal distribution's standard deviation, in median distances from its middle.
+_SPREAD_PER_OFFSET = 1.4826
+
 _OFF_ROSTER_SURPRISE = log(100)
 
 
@@ -78,20 +82,33 @@ def _rare_for_customer(mixes: DataFrame, signal: str) -> DataFrame:
 
 
 def _with_size_surprises(sales: DataFrame) -> DataFrame:
-    """Score quantity and price on scales that are logarithmic but can take 0 and below."""
+    """Score quantity and price on scales that are logarithmic but can take 0 and below.
+
+    The norm is the median, and the spread that of the distances from it, since the very sales that
+    are looked for would inflate a mean and a standard deviation.
+    """
     sizes = {
         "quantity": F.log1p(F.abs(F.col("qty").cast("double"))),
         "price": F.asinh(F.col("price").cast("double") * 10_000),
     }
-    norms = sales.groupBy("prod", "year").agg(
-        *(F.avg(size).alias(f"{signal}_mean") for signal, size in sizes.items()),
-        *(F.stddev_pop(size).alias(f"{signal}_spread") for signal, size in sizes.items()),
+    peers, group = ["prod", "year"], ["prod", "year", "signal"]
+    stacked = sales.withColumns(sizes).unpivot(peers, list(sizes), "signal", "size")
+    counts = checkpoint(stacked.groupBy(*group, "size").count())
+    medians = checkpoint(weighted_medians(counts, group, "size", "count", "norm"))
+    offsets = lookup(counts, medians, group, "inner", spread=["size"])
+    offset = F.abs(F.col("size") - F.col("norm"))
+    offsets = offsets.withColumn("offset", _SPREAD_PER_OFFSET * offset)
+    norms = (
+        weighted_medians(offsets, [*group, "norm"], "offset", "count", "spread")
+        .groupBy(*peers)
+        .pivot("signal", list(sizes))
+        .agg(F.first("norm").alias("norm"), F.first("spread").alias("spread"))
     )
     surprises = {
-        f"{signal}_surprise": _far_out(size - F.col(f"{signal}_mean"), F.col(f"{signal}_spread"))
+        f"{signal}_surprise": _far_out(size - F.col(f"{signal}_norm"), F.col(f"{signal}_spread"))
         for signal, size in sizes.items()
     }
-    compared = lookup(sales, norms, ["prod", "year"], spread=SALE_KEY)
+    compared = lookup(sales, norms, peers, spread=SALE_KEY)
     return compared.withColumns(surprises).select(*sales.columns, *surprises)
 
 

@@ -1,18 +1,15 @@
 """What the size of an order depends on: its price, and the rep who took it."""
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
-from tallyhouse.operators.gram import MAX_DENSE_SIZE, dense_gram_matrix, symmetric_inverse
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.ranking import number_rows
 from tallyhouse.plans.sales import purchases
 from tallyhouse.schemas import REPORTING_YEARS
 from tallyhouse.sources.scratch import checkpoint, materialize
 
-# No effect is further than this from its optimum when the iterative solver stops.
+# No effect is further than this from its optimum when the solver stops.
 _TOLERANCE = 1e-4
 
 
@@ -37,77 +34,44 @@ def price_elasticity(
     )
 
 
-def rep_effects(
-    sales: DataFrame,
-    penalty: float = 10,
-    years: range = REPORTING_YEARS,
-    direct_limit: int = MAX_DENSE_SIZE,
-) -> DataFrame:
+def rep_effects(sales: DataFrame, penalty: float = 10, years: range = REPORTING_YEARS) -> DataFrame:
     """Give each rep the factor by which their orders are larger, allowing for what they sell.
 
     Centred log quantity is fitted as a rep effect plus a product effect, by ridge regression.
     Given the product effects, each rep's follows directly, so only one equation per product is
-    left to solve, however many reps there are. Up to `direct_limit` products that takes a single
-    pass over the data; beyond it, one pass per step of an iterative solver.
+    left to solve. Each step of the solver is one pass over the totals per rep and product.
     """
-    reps, n_products = _summarize_reps(purchases(sales).where(in_years(years)), penalty)
-    cells = reps.select("*", F.inline("cells")).drop("cells")
-    equations = cells.groupBy("item").agg(
+    cells = _cells(purchases(sales).where(in_years(years)), penalty)
+    equations = cells.groupBy("prod").agg(
         (F.sum("n") + penalty).alias("weight"),
         F.sum(F.col("y") - F.col("n") * F.col("rep_y") / F.col("rep_weight")).alias("target"),
     )
-    if n_products <= direct_limit:
-        effects = _solve_directly(reps, equations, n_products)
-    else:
-        effects = _solve_iteratively(cells, equations, penalty)
-
     explained = F.sum(F.col("n") * F.col("effect"))
     return (
-        lookup(cells, effects, ["item"], "inner", spread=["rep_id"])
-        .groupBy("rep_id", "n_sales")
-        .agg(F.exp((F.sum("y") - explained) / (F.sum("n") + penalty)).alias("size_factor"))
-    )
-
-
-def _summarize_reps(sales: DataFrame, penalty: float) -> tuple[DataFrame, int]:
-    """Return a row per rep, and the number of products.
-
-    A rep has one of `cells` for each product sold: its number as `item`, the count `n` of its
-    sales, and the sum `y` of their centred log quantities.
-    """
-    totals = checkpoint(
-        sales.groupBy("rep_id", "prod").agg(F.count("*").alias("n"), F.sum(F.log("qty")).alias("y"))
-    )
-    products = number_rows(totals.select("prod").distinct(), ["prod"], "number")
-    mean, n_products = totals.agg(F.sum("y") / F.sum("n"), F.count_distinct("prod")).first()
-    cell = F.struct((F.col("number") - 1).alias("item"), "n", "y")
-    reps = (
-        lookup(totals, products, ["prod"], "inner", spread=["rep_id"])
-        .withColumn("y", F.col("y") - F.col("n") * F.lit(mean))
+        lookup(cells, _solve(cells, equations, penalty), ["prod"], "inner", spread=["rep_id"])
         .groupBy("rep_id")
         .agg(
             F.sum("n").alias("n_sales"),
-            (F.sum("n") + penalty).alias("rep_weight"),
-            F.sum("y").alias("rep_y"),
-            F.collect_list(cell).alias("cells"),
+            F.exp((F.sum("y") - explained) / (F.sum("n") + penalty)).alias("size_factor"),
         )
     )
-    return checkpoint(reps), n_products
 
 
-def _solve_directly(reps: DataFrame, equations: DataFrame, size: int) -> DataFrame:
-    rows = reps.select(
-        F.col("cells.item").alias("columns"),
-        F.transform("cells.n", lambda n: n / F.sqrt("rep_weight")).alias("weights"),
+def _cells(sales: DataFrame, penalty: float) -> DataFrame:
+    """Count (`n`) each rep's sales of each product, and sum their centred log quantities (`y`)."""
+    totals = checkpoint(
+        sales.groupBy("rep_id", "prod").agg(F.count("*").alias("n"), F.sum(F.log("qty")).alias("y"))
+    )
+    mean, of_rep = totals.agg(F.sum("y") / F.sum("n")).scalar(), Window.partitionBy("rep_id")
+    centred = totals.withColumn("y", F.col("y") - F.col("n") * mean)
+    return materialize(
+        centred.withColumns(
+            {"rep_weight": F.sum("n").over(of_rep) + penalty, "rep_y": F.sum("y").over(of_rep)}
+        )
     )
-    known = equations.toArrow().sort_by("item")
-    matrix = np.diag(known["weight"].to_numpy()) - dense_gram_matrix(rows, size)
-    effects = symmetric_inverse(matrix) @ known["target"].to_numpy()
-    solution = known.select(["item"]).append_column("effect", [effects])
-    return reps.sparkSession.createDataFrame(solution)
 
 
-def _solve_iteratively(cells: DataFrame, equations: DataFrame, penalty: float) -> DataFrame:
+def _solve(cells: DataFrame, equations: DataFrame, penalty: float) -> DataFrame:
     """Run preconditioned conjugate gradients, with every vector a column of a table of products.
 
     Each equation's diagonal exceeds the rest of its row by at least the penalty, so the largest
@@ -122,18 +86,18 @@ def _solve_iteratively(cells: DataFrame, equations: DataFrame, penalty: float) -
     previous_norm = float("inf")
     while True:
         norm, worst = state.agg(F.sum(residual * residual / weight), F.max(F.abs(residual))).first()
-        if worst <= _TOLERANCE * penalty:
-            return state.select("item", "effect")
+        if (worst or 0) <= _TOLERANCE * penalty:
+            return state.select("prod", "effect")
         state = state.withColumn("direction", residual / weight + norm / previous_norm * direction)
 
         rep_response = F.sum(F.col("n") * direction).over(Window.partitionBy("rep_id"))
         absorbed = (
-            lookup(cells, state.select("item", "direction"), ["item"], "inner", spread=["rep_id"])
+            lookup(cells, state.select("prod", "direction"), ["prod"], "inner", spread=["rep_id"])
             .withColumn("absorbed", F.col("n") * rep_response / F.col("rep_weight"))
-            .groupBy("item")
+            .groupBy("prod")
             .agg(F.sum("absorbed").alias("absorbed"))
         )
-        state = materialize(state.join(absorbed, "item"))
+        state = materialize(state.join(absorbed, "prod"))
         image = weight * direction - F.col("absorbed")
         step = norm / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(

@@ -1,94 +1,122 @@
 """Suggesting products that a customer hasn't bought yet.
 
-The model predicts whether a customer buys a product from which others they buy, by one ridge
-regression per product (Steck, "Embarrassingly Shallow Autoencoders", 2019). All of them follow
-from the counts of shared buyers, which Spark gathers in one pass. The model's size depends on
-the product range, never on the number of customers.
+Owning a product speaks for another by the share of its buyers who bought that one too, damped for
+products that everybody buys (Deshpande and Karypis, 2004). These affinities stay a table. Products
+are cut into tiles and customers into blocks, both of bounded size, and every tile is scored for
+every block. So every product is a candidate for everyone, however many there are.
 """
 
+import math
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
-from tallyhouse.operators.gram import MAX_DENSE_SIZE, dense_gram_matrix, symmetric_inverse
+from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.ranking import number_rows
+from tallyhouse.operators.ranking import number_rows, top_per_key
 from tallyhouse.plans.sales import purchases
 from tallyhouse.schemas import REPORTING_YEARS
 from tallyhouse.sources.scratch import checkpoint, materialize
 
-# In buyers: a link between two products counts fully only once it rests on more than this.
-_PENALTY = 500
+# Added to each product's buyers, so that what a few have in common counts for less.
+_DOUBT = 5
 
 
 def suggestions(
-    sales: DataFrame,
-    k: int = 5,
-    years: range = REPORTING_YEARS,
-    modelled_products: int = MAX_DENSE_SIZE,
+    sales: DataFrame, k: int = 5, years: range = REPORTING_YEARS, cells_per_task: int = 1 << 22
 ) -> DataFrame:
     """Learn from all but the last of the years, and give each of their buyers `k` new products.
 
-    `hit` says whether the customer went on to buy the product in the last year. If more than
-    `modelled_products` were sold, the least popular are still candidates, after the modelled
-    ones and in order of popularity.
+    Ties go to the more popular product. `hit` says whether the customer went on to buy the product
+    in the last year. `cells_per_task` bounds a task's memory and doesn't change the result.
     """
-    is_later = F.col("year") == years[-1]
     pairs = materialize(
         purchases(sales)
         .where(in_years(years))
         .groupBy("cust", "prod")
-        .agg(F.bool_and(is_later).alias("only_later"))
-    )
-    known = pairs.where(~F.col("only_later"))
-    popular_first = number_rows(known.groupBy("prod").count(), [F.desc("count"), "prod"], "rank")
-    products = checkpoint(popular_first.select("prod", (F.col("rank") - 1).alias("item")))
-    n_products = products.count()
-
-    def items(condition: Column) -> Column:
-        return F.collect_list(F.when(condition, F.col("item")))
-
-    customers = checkpoint(
-        lookup(pairs, products, ["prod"], "inner", spread=["cust"])
-        .groupBy("cust")
-        .agg(items(~F.col("only_later")).alias("owned"), items(F.col("only_later")).alias("later"))
-        .where(F.size("owned") > 0)
+        .agg(F.bool_and(F.col("year") == years[-1]).alias("only_later"))
     )
-    weights = _fit(customers, min(n_products, modelled_products))
-    best = _best_items(sales.sparkSession, weights, n_products, k)(F.col("owned"))
-    ranked = customers.select("cust", "later", F.posexplode(best).alias("index", "item")).select(
-        "cust",
-        (F.col("index") + 1).alias("rank_no"),
-        "item",
-        F.array_contains("later", F.col("item")).alias("hit"),
+    is_known = ~F.col("only_later")
+    buyers = pairs.where(is_known).groupBy("prod").count()
+    products = checkpoint(number_rows(buyers, [F.desc("count"), "prod"], "item"))
+    n_products, n_owned = products.agg(F.count("*"), F.sum("count")).first()
+    products = products.drop("count")
+    bought = materialize(lookup(pairs, products, ["prod"], "inner", spread=["cust"]).drop("prod"))
+    owned = bought.where(is_known).select("cust", "item")
+
+    tile_width = max(1, cells_per_task // max(1, n_products))
+    n_tiles = max(1, math.ceil(n_products / tile_width))
+    idle_cores = sales.sparkSession.sparkContext.defaultParallelism // n_tiles
+    n_blocks = max(1, idle_cores, math.ceil((n_owned or 0) / cells_per_task))
+
+    def rank(key: tuple, block: pa.Table, tile: pa.Table) -> pa.Table:
+        first = key[1].as_py() * tile_width + 1
+        candidates = np.arange(first, min(first + tile_width, n_products + 1))
+        return _best_of_tile(block, tile, candidates, k, cells_per_task)
+
+    block = F.pmod(F.xxhash64("cust"), F.lit(n_blocks)).cast("int")
+    tile = F.floor((F.col("candidate") - 1) / tile_width).cast("int")
+    blocks = owned.select("*", block.alias("block"), _each_of(n_tiles).alias("tile"))
+    tiles = _affinities(owned).select("*", _each_of(n_blocks).alias("block"), tile.alias("tile"))
+    paired = blocks.groupBy("block", "tile").cogroup(tiles.groupBy("block", "tile"))
+    scored = paired.applyInArrow(rank, "cust string, item bigint, score double")
+
+    best = top_per_key(scored, ["cust"], [F.desc("score"), "item"], k, "rank_no")
+    tested = checkpoint(best.join(bought, ["cust", "item"], "left"))
+    named = lookup(tested, products, ["item"], "inner", spread=["cust"])
+    return named.select("cust", "rank_no", "prod", F.col("only_later").isNotNull().alias("hit"))
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _affinities(owned: DataFrame) -> DataFrame:
+    """Say by what `weight` owning one item speaks for each `candidate` that shares a buyer."""
+
+    def direction(own: str, other: str) -> Column:
+        buyers, other_buyers = F.col(f"n_{own}") + _DOUBT, F.col(f"n_{other}") + _DOUBT
+        return F.struct(
+            F.col(f"item_{own}").alias("owned"),
+            F.col(f"item_{other}").alias("candidate"),
+            (F.col("n_both") / buyers / F.sqrt(other_buyers)).alias("weight"),
+        )
+
+    shared = frequent_pairs(owned, ["cust"], "item", min_baskets=1)
+    return shared.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+
+
+def _best_of_tile(
+    block: pa.Table, tile: pa.Table, candidates: np.ndarray, k: int, cells: int
+) -> pa.Table:
+    """Give each customer of the block their best `k` candidates that they don't own."""
+    block = block.sort_by([("cust", "ascending"), ("item", "ascending")])
+    names, item = block["cust"].combine_chunks().dictionary_encode(), block["item"].to_numpy()
+    customer = names.indices.to_numpy()
+    sources = np.union1d(item, tile["owned"])
+    weights = np.zeros((len(sources), len(candidates)))
+    columns = tile["candidate"].to_numpy() - candidates[0]
+    weights[np.searchsorted(sources, tile["owned"]), columns] = tile["weight"]
+    weights[sources[:, None] == candidates] = -np.inf
+
+    bounds = np.searchsorted(customer, np.arange(len(names.dictionary) + 1))
+    best = np.empty((len(names.dictionary), min(k, len(candidates))), np.int64)
+    best_scores = np.empty(best.shape)
+    _, firsts = np.unique(bounds[:-1] * len(candidates) // cells, return_index=True)
+    for first, stop in zip(firsts, [*firsts[1:], len(best)]):
+        rows = weights[np.searchsorted(sources, item[bounds[first] : bounds[stop]])]
+        scores = np.add.reduceat(rows, bounds[first:stop] - bounds[first])
+        best[first:stop] = np.argsort(-scores, kind="stable")[:, :k]
+        best_scores[first:stop] = np.take_along_axis(scores, best[first:stop], axis=1)
+
+    is_new = np.isfinite(best_scores)
+    return pa.table(
+        {
+            "cust": names.dictionary.take(is_new.nonzero()[0]),
+            "item": candidates[best[is_new]],
+            "score": best_scores[is_new],
+        }
     )
-    named = lookup(ranked, products, ["item"], "inner", spread=["cust"])
-    return named.select("cust", "rank_no", "prod", "hit")
-
-
-def _fit(customers: DataFrame, size: int) -> np.ndarray:
-    """Return how much owning the product of each row speaks for the product of each column."""
-    rows = customers.select(F.filter("owned", lambda item: item < size).alias("columns"))
-    rows = rows.withColumn("weights", F.array_repeat(F.lit(1.0), F.size("columns")))
-    inverse = symmetric_inverse(dense_gram_matrix(rows, size) + _PENALTY * np.eye(size))
-    return -inverse / inverse.diagonal()
-
-
-def _best_items(spark: SparkSession, weights: np.ndarray, n_products: int, k: int):
-    """Return a function from a column of owned items to the best `k` others."""
-    model = spark.sparkContext.broadcast(weights)
-
-    def rank(owned: np.ndarray) -> np.ndarray:
-        size = len(model.value)
-        scores = model.value[np.sort(owned[owned < size])].sum(axis=0)
-        unmodelled = np.arange(size, min(n_products, size + len(owned) + k))
-        order = np.concatenate([np.argsort(-scores, kind="stable"), unmodelled])
-        return order[~np.isin(order, owned)][:k]
-
-    @F.pandas_udf("array<bigint>")
-    def best_items(owned: pd.Series) -> pd.Series:
-        return owned.map(rank)
-
-    return best_items

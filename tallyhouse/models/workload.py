@@ -1,35 +1,48 @@
 """Spreading revenue evenly over each territory's reps, moving few accounts.
 
-A customer's account belongs to the rep who made their latest sale. In each pass, reps above the
-territory's fair share offer the largest accounts that they can spare without falling below it.
-The offers are laid end to end, and so is the room that other reps have left; an account goes to
-the rep in whose stretch it begins. Every move thus goes from a rep at or above the fair share to
-one below it, and all steps are running totals, so no territory has to fit in one task.
+A customer's account belongs to the rep who made their latest sale. An account can't be split, so a
+rep whose largest one is above the fair share keeps it, and the others share the rest. A rep's
+*excess* is how far their revenue lies outside a band around their share. Accounts are moved one
+kind at a time, always those that lower the total excess most, until no move helps.
+
+So that no territory has to fit in a task, its reps are dealt to teams of bounded size, each with
+heavy and light ones, and a rep's accounts are counted by size class. Teams are dealt anew after
+every pass, until a pass moves nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.ranking import running_totals
+from tallyhouse.operators.ranking import number_rows, running_totals
 from tallyhouse.schemas import FEED_ORDER, REPORTING_YEARS
-from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, materialize
 
+# Accounts of one size class differ by under 1%, and money has room for 9,000 classes at most.
+_CLASSES_PER_LOG = 100
+
+# A move helps if it lowers the excess by more than this share of the revenue that it moves.
+LEAST_GAIN = 0.25
+
+_MOVE = ("rep_id", "size_class", "taker", "first", "last")
+
 
 def rebalanced_accounts(
     sales: DataFrame,
     reps: DataFrame,
     tolerance: float = 0.05,
-    passes: int = 2,
     years: range = REPORTING_YEARS,
+    team_size: int = 256,
 ) -> DataFrame:
     """Give each customer their `current_rep` and a `proposed_rep` of the same territory.
 
-    Reps within `tolerance` of the fair share are left alone. Accounts of reps who are unknown or
-    have no territory stay where they are, as do accounts without revenue or above the share.
+    The band reaches `tolerance` either side of a rep's share. In the end no account can be moved
+    within a team to lower the excess by `LEAST_GAIN` of its revenue. Accounts of reps who are
+    unknown or have no territory stay where they are, as do accounts without revenue.
     """
     territories = reps.select("rep_id", F.col("region").alias("territory"))
     accounts = (
@@ -41,12 +54,15 @@ def rebalanced_accounts(
         )
     )
     accounts = lookup(checkpoint(accounts), territories, ["rep_id"], spread=["cust"])
-    accounts = checkpoint(accounts.withColumn("current_rep", F.col("rep_id")))
-    staff = _with_fair_share(territories.dropna(), accounts)
-    for _ in range(passes):
-        offered = accounts.join(_moves(accounts, staff, tolerance), "cust", "left")
-        moved = offered.withColumn("rep_id", F.coalesce("taker", "rep_id"))
-        accounts = materialize(moved.drop("taker"))
+    accounts = accounts.withColumn("size_class", F.floor(_CLASSES_PER_LOG * F.log("revenue")))
+    accounts = materialize(accounts.withColumn("current_rep", F.col("rep_id")))
+    schema = ", ".join(f"{name} bigint" for name in _MOVE)
+    while True:
+        teams = _teams(accounts, territories.dropna(), team_size).groupBy("territory", "team")
+        moves = checkpoint(teams.applyInArrow(lambda team: _plan_moves(team, tolerance), schema))
+        if moves.isEmpty():
+            break
+        accounts = materialize(_moved(accounts, moves))
     return accounts.select(
         "cust",
         "territory",
@@ -57,82 +73,71 @@ def rebalanced_accounts(
     )
 
 
-def _with_fair_share(staff: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the revenue that each rep of a territory should carry.
-
-    An account above the plain mean can't be split, so it and its rep are left out of the mean.
-    """
-    both = staff.select("territory", F.lit(1).alias("reps")).unionByName(
-        accounts.select("territory", "revenue"), allowMissingColumns=True
-    )
-    totals = checkpoint(
-        both.groupBy("territory").agg(
-            F.sum("reps").alias("reps"), exact_sum("revenue").alias("total")
-        )
-    )
-    oversized = (
-        lookup(accounts, totals, ["territory"], "inner", spread=["cust"])
-        .where(F.col("revenue") * F.col("reps") > F.col("total"))
-        .select("territory", F.lit(-1).alias("reps"), (-F.col("revenue")).alias("total"))
-    )
-    shares = (
-        totals.unionByName(oversized)
-        .groupBy("territory")
-        .agg(F.try_divide(F.sum("total"), F.sum("reps")).alias("fair_share"))
-        .where(F.col("fair_share") > 0)
-    )
-    return lookup(staff, shares, ["territory"], "inner", spread=["rep_id"])
-
-
-def _moves(accounts: DataFrame, staff: DataFrame, tolerance: float) -> DataFrame:
-    """Run one pass; return the accounts that move, each with its `taker`."""
-    loads = accounts.groupBy("rep_id").agg(F.sum("revenue").alias("load"))
-    uneven = checkpoint(
-        staff.join(loads, "rep_id", "left")
-        .withColumn("room", F.col("fair_share") - F.coalesce("load", F.lit(0)))
-        .where(F.abs("room") > tolerance * F.col("fair_share"))
-    )
-    offers, stretches = run_together(
-        accounts.sparkSession,
-        lambda: _offers(accounts, givers=uneven.where(F.col("room") < 0)),
-        lambda: _stretches(takers=uneven.where(F.col("room") > 0)),
-    )
-    return (
-        lookup(offers, stretches, ["territory", "section"], "inner", spread=["cust"])
-        .where((F.col("start") <= F.col("begins")) & (F.col("begins") < F.col("end")))
-        .select("cust", "taker")
-    )
-
-
-def _section(position: Column) -> Column:
-    """Cut the line into fair shares to join on. No stretch is short, so each holds only a few."""
-    return F.floor(position / F.col("fair_share")).cast("bigint")
+def fair_shares(total: float, largest: np.ndarray) -> np.ndarray:
+    """Share a total equally, except that no rep's share is below their `largest` account."""
+    descending = np.sort(largest)[::-1]
+    levels = (total - np.cumsum(descending) + descending) / np.arange(len(largest), 0, -1)
+    return np.maximum(largest, levels.min())
 
 
-def _offers(accounts: DataFrame, givers: DataFrame) -> DataFrame:
-    """Lay the accounts that reps can spare end to end, and say where each `begins`."""
-    revenue, spare = F.col("revenue"), -F.col("room")
-    largest_first = [revenue.desc(), "cust"]
-    held = lookup(accounts, givers.drop("territory"), ["rep_id"], "inner", spread=["cust"])
-    fitting = held.where((revenue > 0) & (revenue <= F.least(spare, "fair_share")))
-    spared = (
-        running_totals(fitting, largest_first, ["revenue"], ["rep_id"])
-        .where(F.col("running_revenue") <= spare)
-        .select("cust", "territory", "revenue", "fair_share")
-    )
-    begins = F.col("running_revenue") - revenue
-    return running_totals(spared, largest_first, ["revenue"], ["territory"]).select(
-        "cust", "territory", begins.alias("begins"), _section(begins).alias("section")
-    )
-
-
-def _stretches(takers: DataFrame) -> DataFrame:
-    """Lay the room that reps have end to end, with a row for each section that it reaches into."""
-    start, end = F.col("running_room") - F.col("room"), F.col("running_room")
-    return running_totals(takers, [F.desc("room"), "rep_id"], ["room"], ["territory"]).select(
-        "territory",
-        F.col("rep_id").alias("taker"),
-        start.alias("start"),
-        end.alias("end"),
-        F.explode(F.sequence(_section(start), _section(end))).alias("section"),
+def _teams(accounts: DataFrame, staff: DataFrame, team_size: int) -> DataFrame:
+    """List each rep's `team`, and per size class the number `n` and `revenue` of their accounts."""
+    revenue = F.sum("revenue").alias("revenue")
+    alike = accounts.groupBy("rep_id", "size_class")
+    held = checkpoint(alike.agg(F.count("*").alias("n"), revenue))
+    loads = staff.join(held.groupBy("rep_id").agg(revenue), "rep_id", "left")
+    ranked = running_totals(
+        loads.withColumn("reps", F.lit(1)), ["revenue", "rep_id"], ["reps"], ["territory"]
     )
+    # Dealing back and forth keeps the teams' totals close.
+    n_teams = F.ceil(F.col("all_reps") / team_size)
+    turn = (F.col("running_reps") - 1) % (2 * n_teams)
+    team = F.least(turn, 2 * n_teams - 1 - turn)
+    teams = ranked.select("rep_id", "territory", team.alias("team"))
+    return teams.join(held.withColumn("revenue", F.col("revenue").cast("double")), "rep_id", "left")
+
+
+def _plan_moves(team: pa.Table, tolerance: float) -> pa.Table:
+    """Say who takes the `first` to `last` account of a rep's size class."""
+    held = team.to_pandas().sort_values(["rep_id", "size_class"])
+    rep_ids, owner = np.unique(held.rep_id, return_inverse=True)
+    loads = np.bincount(owner, held.revenue.fillna(0))
+    owner, held = owner[held.size_class.notna()], held.dropna(subset="size_class")
+    size, classes = (held.revenue / held.n).to_numpy(), held.size_class.to_numpy(np.int64)
+    largest = np.zeros(len(rep_ids))
+    np.maximum.at(largest, owner, size)
+    shares = fair_shares(loads.sum(), largest)
+    movable = held.n.to_numpy(np.int64) - (size >= shares[owner])
+
+    def excess(reps: np.ndarray, change: np.ndarray | float) -> np.ndarray:
+        return (np.abs(loads[reps] + change - shares[reps]) - tolerance * shares[reps]).clip(0)
+
+    moves = []
+    while len(size):
+        taker = loads.argmin()
+        gain = excess(owner, 0) - excess(owner, -size) + excess(taker, 0) - excess(taker, size)
+        # That the two come closer, with room for the classes' width, is what makes passes end.
+        narrows = loads[owner] - loads[taker] > (1 + 4 / _CLASSES_PER_LOG) * size
+        helping = np.flatnonzero((movable > 0) & narrows & (gain > LEAST_GAIN * size))
+        if not len(helping):
+            break
+        best = helping[gain[helping].argmax()]
+        giver = owner[best]
+        # Several go at once, as long as neither rep reaches an edge of their band.
+        edges = np.outer([-1, 1], [1 - tolerance, 1 + tolerance]) * shares[[giver, taker], None]
+        ahead = edges + [[loads[giver]], [-loads[taker]]]
+        wanted = ahead[ahead > 0].min(initial=(loads[giver] - loads[taker]) / 2)
+        count = int(np.clip(wanted // size[best], 1, movable[best]))
+        last, movable[best] = movable[best], movable[best] - count
+        moves.append((rep_ids[giver], classes[best], rep_ids[taker], last - count + 1, last))
+        loads[[giver, taker]] += count * size[best] * np.array([-1, 1])
+    return pa.table(list(np.array(moves, np.int64).reshape(-1, len(_MOVE)).T), list(_MOVE))
+
+
+def _moved(accounts: DataFrame, moves: DataFrame) -> DataFrame:
+    """Carry out the moves. Of accounts that are alike, those that have moved before go first."""
+    alike, has_moved = ["rep_id", "size_class"], F.col("rep_id") != F.col("current_rep")
+    places = F.explode(F.sequence("first", "last")).alias("place")
+    numbered = number_rows(accounts, [has_moved, "cust"], "place", alike)
+    offered = numbered.join(moves.select(*alike, places, "taker"), [*alike, "place"], "left")
+    return offered.withColumn("rep_id", F.coalesce("taker", "rep_id")).select(accounts.columns)

@@ -7,9 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A square matrix of this size takes 32 MB.
-MAX_DENSE_SIZE = 2048
-
 
 def gram_matrix(rows: DataFrame, tile_width: int = 1024) -> DataFrame:
     """Return the upper triangle of X'X as `i`, `j` and `total`, with i <= j and zeros left out.
@@ -41,24 +38,3 @@ def gram_matrix(rows: DataFrame, tile_width: int = 1024) -> DataFrame:
 
     partial = rows.select("columns", "weights").mapInArrow(multiply, "i long, j long, total double")
     return partial.groupBy("i", "j").agg(F.sum("total").alias("total"))
-
-
-def dense_gram_matrix(rows: DataFrame, size: int) -> np.ndarray:
-    """Fetch X'X as an array, for a model whose columns are numbered from 0 to `size` - 1."""
-    if size > MAX_DENSE_SIZE:
-        raise ValueError(f"A matrix of {size} columns is too large to fetch")
-    cells = gram_matrix(rows).toArrow()
-    i, j, total = (cells[name].to_numpy() for name in ("i", "j", "total"))
-    matrix = np.zeros((size, size))
-    matrix[i, j] = matrix[j, i] = total
-    return matrix
-
-
-def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
-    """Invert a positive definite matrix through its eigenvectors.
-
-    With some OpenBLAS builds, `np.linalg.inv` and `solve` hang in a process that has forked, as
-    every PySpark program does to start its JVM.
-    """
-    values, vectors = np.linalg.eigh(matrix)
-    return vectors / values @ vectors.T

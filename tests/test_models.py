@@ -21,6 +21,7 @@ from tallyhouse.models import (
 )
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.sales import read_sales
+from tallyhouse.sources.feeds import Feeds
 from tests.brute_force import components, within_one_edit
 from tests.support import ask, sales_of, table_of, texts
 
@@ -59,8 +60,7 @@ def test_name_clusters(spark, data_dir):
     assert sorted(queries.customer_name_clusters(spark, data_dir).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("direct_limit", [0, 2048])
-def test_rep_effects_equal_the_ridge_solution(spark, data_dir, direct_limit):
+def test_rep_effects_equal_the_ridge_solution(spark, data_dir):
     sales = ask(data_dir, "SELECT rep_id, prod, ln(qty) FROM reported_sales WHERE qty > 0")
     mean = np.mean([sale[2] for sale in sales])
     index = {key: n for n, key in enumerate({key for sale in sales for key in sale[:2]})}
@@ -71,7 +71,7 @@ def test_rep_effects_equal_the_ridge_solution(spark, data_dir, direct_limit):
         target[both] += y - mean
     factors = np.exp(np.linalg.lstsq(matrix, target)[0])
 
-    found = order_size.rep_effects(read_sales(spark, data_dir), direct_limit=direct_limit)
+    found = order_size.rep_effects(read_sales(spark, data_dir))
     assert sorted(found.collect()) == [
         (rep_id, n_sales, pytest.approx(factors[index[rep_id]], rel=1e-4))
         for rep_id, n_sales in sorted(Counter(sale[0] for sale in sales).items())
@@ -173,12 +173,12 @@ def bought(data_dir: str, years: str) -> dict[str, set]:
     return defaultdict(set, {cust: set(prods) for cust, prods in ask(data_dir, statement)})
 
 
-@pytest.mark.parametrize("modelled_products", [3, 2048])
-def test_everyone_is_offered_five_new_products(spark, awkward_dir, as_if_large, modelled_products):
+@pytest.mark.parametrize("cells_per_task", [200, 1 << 22])
+def test_everyone_is_offered_five_new_products(spark, awkward_dir, as_if_large, cells_per_task):
     before, later = bought(awkward_dir, "year < 2023"), bought(awkward_dir, "year = 2023")
     on_sale = set().union(*before.values())
     sales, offers = read_sales(spark, awkward_dir), defaultdict(list)
-    found = recommendations.suggestions(sales, modelled_products=modelled_products)
+    found = recommendations.suggestions(sales, cells_per_task=cells_per_task)
     for row in sorted(found.collect()):
         offers[row.cust].append(row.prod)
         assert (row.rank_no, row.hit) == (len(offers[row.cust]), row.prod in later[row.cust])
@@ -193,6 +193,13 @@ def test_few_candidates_give_few_suggestions(spark):
     assert texts(recommendations.suggestions(sales)) == ["a 1 Beta False"]
 
 
+def test_a_rare_product_s_companion_comes_first_among_thousands(spark):
+    common = [{"cust": f"c{(n + i) % 900}", "prod": f"p{n}"} for n in range(2200) for i in range(3)]
+    rare = [{"cust": cust, "prod": prod} for cust, prod in ["ax", "ay", "bx"]]
+    found = recommendations.suggestions(sales_of(spark, *common, *rare))
+    assert texts(found.where("cust = 'b' AND rank_no = 1"), "prod") == ["y"]
+
+
 def test_suggestions_beat_the_most_popular_products(spark, medium_dir):
     before, later = bought(medium_dir, "year < 2023"), bought(medium_dir, "year = 2023")
     buyers = Counter(prod for prods in before.values() for prod in prods)
@@ -223,6 +230,21 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert {row.txn_id: row.main_reason for row in highest} == dict(enumerate(planted, start=1))
 
 
+def test_tenfold_prices_reach_the_top_percent_also_beside_zero_prices(spark, medium_dir):
+    lot = F.pmod(F.xxhash64("file_name", "txn_id"), F.lit(600))
+    price = F.col("price") * F.when(lot < 2, 10).when(lot == 2, 0).otherwise(1)
+    sales = read_sales(spark, medium_dir).withColumn("price", price)
+    scored = anomalies.anomaly_scores(sales, dimensions.reps(Feeds(spark, medium_dir).roster()))
+    is_zero, is_planted = F.col("price") == 0, lot < 2
+    found = scored.select("prod", F.year("txn_date"), "score", is_zero, is_planted).collect()
+
+    threshold = np.quantile([row.score for row in found], 0.99)
+    with_zero_price = {row[:2] for row in found if row[3]}
+    planted = [row for row in found if row[4]]
+    for rows in (planted, [row for row in planted if row[:2] in with_zero_price]):
+        assert sum(row.score >= threshold for row in rows) >= 0.9 * len(rows) > 10
+
+
 def test_every_sale_gets_one_finite_score(spark, data_dir):
     found = queries.sale_anomaly_scores(spark, data_dir).select("file_name", "txn_id", "score")
     rows, keys = found.collect(), ask(data_dir, "SELECT file_name, txn_id FROM sales")
@@ -248,6 +270,33 @@ def test_rebalancing_evens_out_territories_with_few_moves(spark, data_dir):
     assert squared_loads("proposed_rep") < squared_loads("current_rep")
 
 
+def test_rebalancing_brings_nearly_all_reps_near_their_share(spark, medium_dir):
+    statement = "SELECT list(rep_id) FROM reps WHERE rep_tr NOTNULL GROUP BY rep_tr"
+    territories = ask(medium_dir, statement)
+    accounts, held = queries.rebalance_accounts(spark, medium_dir).collect(), defaultdict(list)
+    for row in accounts:
+        held[row.proposed_rep].append(float(row.revenue))
+    near = []
+    for [reps] in territories:
+        loads = np.array([sum(held[rep]) for rep in reps])
+        largest = np.array([max(held[rep], default=0) for rep in reps])
+        shares = workload.fair_shares(loads.sum(), largest)
+        near += list(abs(loads - shares) <= 0.06 * shares)
+    assert np.mean(near) >= 0.9
+    assert np.mean([row.moved for row in accounts]) <= 0.3
+
+
+def test_fair_shares_leave_out_accounts_that_cannot_be_split():
+    assert workload.fair_shares(130, np.array([80.0, 30, 5, 0])).tolist() == [80, 30, 10, 10]
+
+
+def test_passes_go_on_until_one_rep_s_accounts_have_reached_every_team(spark):
+    sales = sales_of(spark, *({"cust": f"c{n}"} for n in range(64)))
+    reps = reps_of(spark, *({"rep_id": n, "rep_tr": "North"} for n in range(1, 9)))
+    found = workload.rebalanced_accounts(sales, reps, team_size=2)
+    assert texts(found.groupBy("proposed_rep").count(), "count") == ["8"] * 8
+
+
 def test_one_huge_account_does_not_keep_the_others_from_being_spread(spark):
     sales = sales_of(spark, {"cust": "huge", "qty": 1000}, *({"cust": name} for name in "abcdef"))
     reps = reps_of(spark, *({"rep_id": n, "rep_tr": "North"} for n in (1, 2, 3, 4)))
