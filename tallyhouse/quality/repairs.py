@@ -1,4 +1,4 @@
-"""What to ask a sender to correct. These are suggestions for people; no job applies them."""
+"""What miswritten dates, years and prices were probably meant to be."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +11,18 @@ from tallyhouse.quality.deliveries import receipts
 from tallyhouse.schemas import FEED_ORDER, SALE_KEY
 
 # Common ways of miswriting a date or a price: name, pattern, and the text that was meant.
-# A comma before exactly three digits is left alone, as it may as well separate thousands.
+# A comma before more than two digits is left alone, as it may as well separate thousands.
 DATE_SLIPS = (
     ("iso_order", r"([0-9]{4})-([0-9]{2})-([0-9]{2})", "$2/$3/$1"),
-    ("time_of_day", r"([0-9/]+) [0-9]{1,2}:[0-9:]+", "$1"),
+    ("time_of_day", r"([0-9/]+) [0-9]{1,2}(?::[0-9]{2}){1,2}", "$1"),
     ("two_digit_year", r"([0-9]+/[0-9]+)/([0-9]{2})", "$1/20$2"),
     ("day_first", r"([0-9]+)/([0-9]+)/([0-9]{4})", "$2/$1/$3"),
 )
 PRICE_SLIPS = (
-    ("currency_sign", r"\$([0-9.]+)", "$1"),
-    ("decimal_comma", r"([0-9]+),([0-9]{1,2}|[0-9]{4})", "$1.$2"),
+    ("currency_sign", r"\$(-?[0-9.]+)", "$1"),
+    ("decimal_comma", r"(-?[0-9]+),([0-9]{1,2})", "$1.$2"),
 )
+_REPAIRABLE = (("date_text", parse_sale_date, DATE_SLIPS), ("unitcost", parse_price, PRICE_SLIPS))
 
 
 def _mend(text: Column, slips: tuple[tuple[str, str, str], ...]) -> Column:
@@ -34,13 +35,20 @@ def _mend(text: Column, slips: tuple[tuple[str, str, str], ...]) -> Column:
     return F.coalesce(*mended)
 
 
+def repaired_texts() -> dict[str, Column]:
+    """Give `date_text` and `unitcost` with one slip undone, where they aren't valid as they are."""
+    repaired = {}
+    for name, parse, slips in _REPAIRABLE:
+        text = F.col(name)
+        mended = F.when(parse(text).isNull(), _mend(text, slips).suggested)
+        repaired[name] = F.coalesce(mended, text)
+    return repaired
+
+
 def suggested_repairs(feed: DataFrame) -> DataFrame:
     """List the invalid dates and prices that one known slip explains, with the valid text."""
     suggestions = []
-    for name, parse, slips in (
-        ("date_text", parse_sale_date, DATE_SLIPS),
-        ("unitcost", parse_price, PRICE_SLIPS),
-    ):
+    for name, parse, slips in _REPAIRABLE:
         suggestions.append(
             feed.where(parse(F.col(name)).isNull())
             .select(
@@ -54,20 +62,34 @@ def suggested_repairs(feed: DataFrame) -> DataFrame:
     return DataFrame.union(*suggestions)
 
 
-def mistyped_years(feed: DataFrame, register: DataFrame, max_age_years: int = 2) -> DataFrame:
-    """Find sales dated after their file came in, or implausibly long before.
+def mistyped_years(
+    feed: DataFrame, register: DataFrame, notable_years: int = 2, max_late_years: int = 5
+) -> DataFrame:
+    """Find sales dated after their file came in, or over `notable_years` before, and say why.
+
+    Such a date is valid, so the sale is booked, but perhaps to the wrong year. The `finding` is:
 
-    Such a date is valid, so the sale is booked, but to the wrong year. The `likely_date` is the
-    last time that its day and month came before the file did.
+    - late, up to `max_late_years`, since lateness explains that better than a slip does;
+    - mistyped_year, if another digit, or the year before, puts the sale in the twelve months before
+      the file came. Only then is there a `likely_date`;
+    - unexplained otherwise.
     """
     sold, received = F.col("txn_date"), F.col("received_on")
-    is_implausible = (sold > received) | (sold < F.add_months(received, -12 * max_age_years))
+
+    def is_within(years: int) -> Column:
+        return sold.between(F.add_months(received, -12 * years), received)
+
     months_off = 12 * (F.year(received) - F.year(sold))
     that_year, year_before = F.add_months(sold, months_off), F.add_months(sold, months_off - 12)
-    likely_date = F.when(that_year <= received, that_year).otherwise(year_before)
+    nearest = F.when(that_year <= received, that_year).otherwise(year_before)
+    typed, meant = F.year(sold), F.year(nearest)
+    wrong_digits = F.levenshtein(typed.cast("string"), meant.cast("string"))
+    is_slip = (wrong_digits == 1) | (typed == meant + 1)
+    finding = F.when(is_within(max_late_years), "late").when(is_slip, "mistyped_year")
     return (
         lookup(clean_sales(feed), receipts(register), ["file_name"], spread=["txn_id"], usage=feed)
-        .where(is_implausible)
+        .where(~is_within(notable_years))
         .select(*SALE_KEY, "sender", "txn_date", "received_on", "amount")
-        .withColumn("likely_date", likely_date)
+        .withColumn("finding", finding.otherwise("unexplained"))
+        .withColumn("likely_date", F.when(F.col("finding") == "mistyped_year", nearest))
     )
