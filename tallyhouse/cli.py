@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.errors import ConcurrentWriteError, DataQualityError, MissingTableError
-from tallyhouse.plans import build, exports, shards
-from tallyhouse.schemas import REPORTING_YEARS
+from tallyhouse.plans import build, corrections, exports, quarantine, shards, syncing
+from tallyhouse.schemas import REPORTING_YEARS, SKIPPED_FILES
 from tallyhouse.session import get_session
 from tallyhouse.sources.csv_files import read_regions
 from tallyhouse.sources.database import DEFAULT_BATCH_SIZE, Database
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.streaming.ingest import ingest_csv_files
 
 
@@ -32,11 +32,30 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         spark, args.transactions, args.roster, args.store, regions, options
     )
     print(f"Published version {built.version}: {', '.join(built.tables)}")
+    _warn_of_skipped_files(built, args.rows)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the transaction files that land in a folder, each exactly once."""
-    ingest_csv_files(Store(spark, args.store), args.inbox, args.every).awaitTermination()
+    store = Store(spark, args.store)
+    ingest_csv_files(store, args.inbox, args.every).awaitTermination()
+    _warn_of_skipped_files(store.snapshot(), args.rows)
+
+
+def _warn_of_skipped_files(tables: Snapshot, rows: int) -> None:
+    if SKIPPED_FILES in tables.tables:
+        for [path] in tables.read(SKIPPED_FILES).take(rows):
+            print(f"tallyhouse: not read, as its name is hidden: {path}", file=sys.stderr)
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a log of corrections to the stored sales, facts and reports."""
+    corrections.apply_corrections(Store(spark, args.store), spark.read.parquet(args.log))
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the rejected rows, and load those that are then valid and whose key is free."""
+    quarantine.replay_rejects(Store(spark, args.store)).groupBy("outcome").count().show()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -47,9 +66,19 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the star schema to a relational database and verify what arrived."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
     tables = Store(spark, args.store).snapshot()
-    exports.export_star_schema(tables, Database(args.url, properties), args.batch_size)
+    exports.export_star_schema(tables, _database(args), args.batch_size)
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the star schema current, with keys, in a relational database; send only changes."""
+    tables = Store(spark, args.store).snapshot()
+    sent = syncing.sync_star_schema(tables, _database(args), args.batch_size)
+    sent.orderBy("table_name", "year").show(args.rows)
+
+
+def _database(args: argparse.Namespace) -> Database:
+    return Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,12 +140,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--inbox", required=True, help="the folder in which files land")
     add("--every", help='keep running and look again after, say, "1 minute"')
 
-    command(_compact).add_argument("table", help="such as sales or clean_sales")
+    command(_correct).add_argument("--log", required=True, help="the corrections, as Parquet")
+
+    command(_replay)
+
+    command(_compact).add_argument("table", help="such as sales or product_facts")
 
-    add = command(_export).add_argument
-    add("--url", required=True, help="the JDBC address")
-    add("--properties", type=Path, help="a JSON file of connection properties, such as the user")
-    add("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per insert")
+    for run in (_export, _sync):
+        add = command(run).add_argument
+        add("--url", required=True, help="the JDBC address")
+        add("--properties", type=Path, help="a JSON file of connection properties, such as user")
+        add("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per insert")
 
     command(_show).add_argument("table", nargs="?")
 

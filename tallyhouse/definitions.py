@@ -12,7 +12,7 @@ from pathlib import Path
 
 
 def with_terms(statement: str) -> str:
-    """Put the shared terms, which need views of the feed tables, before a statement that uses any."""
+    """Put the shared terms, which need views of the feed tables, before a statement using any."""
     terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
     names = re.findall(r"^(\w+) AS \(", terms, re.MULTILINE)
     if set(names).isdisjoint(re.findall(r"\w+", statement)):

@@ -66,11 +66,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = _broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
+    least_row_bytes = _BYTES_PER_FIELD * len(table.columns)
+    row_bytes = F.lit(least_row_bytes).cast("bigint")
     for field in table.schema:
         if not isinstance(field.dataType, (BooleanType, DateType, NumericType)):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    # One row more than can possibly fit settles the question, so a large table isn't read through.
+    enough = table.select(row_bytes.alias("n")).coalesce(1).limit(limit // least_row_bytes + 1)
+    return (enough.agg(F.sum("n")).first()[0] or 0) <= limit
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

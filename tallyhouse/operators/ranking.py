@@ -51,7 +51,8 @@ def _count_ranges(ranged: DataFrame) -> int:
 
 def _one_task_per_range(ranged: DataFrame) -> DataFrame:
     """Prepare for a window. Left to hashing, some tasks would get several ranges and some none."""
-    return ranged.repartitionById(_count_ranges(ranged), "_range")
+    n_ranges = _count_ranges(ranged)
+    return ranged.repartitionById(n_ranges, "_range") if n_ranges > 1 else ranged.coalesce(1)
 
 
 def running_totals(

@@ -28,25 +28,43 @@ def _first_sightings(feed: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(feed, key, order).withColumn("seen", F.struct(*order))
 
 
+def number_as_seen(sightings: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number rows in the order in which they were `seen`, continuing `after` an id."""
+    return number_rows(sightings, ["seen"], name).drop("seen").withColumn(name, F.col(name) + after)
+
+
 def products(feed: DataFrame) -> DataFrame:
-    """Number each name and price by first appearance. A missing price is 0; a bad one is none."""
+    """Number each name and price by first appearance."""
+    return number_as_seen(product_sightings(feed), "product_id")
+
+
+def product_sightings(feed: DataFrame) -> DataFrame:
+    """Say where each name and price was first `seen`. A missing price is 0; a bad one is none."""
     text = F.col("unitcost")
     unit_cost = F.when(price_is_missing(text), F.lit(0).cast(PRICE)).otherwise(parse_price(text))
     # A filter on the price itself would be pushed down, and parse every row of the feed.
-    firsts = (
+    return (
         _first_sightings(feed, ["prod", "unitcost"])
         .groupBy(F.col("prod").alias("product_name"), unit_cost.alias("unit_cost"))
         .agg(F.min(F.when(unit_cost.isNotNull(), F.col("seen"))).alias("seen"))
         .dropna(subset=["product_name", "seen"])
     )
-    return number_rows(firsts, ["seen"], "product_id").drop("seen")
 
 
 def countries(feed: DataFrame) -> DataFrame:
     """Number each country by first appearance, whether or not it is any customer's home."""
+    return number_as_seen(country_sightings(feed), "country_id")
+
+
+def country_sightings(feed: DataFrame) -> DataFrame:
+    """Say where each country was first `seen`."""
     firsts = _first_sightings(feed.where(F.col("country").isNotNull()), ["country"])
-    named = firsts.select(F.col("country").alias("country_name"), "seen")
-    return number_rows(named, ["seen"], "country_id").drop("seen")
+    return firsts.select(F.col("country").alias("country_name"), "seen")
+
+
+def with_country(facts: DataFrame, countries: DataFrame, on: str = "country_id") -> DataFrame:
+    """Join product facts to their countries, of which one may have most of them."""
+    return lookup(facts, countries, [on], "inner", spread=["product_id", "year", "month"])
 
 
 def with_regions(rows: DataFrame, regions: DataFrame | None) -> DataFrame:

@@ -4,8 +4,6 @@
 totals brought to cents, once, for readers. A period without sales has no row.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from tallyhouse.functions.dates import in_years, quarter_of_date
 from tallyhouse.functions.money import divide_to_cents, exact_sum, to_cents
 from tallyhouse.functions.names import full_name
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.dimensions import home_countries, with_home_country
+from tallyhouse.plans.dimensions import home_countries, with_country, with_home_country
 from tallyhouse.plans.sales import clean_sales
 from tallyhouse.schemas import EXACT_MONEY, REPORTING_YEARS, SALE_KEY, Years
 from tallyhouse.sources.store import Snapshot
@@ -21,6 +19,15 @@ from tallyhouse.sources.store import Snapshot
 NAMED_PRODUCT_KEY = ("product_name", "unit_cost", "country_name", "year", "month")
 PRODUCT_FACT_KEY = ("product_id", "country_id", "month", "year")
 REP_FACT_KEY = ("rep_id", "quarter", "year")
+DIMENSION_IDS = ("product_id", "customer_id")
+
+# What readers are given of each fact table, and what a store keeps beside that to add to it.
+PRODUCT_FACT_COLUMNS = (
+    *("product_id", "product_name", "country_id", "month", "year"),
+    *("total_revenue", "total_units_sold"),
+)
+REP_FACT_COLUMNS = ("rep_id", "rep_name", "quarter", "year", "total_revenue", "avg_amount_per_sale")
+TOTALS = ("n_sales", "exact_revenue")
 
 
 def with_warehouse_names(sales: DataFrame) -> DataFrame:
@@ -37,10 +44,10 @@ def with_warehouse_names(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_table(
-    sales: DataFrame, products: DataFrame, customers: DataFrame, usage: DataFrame | None = None
+def with_dimension_ids(
+    rows: DataFrame, products: DataFrame, customers: DataFrame, usage: DataFrame | None = None
 ) -> DataFrame:
-    """Swap the names on clean sales for dimension ids.
+    """Add `product_id` and `customer_id` to sales or screened rows; null where there is none.
 
     A product is matched on its name and price: on the name alone, a product with two prices
     would double its sales. `usage` is as in `lookup`.
@@ -49,9 +56,15 @@ def sales_table(
         "product_id", F.col("product_name").alias("prod"), F.col("unit_cost").alias("price")
     )
     customer_ids = customers.select("customer_id", F.col("customer_name").alias("cust"))
-    keyed = lookup(sales, product_ids, ["prod", "price"], "inner", spread=SALE_KEY, usage=usage)
-    keyed = lookup(keyed, customer_ids, ["cust"], "inner", spread=SALE_KEY, usage=usage)
-    return with_warehouse_names(keyed).select(
+    spread = [*SALE_KEY, "line_no"]
+    keyed = lookup(rows, product_ids, ["prod", "price"], spread=spread, usage=usage)
+    keyed = lookup(keyed, customer_ids, ["cust"], spread=spread, usage=usage)
+    return keyed.select(*rows.columns, *DIMENSION_IDS)
+
+
+def sales_table(stored_sales: DataFrame) -> DataFrame:
+    """Show a warehouse's sales in normal form: with dimension ids, and no names."""
+    return with_warehouse_names(stored_sales).select(
         "file_name",
         "sale_id",
         "txn_date",
@@ -64,11 +77,19 @@ def sales_table(
     )
 
 
-def _monthly_totals(sales: DataFrame, by: Sequence[str], revenue: Column) -> DataFrame:
-    return sales.groupBy(*by, "year", F.month("txn_date").alias("month")).agg(
-        revenue.cast(EXACT_MONEY).alias("total_revenue"),
-        F.sum("quantity").alias("total_units_sold"),
-    )
+def as_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Stack sales that come and sales that go, such that their totals are the change in totals."""
+    reversal = {"sign": F.lit(-1), "qty": -F.col("qty").cast("bigint"), "amount": -F.col("amount")}
+    coming, going = added.withColumn("sign", F.lit(1)), withdrawn.withColumns(reversal)
+    return coming.unionByName(going, allowMissingColumns=True)
+
+
+def _n_sales(sales: DataFrame) -> Column:
+    return (F.sum("sign") if "sign" in sales.columns else F.count("*")).alias("n_sales")
+
+
+def _month() -> Column:
+    return F.month("txn_date").alias("month")
 
 
 def in_cents(totals: DataFrame) -> DataFrame:
@@ -80,7 +101,11 @@ def product_totals(located_sales: DataFrame) -> DataFrame:
     """Sum sales that have their home country per product name, price, country and month."""
     # A group has one price, so whole units are summed and no decimal arithmetic is done per sale.
     revenue = F.sum("quantity") * F.col("unit_cost")
-    return _monthly_totals(with_warehouse_names(located_sales), NAMED_PRODUCT_KEY[:3], revenue)
+    months = with_warehouse_names(located_sales).groupBy(*NAMED_PRODUCT_KEY[:4], _month())
+    return months.agg(
+        revenue.cast(EXACT_MONEY).alias("total_revenue"),
+        F.sum("quantity").alias("total_units_sold"),
+    )
 
 
 def located_sales(feed: DataFrame, years: Years = REPORTING_YEARS) -> DataFrame:
@@ -98,66 +123,70 @@ def years_with_facts(feed: DataFrame, years: Years = REPORTING_YEARS) -> DataFra
     return clean_sales(feed).where(in_years(years)).select("year").distinct()
 
 
-def _product_fact_columns(facts: DataFrame) -> DataFrame:
-    return facts.select(
-        "product_id", "product_name", *PRODUCT_FACT_KEY[1:], "total_revenue", "total_units_sold"
-    )
-
-
 def with_ids(named_facts: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """Turn named product facts into the star schema's, which refer to the dimensions by id."""
     keyed = named_facts.join(products, ["product_name", "unit_cost"])
-    return _product_fact_columns(keyed.join(countries, "country_name"))
+    return with_country(keyed, countries, "country_name").select(*PRODUCT_FACT_COLUMNS)
 
 
-def labelled_product_facts(tables: Snapshot) -> DataFrame:
+def labelled_product_facts(tables: Snapshot, *further: str) -> DataFrame:
     """Read the star schema's product facts, labelled with their price, country and region."""
-    return (
-        tables.read("product_facts")
-        .join(tables.read("products").select("product_id", "unit_cost"), "product_id")
-        .join(tables.read("country_dimension"), "country_id")
-        .select(*NAMED_PRODUCT_KEY, "region", "total_revenue", "total_units_sold")
+    prices = tables.read("products").select("product_id", "unit_cost")
+    priced = tables.read("product_facts").join(prices, "product_id")
+    return with_country(priced, tables.read("country_dimension")).select(
+        *NAMED_PRODUCT_KEY, "region", "total_revenue", "total_units_sold", *further
     )
 
 
-def product_facts(
-    sales: DataFrame, products: DataFrame, customers: DataFrame, years: Years = REPORTING_YEARS
+def keyed_product_totals(
+    sales: DataFrame, customers: DataFrame, years: Years = REPORTING_YEARS
 ) -> DataFrame:
-    """Sum the sales table per product, home country and month. Unknown reps' sales count."""
-    located = lookup(
-        sales.where(in_years(years)),
-        customers.select("customer_id", "country_id"),
-        ["customer_id"],
-        "inner",
-        spread=["file_name", "sale_id"],
+    """Sum sales that have ids, or changes to them, per product, home country and month."""
+    homes = customers.select("customer_id", "country_id")
+    located = lookup(sales.where(in_years(years)), homes, ["customer_id"], "inner", spread=SALE_KEY)
+    return located.groupBy("product_id", "country_id", _month(), "year").agg(
+        _n_sales(sales),
+        exact_sum("amount").alias("exact_revenue"),
+        F.sum("qty").alias("total_units_sold"),
     )
-    facts = in_cents(_monthly_totals(located, ["product_id", "country_id"], F.sum("total_cost")))
-    return _product_fact_columns(facts.join(products, "product_id"))
+
+
+def with_product_measures(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the product's name and the revenue in cents to keyed product totals."""
+    named = totals.join(products.select("product_id", "product_name"), "product_id")
+    measured = named.withColumn("total_revenue", to_cents(F.col("exact_revenue")))
+    return measured.select(*PRODUCT_FACT_COLUMNS, *TOTALS)
 
 
 def rep_totals(sales: DataFrame, years: Years = REPORTING_YEARS) -> DataFrame:
-    """Count and sum clean sales, or the sales table, per rep and quarter."""
+    """Count and sum sales, or changes to them, per rep and quarter."""
     return (
-        with_warehouse_names(sales)
-        .where(in_years(years))
+        sales.where(in_years(years))
         .groupBy("rep_id", quarter_of_date("txn_date").alias("quarter"), "year")
-        .agg(F.count("*").alias("n_sales"), exact_sum("total_cost").alias("exact_revenue"))
+        .agg(_n_sales(sales), exact_sum("amount").alias("exact_revenue"))
     )
 
 
 def with_rep_measures(totals: DataFrame, reps: DataFrame) -> DataFrame:
     """Add the rep's name, revenue and mean sale to rep totals, leaving out unknown reps."""
     names = reps.select("rep_id", full_name("first_name", "last_name").alias("rep_name"))
-    return totals.join(names, "rep_id").withColumns(
-        {
-            "total_revenue": to_cents(F.col("exact_revenue")),
-            "avg_amount_per_sale": divide_to_cents(F.col("exact_revenue"), F.col("n_sales")),
-        }
-    )
+    measures = {
+        "total_revenue": to_cents(F.col("exact_revenue")),
+        "avg_amount_per_sale": divide_to_cents(F.col("exact_revenue"), F.col("n_sales")),
+    }
+    return totals.join(names, "rep_id").withColumns(measures).select(*REP_FACT_COLUMNS, *TOTALS)
 
 
 def rep_facts(sales: DataFrame, reps: DataFrame, years: Years = REPORTING_YEARS) -> DataFrame:
     """Return each known rep's quarterly revenue and mean amount per sale (not per unit)."""
-    return with_rep_measures(rep_totals(sales, years), reps).select(
-        "rep_id", "rep_name", "quarter", "year", "total_revenue", "avg_amount_per_sale"
+    return with_rep_measures(rep_totals(sales, years), reps).drop(*TOTALS)
+
+
+def stacked_facts(tables: Snapshot) -> DataFrame:
+    """Read both fact tables as one, by `fact`, `year` and `period_no`: the month or the quarter."""
+    by_product = labelled_product_facts(tables).withColumnRenamed("month", "period_no")
+    by_rep = tables.read("rep_facts").drop(*TOTALS)
+    by_rep = by_rep.withColumn("period_no", F.substring("quarter", 2, 1).cast("int"))
+    return by_product.withColumn("fact", F.lit("product")).unionByName(
+        by_rep.withColumn("fact", F.lit("rep")), allowMissingColumns=True
     )

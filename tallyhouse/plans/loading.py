@@ -1,29 +1,47 @@
-"""Loading delivered files into the table of clean sales, each exactly once.
+"""Loading delivered files into a store's sales, each exactly once.
 
 The table `loaded_files` records which run took in which file. It is published together with the
-file's rows, so a file is either recorded and wholly stored, or neither.
+file's rows, so a file is either recorded and wholly stored, or neither. Builds, loads and streams
+all go through here, and so all keep up the store's dimensions, facts and reports (see `upkeep`).
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.merging import merge_by_year
-from tallyhouse.plans.sales import accepted, clean_sales, rejected, screen
-from tallyhouse.plans.shards import CLEAN_SALES
-from tallyhouse.schemas import FEED_ORDER
+from tallyhouse.plans import upkeep
+from tallyhouse.plans.facts import DIMENSION_IDS
+from tallyhouse.plans.merging import distinct_values
+from tallyhouse.plans.sales import (
+    REJECT_COLUMNS,
+    SALE_COLUMNS,
+    rejected,
+    screen,
+    with_amount_and_year,
+    with_date_and_price,
+)
+from tallyhouse.schemas import (
+    FEED_ORDER,
+    LOADED_FILES,
+    REJECTED_ROWS,
+    SALE_KEY,
+    SALES,
+    SKIPPED_FILES,
+    SUPERSEDED_SALES,
+)
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, materialize
 from tallyhouse.sources.store import Draft, Snapshot, Store
 
-LOADED_FILES = "loaded_files"
-MALFORMED_LINES = "malformed_lines"
-REJECTED_ROWS = "rejected_rows"
-
 
-def _sort_out(tables: Snapshot, rows: DataFrame, ledger: str) -> tuple[DataFrame, DataFrame]:
-    """Return the names of the files that the ledger doesn't list, and the rows of those files."""
+def _sort_out(
+    tables: Snapshot, rows: DataFrame, ledger: str
+) -> tuple[DataFrame | None, DataFrame]:
+    """Return the names of the files that a ledger doesn't list, if any, and those files' rows."""
     files = rows.select("file_name").distinct()
     if ledger not in tables.tables:
         return files, rows
@@ -31,6 +49,8 @@ def _sort_out(tables: Snapshot, rows: DataFrame, ledger: str) -> tuple[DataFrame
     is_new = F.col("run_no").isNull()
     new, known = (files.where(wanted).select("file_name") for wanted in (is_new, ~is_new))
     n_new, n_known = files.agg(F.count_if(is_new), F.count_if(~is_new)).first()
+    if not n_new:
+        return None, rows.limit(0)
     # The shorter list is the likelier to be broadcast, which spares the rows a shuffle.
     if n_new < n_known:
         rows = lookup(rows, new, ["file_name"], "left_semi", spread=["line_no"])
@@ -39,27 +59,82 @@ def _sort_out(tables: Snapshot, rows: DataFrame, ledger: str) -> tuple[DataFrame
     return new, rows
 
 
+def last_run(tables: Snapshot, ledger: str = LOADED_FILES) -> int:
+    """Tell how many runs have entered files in a ledger."""
+    return tables.notes.get(f"runs of {ledger}", 0) if ledger in tables.tables else 0
+
+
 def claim_new_files(draft: Draft, rows: DataFrame, ledger: str = LOADED_FILES) -> DataFrame | None:
     """Enter the files that are new in the ledger and return their rows; None if there are none.
 
     The first claim always returns rows, if only an empty table, so that the caller's tables
-    come to exist. A file's `run_no` is the version that the draft will publish.
+    come to exist.
     """
     new_files, new_rows = _sort_out(draft, rows, ledger)
-    if ledger in draft.tables and new_files.isEmpty():
+    if new_files is None:
         return None
-    draft.append(ledger, new_files.withColumn("run_no", F.lit(draft.version)))
+    run_no = draft.notes[f"runs of {ledger}"] = last_run(draft, ledger) + 1
+    draft.append(ledger, new_files.withColumn("run_no", F.lit(run_no)))
     return new_rows
 
 
-def append_screened(draft: Draft, feed: DataFrame) -> None:
-    """Add each feed row either to the clean sales or, with its reason, to the rejected rows."""
-    screened = screen(feed)
-    run_together(
-        draft.spark,
-        lambda: draft.append(CLEAN_SALES, accepted(screened), partition_by="year"),
-        lambda: draft.append(REJECTED_ROWS, rejected(screened).hint("rebalance")),
+def note_skipped_files(draft: Draft, paths: Sequence[str]) -> None:
+    """Make `skipped_files` list the paths that lie in the inbox but can't be read."""
+    is_known = SKIPPED_FILES in draft.tables
+    listed = distinct_values(draft.read(SKIPPED_FILES), "path") if is_known else []
+    if sorted(paths) != listed:
+        rows = pa.table({"path": pa.array(paths, pa.string())})
+        draft.replace(SKIPPED_FILES, draft.spark.createDataFrame(rows).coalesce(1))
+
+
+def take_in(draft: Draft, feed: DataFrame, with_dimensions: bool = False) -> DataFrame:
+    """Add each row of claimed files to the sales or, with its reason, to the rejected rows.
+
+    Returns the sales that were added. A sale that a correction has decided already goes to
+    `superseded_sales` instead, so no key is ever stored twice. `with_dimensions` makes a store
+    that has no sales yet begin to number its products, countries and customers.
+    """
+    steps = [lambda: screen(feed)]
+    if with_dimensions or upkeep.has_dimensions(draft):
+        steps.append(lambda: upkeep.extend_dimensions(draft, feed))
+    return _store_screened(draft, run_together(draft.spark, *steps)[0], feed)
+
+
+def _store_screened(draft: Draft, screened: DataFrame, feed: DataFrame) -> DataFrame:
+    """Write sales and rejected rows in one pass, into files of a good size."""
+    is_sale = F.col("reason").isNull()
+    rows = with_amount_and_year(screened).withColumn("year", F.when(is_sale, F.col("year")))
+    raw_texts = {name: F.when(~is_sale, F.col(name)) for name in ("date_text", "unitcost")}
+    rows = _without_superseded(draft, rows.withColumns(raw_texts), feed)
+    rows = upkeep.with_stored_ids(draft, rows, usage=with_date_and_price(feed))
+    sale_columns = [name for name in (*SALE_COLUMNS, *DIMENSION_IDS) if name in rows.columns]
+    added, _ = draft.append_or_set_aside(
+        rows.hint("rebalance", "year"), "year", {SALES: sale_columns, REJECTED_ROWS: REJECT_COLUMNS}
     )
+    upkeep.follow_sales(draft, added)
+    upkeep.follow_facts(draft)
+    return added
+
+
+def _without_superseded(draft: Draft, rows: DataFrame, feed: DataFrame) -> DataFrame:
+    if upkeep.APPLIED_CORRECTIONS.name not in draft.tables:
+        return rows
+    keys = draft.read(upkeep.APPLIED_CORRECTIONS.name).select(*SALE_KEY)
+    files = feed.select("file_name").distinct()
+    early = lookup(keys, files, ["file_name"], "left_semi", spread=["txn_id"]).distinct()
+    early = checkpoint(early.withColumn("is_corrected", F.lit(True)))
+    if early.isEmpty():
+        return rows
+    marked = materialize(lookup(rows, early, SALE_KEY, spread=["line_no"], usage=feed))
+    is_superseded = F.col("reason").isNull() & F.col("is_corrected").isNotNull()
+    draft.append(SUPERSEDED_SALES, marked.where(is_superseded).select(*SALE_COLUMNS))
+    return marked.where(~is_superseded).drop("is_corrected")
+
+
+def take_new_files(draft: Draft, feed: DataFrame) -> None:
+    """Do the work of `load_new_files` within a draft."""
+    if (new_rows := claim_new_files(draft, feed)) is not None:
+        take_in(draft, new_rows)
 
 
 def load_new_files(store: Store, feed: DataFrame) -> None:
@@ -68,8 +143,7 @@ def load_new_files(store: Store, feed: DataFrame) -> None:
     After a run has stopped, give the next one all files again.
     """
     with store.draft() as draft:
-        if (new_rows := claim_new_files(draft, feed)) is not None:
-            append_screened(draft, new_rows)
+        take_new_files(draft, feed)
 
 
 def load_until_fault(store: Store, feed: DataFrame) -> DataFrame:
@@ -80,16 +154,16 @@ def load_until_fault(store: Store, feed: DataFrame) -> DataFrame:
     """
     with store.draft() as draft:
         _, new_rows = _sort_out(draft, feed, LOADED_FILES)
-        screened = screen(new_rows)
-        fault = rejected(screened).select(*FEED_ORDER).orderBy(*FEED_ORDER).first()
+        fault = rejected(screen(new_rows)).select(*FEED_ORDER).orderBy(*FEED_ORDER).first()
         is_sound = F.col("file_name") < fault.file_name if fault else F.lit(True)
         is_failed = F.col("file_name") == fault.file_name if fault else F.lit(False)
         fault_line = F.lit(fault.line_no if fault else None).cast("bigint")
-        run_together(
-            store.spark,
-            lambda: claim_new_files(draft, feed.where(is_sound)),
-            lambda: draft.append(CLEAN_SALES, accepted(screened.where(is_sound)), "year"),
-        )
+        if (sound := claim_new_files(draft, feed.where(is_sound))) is not None:
+            if upkeep.has_dimensions(draft):
+                upkeep.extend_dimensions(draft, sound)
+            # Every row before the first fault is a sale, so none needs to be screened again.
+            sales = with_date_and_price(sound).withColumn("reason", F.lit(None).cast("string"))
+            _store_screened(draft, sales, sound)
 
         files = feed.select("file_name").distinct()
         status = F.when(F.col("run_no").isNotNull(), "loaded").when(is_failed, "failed")
@@ -102,18 +176,33 @@ def load_until_fault(store: Store, feed: DataFrame) -> DataFrame:
 
 
 def rewrite_touched_years(store: Store, feed: DataFrame) -> None:
-    """Take in new files by writing anew each year in which they have sales, and no other.
+    """Take in new files, and write anew each year in which they have sales, and no other.
 
     This costs more than appending, but a year's files don't multiply with each delivery.
     """
     with store.draft() as draft:
-        if (new_rows := claim_new_files(draft, feed)) is not None:
-            merge_by_year(draft, CLEAN_SALES, clean_sales(new_rows), combine=lambda sales: sales)
+        if (new_rows := claim_new_files(draft, feed)) is None:
+            return
+        touched = distinct_values(take_in(draft, new_rows), "year")
+        if years := [year for year in touched if draft.count_writes(SALES, year) > 1]:
+            merged = draft.read_partitions(SALES, years).hint("rebalance", "year")
+            draft.replace_partitions(SALES, merged, "year", years)
+
+
+def split_by_year(store: Store) -> None:
+    """Split a table of sales that was stored whole into yearly shards, in its place.
+
+    Its files are entered in the ledger, so that later loads don't take them again.
+    """
+    with store.draft() as draft:
+        sales = draft.read(SALES).withColumn("year", F.year("txn_date"))
+        claim_new_files(draft, sales)
+        draft.replace(SALES, sales.hint("rebalance", "year"), "year")
 
 
 def file_totals(tables: Snapshot, files: DataFrame, **counted: str) -> DataFrame:
     """Add what is stored for each file: `n_sales`, a count per named table, and `revenue`."""
-    rows = tables.read(CLEAN_SALES).select("file_name", "amount", F.lit("n_sales").alias("counts"))
+    rows = tables.read(SALES).select("file_name", "amount", F.lit("n_sales").alias("counts"))
     for name, table in counted.items():
         others = tables.read(table).select("file_name", F.lit(name).alias("counts"))
         rows = rows.unionByName(others, allowMissingColumns=True)
@@ -125,16 +214,16 @@ def file_totals(tables: Snapshot, files: DataFrame, **counted: str) -> DataFrame
     return files.join(totals, "file_name")
 
 
-def growth_by_year(tables: Snapshot, since_version: int) -> DataFrame:
-    """Total each stored year, and count the sales that runs after a version have added to it."""
+def growth_by_year(tables: Snapshot, since_run: int) -> DataFrame:
+    """Total each stored year, and count the sales that later runs have added to it."""
     per_file = (
-        tables.read(CLEAN_SALES)
+        tables.read(SALES)
         .groupBy("year", "file_name")
         .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
-        .join(tables.read(LOADED_FILES), "file_name")
+        .join(tables.read(LOADED_FILES), "file_name", "left")
     )
     return per_file.groupBy("year").agg(
         F.sum("n").alias("n_sales"),
-        F.sum(F.when(F.col("run_no") > since_version, F.col("n")).otherwise(0)).alias("n_added"),
+        F.sum(F.when(F.col("run_no") > since_run, F.col("n")).otherwise(0)).alias("n_added"),
         exact_sum("amount").alias("revenue"),
     )

@@ -1,7 +1,7 @@
-"""Folding changes into a stored table without rewriting all of it.
+"""Folding changes into a stored table without reading or rewriting all of it.
 
-Both ways stack the changes on the stored rows that they may affect, and store what `combine`
-makes of the stack. Columns that only the stored rows have are null on the changes.
+The changes are stacked on the stored rows that they may affect, and what `combine` makes of the
+stack is stored. Columns that only the stored rows have are null on the changes.
 """
 
 from collections.abc import Callable
@@ -10,22 +10,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import in_years
 from tallyhouse.operators.lookup import with_keys_of
-from tallyhouse.plans.shards import years_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import checkpoint, computed
 from tallyhouse.sources.store import Draft, Snapshot
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# How many buckets a new keyed table gets. A table keeps the number that it began with.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.tallyhouse.keyBuckets", 8
+
+
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """Fetch the years, buckets or files that rows belong to, to name that part of a table."""
+    return sorted(value for [value] in rows.select(column).dropna().distinct().collect())
+
 
 def merge_by_year(draft: Draft, table: str, changes: DataFrame, combine: Combine) -> None:
     """Rewrite the years in which there are changes. Other years are neither read nor written."""
     touched = []
     if table in draft.tables:
-        changes = materialize(changes)
-        touched = years_of(changes)
-        stored = draft.read(table).where(in_years(touched))
+        changes = computed(changes)
+        if not (touched := distinct_values(changes, "year")):
+            return
+        stored = draft.read_partitions(table, touched)
         changes = stored.unionByName(changes, allowMissingColumns=True)
     draft.replace_partitions(table, combine(changes), "year", touched)
 
@@ -34,9 +41,9 @@ def merge_by_year(draft: Draft, table: str, changes: DataFrame, combine: Combine
 class KeyedTable:
     """A table that grows with the data and whose changes are scattered all over it.
 
-    Rewriting shards would mean rewriting everything for each batch. Instead the new rows of the
-    changed keys are appended, and supersede the older ones. After `max_appends` batches the
-    superseded rows are cleared out.
+    It is split into buckets by a hash of the key, and a batch reads only the buckets of its keys.
+    The new rows of those keys are appended, and supersede the older ones. A bucket is cleared of
+    superseded rows once more than `max_appends` batches have added to it.
     """
 
     name: str
@@ -45,21 +52,45 @@ class KeyedTable:
 
     def read(self, tables: Snapshot) -> DataFrame:
         """Return the current rows of every key."""
-        rows = tables.read(self.name)
-        if len(tables.folders(self.name)) > 1:
-            rows = self._current(rows)
-        return rows.drop("written_in")
+        return self._current(tables.read(self.name)).drop("written_in", "bucket")
+
+    def rows_for(self, draft: Draft, keys: DataFrame) -> DataFrame:
+        """Return the current rows of some keys, which are read twice."""
+        buckets = distinct_values(self._in_buckets(draft, keys), "bucket")
+        versions = with_keys_of(draft.read_partitions(self.name, buckets), keys, self.key)
+        return self._current(versions).drop("written_in", "bucket")
 
     def merge(self, draft: Draft, changes: DataFrame, combine: Combine) -> None:
         """Give the keys of the changes new rows. Only those keys are shuffled and written."""
         if self.name in draft.tables:
-            changes = materialize(changes)
-            stored = self._current(with_keys_of(draft.read(self.name), changes, self.key))
-            changes = stored.drop("written_in").unionByName(changes, allowMissingColumns=True)
-        merged = combine(changes).withColumn("written_in", F.lit(draft.version))
-        versions = draft.append(self.name, merged)
-        if len(draft.folders(self.name)) > self.max_appends:
-            draft.replace(self.name, self._current(versions))
+            changes = computed(changes)
+            changes = self.rows_for(draft, changes).unionByName(changes, allowMissingColumns=True)
+        self.put(draft, combine(changes))
+
+    def add_missing(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Store one copy of each row whose key the table lacks, and return those rows."""
+        fresh = checkpoint(rows.distinct())
+        if self.name in draft.tables:
+            fresh = checkpoint(fresh.join(self.rows_for(draft, fresh), list(self.key), "left_anti"))
+        self.put(draft, fresh)
+        return fresh
+
+    def put(self, draft: Draft, rows: DataFrame) -> None:
+        """Make the rows the current ones of their keys."""
+        stamped = self._in_buckets(draft, rows).withColumn("written_in", F.lit(draft.version))
+        draft.append(self.name, stamped.hint("rebalance", "bucket"), "bucket")
+        buckets = range(self._count_buckets(draft))
+        if full := [b for b in buckets if draft.count_writes(self.name, b) > self.max_appends]:
+            current = self._current(draft.read_partitions(self.name, full))
+            draft.replace_partitions(self.name, current.hint("rebalance", "bucket"), "bucket", full)
+
+    def _count_buckets(self, draft: Draft) -> int:
+        wanted = int(draft.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return draft.notes.setdefault(f"buckets of {self.name}", wanted)
+
+    def _in_buckets(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self._count_buckets(draft)))
+        return rows.withColumn("bucket", bucket.cast("int"))
 
     def _current(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("written_in")))

@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import (
     build,
+    closing,
     corrections,
     dimensions,
     exports,
     facts,
+    incremental,
     loading,
+    quarantine,
     reports,
     roster,
     shards,
 )
-from tallyhouse.plans.sales import clean_sales, read_sales, with_date_and_price
-from tallyhouse.schemas import SALE_KEY
+from tallyhouse.plans.sales import clean_sales, read_sales
+from tallyhouse.schemas import SALE_KEY, SALES
 from tallyhouse.session import run_together
 from tallyhouse.sources.database import Database, given_or_embedded
 from tallyhouse.sources.feeds import Feeds
@@ -69,14 +72,9 @@ def country_dimension(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every sale with its dimension ids, line total and source file."""
-    feed = Feeds(spark, data_dir).transactions()
-    products, customers = run_together(
-        spark,
-        lambda: dimensions.products(feed),
-        lambda: dimensions.number_customers(dimensions.home_countries(feed)),
-    )
-    sales = facts.sales_table(clean_sales(feed), products, customers, with_date_and_price(feed))
-    return shards.split_by_year(Store(spark, out_dir), sales, "sales").drop("year")
+    with Store(spark, out_dir).draft() as draft:
+        incremental.take_with_dimensions(draft, Feeds(spark, data_dir).transactions())
+    return facts.sales_table(draft.read(SALES)).drop("year")
 
 
 def product_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,16 +98,9 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = build.rebuild_from_feed(
         Store(spark, out_dir), feeds.transactions(), feeds.roster(), feeds.regions()
     )
-    by_product = facts.labelled_product_facts(tables).withColumns(
-        {"fact": F.lit("product"), "name": F.col("product_name"), "period_no": F.col("month")}
-    )
-    quarter_no = F.substring("quarter", 2, 1).cast("int")
-    by_rep = tables.read("rep_facts").withColumns(
-        {"fact": F.lit("rep"), "name": F.col("rep_name"), "period_no": quarter_no}
-    )
-    return _stack(by_product, by_rep).select(
+    return facts.stacked_facts(tables).select(
         "fact",
-        "name",
+        F.coalesce("product_name", "rep_name").alias("name"),
         "unit_cost",
         "country_name",
         "rep_id",
@@ -191,8 +182,12 @@ def load_files_strict(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def partition_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the sales as one shard per year present, and describe each shard."""
-    sales = read_sales(spark, data_dir)
-    return shards.shard_totals(shards.split_by_year(Store(spark, out_dir), sales))
+    store = Store(spark, out_dir)
+    tables = store.snapshot()
+    if SALES in tables.tables and not tables.partition_column(SALES):
+        loading.split_by_year(store)
+    loading.load_new_files(store, Feeds(spark, data_dir).transactions())
+    return shards.shard_totals(store.read(SALES))
 
 
 def preview_year_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,13 +228,27 @@ def export_facts_to_database(
 def merge_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the sales by year, apply the log of corrections, and return the stored table."""
     feeds, store = Feeds(spark, data_dir), Store(spark, out_dir)
-    loading.rewrite_touched_years(store, feeds.transactions())
+    loading.load_new_files(store, feeds.transactions())
     corrections.apply_corrections(store, feeds.corrections())
     return corrections.corrected_sales(store.snapshot()).select(
         *SALE_KEY, "txn_date", "cust", "prod", "qty", "country", "rep_id", "amount", "origin"
     )
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the sales, then repair the rejected rows and load those whose key is free."""
+    store = Store(spark, out_dir)
+    loading.load_new_files(store, Feeds(spark, data_dir).transactions())
+    return quarantine.replay_rejects(store)
+
+
+def month_end_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store what each month's close changed, booking late sales and corrections when they came."""
+    feeds = Feeds(spark, data_dir)
+    inputs = feeds.transactions(), feeds.file_register(), feeds.corrections()
+    return Store(spark, out_dir).replace("closes", closing.ledger_of_closes(*inputs))
+
+
 def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which monthly product figures the corrections change, and by how much."""
     feeds = Feeds(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years, quarter_of_month
 from tallyhouse.operators.ranking import number_rows
+from tallyhouse.plans.dimensions import with_country
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Draft
 
@@ -66,7 +67,7 @@ def country_revenue(facts: DataFrame, years: Iterable[int] | None = None) -> Dat
 def write_reports(draft: Draft) -> None:
     """Run every report on the stored facts and store each, in its order, as `report_<name>`."""
     facts = draft.read("product_facts")
-    by_country = facts.join(draft.read("country_dimension"), "country_id")
+    by_country = with_country(facts, draft.read("country_dimension"))
     run_together(
         draft.spark,
         lambda: draft.replace("report_year_range", year_range(facts)),

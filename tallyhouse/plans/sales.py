@@ -21,6 +21,10 @@ from tallyhouse.sources.feeds import Feeds
 # What can be wrong with a row on its own, in the order in which it is looked for.
 ROW_FAULTS = ("bad_date", "missing_value", "bad_price")
 
+SALE_VALUES = ("txn_date", "cust", "prod", "qty", "price", "country", "rep_id")
+SALE_COLUMNS = (*FEED_ORDER, "txn_id", *SALE_VALUES, "amount", "year")
+REJECT_COLUMNS = (*FEED_ORDER, *TRANSACTION_VALUES, "reason")
+
 
 def with_date_and_price(rows: DataFrame) -> DataFrame:
     """Add `txn_date` and `price`, each null where the text isn't valid."""
@@ -42,20 +46,10 @@ def row_fault() -> Column:
     )
 
 
-def _as_sales(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        *FEED_ORDER,
-        "txn_id",
-        "txn_date",
-        "cust",
-        "prod",
-        "qty",
-        "price",
-        "country",
-        "rep_id",
-        line_total(F.col("qty"), F.col("price")).alias("amount"),
-        F.year("txn_date").alias("year"),
-    )
+def with_amount_and_year(rows: DataFrame) -> DataFrame:
+    """Add the exact `amount` and the `year` to rows that have their date and price."""
+    amount = line_total(F.col("qty"), F.col("price"))
+    return rows.withColumns({"amount": amount, "year": F.year("txn_date")})
 
 
 def clean_sales(feed: DataFrame) -> DataFrame:
@@ -69,7 +63,7 @@ def clean_sales(feed: DataFrame) -> DataFrame:
         "invalid", F.col("txn_date").isNull() | F.col("price").isNull()
     )
     firsts = first_per_key(parsed, SALE_KEY, ["invalid", "line_no"])
-    return _as_sales(firsts.where(~F.col("invalid")))
+    return with_amount_and_year(firsts.where(~F.col("invalid"))).select(*SALE_COLUMNS)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +97,6 @@ def screen(feed: DataFrame) -> DataFrame:
     )
 
 
-def accepted(screened: DataFrame) -> DataFrame:
-    """Return the screened rows that are sales, as `clean_sales` would."""
-    return _as_sales(screened.where(F.col("reason").isNull()))
-
-
 def rejected(screened: DataFrame) -> DataFrame:
-    """Return the other screened rows, with all their raw values and the reason."""
-    return screened.where(F.col("reason").isNotNull()).select(
-        *FEED_ORDER, *TRANSACTION_VALUES, "reason"
-    )
+    """Return the screened rows that aren't sales, with all their raw values and the reason."""
+    return screened.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)

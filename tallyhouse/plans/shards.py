@@ -1,9 +1,4 @@
-"""Keeping a table of sales as one shard per year.
-
-Sales are written from the tasks that hold them, since gathering each year first would shuffle
-them all once more. A year with only a few mistyped dates thus gets many small files, which
-`compact` merges at little cost.
-"""
+"""Describing and compacting the yearly shards of the stored sales."""
 
 from itertools import accumulate
 from math import ceil
@@ -12,37 +7,20 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataQualityError, MissingTableError
-from tallyhouse.functions.dates import in_years
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.ranking import top_per_key
 from tallyhouse.quality.constraints import checksum
-from tallyhouse.schemas import FEED_ORDER
+from tallyhouse.schemas import FEED_ORDER, SALES
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import Snapshot, Store
 
-# The table of clean sales, which still carry names rather than dimension ids.
-CLEAN_SALES = "clean_sales"
-
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-_MONEY_COLUMNS = ("amount", "total_cost")
+_MONEY_COLUMNS = ("amount", "exact_revenue")
 _FILE_METADATA = "struct<file_path: string, file_size: bigint>"
 
 
-def years_of(rows: DataFrame) -> list[int]:
-    """Fetch the distinct values of `year`, to name the shards that the rows belong to."""
-    return sorted(row.year for row in rows.select("year").dropna().distinct().collect())
-
-
-def split_by_year(store: Store, sales: DataFrame, table: str = CLEAN_SALES) -> DataFrame:
-    """Make the table one shard for each year found in `txn_date`, in place of what it held.
-
-    The sales may be read from the table itself, to split one that was stored whole.
-    """
-    return store.replace(table, sales.withColumn("year", F.year("txn_date")), partition_by="year")
-
-
 def shard_totals(sales: DataFrame) -> DataFrame:
     """Describe each year of clean sales: its size, its sums and the days it spans."""
     return sales.groupBy("year").agg(
@@ -71,7 +49,7 @@ def preview(sales: DataFrame, rows: int = 10) -> DataFrame:
 
 
 def compact(
-    store: Store, table: str = CLEAN_SALES, target_file_bytes: int = TARGET_FILE_BYTES
+    store: Store, table: str = SALES, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Rewrite the years that have more files than their size calls for, and leave the others be.
 
@@ -88,10 +66,11 @@ def compact(
             if (n_files := ceil(shard.n_bytes / target_file_bytes)) < shard.files_before
         }
         if wanted:
-            old = draft.read(table).where(in_years(wanted))
-            new = draft.replace_partitions(table, _into_files(old, wanted), "year", wanted)
+            old = draft.read_partitions(table, wanted)
+            draft.replace_partitions(table, _into_files(old, wanted), "year", wanted)
+            new = draft.read_partitions(table, wanted)
             expected, found = run_together(
-                store.spark, lambda: _content(old), lambda: _content(new.where(in_years(wanted)))
+                store.spark, lambda: _content(old), lambda: _content(new)
             )
             if found != expected:
                 raise DataQualityError(f"Compaction would turn {expected} into {found}")

@@ -1 +1 @@
-SELECT * FROM corrected_sales
+SELECT * EXCLUDE (price) FROM corrected_sales

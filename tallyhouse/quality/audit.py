@@ -10,7 +10,6 @@ from tallyhouse.functions.money import exact_sum, line_total, price_is_missing
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import first_per_key, top_per_key
-from tallyhouse.plans import dimensions
 from tallyhouse.plans.roster import rep_days_with_terms
 from tallyhouse.plans.sales import with_date_and_price
 from tallyhouse.schemas import FEED_ORDER, REPORTING_YEARS, SALE_KEY, TRANSACTION_COLUMNS
@@ -24,7 +23,7 @@ _REVENUE_COLUMNS = {
     "reps": None,
     "country_lookup": None,
     "customers": None,
-    "sales": "total_cost",
+    "sales": "amount",
     "product_facts": "total_revenue",
     "rep_facts": "total_revenue",
 }
@@ -101,17 +100,17 @@ def country_conflicts(sales: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def off_roster_sales(sales: DataFrame, roster: DataFrame, updates: DataFrame) -> DataFrame:
-    """Total each rep's sales that are dated before_hiring, after_leaving or when not_on_roster."""
-    hires = dimensions.reps(roster).select("rep_id", "hire_date")
-    is_early = F.col("valid_from").isNull() & (F.col("txn_date") < F.col("hire_date"))
+    """Total each rep's sales that are dated before_hiring, after_leaving or when not_on_roster.
+
+    The hire date is the one in force on the day of the sale: the latest update's, or the roster's.
+    """
     problem = (
         F.when(F.col("on_roster").isNull(), "not_on_roster")
         .when(~F.col("on_roster"), "after_leaving")
-        .when(is_early, "before_hiring")
+        .when(F.col("txn_date") < F.col("hire_date"), "before_hiring")
     )
     return (
         rep_days_with_terms(sales, roster, updates)
-        .join(hires, "rep_id", "left")
         .where(problem.isNotNull())
         .groupBy("rep_id", problem.alias("problem"))
         .agg(

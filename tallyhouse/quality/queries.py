@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import in_years
 from tallyhouse.plans import dimensions, facts, loading
 from tallyhouse.plans.sales import clean_sales
 from tallyhouse.quality import audit, constraints, deliveries, repairs
-from tallyhouse.schemas import FEED_ORDER, REPORTING_YEARS, SALE_KEY
+from tallyhouse.schemas import FEED_ORDER, MALFORMED_LINES, REJECTED_ROWS, REPORTING_YEARS, SALE_KEY
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_lines import renumber_lines
 from tallyhouse.sources.feeds import Feeds
@@ -50,7 +50,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store the good rows, set each bad one aside with a reason, and return those set aside."""
     store = Store(spark, out_dir)
     loading.load_new_files(store, Feeds(spark, data_dir).transactions())
-    return store.read(loading.REJECTED_ROWS).select(*FEED_ORDER, "txn_id", "reason")
+    return store.read(REJECTED_ROWS).select(*FEED_ORDER, "txn_id", "reason")
 
 
 def csv_malformed_lines(
@@ -58,7 +58,7 @@ def csv_malformed_lines(
 ) -> DataFrame:
     """Set aside every agency line that can't be read as a transaction."""
     parsed = csv_files.parse_lines(renumber_lines(Feeds(spark, data_dir).csv_lines()))
-    return Store(spark, out_dir).replace(loading.MALFORMED_LINES, csv_files.malformed_lines(parsed))
+    return Store(spark, out_dir).replace(MALFORMED_LINES, csv_files.malformed_lines(parsed))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def suggest_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mistyped_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sales that a mistyped year has put in the wrong shard."""
+    """Find sales that a mistyped year has put in the wrong shard, and tell them from late ones."""
     feeds = Feeds(spark, data_dir)
     return repairs.mistyped_years(feeds.transactions(), feeds.file_register())
 

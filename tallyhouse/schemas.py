@@ -20,6 +20,14 @@ SALE_KEY = ("file_name", "txn_id")
 # Identifies a feed row and gives "first" and "last" their meaning.
 FEED_ORDER = ("file_name", "line_no")
 
+# The tables that several jobs write. A store has one of each, whichever job began it.
+SALES = "sales"
+LOADED_FILES = "loaded_files"
+SKIPPED_FILES = "skipped_files"
+MALFORMED_LINES = "malformed_lines"
+REJECTED_ROWS = "rejected_rows"
+SUPERSEDED_SALES = "superseded_sales"
+
 
 @dataclass(frozen=True)
 class CsvColumn:

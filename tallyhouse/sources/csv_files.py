@@ -29,7 +29,8 @@ from tallyhouse.schemas import (
     TRANSACTION_VALUES,
     CsvColumn,
 )
-from tallyhouse.sources.csv_lines import read_lines
+from tallyhouse.sources.csv_lines import number_lines, require_readable, scan_files, survey_blocks
+from tallyhouse.sources.filesystem import as_patterns
 
 # Quotes are escaped by doubling, nothing is trimmed, and a quoted field may span lines.
 CSV_DIALECT = {
@@ -63,11 +64,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A record gets the feed's columns and a null `defect`. Any other line keeps its `raw_line`
     and gets the first defect that applies: bad_header, bad_shape or bad_number.
     """
-    layouts = describe_headers(lines.where(F.col("line_no") == 1)).select(
-        "file_name", F.size("names").alias("width"), "places", "readable"
-    )
-    data = lines.where((F.col("line_no") > 1) & (F.col("raw_line") != ""))
-    laid_out = lookup(data, layouts, ["file_name"], "inner", spread=["line_no"])
+    layouts = _with_layout(lines.where(F.col("line_no") == 1).select("file_name", "raw_line"))
+    return _parse(lookup(lines, layouts, ["file_name"], "inner", spread=["line_no"]))
+
+
+def parse_scan(scanned: DataFrame) -> DataFrame:
+    """Do what `parse_lines` does, straight from files and without a copy of their lines.
+
+    One pass counts each block's lines and finds the headers; the second numbers and parses.
+    """
+    blocks = _with_layout(survey_blocks(scanned).withColumnRenamed("header", "raw_line"))
+    return _parse(number_lines(scanned, blocks))
+
+
+def _with_layout(headers: DataFrame) -> DataFrame:
+    return describe_headers(headers).withColumn("width", F.size("names")).drop("raw_line", "names")
+
+
+def _parse(lines_with_layout: DataFrame) -> DataFrame:
+    laid_out = lines_with_layout.where((F.col("line_no") > 1) & (F.col("raw_line") != ""))
     fields = split_fields(F.col("raw_line"))
     texts = F.transform("places", lambda place: field_text(F.get("fields", place.cast("int") - 1)))
     is_whole = F.array_size("fields").eqNullSafe(F.col("width"))
@@ -114,7 +129,8 @@ def read_transactions(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
 
     Other lines are passed over; to keep them, use `parse_lines` and `malformed_lines`.
     """
-    return records(parse_lines(read_lines(spark, paths)))
+    require_readable(spark, paths)
+    return records(parse_scan(scan_files(spark, paths)))
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
@@ -132,7 +148,9 @@ def read_declared(spark: SparkSession, path: str, columns: Sequence[CsvColumn])
 
     Such files describe other data, so nothing is set aside: any bad line fails the job.
     """
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    require_readable(spark, path)
+    patterns = as_patterns(spark, path)
+    header = spark.read.options(**CSV_DIALECT).csv(patterns).columns
     if missing := [column.header for column in columns if column.header not in header]:
         raise DataQualityError(f"{path} must have each of these columns once: {missing}")
     schema = StructType([StructField(name, StringType()) for name in header])
@@ -144,4 +162,4 @@ def read_declared(spark: SparkSession, path: str, columns: Sequence[CsvColumn])
         refusal = F.raise_error(F.concat(F.lit(f"{column.header} is no {column.type}: "), text))
         value = F.when(text.isNotNull(), F.coalesce(typed_value(text, column.type), refusal))
         values.append(value.alias(column.name))
-    return reader.csv(path).select(values)
+    return reader.csv(patterns).select(values)

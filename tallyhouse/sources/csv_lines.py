@@ -13,17 +13,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import DataQualityError
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.sources.scratch import checkpoint, materialize
+from tallyhouse.sources.filesystem import as_patterns, hidden_files
+from tallyhouse.sources.scratch import checkpoint
 
 _PARTS_FOLDER = "file_name="
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files, folders or glob patterns as numbered lines. Empty lines count."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return number_lines(with_origin(spark.read.text(paths, recursiveFileLookup=True)))
+    require_readable(spark, paths)
+    scanned = scan_files(spark, paths)
+    lines = number_lines(scanned, survey_blocks(scanned).drop("header"))
+    return lines.select("file_name", "line_no", "raw_line")
+
+
+def require_readable(spark: SparkSession, paths: str | Sequence[str]) -> None:
+    """Raise DataQualityError if a scan would leave out any file for its name."""
+    if hidden := hidden_files(spark, paths):
+        raise DataQualityError(f"Files with hidden names can't be read, such as {hidden[:3]}")
+
+
+def scan_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Scan all but the `hidden_files`, as `with_origin`, in the same tasks whenever it is read.
+
+    Spark would otherwise cut the files anew for each job, by the number of executors at the time.
+    """
+    text = spark.read.text(as_patterns(spark, paths), recursiveFileLookup=True)
+    planned = with_origin(text)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -35,29 +55,42 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn the output of `with_origin`, not yet shuffled, into numbered lines."""
-    # A task reads a block front to back, so within a block this counter has no gaps.
-    counted = materialize(scanned.withColumn("counter", F.monotonically_increasing_id()))
+def survey_blocks(scanned: DataFrame) -> DataFrame:
+    """Give each block of a scan its `file_name`, that file's `header`, and its lines' `offset`."""
     blocks = (
-        counted.groupBy("path", "block")
-        .agg(F.min("counter").alias("first"), F.count("*").alias("n_lines"))
+        _counted(scanned)
+        .groupBy("path", "block")
+        .agg(
+            F.min("counter").alias("first"),
+            F.min_by("raw_line", "counter").alias("first_line"),
+            F.count("*").alias("n_lines"),
+        )
         .withColumns(_file_of(F.col("path")))
     )
     in_file = Window.partitionBy("file_name").orderBy("path", "block")
     lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
     namesake = F.raise_error(F.concat(F.lit("Two input files are called "), "file_name"))
-    offsets = blocks.select(
+    return blocks.select(
         "path",
         "block",
         "file_name",
+        F.first("first_line").over(in_file).alias("header"),
         F.when(F.col("place") == F.first("place").over(in_file), lines_before - F.col("first") + 1)
         .otherwise(namesake)
         .alias("offset"),
     )
-    return lookup(counted, offsets, ["path", "block"], "inner", spread=["counter"]).select(
-        "file_name", (F.col("counter") + F.col("offset")).alias("line_no"), "raw_line"
-    )
+
+
+def number_lines(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Read a surveyed scan again, and give each line its `line_no` and its block's columns."""
+    placed = lookup(_counted(scanned), blocks, ["path", "block"], "inner", spread=["counter"])
+    numbered = placed.withColumn("line_no", F.col("counter") + F.col("offset"))
+    return numbered.drop("path", "block", "counter", "offset")
+
+
+def _counted(scanned: DataFrame) -> DataFrame:
+    """A task reads a block front to back, so within a block this counter has no gaps."""
+    return scanned.withColumn("counter", F.monotonically_increasing_id())
 
 
 def _file_of(uri: Column) -> dict[str, Column]:

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on whatever file system Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,42 @@ class Folder:
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(f"{self.path}/{new_name}")
+
+
+def as_patterns(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """Escape the paths that exist as written, such as `c[1].csv`. The others are glob patterns."""
+    patterns = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        files, located = _locate(spark, path)
+        patterns.append(_escaped(path) if files.exists(located) else path)
+    return patterns
+
+
+def hidden_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """Find what Spark's readers would silently leave out, as its name starts with `_` or `.`.
+
+    Empty files, such as the marks that writers leave, don't count.
+    """
+
+    def matching(pattern: str) -> Sequence:
+        files, located = _locate(spark, pattern)
+        return files.globStatus(located) or []
+
+    found = []
+    for pattern in as_patterns(spark, paths):
+        found += matching(pattern)
+        while matching(f"{pattern}/*"):
+            found += matching(f"{pattern}/[_.]*")
+            pattern += "/*"
+    with_content = (entry for entry in found if entry.isDirectory() or entry.getLen())
+    names = {entry.getPath().toString() for entry in with_content}
+    return sorted(name for name in names if re.search(r"/(\.[^/]*|_[^/=]*)\Z", name))
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

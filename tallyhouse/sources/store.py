@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import new_folder
 
 _VERSIONS = "_versions"
+_NULL_PARTITION = "=__HIVE_DEFAULT_PARTITION__"
 
 
 class Snapshot:
@@ -47,21 +48,49 @@ class Snapshot:
         return sorted(self._tables)
 
     def folders(self, table: str) -> list[str]:
-        """Return the folders that hold a table's files, for readers outside this library."""
+        """Return the folders that hold a table's files, for readers outside this library.
+
+        Of a folder that was replaced in part, the remaining files are listed instead.
+        """
         return [f"{self._root.path}/{table}/{folder}" for folder in self._entry(table)["folders"]]
 
     def partition_column(self, table: str) -> str | None:
         """Name the column by which a table is split into shards, if it is."""
         return self._entry(table)["partition_by"]
 
-    def read(self, table: str) -> DataFrame:
-        """Read a table as one scan. A filter on its partition column skips the other shards."""
+    def read(self, table: str, with_file: bool = False) -> DataFrame:
+        """Read a table as one scan. A filter on its partition column skips the other shards.
+
+        `with_file` adds the file that each row is `stored_in`.
+        """
+        return self._scan(table, self._entry(table)["folders"], with_file)
+
+    def read_partitions(self, table: str, values: Iterable[int]) -> DataFrame:
+        """Read the named shards, without so much as listing the files of the others."""
+        return self._scan(table, self._in_partitions(table, values))
+
+    def read_files(self, table: str, files: Iterable[str]) -> DataFrame:
+        """Read some of a table's files, named as in `stored_in`."""
+        return self._scan(table, [*map(_within_table, files)])
+
+    def count_writes(self, table: str, value: int) -> int:
+        """Tell how many writes have added to one shard."""
+        return len({folder.partition("/")[0] for folder in self._in_partitions(table, [value])})
+
+    def _in_partitions(self, table: str, values: Iterable[int]) -> list[str]:
+        names = {f"{self.partition_column(table)}={value}" for value in values}
+        return [path for path in self._entry(table)["folders"] if names & {*path.split("/")}]
+
+    def _scan(self, table: str, folders: list[str], with_file: bool = False) -> DataFrame:
         schema = StructType.fromJson(self._entry(table)["schema"])
-        if not self.folders(table):
+        base = f"{self._root.path}/{table}"
+        if not folders:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            columns += [F.lit("").alias("stored_in")] * with_file
             return self.spark.range(0).select(columns).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self._root.path}/{table}")
-        return reader.parquet(*self.folders(table)).select(schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        columns = schema.names + [F.col("_metadata.file_path").alias("stored_in")] * with_file
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(columns)
 
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
@@ -82,24 +111,62 @@ class Draft(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return the table as stored."""
-        return self._write(table, rows, partition_by, kept=[])
+        self._write(table, rows, partition_by, kept=[])
+        return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add the rows to the table, which is created if need be, and return the whole table."""
-        return self._write(table, rows, partition_by, self._matching(table, rows, partition_by))
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add the rows to the table, which is created if need be."""
+        self._write(table, rows, partition_by, self._matching(table, rows, partition_by))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, values: Iterable[int]
-    ) -> DataFrame:
-        """Swap the named shards for the rows, leave the others be, and return the whole table."""
-        replaced = {f"{partition_by}={value}" for value in values}
+    ) -> None:
+        """Swap the named shards for the rows, and leave the others be."""
         folders = self._matching(table, rows, partition_by)
-        kept = [folder for folder in folders if folder.rpartition("/")[2] not in replaced]
-        return self._write(table, rows, partition_by, kept)
-
-    def drop(self, table: str) -> None:
-        """Leave a table, if there is one of that name, out of the next version."""
-        self._tables.pop(table, None)
+        replaced = self._in_partitions(table, values) if folders else []
+        self._write(table, rows, partition_by, [f for f in folders if f not in replaced])
+
+    def replace_files(self, table: str, rows: DataFrame, files: Iterable[str]) -> None:
+        """Swap some files, named as in `stored_in`, for the rows, and leave the others be."""
+        replaced = set(map(_within_table, files))
+        opened, listed = {file.rpartition("/")[0] for file in replaced}, []
+        for path in self._matching(table, rows, self.partition_column(table)):
+            names = self._root.list(f"{table}/{path}") if path in opened else None
+            listed += [f"{path}/{name}" for name in names] if names else [path]
+        kept = [path for path in listed if path not in replaced]
+        self._write(table, rows, self.partition_column(table), kept)
+
+    def append_or_set_aside(
+        self, rows: DataFrame, partition_by: str, columns: Mapping[str, Sequence[str]]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add rows to two tables in one pass, and return what was added to each.
+
+        `columns` names both tables, each with its columns. The first is split by `partition_by`,
+        and the second gets the rows in which that is null.
+        """
+        (table, aside), write = columns, self._new_write()
+        rows.write.parquet(f"{self._root.path}/{table}/{write}", partitionBy=partition_by)
+        added = {table: [], aside: []}
+        for shard in self._root.list(f"{table}/{write}"):
+            if shard.endswith(_NULL_PARTITION):
+                self._root.move(f"{table}/{write}/{shard}", f"{aside}/{write}")
+                added[aside].append(write)
+            else:
+                added[table].append(f"{write}/{shard}")
+        for name, split_by in ((table, partition_by), (aside, None)):
+            own = rows.select(*columns[name])
+            self._enter(name, own, split_by, self._matching(name, own, split_by) + added[name])
+        return self._scan(table, added[table]), self._scan(aside, added[aside])
+
+    def drop(self, *tables: str) -> None:
+        """Leave the tables, as far as there are any of those names, out of the next version."""
+        for table in tables:
+            self._tables.pop(table, None)
+
+    def has_changed(self, table: str) -> bool:
+        """Tell whether this draft has written to the table."""
+        before = json.loads(self._unchanged)["tables"].get(table)
+        return self._tables.get(table, before) != before
 
     def publish(self) -> None:
         """Show readers all changes at once. Without changes, no version is made."""
@@ -124,30 +191,38 @@ class Draft(Snapshot):
         """Return the table's folders, having checked that the rows can be stored beside them."""
         if table not in self._tables:
             return []
-        entry = self._tables[table]
-        stored = StructType.fromJson(entry["schema"])
-        stored_types = {field.name: field.dataType.simpleString() for field in stored}
-        if (stored_types, entry["partition_by"]) != (dict(rows.dtypes), partition_by):
+        if self._shape(table) != (dict(rows.dtypes), partition_by):
             raise ValueError(
-                f"{table} holds {stored_types} split by {entry['partition_by']}, "
-                f"not {dict(rows.dtypes)} split by {partition_by}"
+                "{} holds {} split by {}, ".format(table, *self._shape(table))
+                + f"not {dict(rows.dtypes)} split by {partition_by}"
             )
-        return entry["folders"]
+        return self._tables[table]["folders"]
+
+    def _shape(self, table: str) -> tuple[dict[str, str], str | None]:
+        stored = StructType.fromJson(self._tables[table]["schema"])
+        types = {field.name: field.dataType.simpleString() for field in stored}
+        return types, self.partition_column(table)
 
     def _write(
         self, table: str, rows: DataFrame, partition_by: str | None, kept: list[str]
-    ) -> DataFrame:
-        write = f"write={self.version:06d}-{uuid.uuid4().hex[:8]}"
+    ) -> None:
+        write = self._new_write()
         rows.write.parquet(f"{self._root.path}/{table}/{write}", partitionBy=partition_by)
         written = [write]
         if partition_by:
             written = [f"{write}/{shard}" for shard in self._root.list(f"{table}/{write}")]
-        self._tables[table] = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": partition_by,
-            "folders": kept + written,
-        }
-        return self.read(table)
+        self._enter(table, rows, partition_by, kept + written)
+
+    def _new_write(self) -> str:
+        return f"write={self.version:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _enter(
+        self, table: str, rows: DataFrame, partition_by: str | None, folders: list[str]
+    ) -> None:
+        entry = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
+        if table in self._tables and self._shape(table) == (dict(rows.dtypes), partition_by):
+            entry = self._tables[table]
+        self._tables[table] = entry | {"folders": folders}
 
 
 class Store:
@@ -185,6 +260,7 @@ class Store:
         """
         latest = self.snapshot()
         used = {folder for table in latest.tables for folder in latest.folders(table)}
+        used |= {path.rpartition("/")[0] for path in used}
         written = []
         for table in self._root.list():
             for write in self._root.list(table):
@@ -194,3 +270,7 @@ class Store:
                     shards = [name for name in self._root.list(folder) if "=" in name]
                     written += [f"{folder}/{shard}" for shard in shards] or [folder]
         return sorted({f"{self.path}/{folder}" for folder in written} - used)
+
+
+def _within_table(file: str) -> str:
+    return file[file.rindex("/write=") + 1 :]

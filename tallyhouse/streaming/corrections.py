@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.corrections import quarantine_unusable, store_once, usable_corrections
+from tallyhouse.plans.corrections import quarantine_unusable, usable_corrections
 from tallyhouse.plans.merging import KeyedTable
 from tallyhouse.schemas import SALE_KEY
 from tallyhouse.session import run_together
@@ -12,7 +12,7 @@ from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.sink import write_to_store
 
 DECIDING_CORRECTIONS = KeyedTable("deciding_corrections", SALE_KEY)
-RECEIVED_CORRECTIONS = "received_corrections"
+RECEIVED_CORRECTIONS = KeyedTable("received_corrections", ("correction_id",))
 
 # What is kept of a correction, starting with what makes one decide over another.
 _KEPT = ("issued_at", "correction_id", "kind", "txn_date", "qty", "amount")
@@ -37,7 +37,7 @@ def track_corrections(
 
 def _merge(draft: Draft, batch: DataFrame) -> None:
     usable = usable_corrections(batch).select(*SALE_KEY, *_KEPT)
-    fresh = store_once(draft, RECEIVED_CORRECTIONS, usable)
+    fresh = RECEIVED_CORRECTIONS.add_missing(draft, usable)
     DECIDING_CORRECTIONS.merge(draft, fresh.withColumn("n_corrections", F.lit(1)), _decide)
 
 

@@ -7,37 +7,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import exact_sum
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.plans.incremental import highest_customer_id
 from tallyhouse.plans.merging import KeyedTable
 from tallyhouse.plans.sales import clean_sales, purchases
+from tallyhouse.schemas import FEED_ORDER
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import Draft, Store
-from tallyhouse.streaming.sink import write_to_store
+from tallyhouse.streaming.sink import write_files_to_store, write_to_store
 
 CUSTOMER_REGISTER = KeyedTable("customer_register", ("customer_name",))
 BUYING_SPELLS = KeyedTable("buying_spells", ("cust",))
 
+_SEEN_LINES = KeyedTable("customer_register_lines", ("file_name", "word_no"))
+_HIGHEST_ID = "highest id of customer_register"
+
 
 def register_customers(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `CUSTOMER_REGISTER` current, giving each new customer the next free id for good.
 
-    The country is that of the customer's first row in feed order, even if that row comes last.
+    The country is that of the customer's first row in feed order, even if that row comes last. A
+    file may come in parts, so it is the lines that are remembered, and one sent again counts once.
     """
-    sightings = feed.dropna(subset=["cust", "country"]).select(
-        F.col("cust").alias("customer_name"),
-        F.lit(None).cast("bigint").alias("customer_id"),
-        F.col("country").alias("country_name"),
-        F.col("file_name").alias("first_file"),
-        F.col("line_no").alias("first_line"),
-        F.lit(1).alias("n_rows"),
-    )
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        with_ids = partial(_with_ids, after=highest_customer_id(draft, CUSTOMER_REGISTER.name))
-        CUSTOMER_REGISTER.merge(draft, _per_customer(batch), with_ids)
+        sightings = _unseen_lines(draft, batch).select(
+            F.col("cust").alias("customer_name"),
+            F.lit(None).cast("bigint").alias("customer_id"),
+            F.col("country").alias("country_name"),
+            F.col("file_name").alias("first_file"),
+            F.col("line_no").alias("first_line"),
+            F.lit(1).alias("n_rows"),
+        )
+        CUSTOMER_REGISTER.merge(draft, _per_customer(sightings), partial(_with_ids, draft))
+
+    located = feed.select(*FEED_ORDER, "cust", "country").dropna(subset=["cust", "country"])
+    return write_to_store(located, store, CUSTOMER_REGISTER.name, merge, every)
+
 
-    return write_to_store(sightings, store, CUSTOMER_REGISTER.name, merge, every)
+def _unseen_lines(draft: Draft, batch: DataFrame) -> DataFrame:
+    """Return one copy of each line that no earlier batch had. A line is remembered by one bit."""
+    lines = checkpoint(batch.distinct().withColumn("word_no", F.shiftright("line_no", 6)))
+    bit, key = F.expr("shiftleft(1L, int(line_no & 63))"), _SEEN_LINES.key
+    marks = lines.select(*key, bit.alias("seen"))
+    if _SEEN_LINES.name in draft.tables:
+        known = checkpoint(_SEEN_LINES.rows_for(draft, lines))
+        is_new = F.coalesce(F.col("seen").bitwiseAND(bit) == 0, F.lit(True))
+        lines, marks = lookup(lines, known, key).where(is_new), marks.unionByName(known)
+    _SEEN_LINES.put(draft, marks.groupBy(*key).agg(F.bit_or("seen").alias("seen")))
+    return lines
 
 
 def _per_customer(rows: DataFrame) -> DataFrame:
@@ -52,10 +70,12 @@ def _per_customer(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_ids(rows: DataFrame, after: int) -> DataFrame:
+def _with_ids(draft: Draft, rows: DataFrame) -> DataFrame:
     customers = checkpoint(_per_customer(rows))
     newcomers = customers.where(F.col("customer_id").isNull()).drop("customer_id")
     numbered = number_rows(newcomers, ["first_file", "first_line", "customer_name"], "customer_id")
+    after = draft.notes.get(_HIGHEST_ID, 0)
+    draft.notes[_HIGHEST_ID] = after + newcomers.count()
     return customers.where(F.col("customer_id").isNotNull()).unionByName(
         numbered.withColumn("customer_id", F.col("customer_id") + after)
     )
@@ -66,8 +86,8 @@ def track_buying_spells(
 ) -> StreamingQuery:
     """Keep `BUYING_SPELLS` current: runs of a customer's purchases with no longer gap between.
 
-    Files must come whole. A sale may join two old spells however late it is, which Spark's
-    session windows, closed by a watermark, would not allow.
+    Files must come whole, and count once. A sale may join two old spells however late it is, which
+    Spark's session windows, closed by a watermark, would not allow.
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
@@ -79,7 +99,7 @@ def track_buying_spells(
         )
         BUYING_SPELLS.merge(draft, days, partial(_join_spells, gap=max_gap_days))
 
-    return write_to_store(feed, store, BUYING_SPELLS.name, merge, every)
+    return write_files_to_store(feed, store, BUYING_SPELLS.name, merge, every)
 
 
 def _join_spells(spells: DataFrame, gap: int) -> DataFrame:

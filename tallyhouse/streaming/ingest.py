@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.loading import MALFORMED_LINES, append_screened, claim_new_files
+from tallyhouse.plans.loading import claim_new_files, note_skipped_files, take_in
+from tallyhouse.schemas import MALFORMED_LINES
 from tallyhouse.session import run_together
 from tallyhouse.sources import csv_files
-from tallyhouse.sources.csv_lines import number_lines, with_origin
+from tallyhouse.sources.csv_lines import with_origin
+from tallyhouse.sources.filesystem import as_patterns, hidden_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.sink import write_to_store
@@ -15,17 +17,22 @@ from tallyhouse.streaming.sink import write_to_store
 def ingest_csv_files(store: Store, inbox: str, every: str | None = None) -> StreamingQuery:
     """Watch a folder, in which files must appear whole, and load each file name once.
 
-    Every data line ends up in exactly one of `clean_sales`, `rejected_rows` and `malformed_lines`.
+    Every data line ends up in exactly one of `sales`, `superseded_sales`, `rejected_rows` and
+    `malformed_lines`. Files whose names start with `_` or `.` may still be on their way in. They
+    are not read, but listed in `skipped_files` at the start and with every batch.
     """
-    text = store.spark.readStream.text(inbox, recursiveFileLookup=True)
-    return write_to_store(with_origin(text), store, "csv_ingest", _load, every)
 
+    def load(draft: Draft, scanned: DataFrame) -> None:
+        note_skipped_files(draft, hidden_files(draft.spark, inbox))
+        parsed = claim_new_files(draft, materialize(csv_files.parse_scan(scanned)))
+        if parsed is not None:
+            run_together(
+                draft.spark,
+                lambda: draft.append(MALFORMED_LINES, csv_files.malformed_lines(parsed)),
+                lambda: take_in(draft, csv_files.records(parsed)),
+            )
 
-def _load(draft: Draft, scanned: DataFrame) -> None:
-    parsed = claim_new_files(draft, materialize(csv_files.parse_lines(number_lines(scanned))))
-    if parsed is not None:
-        run_together(
-            draft.spark,
-            lambda: draft.append(MALFORMED_LINES, csv_files.malformed_lines(parsed)),
-            lambda: append_screened(draft, csv_files.records(parsed)),
-        )
+    with store.draft() as first:
+        note_skipped_files(first, hidden_files(store.spark, inbox))
+    text = store.spark.readStream.text(*as_patterns(store.spark, inbox), recursiveFileLookup=True)
+    return write_to_store(with_origin(text), store, "csv_ingest", load, every)

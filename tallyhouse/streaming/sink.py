@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.plans.loading import claim_new_files
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.store import Draft, Store
 
@@ -45,3 +46,19 @@ def write_to_store(
         .trigger(**trigger)
         .start()
     )
+
+
+def write_files_to_store(
+    feed: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[Draft, DataFrame], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Do `write_to_store` for a stream of whole files, passing over any that is delivered again."""
+
+    def apply_to_new_files(draft: Draft, batch: DataFrame) -> None:
+        if (new_rows := claim_new_files(draft, batch, ledger=f"{name}_files")) is not None:
+            apply(draft, new_rows)
+
+    return write_to_store(feed, store, name, apply_to_new_files, every)

@@ -1,7 +1,7 @@
 """Fact tables and running totals over a stream of feed rows.
 
-The stream must bring each transaction file once, and whole within one batch, because a repeated
-line is recognized by looking at the rest of its file.
+The stream must bring each transaction file whole within one batch, because a repeated line is
+recognized by looking at the rest of its file. A file that is delivered again counts once.
 
 Sales are reported months late, and a mistyped year would move a watermark past all real data. So
 there is none: the stored table is the state, and a sale updates its own period whenever it comes.
@@ -14,24 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import exact_sum
-from tallyhouse.plans.facts import REP_FACT_KEY, rep_totals, with_rep_measures
-from tallyhouse.plans.incremental import RUNNING_PRODUCT_FACTS, merge_product_facts
-from tallyhouse.plans.merging import KeyedTable, merge_by_year
+from tallyhouse.plans.incremental import take_with_product_facts, take_with_rep_facts
+from tallyhouse.plans.merging import merge_by_year
 from tallyhouse.plans.sales import clean_sales
 from tallyhouse.schemas import REPORTING_YEARS, Years
 from tallyhouse.sources.store import Draft, Store
-from tallyhouse.streaming.sink import write_to_store
+from tallyhouse.streaming.sink import write_files_to_store, write_to_store
 
-RUNNING_REP_FACTS = KeyedTable("running_rep_facts", REP_FACT_KEY)
 SLIDING_REVENUE = "sliding_revenue"
 
 
 def track_product_facts(
     feed: DataFrame, store: Store, years: Years = REPORTING_YEARS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `running_product_facts` current, remembering home countries from batch to batch."""
-    merge = partial(merge_product_facts, years=years)
-    return write_to_store(feed, store, RUNNING_PRODUCT_FACTS, merge, every)
+    """Load arriving files into the store, and keep its `product_facts` current."""
+    take = partial(take_with_product_facts, years=years)
+    return write_to_store(feed, store, "product_facts", take, every)
 
 
 def track_rep_facts(
@@ -41,18 +39,9 @@ def track_rep_facts(
     years: Years = REPORTING_YEARS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `RUNNING_REP_FACTS` current. Means don't add up, so count and sum are kept too."""
-
-    def add_up(totals: DataFrame) -> DataFrame:
-        summed = totals.groupBy(*REP_FACT_KEY).agg(
-            F.sum("n_sales").alias("n_sales"), exact_sum("exact_revenue").alias("exact_revenue")
-        )
-        return with_rep_measures(summed, reps)
-
-    def merge(draft: Draft, batch: DataFrame) -> None:
-        RUNNING_REP_FACTS.merge(draft, rep_totals(clean_sales(batch), years), add_up)
-
-    return write_to_store(feed, store, RUNNING_REP_FACTS.name, merge, every)
+    """Load arriving files into the store, and keep its `rep_facts` current."""
+    take = partial(take_with_rep_facts, reps=reps, years=years)
+    return write_to_store(feed, store, "rep_facts", take, every)
 
 
 def track_sliding_revenue(
@@ -70,7 +59,7 @@ def track_sliding_revenue(
     def merge(draft: Draft, batch: DataFrame) -> None:
         merge_by_year(draft, SLIDING_REVENUE, _per_period(clean_sales(batch), weeks), add_up)
 
-    return write_to_store(feed, store, SLIDING_REVENUE, merge, every)
+    return write_files_to_store(feed, store, SLIDING_REVENUE, merge, every)
 
 
 def _per_period(sales: DataFrame, weeks: int) -> DataFrame:

@@ -160,14 +160,44 @@ deciding_corrections AS (
     ) = 1
 ),
 corrected_sales AS (
-    SELECT file_name, txn_id, txn_date, cust, prod, qty, country, rep_id, amount, 'feed' AS origin
+    SELECT file_name, txn_id, txn_date, cust, prod, qty, price, country, rep_id, amount,
+           'feed' AS origin
     FROM sales ANTI JOIN deciding_corrections USING (file_name, txn_id)
     UNION ALL
-    SELECT file_name, txn_id, c.txn_date, c.cust, c.prod, c.qty, c.country, c.rep_id, c.amount,
-           if(s.line_no IS NULL, 'added', 'replaced')
+    SELECT file_name, txn_id, c.txn_date, c.cust, c.prod, c.qty, c.price, c.country, c.rep_id,
+           c.amount, if(s.line_no IS NULL, 'added', 'replaced')
     FROM deciding_corrections c LEFT JOIN sales s USING (file_name, txn_id)
     WHERE kind = 'put'
 ),
+-- A customer whom only corrections name is at home where the lowest-numbered of them says.
+corrected_reported_sales AS (
+    SELECT corrected_sales.*, coalesce(country_name, put_country) AS country_name,
+           CAST(year(txn_date) AS INT) AS year
+    FROM corrected_sales
+    LEFT JOIN homes USING (cust)
+    LEFT JOIN (
+        SELECT cust, arg_min(country, correction_id) AS put_country
+        FROM deciding_corrections WHERE kind = 'put' GROUP BY cust
+    ) USING (cust)
+    WHERE year BETWEEN 2020 AND 2023
+),
+corrected_product_facts AS (
+    SELECT prod AS product_name, price AS unit_cost, country_name, year,
+           CAST(month(txn_date) AS INT) AS month,
+           CAST(round(sum(amount), 2) AS DECIMAL(38, 2)) AS total_revenue,
+           CAST(sum(qty) AS BIGINT) AS total_units_sold
+    FROM corrected_reported_sales
+    GROUP BY ALL
+),
+corrected_rep_facts AS (
+    SELECT rep_id, 'Q' || quarter(txn_date) AS quarter, year,
+           CAST(round(sum(amount), 2) AS DECIMAL(38, 2)) AS total_revenue,
+           CAST(sign(sum(amount))
+                * ((CAST(abs(sum(amount)) * 10000 AS HUGEINT) + 50 * count(*)) // (100 * count(*)))
+                AS DECIMAL(35, 0)) * 0.01 AS avg_amount_per_sale
+    FROM corrected_reported_sales JOIN reps USING (rep_id)
+    GROUP BY ALL
+),
 daily_rep_updates AS (
     SELECT * FROM rep_updates
     WHERE rep_id IS NOT NULL AND effective_on IS NOT NULL AND kind IN ('put', 'leave')

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.errors import DataQualityError
-from tallyhouse.plans import build, reports
+from tallyhouse.plans import build, facts, loading, reports
 from tallyhouse.plans.build import BuildOptions, build_warehouse
 from tallyhouse.plans.exports import read_latest_year
-from tallyhouse.plans.sales import accepted
+from tallyhouse.plans.sales import screen
 from tallyhouse.sources.csv_files import read_regions
 from tallyhouse.sources.database import given_or_embedded
 from tallyhouse.sources.store import Store
@@ -82,7 +82,8 @@ def test_dimensions(built):
 
 
 def test_sales(built):
-    by_year = built.read("sales").groupBy("year").agg(F.count("*"), F.sum("total_cost"))
+    sales = facts.sales_table(built.read("sales"))
+    by_year = sales.groupBy("year").agg(F.count("*"), F.sum("total_cost"))
     assert texts(by_year) == [
         "2020 3 258.0000", "2021 1 390.0000", "2022 2 570.0000", "2023 6 205.0200",
     ]
@@ -91,7 +92,7 @@ def test_sales(built):
 
 
 def test_facts(built):
-    assert texts(built.read("product_facts")) == [
+    assert texts(built.read("product_facts"), *facts.PRODUCT_FACT_COLUMNS) == [
         "1 Alpha 1 1 2020 250.00 200",
         "1 Alpha 1 12 2023 25.00 20",
         "1 Alpha 3 12 2022 375.00 300",
@@ -104,7 +105,7 @@ def test_facts(built):
         "5 Epsilon 1 7 2023 10.01 7",
         "6 Omega 1 10 2023 100.00 50",
     ]
-    assert texts(built.read("rep_facts")) == [
+    assert texts(built.read("rep_facts"), *facts.REP_FACT_COLUMNS) == [
         "1 Ada Okafor Q1 2020 258.00 86.00",
         "1 Ada Okafor Q1 2022 195.00 195.00",
         "1 Ada Okafor Q2 2023 20.01 10.01",
@@ -132,12 +133,12 @@ def test_reports(built):
 
 
 def test_reports_for_chosen_years(built):
-    facts = built.read("product_facts").join(built.read("country_dimension"), "country_id")
-    assert texts(reports.quarterly_revenue(facts, 2021)) == ["1 Gamma 2021 Q2 390.00"]
-    assert texts(reports.country_revenue(facts, [2021, 2022])) == [
+    named = built.read("product_facts").join(built.read("country_dimension"), "country_id")
+    assert texts(reports.quarterly_revenue(named, 2021)) == ["1 Gamma 2021 Q2 390.00"]
+    assert texts(reports.country_revenue(named, [2021, 2022])) == [
         "1 Alpha Germany 375.00", "2 Gamma USA 390.00", "3 Gamma Brazil 195.00",
     ]
-    assert texts(reports.country_revenue(facts.where("year = 2021"))) == ["1 Gamma USA 390.00"]
+    assert texts(reports.country_revenue(named.where("year = 2021"))) == ["1 Gamma USA 390.00"]
 
 
 def test_command_line_build_in_listed_order_with_bad_data(spark, inputs, store, tmp_path, capsys):
@@ -175,7 +176,7 @@ def test_command_line_show(built, capsys):
 
 def test_command_line_compacts_only_yearly_tables(built):
     assert main(["compact", built.path, "sales"]) == 0
-    assert main(["compact", built.path, "product_facts"]) == 1
+    assert main(["compact", built.path, "products"]) == 1
 
 
 def test_a_query_on_landed_files_agrees_with_the_build(spark, built, inputs, tmp_path):
@@ -217,6 +218,23 @@ def test_a_rebuild_replaces_everything_or_nothing(spark, built, inputs, regions,
     assert "malformed_lines" not in store.snapshot().tables
 
 
+def test_every_delivered_file_is_loaded_or_reported_by_name(spark, inputs, store, tmp_path, capsys):
+    paths = [write_lines(tmp_path / name, HEADER, FILE_A[0]) for name in ("_b.csv", "c[1].csv")]
+    command = ["build", store.path, "--transactions", *paths, "--roster", inputs[1]]
+    assert main([*command, "--strict"]) == 1
+    assert "_b.csv" in capsys.readouterr().err
+
+    assert main(command) == 0
+    assert "_b.csv" in capsys.readouterr().err
+    assert texts(store.read("sales"), "file_name") == ["c[1].csv"]
+    assert texts(store.read("skipped_files")) == [f"file:{paths[0]}"]
+
+    write_lines(tmp_path / "in" / "c[1].csv", HEADER, FILE_A[0])
+    write_lines(tmp_path / "in" / "d.csv", HEADER, FILE_A[0], FILE_B[3])
+    assert main(["watch", store.path, "--inbox", str(tmp_path / "in")]) == 0
+    assert texts(store.read("report_top_products")) == ["1 Alpha 250.00 200", "2 Omega 100.00 50"]
+
+
 def test_files_with_only_a_header(spark, inputs, store, tmp_path):
     build_warehouse(spark, write_lines(tmp_path / "a.csv", HEADER), inputs[1], store.path)
     assert store.read("sales").isEmpty()
@@ -230,7 +248,7 @@ def test_a_strict_build_refuses_a_repeated_key(spark, store):
 
 
 def test_a_build_that_loses_a_sale_is_not_published(spark, store, monkeypatch):
-    monkeypatch.setattr(build, "accepted", lambda screened: accepted(screened).where("txn_id > 1"))
+    monkeypatch.setattr(loading, "screen", lambda feed: screen(feed).where("txn_id > 1"))
     feed, roster = feed_of(spark, {}, {}), table_of(spark, "rep_feed", {"rep_id": 1})
     with pytest.raises(DataQualityError, match="by -1"):
         build.rebuild_from_feed(store, feed, roster)

@@ -24,6 +24,22 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
     assert sorted(found) == [("100% a+b.csv", *line) for line in enumerate(lines, start=1)]
 
 
+def test_lines_keep_their_numbers_if_files_would_be_cut_differently_later(spark, tmp_path):
+    path = write_lines(tmp_path / "a.csv", *map(str, range(1, 2001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = read_lines(spark, path)
+    assert sorted(lines.collect()) == [("a.csv", n, str(n)) for n in range(1, 2001)]
+
+
+def test_no_listed_file_is_passed_over(spark, tmp_path):
+    literal, hidden = (write_lines(tmp_path / name, "x") for name in ("c[1].csv", "_b.csv"))
+    write_lines(tmp_path / "c1.csv", "not listed")
+    assert texts(read_lines(spark, literal)) == ["c[1].csv 1 x"]
+    for paths in ([literal, hidden], str(tmp_path), f"{tmp_path}/*.csv"):
+        with pytest.raises(DataQualityError, match="_b.csv"):
+            read_transactions(spark, paths)
+
+
 def test_parts_compression_and_windows_line_endings(spark, tmp_path):
     write_lines(tmp_path / "file_name=big.csv" / "part-2", "three")
     write_lines(tmp_path / "file_name=big.csv" / "part-1", "one", "two")

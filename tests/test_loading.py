@@ -9,22 +9,22 @@ from tallyhouse.errors import DataQualityError
 from tallyhouse.plans import incremental, loading, shards
 from tallyhouse.plans.merging import KeyedTable
 from tallyhouse.plans.sales import read_sales
-from tallyhouse.plans.shards import CLEAN_SALES
+from tallyhouse.schemas import LOADED_FILES, REJECTED_ROWS, SALES
 from tests.support import feed_of, sales_of, texts
 
 
 def test_a_stopped_load_resumes_with_each_file_once(spark, store):
     feed = feed_of(spark, {}, {"file_name": "b.csv"}, {"file_name": "c.csv", "qty": None})
     loading.load_new_files(store, feed.where("file_name = 'a.csv'"))
-    loading.append_screened(store.draft(), feed.where("file_name > 'a.csv'"))
-    assert store.read(CLEAN_SALES).count() == 1
+    loading.take_in(store.draft(), feed.where("file_name > 'a.csv'"))
+    assert store.read(SALES).count() == 1
 
     for _ in range(2):
         loading.load_new_files(store, feed)
     tables = store.snapshot()
-    files = tables.read(loading.LOADED_FILES)
+    files = tables.read(LOADED_FILES)
     assert tables.version == 2
-    assert texts(loading.file_totals(tables, files, n_rejected=loading.REJECTED_ROWS)) == [
+    assert texts(loading.file_totals(tables, files, n_rejected=REJECTED_ROWS)) == [
         "a.csv 1 1 0 10.0000", "b.csv 2 1 0 10.0000", "c.csv 2 0 1 0.0000",
     ]
 
@@ -36,10 +36,10 @@ def test_a_strict_load_stops_at_a_fault_and_goes_on_once_it_is_mended(spark, sto
 
     log = loading.load_until_fault(store, feed(txn_id=2))
     assert texts(log) == ["a.csv loaded None", "b.csv failed 4", "c.csv not_reached None"]
-    assert texts(store.read(CLEAN_SALES), "file_name") == ["a.csv"]
+    assert texts(store.read(SALES), "file_name") == ["a.csv"]
 
     assert texts(loading.load_until_fault(store, feed(txn_id=3)), "status") == ["loaded"] * 3
-    assert texts(store.read(CLEAN_SALES), "file_name") == ["a.csv", "b.csv", "b.csv", "c.csv"]
+    assert texts(store.read(SALES), "file_name") == ["a.csv", "b.csv", "b.csv", "c.csv"]
 
 
 def test_a_file_loaded_earlier_stays_loaded_when_one_before_it_fails(spark, store):
@@ -50,21 +50,22 @@ def test_a_file_loaded_earlier_stays_loaded_when_one_before_it_fails(spark, stor
 
 def test_only_touched_years_are_rewritten(spark, store):
     loading.rewrite_touched_years(store, feed_of(spark, {"date_text": "1/1/2020"}, {}))
-    before = set(store.snapshot().folders(CLEAN_SALES))
+    before = set(store.snapshot().folders(SALES))
     late = feed_of(spark, {"file_name": "b.csv"}, {"file_name": "b.csv", "date_text": "1/1/2031"})
     for _ in range(2):
         loading.rewrite_touched_years(store, late)
-    kept = before & set(store.snapshot().folders(CLEAN_SALES))
+    kept = before & set(store.snapshot().folders(SALES))
     assert [Path(folder).name for folder in kept] == ["year=2020"]
-    assert texts(loading.growth_by_year(store.snapshot(), since_version=1)) == [
+    assert texts(loading.growth_by_year(store.snapshot(), since_run=1)) == [
         "2020 1 0 10.0000", "2021 2 1 20.0000", "2031 1 1 10.0000",
     ]
 
 
 def test_a_table_stored_whole_is_split_in_its_place(spark, store):
-    whole = store.replace(CLEAN_SALES, sales_of(spark, {}, {"date_text": "1/1/1999"}).drop("year"))
-    shards.split_by_year(store, whole)
-    folders = store.snapshot().folders(CLEAN_SALES)
+    store.replace(SALES, sales_of(spark, {}, {"date_text": "1/1/1999"}).drop("year"))
+    loading.split_by_year(store)
+    loading.load_new_files(store, feed_of(spark, {}))
+    folders = store.snapshot().folders(SALES)
     assert [Path(folder).name for folder in folders] == ["year=1999", "year=2021"]
 
 
@@ -74,17 +75,17 @@ def test_new_customers_get_the_next_ids(spark, store):
     incremental.extend_customers(store, earlier)
     for _ in range(2):
         customers = incremental.extend_customers(store, later)
-    assert texts(customers) == ["1 y B 1", "2 x Norland 1", "3 w A 2", "4 v Norland 2"]
+    assert texts(customers) == ["1 y 2 B", "2 x 1 Norland", "3 w 3 A", "4 v 1 Norland"]
     assert store.snapshot().version == 2
 
 
 def test_refreshed_facts_go_to_cents_once_and_keep_the_home_country(spark, store):
     tiny = {"unitcost": "0.004"}
     incremental.refresh_product_facts(store, feed_of(spark, tiny, {"prod": "Beta"}))
-    late = {"file_name": "b.csv", "country": "Sudland"}
+    before, late = store.snapshot(), {"file_name": "b.csv", "country": "Sudland"}
     for _ in range(2):
         incremental.refresh_product_facts(store, feed_of(spark, tiny | late, late))
-    assert texts(incremental.product_fact_changes(store.snapshot(), since_version=1)) == [
+    assert texts(incremental.product_fact_changes(before, store.snapshot())) == [
         "Alpha 0.0040 Norland 2021 1 0.01 2 updated",
         "Alpha 10.0000 Norland 2021 1 10.00 1 inserted",
         "Beta 10.0000 Norland 2021 1 10.00 1 kept",
@@ -93,25 +94,42 @@ def test_refreshed_facts_go_to_cents_once_and_keep_the_home_country(spark, store
 
 def test_a_keyed_table_writes_only_changed_keys_and_clears_out_old_rows(spark, store):
     counts, stored_rows = KeyedTable("counts", ("id",), max_appends=3), []
-    for changed in (100, 2, 1, 1):
+    for changed in (100, 2, 2, 2):
         with store.draft() as draft:
             changes = spark.range(changed).withColumn("n", F.lit(1))
             counts.merge(draft, changes, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
         stored_rows.append(store.read("counts").count())
-    assert stored_rows == [100, 102, 103, 100]
-    assert texts(counts.read(store.snapshot()).where("id < 3")) == ["0 4", "1 2", "2 1"]
+    assert stored_rows == [100, 102, 104, 100]
+    assert texts(counts.read(store.snapshot()).where("id < 3")) == ["0 4", "1 4", "2 1"]
+
+
+def test_a_batch_of_one_key_reads_and_writes_only_its_own_bucket(spark, store):
+    counts, files_read = KeyedTable("counts", ("id",), max_appends=1), []
+
+    def add_up(rows):
+        files_read.extend(rows.inputFiles())
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    folders = []
+    for changed in (200, 1):
+        with store.draft() as draft:
+            counts.merge(draft, spark.range(changed).withColumn("n", F.lit(1)), add_up)
+        folders.append(set(store.snapshot().folders("counts")))
+    [replaced] = folders[0] - folders[1]
+    assert len(folders[0]) == len(folders[1]) > 4
+    assert {Path(file).parent.name for file in files_read} == {Path(replaced).name}
 
 
 @pytest.fixture
 def fragmented(spark, store, small_dir):
-    store.replace(CLEAN_SALES, read_sales(spark, small_dir).repartition(6), "year")
+    store.replace(SALES, read_sales(spark, small_dir).repartition(6), "year")
     return store
 
 
 def test_compaction_keeps_the_rows_and_aims_at_the_target_size(fragmented):
-    before = texts(fragmented.read(CLEAN_SALES))
+    before = texts(fragmented.read(SALES))
     files = shards.compact(fragmented, target_file_bytes=60_000).collect()
-    assert texts(fragmented.read(CLEAN_SALES)) == before
+    assert texts(fragmented.read(SALES)) == before
     assert all(1 <= year.files_after <= year.files_before for year in files)
     assert all(1 < year.files_after < 6 for year in files if 2020 <= year.year <= 2023)
 

@@ -132,7 +132,7 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     edges = [*itertools.pairwise(chain), *((5000, spoke) for spoke in spokes)]
     edges += [(6000, 6000), (2**63 - 1, -(2**63)), (chain[1], chain[0])]
     expected = {node: root for node, root in components(edges).items() if node != root}
-    found = connected_components(frame(spark, edges, "a", "b"))
+    found = connected_components(frame(spark, edges, "a", "b"), links_per_task=200)
     assert sorted(found.collect()) == sorted(expected.items())
     # An estimate that grew with every pass would end by stalling the planner.
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6

@@ -1,13 +1,16 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
-from tallyhouse.plans import shards
+from tallyhouse.plans import build, loading
 from tallyhouse.plans.sales import read_sales
 from tallyhouse.sources.csv_files import parse_lines, records
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.scratch import computed, materialize, shared_folder
+from tests.support import HEADER, write_lines
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -36,6 +39,41 @@ def test_a_csv_line_is_split_once(spark, small_dir):
 
 
 def test_a_year_is_read_without_the_others(spark, store, small_dir):
-    stored = shards.split_by_year(store, read_sales(spark, small_dir))
+    loading.load_new_files(store, Feeds(spark, small_dir).transactions())
+    stored = store.read("sales")
     pruning = plan_of(stored.where(in_years([2021]))).partition("PartitionFilters: [")[2]
     assert "= 2021" in pruning.partition("]")[0]
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, str]:
+    """Record the plan behind every folder of Parquet that is written."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_a_load_screens_once_for_sales_and_rejects(spark, store, small_dir, as_if_large, written):
+    loading.load_new_files(store, Feeds(spark, small_dir).transactions())
+    [plan] = [plan for plan in written.values() if "date_text" in plan]
+    assert [plan.count(step) for step in ("FileScan", "SortMergeJoin", "REBALANCE")] == [1, 1, 1]
+    assert not store.read("rejected_rows").isEmpty()
+
+
+def test_a_build_makes_one_scratch_copy_of_its_input(spark, store, tmp_path, written):
+    files = write_lines(tmp_path / "a.csv", HEADER, "1,1/2/2020,Zeta Clinic,Alpha,3,1.5,Norland,9")
+    roster = write_lines(tmp_path / "reps.csv", "repID,repFN,repLN,repTR,repPh,repCm,repHireDate")
+    build.load_csv_files(store.draft(), files, roster)
+    assert len([path for path in written if path.startswith(shared_folder(spark))]) == 1
+
+
+def test_a_stored_table_is_not_copied_to_be_read_twice(spark):
+    stored = materialize(spark.range(3)).toDF("renamed")
+    filtered, derived = stored.where("renamed > 0"), stored.select(F.rand())
+    assert computed(stored) is stored
+    assert computed(filtered) is not filtered and computed(derived) is not derived

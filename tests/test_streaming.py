@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.cli import main
 from tallyhouse.plans import dimensions
-from tallyhouse.plans.incremental import RUNNING_PRODUCT_FACTS
+from tallyhouse.plans.facts import labelled_product_facts
 from tallyhouse.sources.store import Draft
 from tallyhouse.streaming import corrections, customers, totals
 from tests.support import HEADER, USUAL_SALE, feed_of, table_of, texts, write_lines
@@ -33,29 +33,55 @@ def test_csv_files_are_loaded_once_whatever_folder_they_come_in(spark, store, tm
     write_lines(tmp_path / "in" / "a.csv", HEADER, sale)
     write_lines(tmp_path / "in" / "again" / "b.csv", HEADER, sale)
     main(watch)
-    sales = store.read("clean_sales")
+    sales = store.read("sales")
     assert texts(sales, "file_name", "amount") == ["a.csv 4.5000", "b.csv 4.5000"]
     assert texts(store.read("rejected_rows"), "line_no", "reason") == ["3 duplicate_key"]
     assert texts(store.read("malformed_lines"), "line_position", "reason") == ["4 bad_shape"]
 
 
+def test_files_with_awkward_names_are_loaded_or_reported(spark, store, tmp_path, capsys):
+    inbox = tmp_path / "in{box}"
+    for name in ("_b.csv", "c[1].csv"):
+        write_lines(inbox / "north" / name, HEADER, "1,1/2/2020,Zeta Clinic,Alpha,3,1.5,Norland,9")
+    write_lines(inbox / "_SUCCESS")
+    main(["watch", store.path, "--inbox", str(inbox)])
+    assert texts(store.read("sales"), "file_name") == ["c[1].csv"]
+    assert texts(store.read("skipped_files")) == [f"file:{inbox}/north/_b.csv"]
+    assert "_b.csv" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "start, read",
+    [
+        (totals.track_sliding_revenue, lambda tables: tables.read(totals.SLIDING_REVENUE)),
+        (customers.track_buying_spells, customers.BUYING_SPELLS.read),
+        (customers.register_customers, customers.CUSTOMER_REGISTER.read),
+    ],
+)
+def test_a_file_delivered_again_changes_nothing(spark, store, deliver, start, read):
+    deliver(start, feed_of(spark, {}, {"line_no": 63}, {"line_no": -1}))
+    once = texts(read(store.snapshot()))
+    deliver(start, feed_of(spark, {}, {"line_no": 63}, {"line_no": -1}))
+    assert texts(read(store.snapshot())) == once != []
+
+
 def test_a_late_sale_updates_its_month_under_the_remembered_country(spark, store, deliver):
     tiny = {"unitcost": "0.004"}
     deliver(totals.track_product_facts, feed_of(spark, tiny, {"date_text": "1/1/2031"}))
     deliver(totals.track_product_facts, feed_of(spark, tiny | {"file_name": "b", "country": "X"}))
-    facts = store.read(RUNNING_PRODUCT_FACTS)
+    facts = labelled_product_facts(store.snapshot())
     assert texts(facts, "country_name", "month", "total_revenue") == ["Norland 1 0.01"]
 
 
-def test_the_mean_sale_covers_all_batches(spark, store, deliver):
+def test_the_mean_sale_covers_all_batches_and_each_file_once(spark, store, deliver):
     reps = dimensions.reps(table_of(spark, "rep_feed", {"rep_id": 1, "rep_ln": "Okafor"}))
 
     def start(feed, target):
         return totals.track_rep_facts(feed, reps, target)
 
     deliver(start, feed_of(spark, {}, {}, {"rep_id": 404}))
-    deliver(start, feed_of(spark, {"file_name": "b.csv", "qty": 2}))
-    facts = totals.RUNNING_REP_FACTS.read(store.snapshot())
+    deliver(start, feed_of(spark, {}, {}, {"file_name": "b.csv", "qty": 2}))
+    facts = store.read("rep_facts")
     assert texts(facts, "rep_name", "n_sales", "avg_amount_per_sale") == [" Okafor 3 13.33"]
 
 
