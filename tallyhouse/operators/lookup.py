@@ -11,6 +11,7 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint, computed
 
 _BYTES_PER_FIELD = 24
+_FEW_PARTITIONS = 16
 
 # Keys are counted on this share of the rows. The counts only steer how rows are spread.
 _KEY_SAMPLE = 0.01
@@ -71,9 +72,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     for field in table.schema:
         if not isinstance(field.dataType, (BooleanType, DateType, NumericType)):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    # One row more than can possibly fit settles the question, so a large table isn't read through.
-    enough = table.select(row_bytes.alias("n")).coalesce(1).limit(limit // least_row_bytes + 1)
-    return (enough.agg(F.sum("n")).first()[0] or 0) <= limit
+    sizes = table.select(row_bytes.alias("n"))
+    if sizes.rdd.getNumPartitions() <= _FEW_PARTITIONS:
+        # This saves a shuffle. One row more than can possibly fit settles the question.
+        sizes = sizes.coalesce(1).limit(limit // least_row_bytes + 1)
+    return (sizes.agg(F.sum("n")).first()[0] or 0) <= limit
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

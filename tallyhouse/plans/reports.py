@@ -67,11 +67,14 @@ def country_revenue(facts: DataFrame, years: Iterable[int] | None = None) -> Dat
 def write_reports(draft: Draft) -> None:
     """Run every report on the stored facts and store each, in its order, as `report_<name>`."""
     facts = draft.read("product_facts")
-    by_country = with_country(facts, draft.read("country_dimension"))
+    first, last = draft.replace("report_year_range", year_range(facts)).first()
+
+    def by_country() -> DataFrame:
+        return country_revenue(with_country(facts, draft.read("country_dimension")), [first, last])
+
     run_together(
         draft.spark,
-        lambda: draft.replace("report_year_range", year_range(facts)),
         lambda: draft.replace("report_top_products", top_products(facts)),
-        lambda: draft.replace("report_quarterly_revenue", quarterly_revenue(facts)),
-        lambda: draft.replace("report_country_revenue", country_revenue(by_country)),
+        lambda: draft.replace("report_quarterly_revenue", quarterly_revenue(facts, last)),
+        lambda: draft.replace("report_country_revenue", by_country()),
     )

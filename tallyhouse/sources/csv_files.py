@@ -29,7 +29,7 @@ from tallyhouse.schemas import (
     TRANSACTION_VALUES,
     CsvColumn,
 )
-from tallyhouse.sources.csv_lines import number_lines, require_readable, scan_files, survey_blocks
+from tallyhouse.sources.csv_lines import number_lines, require_readable, scan_files, measure_blocks
 from tallyhouse.sources.filesystem import as_patterns
 
 # Quotes are escaped by doubling, nothing is trimmed, and a quoted field may span lines.
@@ -73,7 +73,7 @@ def parse_scan(scanned: DataFrame) -> DataFrame:
 
     One pass counts each block's lines and finds the headers; the second numbers and parses.
     """
-    blocks = _with_layout(survey_blocks(scanned).withColumnRenamed("header", "raw_line"))
+    blocks = _with_layout(measure_blocks(scanned).withColumnRenamed("header", "raw_line"))
     return _parse(number_lines(scanned, blocks))
 
 

@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files, folders or glob patterns as numbered lines. Empty lines count."""
     require_readable(spark, paths)
     scanned = scan_files(spark, paths)
-    lines = number_lines(scanned, survey_blocks(scanned).drop("header"))
+    lines = number_lines(scanned, measure_blocks(scanned).drop("header"))
     return lines.select("file_name", "line_no", "raw_line")
 
 
@@ -55,7 +55,7 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def survey_blocks(scanned: DataFrame) -> DataFrame:
+def measure_blocks(scanned: DataFrame) -> DataFrame:
     """Give each block of a scan its `file_name`, that file's `header`, and its lines' `offset`."""
     blocks = (
         _counted(scanned)
@@ -82,7 +82,7 @@ def survey_blocks(scanned: DataFrame) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Read a surveyed scan again, and give each line its `line_no` and its block's columns."""
+    """Read a measured scan again, and give each line its `line_no` and its block's columns."""
     placed = lookup(_counted(scanned), blocks, ["path", "block"], "inner", spread=["counter"])
     numbered = placed.withColumn("line_no", F.col("counter") + F.col("offset"))
     return numbered.drop("path", "block", "counter", "offset")
