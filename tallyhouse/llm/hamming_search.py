@@ -44,7 +44,7 @@ def nearest_codes(
     k: int = 10,
     *,
     block_rows: int = 1 << 20,
-    block_queries: int = 1 << 16,
+    block_queries: int = 1 << 18,
 ) -> DataFrame:
     """Return `query_id`, `rank` (from 1), `neighbour_id` and Hamming `distance` of the k nearest.
 

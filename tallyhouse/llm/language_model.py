@@ -5,7 +5,7 @@ mark. Both are fitted on all the texts given, and their counts stay distributed
 
 The trees are cut below their second level. Each subtree holds the contexts that end in the same two
 bytes, so the alphabet bounds it, and shards of subtrees are weighed apart from each other. Only the
-crown above them, at most 255 x 256 nodes for any corpus, goes through the driver.
+crown above them, at most 255 x 256 nodes for any corpus, is fetched and sent to every task.
 """
 
 import math

@@ -27,6 +27,9 @@ FEATURE_NAMES = (
 )
 _RUN_WORDS = 4
 
+# Added to every line, so that one doubled word in a short line doesn't look like stuttering.
+_PLAIN_WORDS = 4
+
 
 class Lines(NamedTuple):
     """The lines of some texts, leaving out those without a word."""
@@ -66,7 +69,7 @@ def lines_of(texts: pa.Array) -> Lines:
     features = np.column_stack(
         [
             np.sqrt(counts / lengths[:, None]),
-            *(np.sqrt(run_sums(marks, line_bounds) / n_words) for marks in word_marks),
+            *(run_sums(marks, line_bounds) / (n_words + _PLAIN_WORDS) for marks in word_marks),
             np.log(n_words),
             np.log(lengths / n_words),
             kind[firsts] == _CAPITAL,

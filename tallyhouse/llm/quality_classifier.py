@@ -27,7 +27,7 @@ def fit_quality_model(
 ) -> ChainCrf:
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `quality`: 1 is good, 0 bad).
 
-    The field has under 50 weights, so it is fitted on the driver, on a bounded sample: the
+    The field has under 50 weights, so a bounded sample is fetched to fit it: the features of the
     `max_documents` labelled ids with the lowest hashes, without those that have over `max_lines`
     lines. Null ids, other labels and ids with both labels are left out. Of rows with one id, one
     is used. With nothing to learn from, every text that has a word scores one half.
