@@ -95,7 +95,7 @@ def take_in(draft: Draft, feed: DataFrame, with_dimensions: bool = False) -> Dat
     that has no sales yet begin to number its products, countries and customers.
     """
     steps = [lambda: screen(feed)]
-    if with_dimensions or upkeep.has_dimensions(draft):
+    if with_dimensions or upkeep.needs_dimensions(draft):
         steps.append(lambda: upkeep.extend_dimensions(draft, feed))
     return _store_screened(draft, run_together(draft.spark, *steps)[0], feed)
 
@@ -159,7 +159,7 @@ def load_until_fault(store: Store, feed: DataFrame) -> DataFrame:
         is_failed = F.col("file_name") == fault.file_name if fault else F.lit(False)
         fault_line = F.lit(fault.line_no if fault else None).cast("bigint")
         if (sound := claim_new_files(draft, feed.where(is_sound))) is not None:
-            if upkeep.has_dimensions(draft):
+            if upkeep.needs_dimensions(draft):
                 upkeep.extend_dimensions(draft, sound)
             # Every row before the first fault is a sale, so none needs to be screened again.
             sales = with_date_and_price(sound).withColumn("reason", F.lit(None).cast("string"))

@@ -1,7 +1,7 @@
 """The warehouse jobs, run on a folder of feed tables.
 
 A job that stores something does so in `out_dir`, by default a new folder in the session's shared
-folder, and returns what it reads back from there.
+folder, and returns what it reads back from there. Any of them may share a store, in any order.
 """
 
 from functools import partial, reduce
@@ -22,6 +22,7 @@ from tallyhouse.plans import (
     reports,
     roster,
     shards,
+    upkeep,
 )
 from tallyhouse.plans.sales import clean_sales, read_sales
 from tallyhouse.schemas import SALE_KEY, SALES
@@ -36,38 +37,40 @@ _stack = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 def dim_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one numbered row per product name and price."""
-    feed = Feeds(spark, data_dir).transactions()
-    return Store(spark, out_dir).replace("products", dimensions.products(feed))
+    with Store(spark, out_dir).draft() as draft:
+        upkeep.extend_products(draft, Feeds(spark, data_dir).transactions())
+    return draft.read("products")
 
 
 def dim_reps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the roster under the warehouse's names, with hire dates parsed."""
-    reps = build.checked_reps(Feeds(spark, data_dir).roster())
-    return Store(spark, out_dir).replace("reps", reps)
+    with Store(spark, out_dir).draft() as draft:
+        reps = draft.replace("reps", build.checked_reps(Feeds(spark, data_dir).roster()))
+        draft.drop(roster.APPLIED_UPDATES)
+        upkeep.follow_roster(draft)
+    return reps
 
 
 def dim_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every country of the feed, numbered by first appearance."""
-    feed = Feeds(spark, data_dir).transactions()
-    return Store(spark, out_dir).replace("country_lookup", dimensions.countries(feed))
+    with Store(spark, out_dir).draft() as draft:
+        upkeep.extend_countries(draft, Feeds(spark, data_dir).transactions())
+    return draft.read("country_lookup")
 
 
 def dim_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every customer with a dense, repeatable id and their home country."""
     feed = Feeds(spark, data_dir).transactions()
-    numbered, countries = run_together(
-        spark,
-        lambda: dimensions.number_customers(dimensions.home_countries(feed)),
-        lambda: dimensions.countries(feed),
-    )
-    return Store(spark, out_dir).replace("customers", dimensions.customers(numbered, countries))
+    return incremental.extend_customers(Store(spark, out_dir), feed)
 
 
 def country_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the star schema's countries, with a world region where one is known."""
     feeds = Feeds(spark, data_dir)
-    countries = dimensions.with_regions(dimensions.countries(feeds.transactions()), feeds.regions())
-    return Store(spark, out_dir).replace("country_dimension", countries)
+    with Store(spark, out_dir).draft() as draft:
+        upkeep.extend_countries(draft, feeds.transactions())
+        draft.replace(upkeep.COUNTRY_REGIONS, feeds.regions())
+        return upkeep.write_country_dimension(draft)
 
 
 def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,13 +82,17 @@ def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def product_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store monthly revenue and units per product and home country."""
-    star = build.product_star(Feeds(spark, data_dir).transactions())
-    return Store(spark, out_dir).replace("product_facts", star["product_facts"])
+    with Store(spark, out_dir).draft() as draft:
+        incremental.publish_product_facts(draft, Feeds(spark, data_dir).transactions())
+    return draft.read("product_facts").select(*facts.PRODUCT_FACT_COLUMNS)
 
 
 def rep_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store quarterly revenue and the mean sale per rep."""
-    return Store(spark, out_dir).replace("rep_facts", _rep_facts(Feeds(spark, data_dir)))
+    feeds = Feeds(spark, data_dir)
+    with Store(spark, out_dir).draft() as draft:
+        incremental.publish_rep_facts(draft, feeds.transactions(), dimensions.reps(feeds.roster()))
+    return draft.read("rep_facts").select(*facts.REP_FACT_COLUMNS)
 
 
 def _rep_facts(feeds: Feeds) -> DataFrame:
@@ -144,10 +151,11 @@ def publish_sales_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the product facts, write every report from them, and return the reports, stacked."""
-    star = build.product_star(Feeds(spark, data_dir).transactions())
     with Store(spark, out_dir).draft() as draft:
-        run_together(spark, *(partial(draft.replace, *table) for table in star.items()))
-        reports.write_reports(draft)
+        incremental.publish_product_facts(draft, Feeds(spark, data_dir).transactions())
+        if not upkeep.has_reports(draft):
+            upkeep.write_country_dimension(draft)
+            reports.write_reports(draft)
     common_names = {"rank_no": "row_no", "quarter": "label", "country_name": "label"}
     sections = [
         draft.read(f"report_{name}")

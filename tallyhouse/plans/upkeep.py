@@ -18,7 +18,7 @@ from tallyhouse.plans import dimensions, facts
 from tallyhouse.plans.merging import KeyedTable, distinct_values, merge_by_year
 from tallyhouse.plans.reports import write_reports
 from tallyhouse.quality.constraints import orphans
-from tallyhouse.schemas import SALE_KEY, SALES, Years
+from tallyhouse.schemas import REPORTING_YEARS, SALE_KEY, SALES, Years
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, computed
 from tallyhouse.sources.store import Draft
@@ -37,8 +37,38 @@ def has_dimensions(draft: Draft) -> bool:
     return "customers" in draft.tables
 
 
+def needs_dimensions(draft: Draft) -> bool:
+    """Tell whether sales that enter the store must be given ids."""
+    return has_dimensions(draft) or "product_facts" in draft.tables
+
+
 def extend_dimensions(draft: Draft, feed: DataFrame, provisional: bool = False) -> None:
-    """Number the feed's new products, countries and customers. Stored ids never change.
+    """Number the feed's new products, countries and customers. Stored ids never change."""
+    run_together(
+        draft.spark,
+        lambda: extend_products(draft, feed),
+        lambda: extend_customers(draft, feed, provisional),
+    )
+
+
+def extend_products(draft: Draft, feed: DataFrame) -> None:
+    """Number the names and prices that `products` lacks."""
+    sightings, key = dimensions.product_sightings(feed), ["product_name", "unit_cost"]
+    unknown, highest = _unknown(draft, "products", sightings, key, "product_id")
+    _append_any(draft, "products", dimensions.number_as_seen(unknown, "product_id", highest))
+
+
+def extend_countries(draft: Draft, feed: DataFrame) -> None:
+    """Number the countries that `country_lookup` lacks."""
+    sightings, table = dimensions.country_sightings(feed), "country_lookup"
+    unknown, highest = _unknown(draft, table, sightings, ["country_name"], "country_id")
+    _append_any(draft, table, dimensions.number_as_seen(unknown, "country_id", highest))
+    if "country_dimension" in draft.tables and draft.has_changed(table):
+        write_country_dimension(draft)
+
+
+def extend_customers(draft: Draft, feed: DataFrame, provisional: bool = False) -> None:
+    """Number the customers that `customers` lacks, and the countries too.
 
     A home country is settled by the first delivery that has the customer, which agrees with a full
     build as long as deliveries come in name order. Rows that stand for corrections are
@@ -46,25 +76,15 @@ def extend_dimensions(draft: Draft, feed: DataFrame, provisional: bool = False)
     """
     homes = dimensions.home_countries(feed)
 
-    def extend(table: str, sightings: DataFrame, key: Sequence[str], id_column: str) -> None:
-        unknown, highest = _unknown(draft, table, sightings, key, id_column)
-        _append_any(draft, table, dimensions.number_as_seen(unknown, id_column, highest))
-
-    def number_customers() -> DataFrame:
+    def number_newcomers() -> DataFrame:
         named = homes.withColumn("customer_name", F.col("cust"))
         unknown, highest = _unknown(draft, "customers", named, ["customer_name"], "customer_id")
         return dimensions.number_customers(unknown, highest)
 
-    products, countries = dimensions.product_sightings(feed), dimensions.country_sightings(feed)
-    newcomers, *_ = run_together(
-        draft.spark,
-        number_customers,
-        lambda: extend("products", products, ["product_name", "unit_cost"], "product_id"),
-        lambda: extend("country_lookup", countries, ["country_name"], "country_id"),
+    newcomers, _ = run_together(
+        draft.spark, number_newcomers, lambda: extend_countries(draft, feed)
     )
     _append_any(draft, "customers", dimensions.customers(newcomers, draft.read("country_lookup")))
-    if "country_dimension" in draft.tables and draft.has_changed("country_lookup"):
-        write_country_dimension(draft)
     if provisional:
         _append_any(draft, PROVISIONAL_CUSTOMERS, newcomers.select("customer_name").toDF("cust"))
     elif PROVISIONAL_CUSTOMERS in draft.tables:
@@ -179,6 +199,11 @@ def has_reports(draft: Draft) -> bool:
     return any(table.startswith("report_") for table in draft.tables)
 
 
+def _has_totals(draft: Draft, table: str) -> bool:
+    """Tell facts of the stored sales from those published before the store had any sales."""
+    return draft.partition_column(table) is not None
+
+
 def _years(draft: Draft, table: str) -> Years:
     return draft.notes[f"years of {table}"]
 
@@ -199,6 +224,10 @@ def _add_product_totals(draft: Draft, changes: DataFrame) -> None:
 
 
 def _adjust_product_facts(draft: Draft, changes: DataFrame) -> None:
+    if not _has_totals(draft, "product_facts"):
+        write_country_dimension(draft)
+        write_product_facts(draft, REPORTING_YEARS)
+        return
     years = _years(draft, "product_facts")
     _add_product_totals(draft, facts.keyed_product_totals(changes, draft.read("customers"), years))
 
@@ -207,6 +236,9 @@ def _adjust_rep_facts(draft: Draft, changes: DataFrame) -> None:
     def combine(totals: DataFrame) -> DataFrame:
         return facts.with_rep_measures(_add_up(totals, facts.REP_FACT_KEY), draft.read("reps"))
 
+    if not _has_totals(draft, "rep_facts"):
+        write_rep_facts(draft, REPORTING_YEARS)
+        return
     totals = facts.rep_totals(changes, _years(draft, "rep_facts"))
     merge_by_year(draft, "rep_facts", totals, combine)
 

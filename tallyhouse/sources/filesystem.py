@@ -47,6 +47,10 @@ class Folder:
             stream.close()
         self.move(unfinished, name)
 
+    def delete(self) -> None:
+        """Remove the folder with all that it holds. Only for folders that this run has made."""
+        self._files.delete(self._hadoop_path(self.path), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry. Raises FileExistsError rather than replace another."""
         target = self._child(new_name)

@@ -1,17 +1,23 @@
 """Intermediate results that outlive the executor that made them.
 
 They all go to the shared folder named by `spark.checkpoint.dir`. Results stay lazy views of
-these files, so the library leaves them in place; expire the folder by age.
+these files, so they are left in place unless made within `freed_afterwards`; expire the folder by
+age.
 """
 
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.filesystem import Folder
+
 _SETUP = threading.Lock()
+_MADE: ContextVar[list[str] | None] = ContextVar("scratch folders to free", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +42,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Suits aggregates that are read whole."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (made := _MADE.get()) is not None:
+        made.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,9 +57,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
+    if (made := _MADE.get()) is not None:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def freed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the checkpoints and tables that were made within it."""
+    made: list[str] = []
+    outer = _MADE.set(made)
+    try:
+        yield
+    finally:
+        _MADE.reset(outer)
+        for folder in made:
+            Folder(spark, folder).delete()
+
+
 def computed(rows: DataFrame) -> DataFrame:
     """Return rows that are cheap to read twice: a checkpoint, unless they are stored already."""
     return rows if _only_reads(rows._jdf.queryExecution().analyzed()) else checkpoint(rows)

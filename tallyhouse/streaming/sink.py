@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.loading import claim_new_files
 from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.scratch import freed_afterwards
 from tallyhouse.sources.store import Draft, Store
 
 
@@ -22,7 +23,8 @@ def write_to_store(
 
     Spark may offer a batch again after a failure. Its number is published together with its
     effects, so a second offer is recognized and skipped. The query's checkpoint lies inside the
-    store, and starting the query again carries on where it stopped.
+    store, and starting the query again carries on where it stopped. Each batch frees the scratch
+    space that it used.
 
     Args:
         name: tells this query's checkpoint and progress from those of others in the store.
@@ -34,7 +36,8 @@ def write_to_store(
     def take(batch: DataFrame, batch_no: int) -> None:
         # Numbers start again at 0 with a new checkpoint, so they count only under the query's id.
         note = f"last batch of {name} {json.loads(progress.read_text('metadata'))['id']}"
-        with Store(batch.sparkSession, store.path).draft() as draft:
+        spark = batch.sparkSession
+        with freed_afterwards(spark), Store(spark, store.path).draft() as draft:
             if batch_no > draft.notes.get(note, -1):
                 apply(draft, batch)
                 draft.notes[note] = batch_no

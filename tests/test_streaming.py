@@ -1,6 +1,7 @@
 """Streams that are stopped after every delivery, and fail in between."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.cli import main
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.facts import labelled_product_facts
+from tallyhouse.sources.scratch import materialize, shared_folder
 from tallyhouse.sources.store import Draft
 from tallyhouse.streaming import corrections, customers, totals
 from tests.support import HEADER, USUAL_SALE, feed_of, table_of, texts, write_lines
@@ -114,6 +116,14 @@ def test_customer_ids_stay_when_an_earlier_row_arrives(spark, store, deliver):
     ]
 
 
+def test_a_batch_frees_its_own_scratch_space_and_no_other(spark, deliver):
+    other = materialize(spark.range(3))
+    before = set(Path(shared_folder(spark)).rglob("part-*"))
+    for name in ("a.csv", "b.csv"):
+        deliver(customers.register_customers, feed_of(spark, {"file_name": name}))
+    assert set(Path(shared_folder(spark)).rglob("part-*")) == before and other.count() == 3
+
+
 def test_a_late_sale_joins_two_spells(spark, store, deliver):
     def spells(file_name: str, *days: str) -> list[str]:
         rows = ({"file_name": file_name, "date_text": day} for day in days)

@@ -15,7 +15,7 @@ from tallyhouse.quality.constraints import repeated_keys
 from tallyhouse.schemas import SALE_KEY
 from tallyhouse.sources.database import given_or_embedded
 from tallyhouse.sources.store import Store
-from tests.support import USUAL_SALE, feed_of, table_of, texts
+from tests.support import USUAL_SALE, ask, feed_of, table_of, texts
 
 FIRST = [
     {"txn_id": 1, "unitcost": "0.004"},
@@ -156,6 +156,16 @@ def test_queries_that_share_a_store_count_each_sale_once(spark, small_dir, store
     assert repeated_keys(merged, SALE_KEY).isEmpty()
 
 
+def test_facts_published_before_the_sales_are_kept_up_too(spark, small_dir, store):
+    publishers = (queries.product_facts, queries.rep_facts)
+    for query in (*publishers, queries.merge_corrections):
+        query(spark, small_dir, store.path)
+    for query in publishers:
+        totals = "count(*)", "sum(total_revenue)"
+        expected = ask(small_dir, f"SELECT {', '.join(totals)} FROM corrected_{query.__name__}")
+        assert query(spark, small_dir, store.path).selectExpr(*totals).collect() == expected
+
+
 def test_a_database_is_sent_only_what_changed_and_enforces_the_keys(spark, built):
     with given_or_embedded(spark, None) as database:
         sync_star_schema(built.snapshot(), database)
