@@ -35,6 +35,9 @@ _TEXTS = -1
 _STORED = -1
 _SLICE_BYTES = 4 << 20
 
+# A prime, so that the blocks formed by one task go on to different ones.
+_STRIDE = 7919
+
 
 class Limits(NamedTuple):
     """What one task holds at a time. The limits don't change any result."""
@@ -128,13 +131,16 @@ def map_with_answers(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, packets in groupby(_opened(batches), lambda packet: packet.block):
-            answers = [[] for _ in preparations]
-            for topic, _, _, content in packets:
-                if topic == _TEXTS:
-                    keys = keys_of(content["text"].combine_chunks())
-                    yield from finish(content, [*map(_answers_for, keys, answers)]).to_batches()
-                else:
-                    answers[topic].append(content)
+            answers = {}
+            for topic, alike in groupby(packets, lambda packet: packet.topic):
+                contents = (packet.content for packet in alike)
+                if topic != _TEXTS:
+                    answers[topic] = pa.concat_tables(contents).combine_chunks()
+                    continue
+                for rows in contents:
+                    keys = enumerate(keys_of(rows["text"].combine_chunks()))
+                    found = [_answers_for(own, answers[table]) for table, own in keys]
+                    yield from finish(rows, found).to_batches()
 
     folder = new_folder(spark, "blocks")
     # Packets are large and compressed already, so few of them are held at a time.
@@ -148,7 +154,9 @@ def map_with_answers(
     at_shards = at_shards.repartitionById(tasks, F.col("shard") * len(tables) + F.col("topic"))
     at_shards = at_shards.sortWithinPartitions("topic", "shard", "block")
     answered = at_shards.mapInArrow(answer, _PACKETS)
-    at_blocks = answered.union(sent.where(is_text)).repartition(tasks, "block")
+    # Blocks are few and large, so hashing them would give some tasks several and others none.
+    home = F.pmod(F.shiftright("block", 32) + F.col("block") % 2**32 * _STRIDE, F.lit(tasks))
+    at_blocks = answered.union(sent.where(is_text)).repartitionById(tasks, home.cast("int"))
     return at_blocks.sortWithinPartitions("block", F.desc("topic")).mapInArrow(apply, schema)
 
 
@@ -188,8 +196,7 @@ def _answer_shard(
                 yield packet._replace(content=packet.content.append_column("value", [own]))
 
 
-def _answers_for(keys: pa.ListArray, answers: list[pa.Table]) -> pa.ListArray:
-    known = pa.concat_tables(answers).combine_chunks()
+def _answers_for(keys: pa.ListArray, known: pa.Table) -> pa.ListArray:
     rows = pc.index_in(keys.values, known["key"])
     return lists(known["value"].chunk(0).take(rows), keys.offsets)
 
