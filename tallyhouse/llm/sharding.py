@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.ordering import sort_evenly
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.sources.filesystem import Folder
@@ -56,7 +57,7 @@ def write_shards(records: DataFrame, key: str, shards: Shards, folder: str) -> N
     order is cut into even ranges, so neither a large shard nor a common key lands in one task.
 
     The files hold each record whole in the struct `record`, so no column name can clash. Null keys
-    and repeated rows are kept; records with one key keep the order in which they were read. An
+    and repeated rows are kept; records with one key are ordered by a hash of their content. An
     empty table gives an empty manifest. It is an error if the folder holds shards already.
     """
     spark = records.sparkSession
@@ -64,9 +65,9 @@ def write_shards(records: DataFrame, key: str, shards: Shards, folder: str) -> N
         F.struct("*").alias("record"),
         shard_of(key, shards).alias("shard"),
         _key_hash(key).alias("key_hash"),
-        F.monotonically_increasing_id().alias("arrival"),
+        F.xxhash64(F.struct("*").cast("string")).alias("content_hash"),
     )
-    ordered = placed.orderBy("shard", "key_hash", "arrival").select("record", "shard")
+    ordered = sort_evenly(placed, "shard", "key_hash", "content_hash").select("record", "shard")
     ordered.write.partitionBy("shard").parquet(f"{folder}/records")
     Folder(spark, folder).create_text("schema.json", ordered.schema.json())
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import addressable_codes as codes
 from tallyhouse.llm.arrays import binaries, bounds_of, or_empty, run_bounds, slices_of, text_slices
+from tallyhouse.llm.ordering import sort_evenly
 from tallyhouse.llm.tokenizing import SLICE_BYTES, library_encoder, read_definition
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import running_totals
@@ -122,8 +123,7 @@ def write_token_files(
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text")).toDF("doc_id", "text")
-    # The last key lets even rows that are all alike be spread over several tasks.
-    ordered = texts.orderBy("doc_id", F.xxhash64("text"), F.monotonically_increasing_id())
+    ordered = sort_evenly(texts, "doc_id", F.xxhash64("text"))
     listed = materialize(ordered.mapInArrow(write, _LISTING))
     start = F.col("running_n_tokens") - F.col("n_tokens")
     manifest = running_totals(listed, ["task", "part"], ["n_tokens"]).select(
