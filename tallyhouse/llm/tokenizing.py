@@ -8,8 +8,10 @@ import codecs
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
-from itertools import chain, count
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import count
+from operator import attrgetter, or_
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import binaries, bounds_of, bytes_of, lists, over_texts, slices_of
-from tallyhouse.llm.words import is_space, lower_ascii
+from tallyhouse.llm.arrays import binaries, bytes_of, lists, over_texts, slices_of
+from tallyhouse.llm.words import is_space
 
 # Every slice is hashed together with the remembered pieces, so slices are larger than elsewhere.
 SLICE_BYTES = 6 << 20
@@ -30,6 +32,7 @@ PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _MEMORY_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 17
 _STOPS = ".,"
+_LAST_SPACE = ord("\N{IDEOGRAPHIC SPACE}")
 
 # The normalizers and pre-tokenizers, as tokenizer files state them, for which the cuts are safe.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -84,17 +87,18 @@ def library_encoder(definition: str) -> "PieceEncoder":
     tokenizer.no_padding()
     cuts = allows_cuts(json.loads(definition))
     keeps_words = cuts and tokenizer.normalizer is None
-    tokenize, alphabet = tokenizer.model.tokenize, byte_alphabet()
+    tokenize, alphabet, id_of = tokenizer.model.tokenize, byte_alphabet(), attrgetter("id")
 
     def encode_pieces(pieces: list[str]) -> pa.ListArray:
-        # Splitting takes most of the library's time, and a plain word needs none.
-        ids = [
-            [token.id for token in tokenize(spell_bytes(piece, alphabet))]
-            if keeps_words and PLAIN_WORD.fullmatch(piece)
-            else tokenizer.encode(piece, add_special_tokens=False).ids
-            for piece in pieces
-        ]
-        return lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of([*map(len, ids)]))
+        ids, bounds = [], [0]
+        for piece in pieces:
+            # Splitting takes most of the library's time, and a plain word needs none.
+            if keeps_words and PLAIN_WORD.fullmatch(piece):
+                ids += map(id_of, tokenize(spell_bytes(piece, alphabet)))
+            else:
+                ids += tokenizer.encode(piece, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return lists(pa.array(ids, pa.int32()), np.array(bounds))
 
     return PieceEncoder(encode_pieces, cuts)
 
@@ -132,7 +136,8 @@ class PieceEncoder:
     def __init__(self, encode_pieces: Callable[[list[str]], pa.ListArray], cuts: bool):
         self._encode_pieces = encode_pieces
         self._cuts = cuts
-        self._ends_space = _endings_of_white_space()
+        self._ends_space = _endings(filter(str.isspace, map(chr, range(_LAST_SPACE + 1))))
+        self._ends_letter = _endings(filter(PLAIN_WORD.fullmatch, map(chr, range(256))))
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -157,21 +162,23 @@ class PieceEncoder:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def _find_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, where white space begins, and between a letter and a stop."""
+        """Cut between texts, where white space begins, before a stop and after a lone line feed."""
         cut = np.zeros(len(data) + 1, bool)
-        letter = lower_ascii(data[:-1]) - np.uint8(ord("a")) < 26
-        for stop in _STOPS.encode():
-            cut[1:-1] |= letter & (data[1:] == stop)
-        spaces = np.flatnonzero(is_space(data[2:]))
-        cut[spaces + 2] = ~self._ends_space[data[spaces], data[spaces + 1]]
+        spaces = 2 + np.flatnonzero(is_space(data[2:]))
+        spaces = spaces[~self._ends_space[data[spaces - 2], data[spaces - 1]]]
+        stops = 2 + np.flatnonzero(reduce(or_, (data[2:] == stop for stop in _STOPS.encode())))
+        stops = stops[self._ends_letter[data[stops - 2], data[stops - 1]]]
+        lines = 1 + spaces[(data[spaces] == ord("\n")) & (spaces + 1 < len(data))]
+        lines = lines[self._ends_letter[data[lines - 1], data[lines]]]
+        cut[spaces] = cut[stops] = cut[lines] = True
         cut[bounds] = True
         return np.flatnonzero(cut)
 
 
-def _endings_of_white_space() -> np.ndarray:
-    """Mark the pairs of bytes with which a white-space character of any script may end."""
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """Mark the pairs of bytes that a text may end with if its last character is one of these."""
     endings = np.zeros((256, 256), bool)
-    for space in filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))):
-        *before, last = space.encode()
+    for character in characters:
+        *before, last = character.encode()
         endings[before[-1] if before else slice(None), last] = True
     return endings
