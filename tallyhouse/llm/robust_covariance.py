@@ -87,18 +87,29 @@ def _pairs(dimensions: int) -> list[tuple[int, int]]:
 
 
 def _medians(points: DataFrame, floors: Sequence[float], min_points: int) -> DataFrame:
+    """Start from each coordinate's quartiles, read off a histogram with bins of half its floor."""
     axes = range(len(floors))
-    quartiles = (f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75), 1000) AS q{i}" for i in axes)
-    summary = points.groupBy("group").agg(F.count("*").alias("n"), *map(F.expr, quartiles))
-    diagonal = [
-        f"1 / (pow((q{i}[2] - q{i}[0]) / {_QUARTILES_APART}D, 2) + {floors[i] ** 2}D)" for i in axes
-    ]
+    binned = (F.round(F.col("x")[i] / (floors[i] / 2)) * (floors[i] / 2) for i in axes)
+    values = points.select("group", F.posexplode(F.array(*binned)).alias("axis", "value"))
+    ascending = Window.partitionBy("group", "axis").orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = (
+        values.groupBy("group", "axis", "value")
+        .count()
+        .withColumns({"through": F.sum("count").over(ascending), "n": F.sum("count").over(whole)})
+        .where(F.col("n") >= min_points)
+    )
+
+    def quartile(axis: int, number: int) -> str:
+        return f"min(value) FILTER (WHERE axis = {axis} AND 4 * through >= {number} * n)"
+
+    spreads = [f"({quartile(i, 3)} - {quartile(i, 1)}) / {_QUARTILES_APART}D" for i in axes]
+    diagonal = [f"1 / (pow({spreads[i]}, 2) + {floors[i] ** 2}D)" for i in axes]
     cells = (diagonal[i] if i == j else "0D" for i in axes for j in axes)
-    return summary.where(F.col("n") >= min_points).selectExpr(
-        "group",
-        f"array({', '.join(f'q{i}[1]' for i in axes)}) AS center",
-        f"array({', '.join(cells)}) AS precision",
-        "double('infinity') AS log_determinant",
+    return histogram.groupBy("group").agg(
+        F.expr(f"array({', '.join(quartile(i, 2) for i in axes)}) AS center"),
+        F.expr(f"array({', '.join(cells)}) AS precision"),
+        F.lit(math.inf).alias("log_determinant"),
     )
 
 
