@@ -41,7 +41,7 @@ class MergeTable:
     def encode(self, letters: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """Return the token ids of each word."""
         word = owners(bounds)
-        token_at = self.propose(letters, bounds)
+        token_at, stretch = self.propose(letters, bounds)
         starts = np.flatnonzero(token_at != _NONE)
         inner = np.flatnonzero(word[starts[:-1]] == word[starts[1:]])
         verified = self.compatible(token_at[starts[inner]], token_at[starts[inner + 1]])
@@ -49,12 +49,16 @@ class MergeTable:
         failed[word[starts[inner[~verified]]]] = True
 
         again = failed[word]
-        token_at[again] = self.merge(letters[again], word[again])
+        token_at[again] = self.merge(letters[again], stretch[again])
         starts = np.flatnonzero(token_at != _NONE)
         return lists(token_at[starts].astype(np.int32), np.searchsorted(starts, bounds))
 
-    def propose(self, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cover each word with longest matches. Give the token starting at each letter, or -1."""
+    def propose(self, letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cover each word with longest matches. Give the token starting at each letter, or -1.
+
+        Also number the stretches between the places that no token reaches across. They can be
+        merged on their own, so even a very long word takes few steps.
+        """
         word_end = np.repeat(bounds[1:], np.diff(bounds))
         longest, width = letters.copy(), np.ones(len(letters), np.int64)
         at, node = np.arange(len(letters)), letters
@@ -74,7 +78,9 @@ class MergeTable:
             token_at[at] = longest[at]
             after = at + width[at]
             at = after[after < word_end[at]]
-        return token_at
+        places = np.arange(len(letters))
+        is_last = np.maximum.accumulate(places + width) == places + 1
+        return token_at, np.cumsum(is_last) - is_last
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Tell for each pair of tokens whether merging their letters would give just these two."""

@@ -2,6 +2,7 @@
 
 import json
 import random
+import string
 from collections import Counter
 from hashlib import sha256
 from itertools import product
@@ -77,15 +78,15 @@ def test_every_short_word_under_random_merges(seed):
 
 def test_only_words_whose_proposal_fails_are_merged(monkeypatch):
     table, tokens = table_of([("b", "b"), ("a", "b")])
-    merge, merged_words = table.merge, []
+    merge, merged = table.merge, []
 
     def watched(letters, word):
-        merged_words.extend(np.unique(word))
+        merged.extend(tokens[letter] for letter in letters)
         return merge(letters, word)
 
     monkeypatch.setattr(table, "merge", watched)
     found = encoded(table, tokens, ["abab", "abb", "bba"])
-    assert (found, merged_words) == ([["ab", "ab"], ["a", "bb"], ["bb", "a"]], [1])
+    assert (found, "".join(merged)) == ([["ab", "ab"], ["a", "bb"], ["bb", "a"]], "abb")
 
 
 def test_digests_equal_the_library_s(spark, corpus_dir):
@@ -100,6 +101,7 @@ def test_digests_equal_the_library_s(spark, corpus_dir):
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_scrambled_texts_and_ids(spark, name):
     path, texts = tokenizer_file(name), scrambled_texts(5000)
+    texts.append("".join(random.Random(1).choices(string.ascii_lowercase, k=100_000)))
     library, codec = Tokenizer.from_file(path), BytePairCodec(path)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     rows = spark.createDataFrame(pa.table({"text": texts}))
