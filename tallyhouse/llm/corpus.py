@@ -9,10 +9,19 @@ from tallyhouse.llm.quality_classifier import fit_quality_model
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_SMALL_BYTES_PER_CORE = 4 << 20
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read `doc_id`, `text`, `lang`, `source` and any further columns."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    """Read `doc_id`, `text`, `lang`, `source` and any further columns.
+
+    A small table may be a single row group, which one task would work through alone. It is cheap to
+    deal out to all cores.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    n_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if n_bytes < cores * _SMALL_BYTES_PER_CORE else docs
 
 
 def labels(spark: SparkSession, folder: str) -> DataFrame:
