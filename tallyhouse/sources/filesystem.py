@@ -80,7 +80,7 @@ def hidden_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
 
     found = []
     for pattern in as_patterns(spark, paths):
-        found += matching(pattern)
+        found += [entry for entry in matching(pattern) if entry.isFile()]
         while matching(f"{pattern}/*"):
             found += matching(f"{pattern}/[_.]*")
             pattern += "/*"

@@ -191,10 +191,11 @@ class Draft(Snapshot):
         """Return the table's folders, having checked that the rows can be stored beside them."""
         if table not in self._tables:
             return []
-        if self._shape(table) != (dict(rows.dtypes), partition_by):
+        types, split_by = self._shape(table)
+        if (types, split_by) != (dict(rows.dtypes), partition_by):
             raise ValueError(
-                "{} holds {} split by {}, ".format(table, *self._shape(table))
-                + f"not {dict(rows.dtypes)} split by {partition_by}"
+                f"{table} holds {types} split by {split_by}, "
+                f"not {dict(rows.dtypes)} split by {partition_by}"
             )
         return self._tables[table]["folders"]
 

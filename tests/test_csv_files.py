@@ -39,6 +39,9 @@ def test_no_listed_file_is_passed_over(spark, tmp_path):
         with pytest.raises(DataQualityError, match="_b.csv"):
             read_transactions(spark, paths)
 
+    write_lines(tmp_path / "_inbox" / "a.csv", "x")
+    assert texts(read_lines(spark, f"{tmp_path}/_inbox")) == ["a.csv 1 x"]
+
 
 def test_parts_compression_and_windows_line_endings(spark, tmp_path):
     write_lines(tmp_path / "file_name=big.csv" / "part-2", "three")
