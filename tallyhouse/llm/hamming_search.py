@@ -21,9 +21,9 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import top_per_key
 from tallyhouse.sources.scratch import materialize
 
-_SEGMENT_BITS = 16
+_NARROWEST_SEGMENT, _WIDEST_SEGMENT = 4, 16
 _PROBES_AT_ONCE = 1 << 20
-_FEWEST_QUERIES_PER_TASK = 64
+_FEWEST_ROWS_PER_CORE = 200
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -65,16 +65,15 @@ def nearest_codes(
     wanted = asked.select("code").dropna().distinct()
 
     (n_rows, row_bytes), (n_queries, query_bytes) = _measure(indexed), _measure(asked)
-    segments = math.ceil(8 * max(row_bytes, query_bytes, 1) / _SEGMENT_BITS)
-    row_blocks = max(1, math.ceil(n_rows / block_rows))
-    idle_cores = rows.sparkSession.sparkContext.defaultParallelism // row_blocks
-    for_idle_cores = min(idle_cores, n_queries // _FEWEST_QUERIES_PER_TASK)
-    query_blocks = max(1, math.ceil(n_queries / block_queries), for_idle_cores)
+    n_bytes = max(row_bytes, query_bytes, 1)
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_CORE)
+    row_blocks = max(1, cores, math.ceil(n_rows / block_rows))
+    query_blocks = max(1, math.ceil(n_queries / block_queries))
 
     def search(block: pa.Table, sought: pa.Table) -> pa.Table:
         block = block.sort_by("id")
-        index = MultiIndex(_as_segments(block["code"], segments))
-        distances, positions = index.nearest(_as_segments(sought["code"], segments), k)
+        index = MultiIndex(_as_matrix(block["code"], n_bytes))
+        distances, positions = index.nearest(_as_matrix(sought["code"], n_bytes), k)
         return pa.table(
             {
                 "code": sought["code"].take(np.arange(len(sought)).repeat(positions.shape[1])),
@@ -93,18 +92,25 @@ def nearest_codes(
 
 
 class MultiIndex:
-    """One directly addressed hash table for each column of a matrix of 16-bit segments."""
+    """A directly addressed hash table for each segment of some codes, given as rows of bytes.
+
+    Segments are about as wide as the logarithm of the number of codes, so buckets hold about one.
+    """
 
     def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        self._rows = [np.argsort(segment, kind="stable") for segment in codes.T]
-        self._buckets = [bounds_of(np.bincount(s, minlength=1 << _SEGMENT_BITS)) for s in codes.T]
-        masks = np.arange(1 << _SEGMENT_BITS, dtype=np.uint16)
-        self._flips = [masks[np.bitwise_count(masks) == r] for r in range(_SEGMENT_BITS + 1)]
+        n_bits = 8 * codes.shape[1]
+        width = np.clip(len(codes).bit_length(), _NARROWEST_SEGMENT, _WIDEST_SEGMENT)
+        self._bits = np.array_split(np.arange(n_bits), math.ceil(n_bits / width))
+        self._codes = self._segments(codes)
+        self._rows = [np.argsort(segment, kind="stable") for segment in self._codes.T]
+        self._buckets = [
+            bounds_of(np.bincount(segment, minlength=1 << len(bits)))
+            for segment, bits in zip(self._codes.T, self._bits)
+        ]
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the distances and the positions of each query's nearest rows, nearest first."""
-        n_rows, m = self._codes.shape
+        (n_rows, m), queries = self._codes.shape, self._segments(queries)
         # Distance times rows plus position, so that one number orders by both.
         best = np.full((len(queries), min(k, n_rows)), np.iinfo(np.int64).max)
         unfinished, step = np.arange(len(queries) if n_rows else 0), 0
@@ -119,13 +125,21 @@ class MultiIndex:
             step += 1
         return np.divmod(best, max(n_rows, 1))
 
+    def _segments(self, codes: np.ndarray) -> np.ndarray:
+        segments = np.zeros((len(codes), len(self._bits)), np.uint16)
+        for segment, bits in zip(segments.T, self._bits):
+            for bit in bits.tolist():
+                segment[:] = segment << 1 | codes[:, bit // 8] >> bit % 8 & 1
+        return segments
+
     def _candidates(
         self, queries: np.ndarray, chosen: np.ndarray, radius: int, segment: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pair the chosen queries with the rows whose segment differs in exactly `radius` bits."""
-        flips, buckets = self._flips[radius], self._buckets[segment]
+        buckets = self._buckets[segment]
+        flips = np.flatnonzero(np.bitwise_count(np.arange(len(buckets) - 1)) == radius)
         for some in slices_of(np.full(len(chosen), len(flips)), _PROBES_AT_ONCE):
-            probes = (queries[chosen[some], segment, None] ^ flips).ravel().astype(np.int64)
+            probes = (queries[chosen[some], segment, None] ^ flips).ravel()
             askers = chosen[some].repeat(len(flips))
             starts, sizes = buckets[probes], buckets[probes + 1] - buckets[probes]
             for part in slices_of(sizes, _PROBES_AT_ONCE):
@@ -142,11 +156,11 @@ def _keep_lowest(best: np.ndarray, owners: np.ndarray, values: np.ndarray) -> No
     best[touched] = values[order][firsts[:, None] + np.arange(k)]
 
 
-def _as_segments(codes: pa.ChunkedArray, segments: int) -> np.ndarray:
+def _as_matrix(codes: pa.ChunkedArray, n_bytes: int) -> np.ndarray:
     data, bounds = bytes_of(codes.combine_chunks())
-    padded = np.zeros((len(codes), 2 * segments), np.uint8)
-    padded[np.arange(2 * segments) < np.diff(bounds)[:, None]] = data
-    return padded.view(np.uint16)
+    padded = np.zeros((len(codes), n_bytes), np.uint8)
+    padded[np.arange(n_bytes) < np.diff(bounds)[:, None]] = data
+    return padded
 
 
 def _measure(codes: DataFrame) -> tuple[int, int]:

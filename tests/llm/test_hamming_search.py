@@ -65,10 +65,18 @@ def test_fewer_rows_than_asked_for(spark, rows):
     assert Counter(found.collect()) == expected_neighbours(rows, sought, 5)
 
 
+@pytest.mark.parametrize("n_rows", [1, 20, 70, 300])
+def test_even_the_opposite_code_is_reached_with_uneven_segments(n_rows):
+    codes = np.random.default_rng(n_rows).integers(0, 256, (n_rows, 4), dtype=np.uint8)
+    distances, _ = MultiIndex(codes).nearest(~codes[:1], n_rows)
+    assert distances[0].tolist() == sorted(np.bitwise_count(codes ^ ~codes[0]).sum(axis=1))
+
+
 def test_near_neighbours_are_found_after_verifying_few_rows(monkeypatch):
     rng = np.random.default_rng(2)
-    codes = rng.integers(0, 2**16, (20_000, 4), dtype=np.uint16)
+    codes = rng.integers(0, 2**16, (40_000, 4), dtype=np.uint16)
     codes[1:3] = codes[0] ^ np.array([[1, 1, 1, 1], [3, 3, 1, 2]], np.uint16)
+    codes = codes.view(np.uint8)
     index, verified = MultiIndex(codes), []
     candidates = index._candidates
 
