@@ -54,17 +54,17 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if the group has no other. Among rows with the same
     id, a hash of their content decides, so repeated rows leave one.
     """
-    identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    grouped = _grouped(docs, shingle_words, max_distance)
-    staying = grouped.groupBy("group").agg(F.min(identity).alias("identity"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    groups = _grouped(docs, shingle_words, max_distance).groupBy("group").agg(first)
+    # As text, a null id equals another. Plain keys let the join reuse the window's shuffle.
+    id_text, key = F.to_json(F.array("doc_id")).alias("id"), ["id", "text_hash"]
+    staying = groups.select("first.*").select(id_text, "text_hash")
 
-    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", _text_hash())
+    keyed = docs.select(F.struct("*").alias("doc"), id_text, _text_hash())
     others = F.xxhash64(F.col("doc").dropFields("text").cast("string"))
-    keyed = keyed.select("doc", identity.alias("identity"), others.alias("others"))
-    # Each task drops its own repeats first, and the join reuses the window's shuffle.
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(others))
     single = keyed.withColumn("copy", copy).where(F.col("copy") == 1)
-    return single.join(staying.select("identity"), "identity").select("doc.*")
+    return single.join(staying, key).select("doc.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -97,3 +97,9 @@ def test_one_whole_row_of_each_group_stays(spark, as_if_large):
     assert kept.dtypes == docs.dtypes and set(found) <= set(docs.collect())
     assert Counter(row.doc_id for row in found) == Counter(map(lowest_id, groups_of(rows)))
     assert [row.doc_id for row in found if long in (row.text or "")] == [20]
+
+
+def test_dropping_shuffles_the_texts_once(spark, as_if_large, small_dir):
+    kept = drop_near_duplicates(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    above_texts = kept._jdf.queryExecution().executedPlan().toString().partition("FileScan")[0]
+    assert above_texts.count("Exchange") == 1 and "Partial" in above_texts
