@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, bytes_of, ranges, run_bounds, slices_of
@@ -82,9 +82,14 @@ def nearest_codes(
             }
         )
 
+    def by_pair(side: DataFrame, row_block: str, query_block: str) -> GroupedData:
+        # Codes are small but costly to search, so pairs must not be merged into one task by size.
+        numbered = side.withColumn("pair", F.col(query_block) * row_blocks + F.col(row_block))
+        return numbered.repartitionById(row_blocks * query_blocks, "pair").groupBy("pair")
+
     left = indexed.select("id", "code", _own_block(row_blocks), _every_block(query_blocks))
     right = wanted.select("code", _own_block(query_blocks), _every_block(row_blocks))
-    paired = left.groupBy("own", "other").cogroup(right.groupBy("other", "own"))
+    paired = by_pair(left, "own", "other").cogroup(by_pair(right, "other", "own"))
     found = paired.applyInArrow(search, "code binary, neighbour_id bigint, distance int")
     best = top_per_key(found, ["code"], ["distance", "neighbour_id"], k, "rank")
     answered = lookup(asked, best, ["code"], spread=["row"])
