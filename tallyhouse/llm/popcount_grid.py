@@ -10,6 +10,7 @@ over the other groups. There is one such grid for each choice of d groups to lea
 cell, the pairs that pass the Manhattan bound are verified bit for bit. No link is missed.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, count
 
@@ -24,13 +25,19 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
+# Sending a point to one more grid costs about as much as this many comparisons within a cell.
+_COMPARISONS_PER_COPY = 100
+
+# Texts that share passages crowd coarser grids far more than unrelated ones would.
+_FEWEST_GROUPS = 3
+
 
 def near_links(
     rows: DataFrame,
     max_distance: int,
     *,
     segment_bits: int = 2,
-    groups_per_grid: int = 3,
+    groups_per_grid: int | None = None,
     block_rows: int = 1024,
 ) -> DataFrame:
     """Return links (`node`, `root`) between the values of the bigint column `fingerprint`.
@@ -41,20 +48,23 @@ def near_links(
 
     Args:
         segment_bits: bits that one axis counts. Narrow segments tell more points apart.
-        groups_per_grid: more give more grids with smaller cells. At a distance of 3, the default
-            has 20 grids in which one of 6 million unrelated pairs shares a cell; 5 has 56 grids
-            and one of 300 million.
+        groups_per_grid: more give more grids with smaller cells. At a distance of 3, three groups
+            give 20 grids in which one of 6 million unrelated pairs shares a cell; five give 56 and
+            one of 300 million. By default it is `cheapest_groups_per_grid` for the table.
         block_rows: a cell with more points is cut into blocks of about this size, and each pair of
             blocks is compared on its own.
     """
     if segment_bits not in (1, 2, 4, 8, 16, 32):
         raise ValueError("segment_bits must divide 32")
-    if max_distance < 0 or not 1 <= groups_per_grid <= 64 // segment_bits - max_distance:
+    fewest_groups = 1 if groups_per_grid is None else groups_per_grid
+    if max_distance < 0 or not 1 <= fewest_groups <= 64 // segment_bits - max_distance:
         raise ValueError("There must be an axis for each of max_distance + groups_per_grid groups")
     # Points multiply from here on, so their tasks must not be merged for being small.
     spread = rows.select("fingerprint").dropna().distinct()
     spread = spread.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64("fingerprint"))
     points = checkpoint(spread.withColumn("point", embedding("fingerprint", segment_bits)))
+    if groups_per_grid is None:
+        groups_per_grid = cheapest_groups_per_grid(points.count(), max_distance, segment_bits)
 
     masks = F.array(*map(F.lit, _grid_masks(max_distance, segment_bits, groups_per_grid)))
     cells = points.withColumn("grid", F.explode(masks)).select(
@@ -71,6 +81,22 @@ def near_links(
     )
 
 
+def cheapest_groups_per_grid(n_points: int, max_distance: int, segment_bits: int) -> int:
+    """Weigh the copies that finer grids take against the unrelated points that they keep apart.
+
+    On fixed grids the comparisons would grow with the square of the corpus.
+    """
+    n_axes = 64 // segment_bits
+    same_count = math.comb(2 * segment_bits, segment_bits) / 4**segment_bits
+
+    def cost_per_point(groups: int) -> float:
+        cell_mates = n_points * same_count ** (n_axes * groups / (groups + max_distance))
+        return math.comb(groups + max_distance, groups) * (_COMPARISONS_PER_COPY + cell_mates / 2)
+
+    most = n_axes - max_distance
+    return min(range(min(_FEWEST_GROUPS, most), most + 1), key=cost_per_point)
+
+
 def embedding(column: str, segment_bits: int) -> Column:
     """Map a fingerprint to its point: each segment's count, written in unary in the same bits.
 

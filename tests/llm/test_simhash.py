@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.popcount_grid import embedding, near_links
+from tallyhouse.llm.popcount_grid import cheapest_groups_per_grid, embedding, near_links
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tests.llm import brute_force
 from tests.llm.support import documents_of, numbered, odd_documents, prose, read_rows
@@ -50,6 +50,7 @@ def test_fingerprints_and_components(spark, corpus_dir):
     [
         (3, {}),
         (3, {"block_rows": 16}),
+        (3, {"groups_per_grid": cheapest_groups_per_grid(30 * 10**9, 3, 2)}),
         (0, {}),
         (5, {"segment_bits": 8, "groups_per_grid": 1, "block_rows": 100}),
     ],
@@ -69,6 +70,12 @@ def test_links_connect_what_all_pairs_do(spark, as_if_large, distance, options):
     assert connected == brute_force.lowest_linked(values, brute_force.within_bits(distance))
 
 
+def test_grids_get_finer_as_the_corpus_grows():
+    sizes = [0, 10**6, 3 * 10**9, 30 * 10**9]
+    assert [cheapest_groups_per_grid(n, 3, 2) for n in sizes] == [3, 3, 4, 5]
+    assert cheapest_groups_per_grid(10**6, 3, segment_bits=16) == 1
+
+
 def test_equal_counts_are_not_taken_for_equal_bits(spark):
     assert near_links(fingerprints_of(spark, [0b0101, 0b1010]), 3).isEmpty()
 
