@@ -153,7 +153,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def read_tokens(positions: DataFrame, folder: str) -> DataFrame:
     """Return the `token_id` at each `position` of the corpus, without decoding any other.
 
-    Positions that are null or outside the corpus give no row.
+    Positions that are null or outside the corpus give no row, and repeated ones give one each time.
+    They are sorted into even ranges first, or scattered ones would have every task open every file.
     """
     spark = positions.sparkSession
     base = Folder(spark, folder).uri()
@@ -176,10 +177,9 @@ def read_tokens(positions: DataFrame, folder: str) -> DataFrame:
     position = F.col("position").cast("bigint")
     sought = positions.select(position, F.floor(position / _TOKENS_PER_SPAN).alias("span"))
     located = lookup(sought, files, ["span"], "inner", spread=["position"])
-    inside = located.where(position.between(F.col("start"), last)).sortWithinPartitions("position")
-    return inside.select("position", "file", "start").mapInArrow(
-        read, "position bigint, token_id bigint"
-    )
+    inside = located.where(position.between(F.col("start"), last))
+    in_order = sort_evenly(inside.select("position", "file", "start"), "position")
+    return in_order.mapInArrow(read, "position bigint, token_id bigint")
 
 
 class _Encoded(NamedTuple):

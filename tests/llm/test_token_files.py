@@ -3,7 +3,7 @@
 import json
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import addressable_codes as codes
@@ -77,6 +78,14 @@ def test_single_tokens_are_read_at_any_position(spark, as_if_large, written):
     assert sorted(read_tokens(positions, folder).collect()) == list(enumerate(stream))
 
 
+def test_scattered_positions_are_read_by_tasks_that_share_no_range(spark, as_if_large, written):
+    folder, stream = written
+    positions = spark.range(len(stream)).toDF("position").repartition(5)
+    by_task = read_tokens(positions, folder).groupBy(F.spark_partition_id())
+    ranges = sorted(row[1:] for row in by_task.agg(F.min("position"), F.max("position")).collect())
+    assert len(ranges) > 1 and all(last < first for (_, last), (first, _) in pairwise(ranges))
+
+
 def test_the_file_of_a_failed_attempt_is_not_read(spark, written):
     folder, _ = written
     n_documents = read_documents(spark, folder).count()
