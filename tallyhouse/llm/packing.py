@@ -14,11 +14,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import or_empty
-from tallyhouse.llm.tokenizing import token_count
+from tallyhouse.llm.tokenizing import token_count, token_ids
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -37,13 +38,43 @@ def pack_documents(
     Equal texts are one cluster, and a null text counts as empty. See `pack` for the result; call it
     directly to keep wider clusters apart, such as those of `near_duplicate_groups`.
     """
-    items = docs.select(
-        "doc_id",
-        (token_count("text", tokenizer_path) + 1).alias("n_tokens"),
-        "source",
-        F.xxhash64(or_empty("text")).alias("cluster"),
+    n_tokens = (token_count("text", tokenizer_path) + 1).alias("n_tokens")
+    return pack(docs.select("doc_id", n_tokens, "source", _cluster_of_equal_texts()), capacity)
+
+
+def pack_token_ids(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Pack by the rules of `pack_documents`, and return the sequences themselves.
+
+    Each bin is a row: `bin_id`, its `ids` without padding, and the `pieces` that they belong to, in
+    order, as `doc_id`, `first_token` and `n_tokens`, from which attention masks follow. Every
+    document ends with `end_id`, so a null or empty text is just that. Repeated rows and null ids
+    are packed like others, and no rows give no bins. Other columns are ignored.
+
+    Texts are tokenized once, and only their lengths go through the packing.
+    """
+    ids = F.array_append(token_ids("text", tokenizer_path), end_id).alias("ids")
+    unique_id = F.struct(F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row"))
+    encoded = materialize(
+        docs.select(unique_id.alias("doc_id"), ids, "source", _cluster_of_equal_texts())
+    )
+    places = pack(encoded.withColumn("n_tokens", F.size("ids")), capacity)
+    places = places.select("doc_id.row", "first_token", "bin_id", "offset")
+
+    def piece_from(first: Column) -> Column:
+        own_ids = F.slice("ids", first + 1, capacity)
+        return F.struct(first.cast("bigint").alias("first_token"), own_ids.alias("ids"))
+
+    cuts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(capacity))
+    pieces = encoded.select("doc_id.*", F.inline(F.transform(cuts, piece_from)))
+    origin = F.struct(F.col("id").alias("doc_id"), "first_token", F.size("ids").alias("n_tokens"))
+    # No group is larger than one sequence.
+    held = F.sort_array(F.collect_list(F.struct("offset", "ids", origin.alias("piece"))))
+    bins = lookup(pieces, places, ["row", "first_token"], "inner").groupBy("bin_id")
+    return bins.agg(held.alias("held")).select(
+        "bin_id", F.flatten("held.ids").alias("ids"), F.col("held.piece").alias("pieces")
     )
-    return pack(items, capacity)
 
 
 def pack(items: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES) -> DataFrame:
@@ -104,6 +135,10 @@ def best_fit(
     return openers, offsets
 
 
+def _cluster_of_equal_texts() -> Column:
+    return F.xxhash64(or_empty("text")).alias("cluster")
+
+
 def _hardest_first(lane: pa.Table, capacity: int) -> pa.Table:
     """Order pieces by length and by number of conflicts (Fernandes Muritiba et al., 2010).
 

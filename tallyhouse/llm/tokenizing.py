@@ -69,6 +69,12 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def token_ids(text: Column | str, tokenizer_path: str) -> Column:
+    """Return the ids of each whole text, adding no special ones. Null counts as empty: none."""
+    definition = read_definition(tokenizer_path)
+    return over_texts(text, lambda: library_encoder(definition), "array<int>", SLICE_BYTES)
+
+
 def token_count(text: Column | str, tokenizer_path: str) -> Column:
     """Count the tokens of each whole text, adding no special ones. Null counts as empty: 0."""
     definition = read_definition(tokenizer_path)

@@ -7,8 +7,8 @@ from itertools import accumulate
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.corpus import BYTE_TOKENIZER
-from tallyhouse.llm.packing import best_fit, pack
+from tallyhouse.llm.corpus import BYTE_TOKENIZER, documents
+from tallyhouse.llm.packing import best_fit, pack, pack_token_ids
 from tallyhouse.llm.tokenizing import tokenizer_file
 from tests.llm.support import read_rows
 
@@ -42,6 +42,31 @@ def test_every_token_of_every_document_is_placed_once(spark, corpus_dir):
     sound_bins(pieces, 2048)
 
 
+def test_the_sequences_hold_the_ids_of_every_piece_once(spark, corpus_dir):
+    path, end_id, capacity = tokenizer_file(BYTE_TOKENIZER), 7, 128
+    library, expected = Tokenizer.from_file(path), Counter()
+    for row in read_rows(corpus_dir):
+        ids = (*library.encode(row["text"] or "", add_special_tokens=False).ids, end_id)
+        cuts = range(0, len(ids), capacity)
+        expected.update((row["doc_id"], at, ids[at : at + capacity]) for at in cuts)
+
+    found = Counter()
+    for sequence in pack_token_ids(documents(spark, corpus_dir), path, end_id, capacity).collect():
+        bounds = [0, *accumulate(piece.n_tokens for piece in sequence.pieces)]
+        assert bounds[-1] == len(sequence.ids) <= capacity
+        for piece, start, stop in zip(sequence.pieces, bounds, bounds[1:]):
+            found[piece.doc_id, piece.first_token, tuple(sequence.ids[start:stop])] += 1
+    assert found == expected
+
+
+def test_the_sequences_are_filled_as_planned(spark, small_dir):
+    planned = sound_bins(queries.packed_sequences(spark, small_dir).collect(), 2048)
+    filled = pack_token_ids(documents(spark, small_dir), tokenizer_file(BYTE_TOKENIZER), 0)
+    assert {row.bin_id: [*map(tuple, row.pieces)] for row in filled.collect()} == {
+        own[0].bin_id: [(p.doc_id, p.first_token, p.n_tokens) for p in own] for own in planned
+    }
+
+
 def test_each_piece_goes_to_the_tightest_bin_that_admits_it():
     rng = random.Random(1)
     pieces = [(rng.randint(0, 60), rng.randrange(5), rng.randrange(5, 12)) for _ in range(500)]
