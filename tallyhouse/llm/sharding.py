@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.expressions import let
 from tallyhouse.llm.ordering import sort_evenly
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import running_totals
@@ -29,19 +30,26 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     """Choose each key's shard. A shard's expected share of the keys is its share of the weight.
 
     Keys are hashed as text, so 7 goes to the same shard in any integer type. Null is a key too.
+    Of equal draws, the shard with the highest name wins.
     """
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else shards
     if not any(weights.values()) or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative, and one must be positive")
-    listed = (f"struct({s:d} AS shard, {float(w)}D AS weight)" for s, w in weights.items() if w)
-    key_hash = _key_hash(key)
+    serving = sorted(filter(weights.get, weights), reverse=True)
+    names = F.expr(f"array({', '.join(f'{shard:d}' for shard in serving)})")
+    shares = F.expr(f"array({', '.join(f'{float(weights[shard])}D' for shard in serving)})")
 
-    def draw(entry: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(key_hash, entry.shard), 64 - _FRACTION_BITS)
-        uniform = (bits + 0.5) / 2**_FRACTION_BITS
-        return F.struct((F.log(uniform) / entry.weight).alias("draw"), entry.shard.alias("shard"))
+    def draws_for(key_hash: Column) -> Column:
+        def draw(shard: Column, weight: Column) -> Column:
+            bits = F.shiftrightunsigned(F.xxhash64(key_hash, shard), 64 - _FRACTION_BITS)
+            return F.log((bits + 0.5) * 2.0**-_FRACTION_BITS) / weight
 
-    return F.array_max(F.transform(F.expr(f"array({', '.join(listed)})"), draw)).shard
+        return F.zip_with(names, shares, draw)
+
+    def winner(key_hash: Column, draws: Column) -> Column:
+        return F.element_at(names, F.array_position(draws, F.array_max(draws)).cast("int"))
+
+    return let(lambda: _key_hash(key), draws_for, winner)
 
 
 def moved_records(records: DataFrame, key: str, before: Shards, after: Shards) -> DataFrame:

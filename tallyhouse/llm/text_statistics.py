@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.expressions import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 8
@@ -39,7 +41,7 @@ def text_statistics(text: Column | str) -> Column:
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
-    return _let(
+    return let(
         lambda: F.regexp_extract_all(text, F.lit(WORD), 0),
         lambda words: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         lambda words, lines: F.concat_ws("", words),
@@ -48,24 +50,12 @@ def text_statistics(text: Column | str) -> Column:
     )
 
 
-def _let(*steps: Callable[..., Column], known: tuple[Column, ...] = ()) -> Column:
-    """Return the last step's value. Each step is given the values of all before it.
-
-    A column that is used twice is computed twice, and once per element if used in a lambda. As the
-    only element of an array that is transformed, it is computed once.
-    """
-    first, *rest = steps
-    if not rest:
-        return first(*known)
-    return F.transform(F.array(first(*known)), lambda value: _let(*rest, known=(*known, value)))[0]
-
-
 def _windows(items: Column, join: Callable[[Column, Column], Column], width: int = 1) -> Column:
     """Join each run of `WINDOW_WORDS` items, by doubling. There must be that many items."""
     if width == WINDOW_WORDS:
         return items
     count = F.size(items) - width
-    return _let(
+    return let(
         lambda: F.zip_with(F.slice(items, 1, count), F.slice(items, 1 + width, count), join),
         lambda doubled: _windows(doubled, join, 2 * width),
     )
@@ -73,7 +63,7 @@ def _windows(items: Column, join: Callable[[Column, Column], Column], width: int
 
 def _count_repeat_words(words: Column) -> Column:
     """Hashes show cheaply that most texts repeat no window. The others are compared as text."""
-    no_hash_repeats = _let(
+    no_hash_repeats = let(
         lambda: _windows(words, lambda left, right: F.xxhash64(left, right)),
         lambda hashes: F.size(F.array_distinct(hashes)) == F.size(hashes),
     )
@@ -99,4 +89,4 @@ def _count_covered_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, own_words), F.lit(0), lambda total, n: total + n)
 
-    return _let(by_text, repeated_starts, covered)
+    return let(by_text, repeated_starts, covered)

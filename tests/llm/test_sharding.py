@@ -1,11 +1,13 @@
 """Rendezvous hashing, and shards written as files."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.sharding import moved_records, read_shards, shard_of, write_shards
@@ -30,6 +32,23 @@ def test_every_document_is_stored_once_in_a_gapless_slot(spark, corpus_dir):
     assert len({(row.doc_id, row.shard) for row in found}) == len(dict(texts))
 
 
+def test_the_highest_weighted_draw_wins(spark):
+    weights = {shard: 1 + shard / 7 for shard in range(3, 60, 2)}
+
+    def winner(key: int) -> int:
+        key_hash = xxh64_intdigest(str(key).encode(), 42)
+        seed = xxh64_intdigest(key_hash.to_bytes(8, "little"), 42)
+
+        def draw(shard: int) -> float:
+            bits = xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 12
+            return math.log((bits + 0.5) / 2**52) / weights[shard]
+
+        return max(weights, key=draw)
+
+    found = spark.range(1000).select("id", shard_of("id", weights)).collect()
+    assert dict(found) == {key: winner(key) for key in range(1000)}
+
+
 def test_shares_follow_the_weights(spark):
     shards = spark.range(40_000).groupBy(shard_of("id", {3: 1, 7: 2, 11: 5, 12: 0})).count()
     assert dict(shards.collect()) == pytest.approx({3: 5000, 7: 10_000, 11: 25_000}, rel=0.05)
