@@ -1,7 +1,7 @@
 """Packing documents into training sequences of a fixed length, by best fit with conflicts.
 
 A sequence should not teach a model to copy, nor be filled from one place. So no bin takes two
-pieces from the same source or the same cluster of duplicates.
+pieces from the same cluster of duplicates, nor, unless more are allowed, from the same source.
 
 Pieces are dealt out in turn to lanes of bounded size, after sorting by source and cluster. Every
 lane thus gets an even share of each source, however large, and copies rarely meet. Lanes are
@@ -31,7 +31,7 @@ _CONFLICT_WEIGHT = 2
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, *, per_source: int = 1
 ) -> DataFrame:
     """Pack rows with `doc_id`, `text` and `source` by their tokens and one end mark each.
 
@@ -39,11 +39,17 @@ def pack_documents(
     directly to keep wider clusters apart, such as those of `near_duplicate_groups`.
     """
     n_tokens = (token_count("text", tokenizer_path) + 1).alias("n_tokens")
-    return pack(docs.select("doc_id", n_tokens, "source", _cluster_of_equal_texts()), capacity)
+    items = docs.select("doc_id", n_tokens, "source", _cluster_of_equal_texts())
+    return pack(items, capacity, per_source=per_source)
 
 
 def pack_token_ids(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    *,
+    per_source: int = 1,
 ) -> DataFrame:
     """Pack by the rules of `pack_documents`, and return the sequences themselves.
 
@@ -59,7 +65,7 @@ def pack_token_ids(
     encoded = materialize(
         docs.select(unique_id.alias("doc_id"), ids, "source", _cluster_of_equal_texts())
     )
-    places = pack(encoded.withColumn("n_tokens", F.size("ids")), capacity)
+    places = pack(encoded.withColumn("n_tokens", F.size("ids")), capacity, per_source=per_source)
     places = places.select("doc_id.row", "first_token", "bin_id", "offset")
 
     def piece_from(first: Column) -> Column:
@@ -77,19 +83,26 @@ def pack_token_ids(
     )
 
 
-def pack(items: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES) -> DataFrame:
+def pack(
+    items: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES, *, per_source: int = 1
+) -> DataFrame:
     """Place rows with `doc_id`, `n_tokens`, `source` and `cluster` in bins of `capacity` tokens.
 
     Only a document longer than a bin is cut: into full bins and a rest. The result has a row for
     each piece: `doc_id`, `source`, `cluster`, its `first_token` in the document, `n_tokens`,
     `bin_id`, and its `offset` in the bin. Bin ids are unique but have gaps.
 
+    A bin takes at most `per_source` pieces of one source. Raise that if one source has more pieces
+    than the tokens need bins, since it then forces bins that nothing can fill.
+
     A null source or cluster conflicts with nothing. A null or negative length counts as 0, and such
     a piece is placed too. So is every repeated row and every null id. Ties are settled by the rows'
-    values, so partitioning doesn't change the result. Other columns are ignored.
+    values, so partitioning doesn't change the result. Other columns are ignored, and no rows give
+    no pieces.
     """
-    if capacity < 1 or lane_pieces < 1:
-        raise ValueError("capacity and lane_pieces must be positive")
+    if min(capacity, lane_pieces, per_source) < 1:
+        raise ValueError("capacity, lane_pieces and per_source must be positive")
+    per_source = min(per_source, lane_pieces)
     zero = F.lit(0).cast("bigint")
     length = F.greatest(F.col("n_tokens").cast("bigint"), zero)
     cuts = F.sequence(zero, F.greatest(length - 1, zero), F.lit(capacity).cast("bigint"))
@@ -105,8 +118,9 @@ def pack(items: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES) -> Dat
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = _hardest_first(lane, capacity)
-        sources, clusters = _one_bit_each(lane["source"]), _one_bit_each(lane["cluster"])
-        openers, offsets = best_fit(lane["n_tokens"].to_pylist(), sources, clusters, capacity)
+        lengths = lane["n_tokens"].to_pylist()
+        sources, clusters = _first_bits(lane["source"], per_source), _first_bits(lane["cluster"], 1)
+        openers, offsets = best_fit(lengths, sources, clusters, capacity, per_source)
         placed = lane.append_column("bin_id", lane["number"].take(openers))
         return placed.append_column("offset", [offsets]).select(result.names)
 
@@ -114,24 +128,34 @@ def pack(items: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES) -> Dat
 
 
 def best_fit(
-    lengths: Sequence[int], sources: Sequence[int], clusters: Sequence[int], capacity: int
+    lengths: Sequence[int],
+    sources: Sequence[int],
+    clusters: Sequence[int],
+    capacity: int,
+    per_source: int = 1,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Put each piece in turn in the fullest bin that has room and shares no bit with it.
+    """Put each piece in turn in the fullest bin that has room and no conflict with it.
+
+    In a bin's bitmaps a cluster has one bit, and a source has `per_source` bits that are set from
+    the lowest up. `sources` and `clusters` give each piece's lowest bit, or 0 if it has none.
 
     Return for each piece the piece that opened its bin, and its offset there.
     """
     openers, offsets = np.empty((2, len(lengths)), np.int64)
     by_room: list[tuple[int, int, int, int]] = []
     for piece, (length, source, cluster) in enumerate(zip(lengths, sources, clusters)):
+        last_place = source << (per_source - 1)
         for successor in range(bisect_left(by_room, (length,)), len(by_room)):
             room, opener, held_sources, held_clusters = by_room[successor]
-            if not (held_sources & source or held_clusters & cluster):
+            if not (held_sources & last_place or held_clusters & cluster):
                 del by_room[successor]
                 break
         else:
             room, opener, held_sources, held_clusters = capacity, piece, 0, 0
         openers[piece], offsets[piece] = opener, capacity - room
-        insort(by_room, (room - length, opener, held_sources | source, held_clusters | cluster))
+        # The addition carries over the source's bits that are set, into its first free one.
+        held_sources |= held_sources + source
+        insort(by_room, (room - length, opener, held_sources, held_clusters | cluster))
     return openers, offsets
 
 
@@ -158,5 +182,5 @@ def _codes(values: pa.ChunkedArray) -> np.ndarray:
     return values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
 
 
-def _one_bit_each(values: pa.ChunkedArray) -> list[int]:
-    return [0 if code < 0 else 1 << code for code in _codes(values).tolist()]
+def _first_bits(values: pa.ChunkedArray, bits_each: int) -> list[int]:
+    return [0 if code < 0 else 1 << (code * bits_each) for code in _codes(values).tolist()]

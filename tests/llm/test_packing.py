@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries
@@ -82,6 +83,29 @@ def test_each_piece_goes_to_the_tightest_bin_that_admits_it():
     assert list(zip(*found)) == expected
 
 
+@pytest.mark.parametrize("allowed", [2, 3])
+def test_a_bin_admits_a_source_as_often_as_allowed(allowed):
+    rng = random.Random(allowed)
+    pieces = [(rng.randint(0, 25), rng.randrange(3), rng.randrange(3, 40)) for _ in range(500)]
+    rooms, held, expected = {}, defaultdict(Counter), []
+    for number, (length, source, cluster) in enumerate(pieces):
+        admitting = [b for b in rooms if held[b][source] < allowed and not held[b][cluster]]
+        chosen = min((b for b in admitting if rooms[b] >= length), key=rooms.get, default=number)
+        expected.append((chosen, 100 - rooms.setdefault(chosen, 100)))
+        rooms[chosen] -= length
+        held[chosen].update([source, cluster])
+    lengths, sources, clusters = zip(*pieces)
+    bits = [1 << (allowed * s) for s in sources], [1 << c for c in clusters]
+    assert list(zip(*best_fit(lengths, *bits, 100, allowed))) == expected
+
+
+def test_a_corpus_of_one_source_fills_its_bins_if_that_is_allowed(spark):
+    items = items_of(spark, [(n, 10, "only", n) for n in range(100)])
+    for allowed, n_bins in [(4, 25), (10**12, 10)]:
+        pieces = pack(items, 100, per_source=allowed).collect()
+        assert len({piece.bin_id for piece in pieces}) == n_bins
+
+
 def test_lanes_pack_tightly_and_repeatably_beside_a_large_source_and_cluster(spark, as_if_large):
     rng = random.Random(2)
 
