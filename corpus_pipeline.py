@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the documents that stay, with the columns that they came with.
+
+Every stage reads whole texts of any length, gives no rows for no rows, and is indifferent to extra
+columns, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +19,40 @@ from tallyhouse.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short, repetitive, or unlike their language and source."""
+    """Drop texts that are null, empty, very short, repetitive, or unlike their language and source.
+
+    A null language or source is a group like any other, and the id plays no part. Repeated rows
+    count once toward what is usual, and stay or go together. A text right at the limit stays.
+    """
     return drop_outliers(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no words, or lie mostly in bad lines.
+    """Drop texts that are null, have no words, or lie mostly in bad lines.
 
     The classifier learns from the folder's own documents, since the rules leave it few bad ones.
+    Without labels it keeps every text that has a word. Only the text is scored, so other nulls
+    don't matter and repeated rows stay or go together. A score right at the limit stays.
     """
     return drop_low_quality(corpus.quality_model(spark, sf_dir), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of copies and near copies."""
+    """Keep one row, with the lowest id, of each group of copies and near copies.
+
+    Null and empty texts are one group. A null id stays only if its group has no other. Among rows
+    with one id a hash of their content decides, so repeated rows leave one.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its sequence and its offset there."""
+    """Give every piece of every document its sequence and its offset there.
+
+    A text longer than a sequence is cut into pieces, and a null or empty one is just its end mark.
+    Null ids and repeated rows are placed like others, and a null source conflicts with nothing.
+    Ties are settled by the rows' values.
+    """
     return pack_documents(docs, tokenizer_file(corpus.BYTE_TOKENIZER))
 
 
