@@ -10,10 +10,15 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tallyhouse.llm.arrays import ranges
+
 # No feature counts as more than this many standard deviations from its mean.
 _FARTHEST = 6.0
 _LEAST_SPREAD = 0.05
 
+# Longer chains are cut into stretches of this many items, which are walked side by side.
+_STRETCH = 512
+
 
 class ChainCrf(NamedTuple):
     """A fitted field."""
@@ -26,7 +31,9 @@ class ChainCrf(NamedTuple):
 
     def evidence(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return what each item's label 1 adds to the score of a labelling."""
-        return (_design(features, bounds, self.mean, self.spread) * self.weights).sum(axis=1)
+        standard = _standardize(features, self.mean, self.spread)
+        parts = zip(self.weights[:-1].reshape(3, -1), _neighbourhoods(bounds))
+        return sum(((standard * own).sum(axis=1)[items] for own, items in parts), self.weights[-1])
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return each item's probability of label 1, given its whole chain."""
@@ -43,18 +50,8 @@ class Posterior(NamedTuple):
 
 def forward_backward(evidence: np.ndarray, change_cost: float, bounds: np.ndarray) -> Posterior:
     """Sum over all labellings. With two labels, each message is one number: its log odds."""
-
-    def passed_on(odds: np.ndarray) -> np.ndarray:
-        return np.logaddexp(-change_cost, odds) - np.logaddexp(0, odds - change_cost)
-
-    forward, backward = evidence.copy(), evidence.copy()
-    firsts, lasts = bounds[:-1], bounds[1:] - 1
-    for step in range(1, np.diff(bounds).max(initial=0)):
-        long_enough = lasts - firsts >= step
-        firsts, lasts = firsts[long_enough], lasts[long_enough]
-        forward[firsts + step] += passed_on(forward[firsts + step - 1])
-        backward[lasts - step] += passed_on(backward[lasts - step + 1])
-
+    forward = _forward(evidence, change_cost, bounds)
+    backward = _forward(evidence[::-1], change_cost, bounds[-1] - bounds[::-1])[::-1]
     has_next = _has_next(bounds)
     before, after = forward[has_next], backward[1:][has_next[:-1]]
     change_odds = np.logaddexp(before, after) - change_cost - np.logaddexp(0, before + after)
@@ -75,7 +72,8 @@ def fit_chain_crf(
     mean = features.sum(axis=0) / max(1, len(features))
     spread = np.sqrt(((features - mean) ** 2).sum(axis=0) / max(1, len(features)))
     spread = spread.clip(_LEAST_SPREAD)
-    design = _design(features, bounds, mean, spread)
+    standard, constant = _standardize(features, mean, spread), np.ones(len(features))
+    design = np.column_stack([*(standard[items] for items in _neighbourhoods(bounds)), constant])
     changes = np.count_nonzero(np.diff(labels)[_has_next(bounds)[:-1]])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -89,14 +87,50 @@ def fit_chain_crf(
     return ChainCrf(mean, spread, parameters[:-1], parameters[-1])
 
 
-def _design(
-    features: np.ndarray, bounds: np.ndarray, mean: np.ndarray, spread: np.ndarray
-) -> np.ndarray:
-    """Put each item's neighbours beside it. At the ends of a chain, an item stands in for them."""
-    own = ((features - mean) / spread).clip(-_FARTHEST, _FARTHEST)
-    items, has_next = np.arange(len(own)), _has_next(bounds)
-    previous, following = own[items - np.roll(has_next, 1)], own[items + has_next]
-    return np.column_stack([own, previous, following, np.ones(len(own))])
+def _forward(evidence: np.ndarray, change_cost: float, bounds: np.ndarray) -> np.ndarray:
+    """Give each item its log odds of label 1, given its chain up to there."""
+    n_stretches = -(-np.diff(bounds) // _STRETCH)
+    skipped = _STRETCH * ranges(np.zeros_like(n_stretches), n_stretches)
+    firsts = bounds[:-1].repeat(n_stretches) + skipped
+    lengths = np.minimum(bounds[1:].repeat(n_stretches) - firsts, _STRETCH)
+
+    forward = evidence.copy()
+    if len(later := firsts[skipped > 0]):
+        for at, after_0, after_1, tilt in zip(later, *_leaps(evidence, change_cost, later)):
+            start = forward[at - _STRETCH] + tilt
+            forward[at] = np.logaddexp(after_0, start + after_1) - np.logaddexp(0, start)
+    for step in range(1, lengths.max(initial=0)):
+        firsts, lengths = firsts[lengths > step], lengths[lengths > step]
+        forward[firsts + step] += _passed_on(forward[firsts + step - 1], change_cost)
+    return forward
+
+
+def _leaps(evidence: np.ndarray, change_cost: float, items: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sum over the labellings between each of some items and the item one stretch before it.
+
+    Return the later item's log odds if the earlier has label 0, and if it has label 1, and what
+    label 0 at the later one adds to the log odds of the earlier.
+    """
+    odds = evidence[items - _STRETCH + 1] + np.array([[-change_cost], [change_cost]])
+    tilt = np.full(len(items), -change_cost, float)
+    for back in reversed(range(_STRETCH - 1)):
+        tilt += np.logaddexp(0, odds[1] - change_cost) - np.logaddexp(0, odds[0] - change_cost)
+        odds = evidence[items - back] + _passed_on(odds, change_cost)
+    return *odds, tilt
+
+
+def _passed_on(odds: np.ndarray, change_cost: float) -> np.ndarray:
+    return np.logaddexp(-change_cost, odds) - np.logaddexp(0, odds - change_cost)
+
+
+def _standardize(features: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    return ((features - mean) / spread).clip(-_FARTHEST, _FARTHEST)
+
+
+def _neighbourhoods(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """List each item, the one before and the one after. At a chain's ends it stands in for them."""
+    items, has_next = np.arange(bounds[-1]), _has_next(bounds)
+    return items, items - np.roll(has_next, 1), items + has_next
 
 
 def _has_next(bounds: np.ndarray) -> np.ndarray:

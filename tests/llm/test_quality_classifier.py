@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import chain_crf, queries
 from tallyhouse.llm.chain_crf import fit_chain_crf, forward_backward
 from tallyhouse.llm.line_features import lines_of
 from tallyhouse.llm.quality_classifier import (
@@ -40,7 +40,9 @@ def model(spark):
     return fit_quality_model(documents_of(spark, numbered(texts) * 2), labels, max_documents=300)
 
 
-def test_forward_backward_sums_over_all_labellings():
+@pytest.mark.parametrize("stretch", [1, 2, 3, 5, 512])
+def test_forward_backward_sums_over_all_labellings(monkeypatch, stretch):
+    monkeypatch.setattr(chain_crf, "_STRETCH", stretch)
     evidence, bounds, cost = np.random.default_rng(1).normal(0, 2, 12), [0, 0, 1, 7, 7, 12], 1.3
     marginals, changes, log_partition = [], 0, 0
     for start, stop in pairwise(sorted(set(bounds))):
@@ -54,6 +56,14 @@ def test_forward_backward_sums_over_all_labellings():
     assert [*found.marginals, *found[1:]] == pytest.approx([*marginals, changes, log_partition])
 
 
+def test_one_item_s_evidence_reaches_both_ends_of_a_very_long_chain():
+    evidence, cost = np.zeros(200_000), 12.0
+    evidence[70_000] = 3.0
+    fading = np.tanh(cost / 2) ** np.abs(np.arange(len(evidence)) - 70_000)
+    found = forward_backward(evidence, cost, np.array([0, len(evidence)]))
+    assert np.allclose(2 * found.marginals - 1, np.tanh(3.0 / 2) * fading, rtol=1e-8)
+
+
 def test_a_label_is_learnt_from_the_next_item_s_feature():
     features = np.random.default_rng(2).choice([-1.0, 1.0], (600, 1))
     labels, bounds = np.roll(features[:, 0] > 0, -1).astype(float), np.array([0, 600])
