@@ -5,7 +5,9 @@ radius t div m. A code that none of the steps up to t has found differs in more
 query is finished once its k-th verified distance is at most t.
 
 Rows and queries are both cut into blocks of bounded size, and Spark brings each block of queries
-to each block of rows. Neither side is broadcast.
+to each block of rows. Neither side is broadcast. The blocks of rows come in waves of growing size,
+and a query takes its k-th distance so far into the next wave as its reach. So in most blocks it
+stops at a small radius and finds nothing, instead of finding and shuffling k rows in each.
 """
 
 import math
@@ -24,6 +26,7 @@ from tallyhouse.sources.scratch import materialize
 _NARROWEST_SEGMENT, _WIDEST_SEGMENT = 4, 16
 _PROBES_AT_ONCE = 1 << 20
 _FEWEST_ROWS_PER_CORE = 200
+_WAVE_GROWTH = 4
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -70,30 +73,55 @@ def nearest_codes(
     row_blocks = max(1, cores, math.ceil(n_rows / block_rows))
     query_blocks = max(1, math.ceil(n_queries / block_queries))
 
-    def search(block: pa.Table, sought: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
+    placed = indexed.select("id", "code", _own_block(row_blocks))
+    sought, best = wanted.withColumn("reach", F.lit(None).cast("int")), None
+    for wave in _waves(row_blocks, max(1, math.ceil(cores / query_blocks))):
+        if best is not None:
+            best = materialize(best)
+            kth = best.where(F.col("rank") == k).select("code", F.col("distance").alias("reach"))
+            sought = wanted.join(kth, "code", "left")
+        found = _search_wave(placed, wave, sought, query_blocks, k, n_bytes)
+        known = found if best is None else found.unionByName(best.drop("rank"))
+        best = top_per_key(known, ["code"], ["distance", "neighbour_id"], k, "rank")
+    answered = lookup(asked, best, ["code"], spread=["row"])
+    return answered.select("query_id", "rank", "neighbour_id", "distance")
+
+
+def _waves(n_blocks: int, first_size: int) -> Iterator[range]:
+    wave = range(min(first_size, n_blocks))
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(_WAVE_GROWTH * wave.stop, n_blocks))
+
+
+def _search_wave(
+    placed: DataFrame, wave: range, sought: DataFrame, query_blocks: int, k: int, n_bytes: int
+) -> DataFrame:
+    """Find in each of a wave's blocks the k nearest rows within each sought code's `reach`."""
+
+    def search(block: pa.Table, queries: pa.Table) -> pa.Table:
+        block, reach = block.sort_by("id"), queries["reach"].fill_null(8 * n_bytes).to_numpy()
         index = MultiIndex(_as_matrix(block["code"], n_bytes))
-        distances, positions = index.nearest(_as_matrix(sought["code"], n_bytes), k)
+        distances, positions = index.nearest(_as_matrix(queries["code"], n_bytes), k, reach)
+        within = distances <= reach[:, None]
         return pa.table(
             {
-                "code": sought["code"].take(np.arange(len(sought)).repeat(positions.shape[1])),
-                "neighbour_id": block["id"].take(positions.ravel()),
-                "distance": distances.ravel().astype(np.int32),
+                "code": queries["code"].take(np.nonzero(within)[0]),
+                "neighbour_id": block["id"].take(positions[within]),
+                "distance": distances[within].astype(np.int32),
             }
         )
 
     def by_pair(side: DataFrame, row_block: str, query_block: str) -> GroupedData:
         # Codes are small but costly to search, so pairs must not be merged into one task by size.
-        numbered = side.withColumn("pair", F.col(query_block) * row_blocks + F.col(row_block))
-        return numbered.repartitionById(row_blocks * query_blocks, "pair").groupBy("pair")
+        numbered = side.withColumn("pair", F.col(query_block) * len(wave) + F.col(row_block))
+        return numbered.repartitionById(len(wave) * query_blocks, "pair").groupBy("pair")
 
-    left = indexed.select("id", "code", _own_block(row_blocks), _every_block(query_blocks))
-    right = wanted.select("code", _own_block(query_blocks), _every_block(row_blocks))
+    in_wave = placed.where(F.col("own").between(wave[0], wave[-1]))
+    left = in_wave.withColumn("own", F.col("own") - wave[0]).select("*", _every_block(query_blocks))
+    right = sought.select("*", _own_block(query_blocks), _every_block(len(wave)))
     paired = by_pair(left, "own", "other").cogroup(by_pair(right, "other", "own"))
-    found = paired.applyInArrow(search, "code binary, neighbour_id bigint, distance int")
-    best = top_per_key(found, ["code"], ["distance", "neighbour_id"], k, "rank")
-    answered = lookup(asked, best, ["code"], spread=["row"])
-    return answered.select("query_id", "rank", "neighbour_id", "distance")
+    return paired.applyInArrow(search, "code binary, neighbour_id bigint, distance int")
 
 
 class MultiIndex:
@@ -113,11 +141,17 @@ class MultiIndex:
             for segment, bits in zip(self._codes.T, self._bits)
         ]
 
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return the distances and the positions of each query's nearest rows, nearest first."""
+    def nearest(
+        self, queries: np.ndarray, k: int, reach: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return the distances and the positions of each query's nearest rows, nearest first.
+
+        No row beyond a query's `reach` is sought. A place that stays empty has a distance above it.
+        """
+        reach = np.full(len(queries), 8 * queries.shape[1] if reach is None else reach, np.int64)
         (n_rows, m), queries = self._codes.shape, self._segments(queries)
         # Distance times rows plus position, so that one number orders by both.
-        best = np.full((len(queries), min(k, n_rows)), np.iinfo(np.int64).max)
+        best = np.repeat((reach[:, None] + 1) * n_rows, min(k, n_rows), axis=1)
         unfinished, step = np.arange(len(queries) if n_rows else 0), 0
         while len(unfinished):
             for query, row in self._candidates(queries, unfinished, *divmod(step, m)):
@@ -126,7 +160,8 @@ class MultiIndex:
                 first_met = (apart * m + np.arange(m)).min(axis=1) == step
                 better = first_met & (order < best[query, -1])
                 _keep_lowest(best, query[better], order[better])
-            unfinished = unfinished[best[unfinished, -1] // n_rows > step]
+            to_cover = np.minimum(best[unfinished, -1] // n_rows, reach[unfinished])
+            unfinished = unfinished[to_cover > step]
             step += 1
         return np.divmod(best, max(n_rows, 1))
 

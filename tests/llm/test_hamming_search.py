@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import hamming_search, queries
 from tallyhouse.llm.hamming_search import MultiIndex, nearest_codes
+from tallyhouse.sources.scratch import materialize
 from tests.llm.support import defined_rows, write_corpus
 
 NOTHING = (None, None, None)
@@ -58,6 +59,30 @@ def test_blocks_copies_ties_and_odd_rows(spark, as_if_large):
     assert Counter(found.collect()) == expected_neighbours(rows, sought, 7)
 
 
+def test_later_blocks_return_only_rows_that_can_still_be_among_the_nearest(spark, monkeypatch):
+    rng, search_wave, returned = random.Random(3), hamming_search._search_wave, []
+    rows = [(n, rng.randbytes(8)) for n in range(800)]
+
+    def counted(*arguments):
+        found = materialize(search_wave(*arguments))
+        returned.append(found.count())
+        return found
+
+    monkeypatch.setattr(hamming_search, "_search_wave", counted)
+    found = nearest_codes(codes_of(spark, rows), codes_of(spark, rows[::50]), 5, block_rows=50)
+    assert Counter(found.collect()) == expected_neighbours(rows, rows[::50], 5)
+    from_four_blocks, from_twelve_more = returned
+    assert from_twelve_more / 12 < from_four_blocks / 4 / 2
+
+
+def test_rows_right_at_the_reach_are_found_and_none_beyond():
+    codes = np.random.default_rng(4).integers(0, 256, (300, 3), dtype=np.uint8)
+    sought, reach = ~codes[:25], np.arange(25) % 9
+    exact = np.sort(np.bitwise_count(sought[:, None] ^ codes).sum(axis=2))[:, :6]
+    distances, _ = MultiIndex(codes).nearest(sought, 6, reach)
+    assert np.array_equal(distances, np.minimum(exact, reach[:, None] + 1))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, b"\xff\xff"), (2, b"\x00\x01")]])
 def test_fewer_rows_than_asked_for(spark, rows):
     sought = [(9, b"\x00\x00")]
