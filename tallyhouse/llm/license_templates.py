@@ -4,6 +4,8 @@ Case, punctuation and line breaks don't matter. Words in braces tell one license
 match must have them all, with nothing between those of one phrase.
 """
 
+import re
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -39,6 +41,10 @@ _BSD = """
     conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution.
 """
+_BSD_ADVERTISING_CLAUSE = """
+    All {advertising materials} mentioning features or use of this software must display the
+    following acknowledgement: This product includes software developed by the organization.
+"""
 _BSD_THIRD_CLAUSE = """
     Neither the name of the copyright holder nor the names of its contributors may be used to
     {endorse or promote} products derived from this software without specific prior written
@@ -49,6 +55,23 @@ _ISC = """
     without fee} is hereby granted, provided that the above copyright notice and this permission
     notice {appear in all copies}.
 """
+_ZERO_CLAUSE_BSD = """
+    Permission to use, copy, modify, and/or distribute this software for any purpose {with or
+    without fee} is hereby {granted. THE SOFTWARE IS PROVIDED} "AS IS" AND THE AUTHOR DISCLAIMS ALL
+    WARRANTIES WITH REGARD TO THIS SOFTWARE
+"""
+_ZLIB = """
+    Permission is granted to anyone to use this software for any purpose, {including commercial}
+    applications, and to alter it and redistribute it freely, subject to the following restrictions:
+    The origin of this software must {not be misrepresented}; you must not claim that you wrote the
+    original software.
+"""
+_BOOST = """
+    Permission is hereby granted, {free of charge}, to any {person or organization} obtaining a copy
+    of the software and accompanying documentation covered by this license (the "Software") to use,
+    reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative
+    works of the Software
+"""
 _UNLICENSE = """
     This is {free and unencumbered} software released into the public domain. Anyone is free to
     copy, modify, publish, use, compile, sell, or distribute this software, either in source code
@@ -74,6 +97,26 @@ _GNU_NOTICE = """
     {%s} as published by the Free Software Foundation, either {version %s} of the License
 """
 
+# The words with which the full texts of long licenses begin.
+_OPENINGS = {
+    "AGPL-3.0": "{GNU Affero General Public License Version 3}, 19 November 2007",
+    "Apache-2.0": "{Apache License Version 2.0}, January {2004}",
+    "Artistic-1.0": "The {Artistic License Preamble} The intent of this document is to state",
+    "CC0-1.0": "Creative Commons Legal Code {CC0 1.0} Universal",
+    "EPL-1.0": "{Eclipse Public License v 1.0} The accompanying program is provided",
+    "EPL-2.0": "{Eclipse Public License v 2.0} The accompanying program is provided",
+    "GFDL-1.2": "{GNU Free Documentation License Version 1.2}, November 2002",
+    "GFDL-1.3": "{GNU Free Documentation License Version 1.3}, 3 November 2008",
+    "GPL-1.0": "{GNU General Public License Version 1}, February 1989",
+    "GPL-2.0": "{GNU General Public License Version 2}, June 1991",
+    "GPL-3.0": "{GNU General Public License Version 3}, 29 June 2007",
+    "LGPL-2.0": "{GNU Library General Public License Version 2}, June 1991",
+    "LGPL-2.1": "{GNU Lesser General Public License Version 2.1}, February 1999",
+    "LGPL-3.0": "{GNU Lesser General Public License Version 3}, 29 June 2007",
+    "MPL-1.1": "{Mozilla Public License Version 1.1} 1. {Definitions}",
+    "MPL-2.0": "{Mozilla Public License Version 2.0} 1. {Definitions}",
+}
+
 # The names by which prose refers to licenses.
 _NAMES = {
     "MIT": ["{MIT License}"],
@@ -104,17 +147,22 @@ _LEAD_INS = ("This work is licensed under", "Licensed under", "Released under",
 
 
 def common_templates() -> list[Template]:
-    """List full texts, standard notices, one-line statements and SPDX tags of common licenses."""
+    """List texts or openings, notices, one-line statements and SPDX tags of common licenses."""
     templates = [
         Template("MIT", _MIT),
         Template("MIT", _MIT + _MIT_DISCLAIMER),
         Template("BSD-2-Clause", _BSD),
         Template("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE),
+        Template("BSD-4-Clause", _BSD + _BSD_ADVERTISING_CLAUSE + _BSD_THIRD_CLAUSE),
         Template("ISC", _ISC),
+        Template("0BSD", _ZERO_CLAUSE_BSD),
+        Template("Zlib", _ZLIB),
+        Template("BSL-1.0", _BOOST),
         Template("Unlicense", _UNLICENSE),
         Template("Apache-2.0", _APACHE_NOTICE),
         Template("MPL-2.0", _MOZILLA_NOTICE),
         Template("LicenseRef-All-Rights-Reserved", "{All rights reserved}"),
+        *map(Template._make, _OPENINGS.items()),
     ]
     names = {spdx: [f"the {name}" for name in own] for spdx, own in _NAMES.items()}
     for family, (name, versions) in _GNU_FAMILIES.items():
@@ -130,3 +178,15 @@ def common_templates() -> list[Template]:
         templates.append(Template(spdx, f"{{SPDX-License-Identifier: {spdx}}}"))
         templates += [Template(spdx, f"{lead_in} {name}") for name in own for lead_in in _LEAD_INS]
     return templates
+
+
+def read_templates(folder: str) -> list[Template]:
+    """Take each `<license>.txt` of a local folder, such as the SPDX list's, as one template.
+
+    Braces in these files are punctuation, so no single word is required.
+    """
+    return [
+        Template(path.stem, re.sub("[{}]", " ", path.read_text("utf-8", errors="replace")))
+        for path in sorted(Path(folder).iterdir())
+        if path.suffix == ".txt"
+    ]

@@ -18,17 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import MAX_TEMPLATE_WORDS, align_in_band
-from tallyhouse.llm.arrays import bytes_of, lists, over_texts, owners, ranges, slices_of
+from tallyhouse.llm.arrays import bytes_of, lists, over_texts, owners, ranges, run_bounds, slices_of
 from tallyhouse.llm.license_templates import Template, common_templates
 from tallyhouse.llm.words import hash_runs, hash_spans, hash_word, lower_ascii, spans_of
 
 RUN_WORDS = 3
 WINDOW = 4
-MAX_BAND = 32
+MAX_BAND = 256
 MAX_INDEX_WORDS = 5_000_000
 
 # The share of a template's fingerprints that must agree on a place, for each share of coverage.
 _SUPPORT_PER_COVERAGE = 0.25
+_PLACES_PER_BAND = 8
 _CELLS_AT_ONCE = 1 << 18
 _SAME_WORDS = {"licence": "license", "licenced": "licensed", "https": "http"}
 _MATCH = "struct<license: string, coverage: double, span_start: bigint, span_end: bigint>"
@@ -138,6 +139,8 @@ class TemplateIndex:
             voted = np.unique(votes)
             low, high = np.searchsorted(votes, [voted - pattern.band, voted + pattern.band + 1])
             voted = voted[high - low >= self._support[template]]
+            # Every added or missing word shifts the place by one, which a wide band covers anyway.
+            voted = voted[run_bounds(voted // max(1, pattern.band // _PLACES_PER_BAND))[:-1]]
             for some in slices_of(np.full(len(voted), pattern.band), _CELLS_AT_ONCE):
                 yield template, (voted[some] & 0xFFFFFFFF) - MAX_TEMPLATE_WORDS, voted[some] >> 32
 

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.alignment import align_in_band
-from tallyhouse.llm.license_templates import Template, common_templates
+from tallyhouse.llm.license_templates import Template, common_templates, read_templates
 from tallyhouse.llm.licenses import TemplateIndex, winnow
 from tests.llm.support import prose, read_rows
 
@@ -70,6 +70,20 @@ def test_an_edited_license_in_a_comment_deep_in_a_long_text(scan):
     assert (name, span) == ("MIT", edited) and 0.95 < coverage < 1
 
 
+def test_a_long_license_from_a_folder_is_followed_across_whole_paragraphs(tmp_path):
+    words = prose(5, 3000).split()
+    (tmp_path / "Long-1.0.txt").write_text(" ".join([*words[:9], "{year}", *words[9:]]))
+    (tmp_path / "Long-2.0.txt").write_text(" ".join([*words[:2700], prose(6, 300)]))
+    (tmp_path / "notes.md").write_text("no template")
+    edited = " ".join([*words[:800], *words[950:2000], prose(7, 200), *words[2000:]]).rstrip(".")
+    text = f"Terms: {edited}"
+
+    index = TemplateIndex(read_templates(str(tmp_path)), 0.8)
+    [[match]] = index.scan(pa.array([text])).to_pylist()
+    assert (match["license"], text[match["span_start"] : match["span_end"]]) == ("Long-1.0", edited)
+    assert match["coverage"] == pytest.approx(2850 / 3001)
+
+
 def test_every_notice_of_a_text_is_reported_in_order(scan):
     [found] = scan("All rights reserved. " * 3 + "Shared under the MIT licence.")
     assert [span for _, _, span in found] == [*["All rights reserved"] * 3, "under the MIT licence"]
