@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_DEPTH = 4
+MAX_DEPTH = 6
 
 
 class Nodes(NamedTuple):

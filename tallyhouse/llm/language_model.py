@@ -27,6 +27,8 @@ from tallyhouse.llm.context_tree import MAX_DEPTH, Mixers, Nodes
 from tallyhouse.llm.words import END, hash_spans, tokens_of
 from tallyhouse.sources.scratch import materialize
 
+DEPTH = 4
+
 _SUBTREE_DEPTH = 2
 _BITS = range(8)
 _NODE_SUMS = ("zeros", "ones", "log_children")
@@ -51,12 +53,15 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, depth: int = MAX_DEPTH, limits: Limits = Limits()
+    docs: DataFrame, depth: int = DEPTH, limits: Limits = Limits()
 ) -> LanguageModel:
     """Learn from the whole `text` of every row, with contexts of up to `depth` bytes.
 
     A null text counts as empty, and repeated rows count each time. With no rows, every bit is as
     likely to be 0 as 1.
+
+    On prose, each further byte of depth about triples the counts. A task holds a whole subtree,
+    which has at most 256 ** (depth - 1) of them, so raise the depth only for a moderate corpus.
     """
     if not _SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between {_SUBTREE_DEPTH} and {MAX_DEPTH}")

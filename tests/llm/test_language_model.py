@@ -38,7 +38,7 @@ def test_counts_and_baseline(spark, corpus_dir):
     assert all(-math.inf < row.score < 0 < row.bits_per_byte for row in found)
 
 
-@pytest.mark.parametrize("depth, limits", [(4, TINY), (2, Limits())])
+@pytest.mark.parametrize("depth, limits", [(4, TINY), (2, Limits()), (6, Limits())])
 def test_scores_equal_those_of_the_definition(spark, as_if_large, depth, limits):
     training = [*ODD_TEXTS[::2], *ODD_TEXTS[:4], *(prose(seed, 80) for seed in range(6))]
     texts = [*ODD_TEXTS, prose(0, 80), prose(99, 80)]
@@ -52,14 +52,14 @@ def test_scores_equal_those_of_the_definition(spark, as_if_large, depth, limits)
 
 def test_the_probabilities_of_all_bytes_add_up_to_one():
     rng = np.random.default_rng(1)
-    grams = (rng.integers(97, 100, (500, 5)) << 8 * np.arange(5)).sum(axis=1)
+    grams = (rng.integers(97, 100, (500, 7)) << 8 * np.arange(7)).sum(axis=1)
     grams, counts = np.unique(grams, return_counts=True)
     trees = []
     for bit in range(8):
-        levels = context_tree.climb(context_tree.leaves(grams, counts, 4, bit), bit, 0)
+        levels = context_tree.climb(context_tree.leaves(grams, counts, 6, bit), bit, 0)
         trees.append([context_tree.mixers(nodes, bit) for nodes in levels])
-    for context in (b"abca", b"zzca", b"zzzz"):
-        following = np.arange(256) << 32 | int.from_bytes(context, "little")
+    for context in (b"bcabca", b"zzabca", b"zzzzca", b"zzzzzz"):
+        following = np.arange(256) << 48 | int.from_bytes(context, "little")
         assert (10 ** context_tree.log10_probabilities(following, trees)).sum() == pytest.approx(1)
 
 
