@@ -11,7 +11,7 @@ hundred times less likely than that:
 from functools import partial
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
@@ -24,6 +24,7 @@ SIGNALS = ("rep", "country", "product", "quantity", "price", "roster")
 
 _HABITS = {"rep": "rep_id", "country": "country", "product": "prod"}
 _MIX = ("cust", *_HABITS.values())
+_PEERS = ("prod", "year")
 
 # A spread below about 5% is taken as that, or a product's only discount would look boundless.
 _LEAST_SPREAD = 0.05
@@ -34,15 +35,23 @@ _SPREAD_PER_OFFSET = 1.4826
 _OFF_ROSTER_SURPRISE = log(100)
 
 
-def anomaly_scores(sales: DataFrame, reps: DataFrame) -> DataFrame:
-    """Give every sale its six signals, their sum as `score`, and the strongest as `main_reason`."""
+def anomaly_scores(sales: DataFrame, reps: DataFrame, sales_per_window: int = 100_000) -> DataFrame:
+    """Give every sale its six signals, their sum as `score`, and the strongest as `main_reason`.
+
+    A customer with more than `sales_per_window` sales is spread over tasks, with the same scores.
+    """
     described = [*SALE_KEY, "txn_date", *_MIX, "qty", "price"]
     sales = materialize(sales.select(*described, "year"))
-    sized, mixes = run_together(
-        sales.sparkSession, lambda: _with_size_surprises(sales), lambda: _scored_mixes(sales, reps)
+    habitual, norms, doubtful = run_together(
+        sales.sparkSession,
+        lambda: _with_habit_surprises(sales, sales_per_window),
+        lambda: checkpoint(_size_norms(sales)),
+        lambda: checkpoint(_reps_off_roster(sales, reps)),
     )
-    off_roster = F.col("on_roster").isNull() | (F.col("txn_date") < F.col("hire_date"))
-    scored = lookup(sized, mixes, _MIX, spread=SALE_KEY, usage=sales).withColumn(
+    compared = lookup(habitual, norms, _PEERS, spread=SALE_KEY, usage=sales)
+    sized = compared.withColumns(_size_surprises())
+    off_roster = F.col("is_unknown") | (F.col("txn_date") < F.col("hire_date"))
+    scored = lookup(sized, doubtful, ["rep_id"], spread=SALE_KEY, usage=sales).withColumn(
         "roster_surprise", F.when(off_roster, _OFF_ROSTER_SURPRISE).otherwise(0.0)
     )
 
@@ -56,14 +65,55 @@ def anomaly_scores(sales: DataFrame, reps: DataFrame) -> DataFrame:
     )
 
 
-def _scored_mixes(sales: DataFrame, reps: DataFrame) -> DataFrame:
+def _reps_off_roster(sales: DataFrame, reps: DataFrame) -> DataFrame:
+    """List only the reps who are unknown or have a sale before their hire date."""
+    hires = reps.select("rep_id", "hire_date", F.lit(False).alias("is_unknown"))
+    return (
+        sales.groupBy("rep_id")
+        .agg(F.min("txn_date").alias("first_sale"))
+        .join(hires, "rep_id", "left")
+        .fillna({"is_unknown": True})
+        .where(F.col("is_unknown") | (F.col("first_sale") < F.col("hire_date")))
+        .drop("first_sale")
+    )
+
+
+def _with_habit_surprises(sales: DataFrame, sales_per_window: int) -> DataFrame:
+    """Score each sale's rep, country and product against the customer's other sales.
+
+    Most customers have nearly as many mixes as sales, so a table of their mixes would save nothing.
+    Their sales are shuffled once and counted in place. Only busy customers get such a table.
+    """
+    counts = sales.groupBy("cust").count()
+    busy = checkpoint(counts.where(F.col("count") > sales_per_window).select("cust"))
+    if busy.isEmpty():
+        return _scored_in_windows(sales)
+    theirs = lookup(sales, busy, ["cust"], "left_semi", spread=SALE_KEY)
+    others = lookup(sales, busy, ["cust"], "left_anti", spread=SALE_KEY)
+    scored = lookup(theirs, _scored_mixes(theirs), _MIX, spread=SALE_KEY)
+    return _scored_in_windows(others).unionByName(scored)
+
+
+def _scored_in_windows(sales: DataFrame) -> DataFrame:
+    # Leading with a hash lets the sorts compare numbers where they would compare long names.
+    counted = sales.repartition("cust").withColumn("_hash", F.xxhash64("cust"))
+    surprises = {}
+    for signal, column in _HABITS.items():
+        alike = Window.partitionBy("_hash", "cust", column)
+        counted = counted.withColumn(f"n_{signal}", F.count("*").over(alike))
+        n = F.col(f"n_{signal}")
+        typical = F.avg(n).over(Window.partitionBy("_hash", "cust"))
+        surprises[f"{signal}_surprise"] = F.greatest(F.log(typical / n), F.lit(0.0))
+    return counted.withColumns(surprises).select(*sales.columns, *surprises)
+
+
+def _scored_mixes(sales: DataFrame) -> DataFrame:
     """Score each mix of customer, rep, country and product once, so the sales need one join."""
     counts = checkpoint(sales.groupBy(*_MIX).agg(F.count("*").alias("n")))
     habits = run_together(
         sales.sparkSession, *(partial(_rare_for_customer, counts, signal) for signal in _HABITS)
     )
-    hires = reps.select("rep_id", "hire_date", F.lit(True).alias("on_roster"))
-    mixes = lookup(counts.drop("n"), hires, ["rep_id"], spread=_MIX)
+    mixes = counts.drop("n")
     for rare, column in zip(habits, _HABITS.values()):
         mixes = lookup(mixes, rare, ["cust", column], spread=_MIX, usage=counts)
     return mixes.fillna({f"{signal}_surprise": 0.0 for signal in _HABITS})
@@ -81,35 +131,40 @@ def _rare_for_customer(mixes: DataFrame, signal: str) -> DataFrame:
     )
 
 
-def _with_size_surprises(sales: DataFrame) -> DataFrame:
-    """Score quantity and price on scales that are logarithmic but can take 0 and below.
+def _sizes() -> dict[str, Column]:
+    """Put quantity and price on scales that are logarithmic but can take 0 and below."""
+    return {
+        "quantity": F.log1p(F.abs(F.col("qty").cast("double"))),
+        "price": F.asinh(F.col("price").cast("double") * 10_000),
+    }
+
+
+def _size_norms(sales: DataFrame) -> DataFrame:
+    """Give each product and year the norm and the spread of both sizes.
 
     The norm is the median, and the spread that of the distances from it, since the very sales that
     are looked for would inflate a mean and a standard deviation.
     """
-    sizes = {
-        "quantity": F.log1p(F.abs(F.col("qty").cast("double"))),
-        "price": F.asinh(F.col("price").cast("double") * 10_000),
-    }
-    peers, group = ["prod", "year"], ["prod", "year", "signal"]
+    sizes, peers, group = _sizes(), list(_PEERS), [*_PEERS, "signal"]
     stacked = sales.withColumns(sizes).unpivot(peers, list(sizes), "signal", "size")
     counts = checkpoint(stacked.groupBy(*group, "size").count())
     medians = checkpoint(weighted_medians(counts, group, "size", "count", "norm"))
     offsets = lookup(counts, medians, group, "inner", spread=["size"])
     offset = F.abs(F.col("size") - F.col("norm"))
     offsets = offsets.withColumn("offset", _SPREAD_PER_OFFSET * offset)
-    norms = (
+    return (
         weighted_medians(offsets, [*group, "norm"], "offset", "count", "spread")
         .groupBy(*peers)
         .pivot("signal", list(sizes))
         .agg(F.first("norm").alias("norm"), F.first("spread").alias("spread"))
     )
-    surprises = {
+
+
+def _size_surprises() -> dict[str, Column]:
+    return {
         f"{signal}_surprise": _far_out(size - F.col(f"{signal}_norm"), F.col(f"{signal}_spread"))
-        for signal, size in sizes.items()
+        for signal, size in _sizes().items()
     }
-    compared = lookup(sales, norms, peers, spread=SALE_KEY)
-    return compared.withColumns(surprises).select(*sales.columns, *surprises)
 
 
 def _far_out(offset: Column, spread: Column) -> Column:

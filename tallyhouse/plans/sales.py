@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_sale_date
 from tallyhouse.functions.money import line_total, parse_price, price_is_missing
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, worth_sifting
 from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.operators.repeats import split_off_repeats
 from tallyhouse.schemas import FEED_ORDER, SALE_KEY, TRANSACTION_VALUES
 from tallyhouse.sources.feeds import Feeds
 
@@ -26,11 +27,14 @@ SALE_COLUMNS = (*FEED_ORDER, "txn_id", *SALE_VALUES, "amount", "year")
 REJECT_COLUMNS = (*FEED_ORDER, *TRANSACTION_VALUES, "reason")
 
 
+def _date_and_price() -> dict[str, Column]:
+    date, price = parse_sale_date(F.col("date_text")), parse_price(F.col("unitcost"))
+    return {"txn_date": date, "price": price}
+
+
 def with_date_and_price(rows: DataFrame) -> DataFrame:
     """Add `txn_date` and `price`, each null where the text isn't valid."""
-    return rows.withColumns(
-        {"txn_date": parse_sale_date(F.col("date_text")), "price": parse_price(F.col("unitcost"))}
-    )
+    return rows.withColumns(_date_and_price())
 
 
 def _is_complete() -> Column:
@@ -55,11 +59,26 @@ def with_amount_and_year(rows: DataFrame) -> DataFrame:
 def clean_sales(feed: DataFrame) -> DataFrame:
     """Return the feed's sales with their `txn_date`, `year`, `price` and exact `amount`.
 
-    This takes one scan, and one shuffle of only the columns that the caller goes on to use.
+    A small feed takes one scan, and one shuffle of only the columns that the caller goes on to
+    use. Of a large one, only the rows whose key may repeat are shuffled.
     """
+    if not worth_sifting(feed):
+        return _first_valid_rows(feed.where(_is_complete()))
+    suspects, others = (part.where(_is_complete()) for part in split_off_repeats(feed, *SALE_KEY))
+    return _first_valid_rows(suspects).union(_valid_rows(others))
+
+
+def _valid_rows(complete: DataFrame) -> DataFrame:
+    # Spark moves no filter past a generator, so each row is parsed only once.
+    values = F.struct(*(value.alias(name) for name, value in _date_and_price().items()))
+    parsed = complete.select(*FEED_ORDER, *TRANSACTION_VALUES, F.inline(F.array(values)))
+    return with_amount_and_year(parsed.dropna(subset=["txn_date", "price"])).select(*SALE_COLUMNS)
+
+
+def _first_valid_rows(complete: DataFrame) -> DataFrame:
     # Invalid rows sort last and are dropped afterwards. Dropping them first would make Spark
     # parse each row once for the filter and again for the result.
-    parsed = with_date_and_price(feed.where(_is_complete())).withColumn(
+    parsed = with_date_and_price(complete).withColumn(
         "invalid", F.col("txn_date").isNull() | F.col("price").isNull()
     )
     firsts = first_per_key(parsed, SALE_KEY, ["invalid", "line_no"])

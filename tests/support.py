@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.definitions import sql_definition, with_terms
 from tallyhouse.plans.sales import clean_sales
+from tallyhouse.sources.scratch import materialize
 from tests.awkward_feeds import SCHEMAS
 
 # Nothing is broadcast, and small shuffles aren't merged into one task.
@@ -20,6 +21,9 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# All but the tiniest tables are too large to broadcast, so rows are sifted.
+SIFTING_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "2k"}
+
 HEADER = '"txnID","date","cust","prod","qty","unitcost","country","repID"'
 
 USUAL_SALE = {
@@ -75,6 +79,33 @@ def texts(rows: DataFrame, *columns: str) -> list[str]:
     return sorted(" ".join(map(str, row)) for row in rows.select(*columns or "*").collect())
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Compute the rows, and count those that went through a shuffle with the named column."""
+
+    def count(step) -> int:
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(step.plan())
+        below = sum(count(step.children().apply(n)) for n in range(step.children().size()))
+        if name == "Exchange" and column in step.schema().fieldNames():
+            return below + step.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
+def long_feed(spark: SparkSession, n_rows: int = 4000) -> DataFrame:
+    """Store a feed of valid rows in two files, in which one id in a hundred is used twice."""
+    rows = (
+        {"txn_id": n - (n % 100 == 99), "cust": f"c{n % 200}", "file_name": "ab"[2 * n // n_rows]}
+        for n in range(n_rows)
+    )
+    return materialize(feed_of(spark, *rows))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

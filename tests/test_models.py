@@ -230,6 +230,15 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert {row.txn_id: row.main_reason for row in highest} == dict(enumerate(planted, start=1))
 
 
+def test_busy_customers_are_scored_like_the_others(spark, awkward_dir):
+    sales = read_sales(spark, awkward_dir)
+    reps = dimensions.reps(Feeds(spark, awkward_dir).roster())
+    most = sales.groupBy("cust").count().agg(F.max("count")).first()[0]
+    in_windows = anomalies.anomaly_scores(sales, reps, sales_per_window=most)
+    spread = anomalies.anomaly_scores(sales, reps, sales_per_window=most - 1)
+    assert texts(spread) == texts(in_windows)
+
+
 def test_tenfold_prices_reach_the_top_percent_also_beside_zero_prices(spark, medium_dir):
     lot = F.pmod(F.xxhash64("file_name", "txn_id"), F.lit(600))
     price = F.col("price") * F.when(lot < 2, 10).when(lot == 2, 0).otherwise(1)
