@@ -7,7 +7,9 @@ kind at a time, always those that lower the total excess most, until no move hel
 
 So that no territory has to fit in a task, its reps are dealt to teams of bounded size, each with
 heavy and light ones, and a rep's accounts are counted by size class. Teams are dealt anew after
-every pass, until a pass moves nothing.
+every pass, until a pass moves nothing. A team whose own shares are within the band of the
+territory's aims at the territory's. Else every new deal would shift the bands a little, and the
+passes would go on moving accounts without evening anything out.
 """
 
 import numpy as np
@@ -19,7 +21,8 @@ from tallyhouse.functions.dates import in_years
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import number_rows, running_totals
-from tallyhouse.schemas import FEED_ORDER, REPORTING_YEARS
+from tallyhouse.schemas import EXACT_MONEY, FEED_ORDER, REPORTING_YEARS
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, materialize
 
 # Accounts of one size class differ by under 1%, and money has room for 9,000 classes at most.
@@ -81,22 +84,44 @@ def fair_shares(total: float, largest: np.ndarray) -> np.ndarray:
 
 
 def _teams(accounts: DataFrame, staff: DataFrame, team_size: int) -> DataFrame:
-    """List each rep's `team`, and per size class the number `n` and `revenue` of their accounts."""
+    """List each rep's `team`, and per size class the number `n` and `revenue` of their accounts.
+
+    In a territory of several teams, each row also has the territory's `level`.
+    """
     revenue = F.sum("revenue").alias("revenue")
     alike = accounts.groupBy("rep_id", "size_class")
     held = checkpoint(alike.agg(F.count("*").alias("n"), revenue))
-    loads = staff.join(held.groupBy("rep_id").agg(revenue), "rep_id", "left")
-    ranked = running_totals(
-        loads.withColumn("reps", F.lit(1)), ["revenue", "rep_id"], ["reps"], ["territory"]
+    size = F.when(F.col("size_class").isNotNull(), F.col("revenue") / F.col("n"))
+    totals = held.groupBy("rep_id").agg(revenue, F.max(size).cast(EXACT_MONEY).alias("largest"))
+    loads = checkpoint(staff.join(totals, "rep_id", "left").withColumn("reps", F.lit(1)))
+    ranked, levels = run_together(
+        accounts.sparkSession,
+        lambda: running_totals(loads, ["revenue", "rep_id"], ["reps"], ["territory"]),
+        lambda: _levels(loads),
     )
     # Dealing back and forth keeps the teams' totals close.
     n_teams = F.ceil(F.col("all_reps") / team_size)
     turn = (F.col("running_reps") - 1) % (2 * n_teams)
     team = F.least(turn, 2 * n_teams - 1 - turn)
-    teams = ranked.select("rep_id", "territory", team.alias("team"))
+    teams = lookup(ranked, levels, ["territory"], spread=["rep_id"], usage=loads).select(
+        "rep_id",
+        "territory",
+        team.alias("team"),
+        F.when(n_teams > 1, F.col("level")).alias("level"),
+    )
     return teams.join(held.withColumn("revenue", F.col("revenue").cast("double")), "rep_id", "left")
 
 
+def _levels(loads: DataFrame) -> DataFrame:
+    """Give each territory its `level`: what `fair_shares` gives a rep without a large account."""
+    measures = ["revenue", "largest", "reps"]
+    order = [F.desc("largest"), "rep_id"]
+    summed = running_totals(loads.fillna(0, measures), order, measures, ["territory"])
+    left = F.col("all_revenue") - F.col("running_largest") + F.col("largest")
+    level = left.cast("double") / (F.col("all_reps") - F.col("running_reps") + 1)
+    return summed.groupBy("territory").agg(F.min(level).alias("level"))
+
+
 def _plan_moves(team: pa.Table, tolerance: float) -> pa.Table:
     """Say who takes the `first` to `last` account of a rep's size class."""
     held = team.to_pandas().sort_values(["rep_id", "size_class"])
@@ -107,6 +132,10 @@ def _plan_moves(team: pa.Table, tolerance: float) -> pa.Table:
     largest = np.zeros(len(rep_ids))
     np.maximum.at(largest, owner, size)
     shares = fair_shares(loads.sum(), largest)
+    if (level := team["level"][0].as_py()) is not None:
+        in_territory = np.maximum(largest, level)
+        if np.allclose(shares, in_territory, rtol=tolerance, atol=0):
+            shares = in_territory
     movable = held.n.to_numpy(np.int64) - (size >= shares[owner])
 
     def excess(reps: np.ndarray, change: np.ndarray | float) -> np.ndarray:

@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -299,6 +300,18 @@ def test_fair_shares_leave_out_accounts_that_cannot_be_split():
     assert workload.fair_shares(130, np.array([80.0, 30, 5, 0])).tolist() == [80, 30, 10, 10]
 
 
+def test_a_new_deal_moves_nothing_among_reps_within_their_territory_s_band(spark):
+    held = {1: 192, 2: 192, 3: 192, 4: 209, 5: 205, 6: 205, 7: 205}
+    accounts = [(rep, 0, 1) for rep, n in held.items() for _ in range(n)] + [(8, 920, 10_000)]
+    accounts = spark.createDataFrame(accounts, "rep_id bigint, size_class bigint, revenue bigint")
+    staff = spark.range(1, 9).toDF("rep_id").withColumn("territory", F.lit("North"))
+    team = workload._teams(accounts, staff, team_size=4).where("rep_id <= 4").toArrow()
+    assert workload._plan_moves(team, 0.05).num_rows == 0
+    assert team["level"].to_pylist() == [200] * 4
+    alone = team.drop_columns("level").append_column("level", pa.nulls(4))
+    assert workload._plan_moves(alone, 0.05).num_rows > 0
+
+
 def test_passes_go_on_until_one_rep_s_accounts_have_reached_every_team(spark):
     sales = sales_of(spark, *({"cust": f"c{n}"} for n in range(64)))
     reps = reps_of(spark, *({"rep_id": n, "rep_tr": "North"} for n in range(1, 9)))
