@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum
+from tallyhouse.functions.money import exact_sum, line_total
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans import upkeep
-from tallyhouse.plans.facts import DIMENSION_IDS
+from tallyhouse.plans.facts import DIMENSION_IDS, ids_take_shuffle
 from tallyhouse.plans.merging import distinct_values
 from tallyhouse.plans.sales import (
     REJECT_COLUMNS,
@@ -107,9 +107,14 @@ def _store_screened(draft: Draft, screened: DataFrame, feed: DataFrame) -> DataF
     raw_texts = {name: F.when(~is_sale, F.col(name)) for name in ("date_text", "unitcost")}
     rows = _without_superseded(draft, rows.withColumns(raw_texts), feed)
     rows = upkeep.with_stored_ids(draft, rows, usage=with_date_and_price(feed))
+    # A shuffle for the ids has left the rows in tasks of a good size already.
+    if not (upkeep.has_dimensions(draft) and ids_take_shuffle(feed, draft.read("customers"))):
+        rows = rows.hint("rebalance", "year")
+    # Worked out anew here, the amount needn't be carried through the shuffle.
+    rows = rows.withColumn("amount", line_total(F.col("qty"), F.col("price")))
     sale_columns = [name for name in (*SALE_COLUMNS, *DIMENSION_IDS) if name in rows.columns]
     added, _ = draft.append_or_set_aside(
-        rows.hint("rebalance", "year"), "year", {SALES: sale_columns, REJECTED_ROWS: REJECT_COLUMNS}
+        rows, "year", {SALES: sale_columns, REJECTED_ROWS: REJECT_COLUMNS}
     )
     upkeep.follow_sales(draft, added)
     upkeep.follow_facts(draft)

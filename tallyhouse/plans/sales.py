@@ -18,6 +18,7 @@ from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.operators.repeats import split_off_repeats
 from tallyhouse.schemas import FEED_ORDER, SALE_KEY, TRANSACTION_VALUES
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.scratch import materialize
 
 # What can be wrong with a row on its own, in the order in which it is looked for.
 ROW_FAULTS = ("bad_date", "missing_value", "bad_price")
@@ -99,7 +100,16 @@ def screen(feed: DataFrame) -> DataFrame:
     """Give every feed row the `reason` why it isn't a sale, or null if it is one.
 
     The reason is the first that applies: bad_date, missing_value, bad_price, duplicate_key.
+    Of a large feed, only the rows whose key may repeat are shuffled.
     """
+    if not worth_sifting(feed):
+        return _screen_together(feed)
+    suspects, others = split_off_repeats(feed, *SALE_KEY)
+    screened = with_date_and_price(others).withColumn("reason", row_fault())
+    return _screen_together(materialize(suspects)).unionByName(screened)
+
+
+def _screen_together(feed: DataFrame) -> DataFrame:
     checked = with_date_and_price(feed).withColumn("fault", row_fault())
     repeated_keys = (
         checked.withColumn("sound_line", F.when(F.col("fault").isNull(), F.col("line_no")))

@@ -3,13 +3,15 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import sift
 from tallyhouse.operators.repeats import split_off_repeats
-from tallyhouse.plans.sales import clean_sales
+from tallyhouse.plans import incremental
+from tallyhouse.plans.sales import clean_sales, screen
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.store import Store
 from tests.support import (
     LARGE_DATA_SETTINGS,
     SIFTING_SETTINGS,
@@ -36,6 +38,19 @@ def awkward(spark, awkward_dir) -> DataFrame:
     return Feeds(spark, awkward_dir).transactions()
 
 
+@pytest.fixture
+def shuffled(monkeypatch) -> list[int]:
+    """Record, for every write of Parquet, how many transactions it has shuffled."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        counts.append(shuffled_rows(writer._df, "txn_id"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return counts
+
+
 def assert_sifting_changes_nothing(job, rows: DataFrame) -> None:
     with settings(rows.sparkSession, LARGE_DATA_SETTINGS):
         plain = job(rows)
@@ -64,3 +79,30 @@ def test_every_repeat_is_found_whatever_its_count_and_number(spark):
 def test_only_repeats_are_shuffled_to_find_the_sales(feed, awkward):
     assert shuffled_rows(clean_sales(feed), "cust") < 100
     assert_sifting_changes_nothing(clean_sales, awkward)
+
+
+def test_only_repeats_are_shuffled_to_screen_a_feed(feed, awkward):
+    assert shuffled_rows(screen(feed), "cust") < 100
+    assert_sifting_changes_nothing(screen, awkward)
+
+
+def test_a_load_with_dimensions_shuffles_its_rows_once(spark, feed, shuffled):
+    def load(rows: DataFrame) -> DataFrame:
+        with Store(spark).draft() as draft:
+            incremental.take_with_dimensions(draft, rows)
+        return draft.read("sales").unionByName(draft.read("rejected_rows"), True)
+
+    flawed = feed.withColumn("unitcost", F.when(F.col("line_no") == 9, "$1").otherwise("10"))
+    stored = texts(load(flawed))
+    assert sum(shuffled) < 1.05 * feed.count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert stored == texts(load(flawed))
+
+
+def test_feeds_are_read_in_small_splits_unless_the_session_says_otherwise(spark):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    Feeds(session, "feeds")
+    assert session.conf.get(setting) == "32m"
+    session.conf.set(setting, "1g")
+    Feeds(session, "feeds")
+    assert session.conf.get(setting) == "1g"
