@@ -1,14 +1,15 @@
 """Feeds that have outgrown a broadcast give the same rows, and few of them are shuffled."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import sift
+from tallyhouse.operators.lookup import lookup, sift
 from tallyhouse.operators.repeats import split_off_repeats
-from tallyhouse.plans import incremental
+from tallyhouse.plans import corrections, incremental, loading
 from tallyhouse.plans.sales import clean_sales, screen
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import Store
@@ -18,6 +19,7 @@ from tests.support import (
     long_feed,
     settings,
     shuffled_rows,
+    table_of,
     texts,
 )
 
@@ -106,3 +108,34 @@ def test_feeds_are_read_in_small_splits_unless_the_session_says_otherwise(spark)
     session.conf.set(setting, "1g")
     Feeds(session, "feeds")
     assert session.conf.get(setting) == "1g"
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_a_join_and_shuffles_few_rows(spark, how):
+    rows = spark.range(5000).withColumn("key", F.when(F.col("id") % 5 > 0, F.col("id") % 2500))
+    table = spark.range(100).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    found = lookup(rows, table, ["key"], how, spread=["id"], sparse=True)
+    assert texts(found) == texts(rows.join(table, "key", how))
+    assert 0 < shuffled_rows(found, "id") < 250
+
+
+def voids(spark, file_name: str) -> DataFrame:
+    void = {"issued_at": datetime(2022, 1, 1), "kind": "void", "file_name": file_name}
+    ids = [*range(40), *range(2000, 2040)]
+    rows = (void | {"correction_id": txn_id, "txn_id": txn_id} for txn_id in ids)
+    return table_of(spark, "txn_corrections", *rows)
+
+
+def test_corrections_that_came_first_cost_a_load_no_second_shuffle(spark, store, feed, shuffled):
+    corrections.apply_corrections(store, voids(spark, "b"))
+    loading.load_new_files(store, feed)
+    assert sum(shuffled) < 1.1 * feed.count()
+    assert [store.read(table).count() for table in ("sales", "superseded_sales")] == [3920, 40]
+
+
+def test_long_lists_of_files_are_told_apart_without_shuffling_their_rows(store, feed):
+    many_files, draft = feed.withColumn("file_name", F.col("cust")), store.draft()
+    loading.claim_new_files(draft, many_files.where("file_name < 'c2'"))
+    new_rows = loading.claim_new_files(draft, many_files)
+    assert texts(new_rows, *feed.columns) == texts(many_files.where("file_name >= 'c2'"))
+    assert shuffled_rows(new_rows, "txn_id") < 100
