@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup, sift
+from tallyhouse.operators.lookup import lookup, lookup_number, sift
 from tallyhouse.operators.repeats import split_off_repeats
 from tallyhouse.plans import corrections, incremental, loading
 from tallyhouse.plans.sales import clean_sales, screen
@@ -139,3 +139,13 @@ def test_long_lists_of_files_are_told_apart_without_shuffling_their_rows(store,
     new_rows = loading.claim_new_files(draft, many_files)
     assert texts(new_rows, *feed.columns) == texts(many_files.where("file_name >= 'c2'"))
     assert shuffled_rows(new_rows, "txn_id") < 100
+
+
+@pytest.mark.parametrize("step, n_shuffled", [(2, 0), (64, 4999)])
+def test_numbers_of_dense_keys_are_looked_up_without_a_shuffle(spark, step, n_shuffled):
+    rows = spark.range(-2500, 2500).withColumn("key", F.nullif("id", F.lit(4)))
+    table = spark.range(-200, 200).selectExpr(f"id * {step} AS key", "pmod(id, 70) + 1 AS number")
+    found = lookup_number(rows, table, "key", "number", spread=["id"])
+    expected = rows.join(table, "key")
+    assert (found.dtypes, texts(found)) == (expected.dtypes, texts(expected))
+    assert shuffled_rows(found, "id") == n_shuffled
