@@ -67,7 +67,11 @@ def compact(
         }
         if wanted:
             old = draft.read_partitions(table, wanted)
-            draft.replace_partitions(table, _into_files(old, wanted), "year", wanted)
+            dealt = {
+                year: _into_files(draft.read_partitions(table, [year]), {year: n_files})
+                for year, n_files in wanted.items()
+            }
+            draft.replace_shards(table, dealt)
             new = draft.read_partitions(table, wanted)
             expected, found = run_together(
                 store.spark, lambda: _content(old), lambda: _content(new)

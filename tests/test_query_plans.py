@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
-from tallyhouse.plans import build, loading
+from tallyhouse.plans import build, loading, shards
 from tallyhouse.plans.sales import read_sales
 from tallyhouse.sources.csv_files import parse_lines, records
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import computed, materialize, shared_folder
-from tests.support import HEADER, write_lines
+from tests.support import HEADER, sales_of, write_lines
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -72,6 +72,16 @@ def test_a_build_makes_one_scratch_copy_of_its_input(spark, store, tmp_path, wri
     assert len([path for path in written if path.startswith(shared_folder(spark))]) == 1
 
 
+def test_compaction_sorts_no_rows(spark, store, written):
+    for _ in range(2):
+        with store.draft() as draft:
+            draft.append("sales", sales_of(spark, {}, {"date_text": "1/1/2022"}), "year")
+    written.clear()
+    shards.compact(store)
+    assert written and not any("Sort" in plan for plan in written.values())
+    assert sorted(path.rpartition("/")[2] for path in written) == ["year=2021", "year=2022"]
+
+
 def test_a_stored_table_is_not_copied_to_be_read_twice(spark):
     stored = materialize(spark.range(3)).toDF("renamed")
     filtered, derived = stored.where("renamed > 0"), stored.select(F.rand())
