@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DataQualityError
 from tallyhouse.functions.dates import parse_sale_date
 from tallyhouse.functions.money import price_is_missing
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, worth_sifting
+from tallyhouse.operators.repeats import split_off_repeats
 from tallyhouse.schemas import FEED_ORDER, SALE_KEY, TRANSACTION_VALUES
+from tallyhouse.sources.scratch import materialize
 
 _EXAMPLES = 3
 
@@ -83,6 +85,8 @@ def missing_values(feed: DataFrame) -> DataFrame:
 def repeated_transactions(feed: DataFrame) -> DataFrame:
     """Find ids used more than once in a file. One version is a plain repeat; more, a conflict."""
     keyed = feed.where(F.col("txn_id").isNotNull())
+    if worth_sifting(keyed):
+        keyed = materialize(split_off_repeats(keyed, *SALE_KEY)[0])
     repeated = repeated_keys(keyed, SALE_KEY).drop("n_rows")
     versions = (
         lookup(keyed, repeated, SALE_KEY, "left_semi", spread=["line_no"])

@@ -11,6 +11,7 @@ from tallyhouse.operators.lookup import lookup, lookup_number, sift
 from tallyhouse.operators.repeats import split_off_repeats
 from tallyhouse.plans import corrections, incremental, loading
 from tallyhouse.plans.sales import clean_sales, screen
+from tallyhouse.quality.constraints import repeated_transactions
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import Store
 from tests.support import (
@@ -149,3 +150,8 @@ def test_numbers_of_dense_keys_are_looked_up_without_a_shuffle(spark, step, n_sh
     expected = rows.join(table, "key")
     assert (found.dtypes, texts(found)) == (expected.dtypes, texts(expected))
     assert shuffled_rows(found, "id") == n_shuffled
+
+
+def test_only_repeats_are_shuffled_to_count_their_versions(feed, awkward):
+    assert shuffled_rows(repeated_transactions(feed), "cust") < 200
+    assert_sifting_changes_nothing(repeated_transactions, awkward)
