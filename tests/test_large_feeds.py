@@ -155,3 +155,11 @@ def test_numbers_of_dense_keys_are_looked_up_without_a_shuffle(spark, step, n_sh
 def test_only_repeats_are_shuffled_to_count_their_versions(feed, awkward):
     assert shuffled_rows(repeated_transactions(feed), "cust") < 200
     assert_sifting_changes_nothing(repeated_transactions, awkward)
+
+
+def test_corrections_shuffle_only_the_sales_that_they_name(spark, store, feed, shuffled):
+    loading.load_new_files(store, feed)
+    shuffled.clear()
+    corrections.apply_corrections(store, voids(spark, "a"))
+    assert sum(shuffled) < 0.1 * feed.count()
+    assert [store.read(table).count() for table in ("sales", "superseded_sales")] == [3920, 40]
