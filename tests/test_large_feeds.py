@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup, lookup_number, sift
+from tallyhouse.operators.lookup import lookup, lookup_number, sift, with_keys_of
 from tallyhouse.operators.repeats import split_off_repeats
 from tallyhouse.plans import corrections, incremental, loading
 from tallyhouse.plans.sales import clean_sales, screen
@@ -163,3 +163,10 @@ def test_corrections_shuffle_only_the_sales_that_they_name(spark, store, feed, s
     corrections.apply_corrections(store, voids(spark, "a"))
     assert sum(shuffled) < 0.1 * feed.count()
     assert [store.read(table).count() for table in ("sales", "superseded_sales")] == [3920, 40]
+
+
+def test_a_long_batch_of_keys_does_not_shuffle_the_stored_rows(feed):
+    batch = feed.where("txn_id < 50")
+    found = with_keys_of(feed, batch, ["file_name", "txn_id"])
+    assert texts(found, *feed.columns) == texts(batch)
+    assert shuffled_rows(found, "cust") < 100
