@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum, line_total
-from tallyhouse.operators.lookup import fits_broadcast, lookup, sift
+from tallyhouse.operators.lookup import fits_broadcast, lookup, sift, worth_sifting
 from tallyhouse.plans import upkeep
 from tallyhouse.plans.facts import DIMENSION_IDS, ids_take_shuffle
 from tallyhouse.plans.merging import distinct_values
@@ -192,9 +192,14 @@ def rewrite_touched_years(store: Store, feed: DataFrame) -> None:
         if (new_rows := claim_new_files(draft, feed)) is None:
             return
         touched = distinct_values(take_in(draft, new_rows), "year")
-        if years := [year for year in touched if draft.count_writes(SALES, year) > 1]:
-            merged = draft.read_partitions(SALES, years).hint("rebalance", "year")
-            draft.replace_partitions(SALES, merged, "year", years)
+        years = [year for year in touched if draft.count_writes(SALES, year) > 1]
+        shards = {year: draft.read_partitions(SALES, [year]) for year in years}
+        # The scan of a large year packs its files into tasks of a good size without a shuffle.
+        large = {year: sales for year, sales in shards.items() if worth_sifting(sales)}
+        draft.replace_shards(SALES, large)
+        if small := [year for year in years if year not in large]:
+            merged = draft.read_partitions(SALES, small).hint("rebalance", "year")
+            draft.replace_partitions(SALES, merged, "year", small)
 
 
 def split_by_year(store: Store) -> None:

@@ -170,3 +170,11 @@ def test_a_long_batch_of_keys_does_not_shuffle_the_stored_rows(feed):
     found = with_keys_of(feed, batch, ["file_name", "txn_id"])
     assert texts(found, *feed.columns) == texts(batch)
     assert shuffled_rows(found, "cust") < 100
+
+
+def test_a_large_year_is_rewritten_without_a_shuffle(store, feed, shuffled):
+    for file_name in "ab":
+        loading.rewrite_touched_years(store, feed.where(F.col("file_name") == file_name))
+    assert sum(shuffled) < 1.05 * feed.count()
+    assert store.snapshot().count_writes("sales", 2021) == 1
+    assert texts(store.read("sales")) == texts(clean_sales(feed))
