@@ -62,7 +62,7 @@ def matched_returns(sales: DataFrame, max_days: int = 90) -> DataFrame:
     days = returns.select(*item, "txn_date").distinct()
 
     returned = days.select(item).distinct()
-    related = lookup(purchases(sales), returned, item, "left_semi", spread=SALE_KEY)
+    related = lookup(purchases(sales), returned, item, "left_semi", spread=SALE_KEY, sparse=True)
     last_of_day = first_per_key(related, days.columns, [F.desc(c) for c in FEED_ORDER]).select(
         *item, F.col("txn_date").alias("bought_on"), F.struct(*SALE_KEY, "qty").alias("purchase")
     )

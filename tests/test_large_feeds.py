@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import orders
 from tallyhouse.operators.lookup import lookup, lookup_number, sift, with_keys_of
 from tallyhouse.operators.repeats import split_off_repeats
 from tallyhouse.plans import corrections, incremental, loading
@@ -178,3 +179,17 @@ def test_a_large_year_is_rewritten_without_a_shuffle(store, feed, shuffled):
     assert sum(shuffled) < 1.05 * feed.count()
     assert store.snapshot().count_writes("sales", 2021) == 1
     assert texts(store.read("sales")) == texts(clean_sales(feed))
+
+
+def test_only_purchases_of_returned_items_are_shuffled(feed, monkeypatch):
+    counts, first_per_key = [], orders.first_per_key
+
+    def record(related, *arguments):
+        counts.append(shuffled_rows(related, "txn_id"))
+        return first_per_key(related, *arguments)
+
+    monkeypatch.setattr(orders, "first_per_key", record)
+    returns = {"cust": F.expr("string(txn_id % 2000)"), "qty": F.expr("if(txn_id < 50, -1, 1)")}
+    found = orders.matched_returns(clean_sales(feed.withColumns(returns)))
+    assert texts(found, "txn_id", "match_txn_id") == sorted(f"{n} {n + 2000}" for n in range(50))
+    assert sum(counts) < 100
