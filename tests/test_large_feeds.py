@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import orders
-from tallyhouse.operators.lookup import lookup, lookup_number, sift, with_keys_of
+from tallyhouse.operators.lookup import (
+    fits_broadcast,
+    lookup,
+    lookup_number,
+    most_used,
+    sift,
+    with_keys_of,
+)
 from tallyhouse.operators.repeats import split_off_repeats
-from tallyhouse.plans import corrections, incremental, loading
+from tallyhouse.plans import corrections, incremental, loading, upkeep
 from tallyhouse.plans.sales import clean_sales, screen
 from tallyhouse.quality.constraints import repeated_transactions
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 from tests.support import (
     LARGE_DATA_SETTINGS,
@@ -193,3 +201,32 @@ def test_only_purchases_of_returned_items_are_shuffled(feed, monkeypatch):
     found = orders.matched_returns(clean_sales(feed.withColumns(returns)))
     assert texts(found, "txn_id", "match_txn_id") == sorted(f"{n} {n + 2000}" for n in range(50))
     assert sum(counts) < 100
+
+
+def with_ids(store: Store, feed: DataFrame) -> DataFrame:
+    draft = store.draft()
+    upkeep.extend_dimensions(draft, feed)
+    return upkeep.with_stored_ids(draft, materialize(screen(feed)))
+
+
+def test_rows_of_frequent_customers_get_their_ids_without_a_shuffle(spark, store, feed):
+    uneven = {
+        "cust": F.expr("if(line_no % 3 = 0, nullif(cust, 'c7'), 'Zeta Clinic')"),
+        "country": F.expr("if(cust = 'c8', NULL, country)"),
+        "prod": F.expr("if(line_no % 50 = 0, NULL, prod)"),
+        "unitcost": F.expr("string(line_no % 4)"),
+    }
+    found = with_ids(store, feed.withColumns(uneven))
+    assert 0 < shuffled_rows(found, "txn_id") < 0.35 * feed.count()
+    stored = texts(found)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert stored == texts(with_ids(store, feed.withColumns(uneven)))
+
+
+def test_the_most_used_keys_fit_a_broadcast_with_all_their_rows(spark):
+    table = spark.range(2000).selectExpr("id % 1000 AS key", "id AS value")
+    usage = spark.range(100_000).selectExpr("if(id % 2 = 0, 4, id % 1000) AS key")
+    found = most_used(table, usage, ["key"])
+    rows_per_key = dict(found.groupBy("key").count().collect())
+    assert fits_broadcast(found) and 4 in rows_per_key and set(rows_per_key.values()) == {2}
+    assert most_used(table, usage.limit(0), ["key"]).isEmpty()
