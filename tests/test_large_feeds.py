@@ -230,3 +230,13 @@ def test_the_most_used_keys_fit_a_broadcast_with_all_their_rows(spark):
     rows_per_key = dict(found.groupBy("key").count().collect())
     assert fits_broadcast(found) and 4 in rows_per_key and set(rows_per_key.values()) == {2}
     assert most_used(table, usage.limit(0), ["key"]).isEmpty()
+
+
+@pytest.mark.parametrize("n_tasks, join", [(16, "ShuffledHashJoin"), (2, "SortMergeJoin")])
+def test_rows_meet_their_customers_unsorted_if_a_task_can_hold_its_share(
+    spark, store, feed, n_tasks, join
+):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+        found = with_ids(store, feed)
+        assert join in found._jdf.queryExecution().executedPlan().toString()
+        assert set(texts(found, "cust", "customer_id")) == {f"c{n} {n + 1}" for n in range(200)}
