@@ -106,14 +106,17 @@ def take_in(draft: Draft, feed: DataFrame, with_dimensions: bool = False) -> Dat
 def _store_screened(draft: Draft, screened: DataFrame, feed: DataFrame) -> DataFrame:
     """Write sales and rejected rows in one pass, into files of a good size."""
     is_sale = F.col("reason").isNull()
-    rows = with_amount_and_year(screened).withColumn("year", F.when(is_sale, F.col("year")))
+    year = F.when(is_sale, F.year("txn_date"))
+    rows = with_amount_and_year(screened).withColumn("year", year)
     raw_texts = {name: F.when(~is_sale, F.col(name)) for name in ("date_text", "unitcost")}
     rows = _without_superseded(draft, rows.withColumns(raw_texts), feed)
     rows = upkeep.with_stored_ids(draft, rows, usage=with_date_and_price(feed))
     # A shuffle for the ids has left the rows in tasks of a good size already.
-    if not (upkeep.has_dimensions(draft) and ids_take_shuffle(feed, draft.read("customers"))):
+    if upkeep.has_dimensions(draft) and ids_take_shuffle(feed, draft.read("customers")):
+        rows = rows.withColumn("year", year)
+    else:
         rows = rows.hint("rebalance", "year")
-    # Worked out anew here, the amount needn't be carried through the shuffle.
+    # Worked out anew after a shuffle, the year and the amount needn't be carried through it.
     rows = rows.withColumn("amount", line_total(F.col("qty"), F.col("price")))
     sale_columns = [name for name in (*SALE_COLUMNS, *DIMENSION_IDS) if name in rows.columns]
     added, _ = draft.append_or_set_aside(

@@ -240,3 +240,19 @@ def test_rows_meet_their_customers_unsorted_if_a_task_can_hold_its_share(
         found = with_ids(store, feed)
         assert join in found._jdf.queryExecution().executedPlan().toString()
         assert set(texts(found, "cust", "customer_id")) == {f"c{n} {n + 1}" for n in range(200)}
+
+
+def test_the_shuffle_for_ids_carries_nothing_that_can_be_worked_out(store, feed, monkeypatch):
+    carried, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        if "/sales/" in path:
+            carried.update({name: shuffled_rows(writer._df, name) for name in ("qty", "year")})
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with store.draft() as draft:
+        incremental.take_with_dimensions(draft, feed)
+    assert carried["qty"] > 0 and carried["year"] == 0
+    expected = clean_sales(feed)
+    assert texts(store.read("sales"), *expected.columns) == texts(expected)
