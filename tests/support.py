@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results with DuckDB's."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -97,6 +98,29 @@ def shuffled_rows(rows: DataFrame, column: str) -> int:
     return count(rows._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that, after the block, holds the physical plan of all that ran within it."""
+    plans, history = [], spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().reverseIterator()
+
+    runs = newest_first()
+    last_before = runs.next().executionId() if runs.hasNext() else -1
+    yield plans
+    runs = newest_first()
+    while runs.hasNext() and (run := runs.next()).executionId() > last_before:
+        plans.append(run.physicalPlanDescription())
+
+
+def sorts_before_writing(plans: list[str], folder: str) -> list[bool]:
+    """Tell, for each write whose path has the folder in it, whether its tasks sorted their rows."""
+    writes = (plan for plan in plans if re.search(rf"Arguments: \S*{folder}", plan))
+    return [bool(re.search(r"WriteFiles \(\d+\)\W+Sort", plan)) for plan in writes]
+
+
 def long_feed(spark: SparkSession, n_rows: int = 4000) -> DataFrame:
     """Store a feed of valid rows in two files, in which one id in a hundred is used twice."""
     rows = (

@@ -23,12 +23,15 @@ from tallyhouse.quality.constraints import repeated_transactions
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.writing import unsorted_writes
 from tests.support import (
     LARGE_DATA_SETTINGS,
     SIFTING_SETTINGS,
     long_feed,
+    plans_run,
     settings,
     shuffled_rows,
+    sorts_before_writing,
     table_of,
     texts,
 )
@@ -256,3 +259,28 @@ def test_the_shuffle_for_ids_carries_nothing_that_can_be_worked_out(store, feed,
     assert carried["qty"] > 0 and carried["year"] == 0
     expected = clean_sales(feed)
     assert texts(store.read("sales"), *expected.columns) == texts(expected)
+
+
+def test_sales_are_stored_and_corrected_without_being_sorted(spark, store, feed):
+    with plans_run(spark) as plans:
+        loading.load_new_files(store, feed)
+        corrections.apply_corrections(store, voids(spark, "a"))
+    assert sorts_before_writing(plans, "/sales/") == [False, False]
+
+
+def test_a_task_may_meet_more_shards_than_it_keeps_files_open(spark, store):
+    rows = spark.range(200, numPartitions=1).selectExpr("id", "int(1990 + id % 40) AS year")
+    assert texts(store.replace("sales", rows, "year")) == texts(rows)
+
+
+def test_unsorted_writes_leave_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    with unsorted_writes(session):
+        with pytest.raises(KeyError), unsorted_writes(session):
+            raise KeyError
+        assert int(session.conf.get(setting)) > 0
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "0")
+    with unsorted_writes(session):
+        assert session.conf.get(setting) == "0"
+    assert session.conf.get(setting, None) == "0"
