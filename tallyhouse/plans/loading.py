@@ -36,6 +36,7 @@ from tallyhouse.schemas import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, materialize
 from tallyhouse.sources.store import Draft, Snapshot, Store
+from tallyhouse.sources.writing import is_bulky
 
 
 def _sort_out(
@@ -111,10 +112,10 @@ def _store_screened(draft: Draft, screened: DataFrame, feed: DataFrame) -> DataF
     raw_texts = {name: F.when(~is_sale, F.col(name)) for name in ("date_text", "unitcost")}
     rows = _without_superseded(draft, rows.withColumns(raw_texts), feed)
     rows = upkeep.with_stored_ids(draft, rows, usage=with_date_and_price(feed))
-    # A shuffle for the ids has left the rows in tasks of a good size already.
+    # A shuffle for the ids, or the scan of a bulky feed, leaves tasks of a good size already.
     if upkeep.has_dimensions(draft) and ids_take_shuffle(feed, draft.read("customers")):
         rows = rows.withColumn("year", year)
-    else:
+    elif not is_bulky(feed):
         rows = rows.hint("rebalance", "year")
     # Worked out anew after a shuffle, the year and the amount needn't be carried through it.
     rows = rows.withColumn("amount", line_total(F.col("qty"), F.col("price")))

@@ -284,3 +284,24 @@ def test_unsorted_writes_leave_the_session_as_it_was(spark):
     with unsorted_writes(session):
         assert session.conf.get(setting) == "0"
     assert session.conf.get(setting, None) == "0"
+
+
+@pytest.fixture
+def bulky(spark) -> Iterator[None]:
+    """Make a small feed fill many splits."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        yield
+
+
+def test_a_bulky_load_is_stopped_and_resumed_without_a_shuffle(store, feed, bulky, shuffled):
+    loading.load_new_files(store, feed.where("file_name = 'a'"))
+    loading.take_in(store.draft(), feed.where("file_name = 'b'"))
+    loading.load_new_files(store, feed)
+    assert sum(shuffled) < 0.1 * feed.count()
+    assert texts(store.read("sales")) == texts(clean_sales(feed))
+    assert store.read("rejected_rows").count() == 40
+
+
+def test_a_small_load_writes_one_file_for_a_year(store, feed):
+    loading.load_new_files(store, materialize(feed.repartition(4)))
+    assert len(store.read("sales").inputFiles()) == 1
