@@ -305,3 +305,16 @@ def test_a_bulky_load_is_stopped_and_resumed_without_a_shuffle(store, feed, bulk
 def test_a_small_load_writes_one_file_for_a_year(store, feed):
     loading.load_new_files(store, materialize(feed.repartition(4)))
     assert len(store.read("sales").inputFiles()) == 1
+
+
+@pytest.mark.parametrize("chosen, codec", [(None, "zstd"), ("snappy", "snappy")])
+def test_sales_and_rejects_are_packed_tightly_unless_the_session_says_otherwise(
+    spark, chosen, codec
+):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    store = Store(session)
+    loading.load_new_files(store, long_feed(session, 200))
+    for table in ("sales", "rejected_rows"):
+        assert {file.split(".")[-2] for file in store.read(table).inputFiles()} == {codec}
