@@ -214,7 +214,7 @@ def split_by_year(store: Store) -> None:
     with store.draft() as draft:
         sales = draft.read(SALES).withColumn("year", F.year("txn_date"))
         claim_new_files(draft, sales)
-        draft.replace(SALES, sales.hint("rebalance", "year"), "year")
+        draft.replace(SALES, sales if is_bulky(sales) else sales.hint("rebalance", "year"), "year")
 
 
 def file_totals(tables: Snapshot, files: DataFrame, **counted: str) -> DataFrame:

@@ -318,3 +318,13 @@ def test_sales_and_rejects_are_packed_tightly_unless_the_session_says_otherwise(
     loading.load_new_files(store, long_feed(session, 200))
     for table in ("sales", "rejected_rows"):
         assert {file.split(".")[-2] for file in store.read(table).inputFiles()} == {codec}
+
+
+def test_a_bulky_table_is_split_by_year_without_a_shuffle(store, feed, bulky, shuffled):
+    sales = clean_sales(feed.withColumn("date_text", F.expr("'1/15/202' || line_no % 3")))
+    store.replace("sales", sales.drop("year"))
+    shuffled.clear()
+    loading.split_by_year(store)
+    assert sum(shuffled) == 0
+    assert len(store.snapshot().folders("sales")) == 3
+    assert texts(store.read("sales")) == texts(sales)
