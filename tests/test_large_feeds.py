@@ -24,6 +24,7 @@ from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.writing import unsorted_writes
+from tallyhouse.streaming import totals
 from tests.support import (
     LARGE_DATA_SETTINGS,
     SIFTING_SETTINGS,
@@ -328,3 +329,16 @@ def test_a_bulky_table_is_split_by_year_without_a_shuffle(store, feed, bulky, sh
     assert sum(shuffled) == 0
     assert len(store.snapshot().folders("sales")) == 3
     assert texts(store.read("sales")) == texts(sales)
+
+
+def stream_of(feed: DataFrame, folder) -> DataFrame:
+    feed.write.parquet(str(folder / "inbox"))
+    return feed.sparkSession.readStream.schema(feed.schema).parquet(str(folder / "inbox"))
+
+
+def test_a_stream_stores_the_sales_of_a_batch_without_sorting_them(spark, store, feed, tmp_path):
+    reps = spark.sql("SELECT 1L AS rep_id, 'Ada' AS first_name, 'Lund' AS last_name")
+    with plans_run(spark) as plans:
+        totals.track_rep_facts(stream_of(feed, tmp_path), reps, store).awaitTermination()
+    assert sorts_before_writing(plans, "/sales/") == [False]
+    assert texts(store.read("rep_facts"), "rep_id", "n_sales") == ["1 3960"]
