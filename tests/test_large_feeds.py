@@ -24,7 +24,7 @@ from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.writing import unsorted_writes
-from tallyhouse.streaming import totals
+from tallyhouse.streaming import customers, totals
 from tests.support import (
     LARGE_DATA_SETTINGS,
     SIFTING_SETTINGS,
@@ -342,3 +342,13 @@ def test_a_stream_stores_the_sales_of_a_batch_without_sorting_them(spark, store,
         totals.track_rep_facts(stream_of(feed, tmp_path), reps, store).awaitTermination()
     assert sorts_before_writing(plans, "/sales/") == [False]
     assert texts(store.read("rep_facts"), "rep_id", "n_sales") == ["1 3960"]
+
+
+def test_current_spells_are_read_without_sorting_whole_splits(spark, store):
+    for spells in ([("a", 1), ("a", 2), ("b", 3)], [("a", 4), ("a", 5)]):
+        with store.draft() as draft:
+            customers.BUYING_SPELLS.put(draft, spark.createDataFrame(spells, "cust string, n int"))
+    current = customers.BUYING_SPELLS.read(store.snapshot())
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Sort" not in plan.partition("Exchange")[2]
+    assert texts(current) == ["a 4", "a 5", "b 3"]
