@@ -1,5 +1,6 @@
 """Feeds that have outgrown a broadcast give the same rows, and few of them are shuffled."""
 
+import gzip
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -17,7 +18,7 @@ from tallyhouse.operators.lookup import (
     with_keys_of,
 )
 from tallyhouse.operators.repeats import split_off_repeats
-from tallyhouse.plans import corrections, incremental, loading, upkeep
+from tallyhouse.plans import corrections, incremental, loading, queries, upkeep
 from tallyhouse.plans.sales import clean_sales, screen
 from tallyhouse.quality.constraints import repeated_transactions
 from tallyhouse.sources.feeds import Feeds
@@ -352,3 +353,22 @@ def test_current_spells_are_read_without_sorting_whole_splits(spark, store):
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "Sort" not in plan.partition("Exchange")[2]
     assert texts(current) == ["a 4", "a 5", "b 3"]
+
+
+def test_a_bulky_extract_is_the_same_text_unsorted_and_compressed(spark, feed, bulky, tmp_path):
+    feed.write.parquet(str(tmp_path / "txn_feed.parquet"))
+    with plans_run(spark) as plans:
+        packed = queries.export_sales_csv(spark, str(tmp_path), str(tmp_path / "packed"))
+    plain = queries.export_sales_csv(spark, str(tmp_path), str(tmp_path / "plain"), "none")
+    assert sorts_before_writing(plans, "/packed") == [False]
+    assert texts(packed) == texts(plain) and plain.count() == 3960
+    zipped = b"".join(file.read_bytes() for file in tmp_path.glob("packed/year=2021/*.csv.gz"))
+    text = b"".join(file.read_bytes() for file in tmp_path.glob("plain/year=2021/*.csv"))
+    assert sorted(gzip.decompress(zipped).splitlines()) == sorted(text.splitlines())
+    assert len(zipped) < len(text) / 3
+
+
+def test_a_small_extract_is_plain_and_compressing_it_damages_no_name(spark, awkward_dir):
+    plain = queries.export_sales_csv(spark, awkward_dir)
+    assert {file.rpartition(".")[2] for file in plain.inputFiles()} == {"csv"}
+    assert texts(queries.export_sales_csv(spark, awkward_dir, compression="gzip")) == texts(plain)
