@@ -1,6 +1,7 @@
 """Feeds that have outgrown a broadcast give the same rows, and few of them are shuffled."""
 
 import gzip
+import re
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -345,6 +346,31 @@ def test_a_stream_stores_the_sales_of_a_batch_without_sorting_them(spark, store,
     assert texts(store.read("rep_facts"), "rep_id", "n_sales") == ["1 3960"]
 
 
+@pytest.fixture
+def split_per_file(spark) -> Iterator[None]:
+    """Have each file read by a task of its own."""
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        yield
+
+
+def tasks_sharing_keys(plans: list[str]) -> set[int]:
+    """Tell over how many tasks the shuffles by transaction id were spread."""
+    shuffles = re.findall(r"hashpartitioning\(.*txn_id#.*, (\d+)\), ENSURE", "\n".join(plans))
+    return set(map(int, shuffles))
+
+
+def test_a_large_batch_is_screened_by_as_many_tasks_as_read_it(
+    spark, store, feed, split_per_file, tmp_path
+):
+    reps = spark.sql("SELECT 1L AS rep_id, 'Ada' AS first_name, 'Lund' AS last_name")
+    stream = stream_of(feed.repartition(9), tmp_path)
+    with plans_run(spark) as plans:
+        totals.track_rep_facts(stream, reps, store).awaitTermination()
+    assert tasks_sharing_keys(plans) == {9}
+    assert texts(store.read("rep_facts"), "rep_id", "n_sales") == ["1 3960"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_current_spells_are_read_without_sorting_whole_splits(spark, store):
     for spells in ([("a", 1), ("a", 2), ("b", 3)], [("a", 4), ("a", 5)]):
         with store.draft() as draft:
