@@ -371,6 +371,21 @@ def test_a_large_batch_is_screened_by_as_many_tasks_as_read_it(
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
+def test_resumed_sliding_totals_take_as_many_tasks_as_each_batch_needs(
+    spark, store, feed, split_per_file, tmp_path
+):
+    inbox, n_tasks = str(tmp_path / "inbox"), []
+    for file_name, n_splits in {"x": 1, "y": 9, "z": 2}.items():
+        delivery = feed.where("file_name = 'a'").withColumn("file_name", F.lit(file_name))
+        delivery.repartition(n_splits).write.parquet(inbox, mode="append")
+        stream = spark.readStream.schema(feed.schema).parquet(inbox)
+        with plans_run(spark) as plans:
+            totals.track_sliding_revenue(stream, store).awaitTermination()
+        n_tasks.append(tasks_sharing_keys(plans))
+    assert n_tasks == [{4}, {9}, {4}]
+    assert texts(store.read("sliding_revenue"), "n_sales", "revenue") == ["5940 59400.0000"] * 4
+
+
 def test_current_spells_are_read_without_sorting_whole_splits(spark, store):
     for spells in ([("a", 1), ("a", 2), ("b", 3)], [("a", 4), ("a", 5)]):
         with store.draft() as draft:
