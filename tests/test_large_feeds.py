@@ -4,9 +4,12 @@ import gzip
 import re
 from collections.abc import Iterator
 from datetime import datetime
+from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import orders
@@ -27,6 +30,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.writing import unsorted_writes
 from tallyhouse.streaming import customers, totals
+from tallyhouse.streaming.sink import write_to_store
 from tests.support import (
     LARGE_DATA_SETTINGS,
     SIFTING_SETTINGS,
@@ -386,6 +390,47 @@ def test_resumed_sliding_totals_take_as_many_tasks_as_each_batch_needs(
     assert texts(store.read("sliding_revenue"), "n_sales", "revenue") == ["5940 59400.0000"] * 4
 
 
+@pytest.fixture(scope="module")
+def backlog(tmp_path_factory) -> str:
+    """Store five files of 10 MB, each with 10,000 rows of made-up bytes that don't compress."""
+    folder, random = tmp_path_factory.mktemp("backlog"), Random(0)
+    for number in range(5):
+        rows = pa.table({"key": [random.randbytes(1000) for _ in range(10_000)]})
+        pq.write_table(rows, folder / f"{number}.parquet")
+    return str(folder)
+
+
+def largest_tasks(session: SparkSession, backlog: str) -> list[int]:
+    """Stream a backlog, and tell the most rows that one task gets from its scan and its shuffle."""
+    most = []
+
+    def record(_, batch: DataFrame) -> None:
+        for rows in (batch, batch.repartition("key")):
+            counts = rows.groupBy(F.spark_partition_id()).agg(F.count("key"))
+            most.append(max(n for _, n in counts.collect()))
+
+    # As with a backlog that keeps all cores busy, only its bytes decide on the number of tasks.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    stream = session.readStream.schema("key binary").parquet(backlog)
+    write_to_store(stream, Store(session), "sizes", record).awaitTermination()
+    return most
+
+
+def test_no_task_of_a_stream_gets_more_than_a_small_split_of_a_backlog(spark, backlog):
+    session = spark.newSession()
+    scanned, gathered = largest_tasks(session, backlog)
+    assert scanned == 30_000 and gathered < 30_000
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
+
+
+def test_a_stream_keeps_the_task_sizes_that_its_session_has_chosen(spark, backlog):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    assert largest_tasks(session, backlog) == [50_000, 50_000]
+
+
 def test_current_spells_are_read_without_sorting_whole_splits(spark, store):
     for spells in ([("a", 1), ("a", 2), ("b", 3)], [("a", 4), ("a", 5)]):
         with store.draft() as draft:
